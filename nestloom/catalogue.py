@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestloom.model import Collection, Link, Model, Source, Tracked
-from nestloom.operators.nesting import attach_lists, count_links, distinct_ids, distinct_names, object_lists, only_ids
+from nestloom.operators.nesting import count_links, distinct_ids, distinct_names, nest
+from nestloom.operators.selection import join_entities, read_at_least, read_ids
 from nestloom.schema import DOUBLE, INT, LONG, STRING, TIMESTAMP, nested, number, record, text, text_list, uuid
 from nestloom.sources.tables import DeclaredSource, open_source
 
@@ -59,25 +60,24 @@ OBJECT_LISTS = ("genre", *PERSON_LISTS)
 def shown_credits(source: Source, ids: DataFrame | None = None) -> DataFrame:
     """``(id, list_name, child_id)`` for each credit in a role that movies show."""
     lists = F.create_map(*(F.lit(name) for pair in ROLE_LISTS.items() for name in pair))
-    credits = source[CREDITS.table].where(F.col("role").isin(*ROLE_LISTS))
-    return only_ids(credits, "film_work_id", ids).select(
-        F.col("film_work_id").alias("id"), lists[F.col("role")].alias("list_name"), F.col("person_id").alias("child_id")
-    )
+    credits = read_ids(source, CREDITS.table, "film_work_id", ids).where(F.col("role").isin(*ROLE_LISTS))
+    return credits.select("film_work_id", lists[F.col("role")], "person_id").toDF("id", "list_name", "child_id")
 
 
 def person_members(source: Source, ids: DataFrame | None = None) -> DataFrame:
     """The shown credits with ``child_name``. An unknown person stays, nameless, and makes the movie invalid."""
-    names = source["person"].select("id", "full_name").toDF("child_id", "child_name")
-    return shown_credits(source, ids).join(names, "child_id", "left")
+    return join_entities(shown_credits(source, ids), source, "person", "full_name", ids)
 
 
 def genre_members(source: Source, ids: DataFrame | None = None) -> DataFrame:
     """``(id, list_name, child_id, child_name)`` for each link to a genre that exists."""
-    names = source["genre"].select("id", "name").toDF("child_id", "child_name")
-    links = only_ids(source[GENRE_LINKS.table], "film_work_id", ids)
-    return links.select("film_work_id", F.lit("genre"), "genre_id").toDF("id", "list_name", "child_id").join(
-        names, "child_id"
-    )
+    links = read_ids(source, GENRE_LINKS.table, "film_work_id", ids)
+    members = links.select("film_work_id", F.lit("genre"), "genre_id").toDF("id", "list_name", "child_id")
+    return members.join(source["genre"].select("id", "name").toDF("child_id", "child_name"), "child_id")
+
+
+def film_fields(source: Source, ids: DataFrame | None = None) -> DataFrame:
+    return read_ids(source, "film_work", "id", ids).withColumnRenamed("rating", "imdb_rating")
 
 
 def with_name_lists(movies: DataFrame) -> DataFrame:
@@ -91,20 +91,19 @@ def build_movies(source: Source, ids: DataFrame | None = None) -> DataFrame:
     multiply its persons by its genres.
     """
     members = person_members(source, ids).unionByName(genre_members(source, ids))
-    films = only_ids(source["film_work"], "id", ids).withColumnRenamed("rating", "imdb_rating")
-    return with_name_lists(attach_lists(films, members.groupBy("id").agg(*object_lists(OBJECT_LISTS))))
+    return with_name_lists(nest(film_fields(source, ids), members, OBJECT_LISTS))
 
 
 def build_genres(source: Source, ids: DataFrame | None = None) -> DataFrame:
     """One document per genre in use. ``films_count`` is its number of link rows."""
-    counts = count_links(only_ids(source[GENRE_LINKS.table], "genre_id", ids), "genre_id")
-    return source["genre"].join(counts.withColumnRenamed("links", "films_count"), "id")
+    counts = count_links(read_at_least(source, GENRE_LINKS.table, "genre_id", ids), "genre_id")
+    return read_ids(source, "genre", "id", ids).join(counts.withColumnRenamed("links", "films_count"), "id")
 
 
 def build_persons(source: Source, ids: DataFrame | None = None) -> DataFrame:
     """One document per person with a credit in any role."""
-    credited = distinct_ids(only_ids(source[CREDITS.table], "person_id", ids), "person_id")
-    persons = only_ids(source["person"], "id", ids).join(credited, "id", "left_semi")
+    credited = distinct_ids(read_at_least(source, CREDITS.table, "person_id", ids), "person_id")
+    persons = read_ids(source, "person", "id", ids).join(credited, "id", "left_semi")
     return persons.withColumnRenamed("full_name", "name")
 
 

@@ -58,3 +58,9 @@ def spread(rows: DataFrame) -> DataFrame:
     size = Path(spark, unquote(files[0])).size()
     tasks = min(cores, size // MIN_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 and size < cores * ROW_GROUP_BYTES else rows
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's size for ``rows``, which for a scan is that of its files, is within the broadcast limit."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -3,11 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CANONICAL = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+CANONICAL_UUID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
 
 
 def is_canonical_uuid(value: Column) -> Column:
-    return value.rlike(CANONICAL)
+    return value.rlike(rf"\A{CANONICAL_UUID}\z")
 
 
 def canonical_uuid(value: Column) -> Column:

@@ -6,12 +6,14 @@ rewritten as a *tagged* string: ``"abc"`` becomes ``"|abc"`` and ``1.50`` become
 The rewrite neither repairs broken JSON nor breaks valid JSON. The tags stay inside this module.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StringType, StructField, StructType
 
-from nestloom.functions.ids import canonical_uuid
-from nestloom.schema import default_of, element_of, is_list, is_nested, is_uuid
+from nestloom.functions.ids import CANONICAL_UUID, canonical_uuid
+from nestloom.schema import default_of, element_of, is_list, is_nested, is_object, is_uuid
 
 _TAG = "|"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -22,6 +24,32 @@ _NEXT_SCALAR = rf'\G([^"\d-]*+)(?:{_STRING}|{_NUMBER})'
 _WHOLE_TEXT = r"\A *[+-]?\d+ *\z"
 _DECIMAL_TEXT = r"\A *[+-]?(?:\d++\.?\d*|\.\d+) *\z"
 
+# Values that certainly fit their type.
+_EXACT_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_EXACT_WHOLE = r"(?:0|-?[1-9]\d{0,8})"
+_EXACT_NUMBERS = {"int": _EXACT_WHOLE, "bigint": _EXACT_WHOLE, "double": _EXACT_WHOLE + r"(?:\.\d{1,17})?"}
+
+
+def is_exact(line: Column, schema: StructType) -> Column:
+    """Whether a line has just the declared fields, in order, each valid as it stands. Never null.
+
+    Most producers write such lines. They need no check or coercion, and ``from_json`` reads them
+    several times faster than the other functions here.
+    """
+    return line.rlike(rf"\A{_exact_pattern(StructField('', schema))}\z").eqNullSafe(True)
+
+
+def _exact_pattern(field: StructField) -> str:
+    if is_object(field):
+        members = (f'"{re.escape(member.name)}": ?{_exact_pattern(member)}' for member in field.dataType)
+        return r"\{" + ", ?".join(members) + r"\}"
+    if is_list(field):
+        element = _exact_pattern(element_of(field))
+        return rf"\[(?:{element}(?:, ?{element})*+)?\]"
+    if isinstance(field.dataType, StringType):
+        return f'"{CANONICAL_UUID}"' if is_uuid(field) else _EXACT_STRING
+    return _EXACT_NUMBERS.get(field.dataType.simpleString(), "(?!)")
+
 
 def parse_object(line: Column) -> Column:
     """Parse a line for the other functions here. Check the result with :func:`is_complete_object`."""
@@ -70,6 +98,17 @@ def value_types(parsed: Column) -> Column:
     return F.transform_keys(types, lambda key, _: _untag(key))
 
 
+def declared_types(schema: StructType) -> Column:
+    """What :func:`value_types` gives for a line that :func:`is_exact`."""
+
+    def json_type(field: StructField) -> str:
+        if isinstance(field.dataType, StringType):
+            return "string"
+        return "array" if is_list(field) else "object" if is_object(field) else "number"
+
+    return F.create_map(*(F.lit(text) for field in schema for text in (field.name, json_type(field))))
+
+
 def coerce(parsed: Column, schema: StructType) -> Column:
     """The object as a struct of ``schema``, which holds scalars and lists of scalars or flat objects.
 

@@ -1,12 +1,12 @@
-"""English and Russian stemmers for lower-case terms, as chains of ``regexp_replace``.
+"""English and Russian stemmers for lower-case terms, as built-in string expressions.
 
-Both work on the reversed term. An ending is then a prefix, which a pattern finds or rules out at
-once, and a condition on the rest of the word is a look-ahead. That is cheap enough to run on
-every token, so analysis needs neither Python workers nor a join with a vocabulary.
+The patterns run on the reversed term. An ending is then a prefix, which a pattern finds or rules
+out at once, and a condition on the rest of the word is a look-ahead. That is cheap enough to do
+for every token, so analysis needs neither Python workers nor a join with a vocabulary.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from os.path import commonprefix
 
 from pyspark.sql import Column
@@ -58,26 +58,44 @@ ENGLISH_VOWELS = "aeiouy"
 RUSSIAN_VOWELS = "аеиоуыэюя"
 
 
-def stem_english(term: Column) -> Column:
-    """The Porter stem. Terms of one or two characters stay, and every other character counts as a consonant."""
+def english_steps(column: str) -> list[Column]:
+    """The steps of the Porter stemmer: expressions to assign to ``column``, one after another.
+
+    Terms of one or two characters stay as they are. Every character but a vowel counts as a consonant.
+    """
+    word = F.col(column)
     has_vowel = _has_vowel(ENGLISH_VOWELS)
     measure_1, measure_2 = _measure(ENGLISH_VOWELS, 1), _measure(ENGLISH_VOWELS, 2)
     one_short_syllable = r"[^aeiouywxY][aeiouy][^aeiouy]++\z"
     inflection = f"(?!{_ending('eed')}){_ending('ed ing')}{has_vowel}"
     doubled_consonant = r"([^aeiouylsz])(?=\1)|Y(?=y)"
 
-    # A y that acts as a consonant is written as Y until the end.
-    word = F.reverse(F.regexp_replace(term, r"(\A|[aeiouy])y", "$1Y"))
-    word = _rewrite(word, PORTER_STEP_1A, "")
-    word = _replace(word, f"{inflection}(?={_ending('at bl iz')}|{one_short_syllable})", "e")
-    word = _replace(word, f"d(?=ee{measure_1})|{inflection}(?:{doubled_consonant})?")
-    word = _replace(word, f"[yY]{has_vowel}", "i")
-    word = _rewrite(word, PORTER_STEP_2, measure_1)
-    word = _rewrite(word, PORTER_STEP_3, measure_1)
-    word = _replace(word, f"(?>{_ending(PORTER_STEP_4)}|{_ending('ion')}(?=[st])){measure_2}")
-    word = _replace(word, f"(?=[el])(?:e{measure_1}(?!{one_short_syllable}))?(?:l(?=l){measure_2})?")
-    stem = F.replace(F.reverse(word), F.lit("Y"), F.lit("y"))
-    return F.when((F.length(term) > 2) & F.substring(term, -1, 1).between("a", "z"), stem).otherwise(term)
+    def step(endings: Iterable[str], replacements: Mapping[str, str]) -> Column:
+        # Most words have none of a step's endings, and so skip its patterns.
+        shortest = min(map(len, endings))
+        tails = " ".join(sorted({ending[-shortest:] for ending in endings}))
+        applies = F.contains(F.lit(tails), F.substring(word, -shortest, shortest))
+        return F.when(applies, _replace_endings(word, replacements)).otherwise(word)
+
+    # Until the last step, Y stands for a y that acts as a consonant, and a final Z shields a short term.
+    marked = F.when(F.length(word) <= 2, F.concat(word, F.lit("Z")))
+    return [
+        marked.when(word.contains("y"), F.regexp_replace(word, r"(\A|[aeiouy])y", "$1Y")).otherwise(word),
+        step(PORTER_STEP_1A, _longest_rule(PORTER_STEP_1A, "")),
+        step(
+            ["ed", "ing"],
+            {
+                f"{inflection}(?={_ending('at bl iz')}|{one_short_syllable})": "e",
+                f"d(?=ee{measure_1})|{inflection}(?:{doubled_consonant})?": "",
+            },
+        ),
+        step(["y", "Y"], {f"[yY]{has_vowel}": "i"}),
+        step(PORTER_STEP_2, _longest_rule(PORTER_STEP_2, measure_1)),
+        step(PORTER_STEP_3, _longest_rule(PORTER_STEP_3, measure_1)),
+        step([*PORTER_STEP_4.split(), "ion"], {f"(?>{_ending(PORTER_STEP_4)}|{_ending('ion')}(?=[st])){measure_2}": ""}),
+        step(["e", "ll"], {f"(?:e{measure_1}(?!{one_short_syllable}))?(?:l(?=l){measure_2})?": ""}),
+        F.replace(F.replace(word, F.lit("Y"), F.lit("y")), F.lit("Z")),
+    ]
 
 
 def strip_possessive(term: Column) -> Column:
@@ -101,7 +119,7 @@ def stem_russian(term: Column) -> Column:
     derivation = f"{cut(DERIVATIONAL)}{_measure(RUSSIAN_VOWELS, 2)}"
     doubled_n = f"(?:н(?=н{after_vowel}))"
     remainder = f"{cut(SUPERLATIVE)}{doubled_n}?|{doubled_n}|{cut('ь')}"
-    stem = F.reverse(_replace(F.reverse(term), f"(?:{inflection}){cut('и')}?(?:{derivation})?(?:{remainder})?"))
+    stem = _replace_endings(term, {f"(?:{inflection}){cut('и')}?(?:{derivation})?(?:{remainder})?": ""})
     return F.when(F.substring(term, -1, 1).between("а", "я"), stem).otherwise(term)
 
 
@@ -119,21 +137,24 @@ def _measure(vowels: str, least: int) -> str:
     return f"(?=[{vowels}]*+" + f"[^{vowels}]++[{vowels}]++" * least + ")"
 
 
-def _replace(word: Column, ending: str, replacement: str = "") -> Column:
-    return F.regexp_replace(word, rf"\A(?:{ending})", replacement[::-1])
+def _replace_endings(word: Column, replacements: Mapping[str, str]) -> Column:
+    """Replace what each pattern finds at the end of the word, one pattern after another."""
+    backwards = F.reverse(word)
+    for pattern, replacement in replacements.items():
+        backwards = F.regexp_replace(backwards, rf"\A(?:{pattern})", replacement[::-1])
+    return F.reverse(backwards)
 
 
-def _rewrite(word: Column, rules: Mapping[str, str], condition: str) -> Column:
-    """Apply the rule for the longest ending that the word has, if the rest meets ``condition``.
+def _longest_rule(rules: Mapping[str, str], condition: str) -> dict[str, str]:
+    """Replacements that apply the rule for a word's longest ending, if the rest meets ``condition``.
 
-    Rules that add the same letters share a pass. Those that only cut go last, because what they
+    Rules that add the same letters share a pattern. Those that only cut go last, because what they
     leave might look like another ending.
     """
-    passes = defaultdict(list)
+    patterns = defaultdict(list)
     for old, new in rules.items():
         kept = commonprefix([old, new])
         longer = "".join(f"(?!{_ending(other)})" for other in rules if other != old and other.endswith(old))
-        passes[new.removeprefix(kept)].append(f"{longer}{_ending(old.removeprefix(kept))}(?={_ending(kept)}{condition})")
-    for added in sorted(passes, key=len, reverse=True):
-        word = _replace(word, "|".join(passes[added]), added)
-    return word
+        cut, added = old.removeprefix(kept), new.removeprefix(kept)
+        patterns[added].append(f"{longer}{_ending(cut)}(?={_ending(kept)}{condition})")
+    return {"|".join(patterns[added]): added for added in sorted(patterns, key=len, reverse=True)}

@@ -13,28 +13,28 @@ MAX_TOKEN_LENGTH = 255
 
 # The character classes of the Unicode word boundary rules (Standard Annex 29) and of emoji
 # (Technical Standard 51). Java's regular expressions have no names for them.
-EXTEND = r"[\p{M}\p{Cf}ﾞﾟ\x{1F3FB}-\x{1F3FF}&&[^​]]"
+EXTEND = r"[\p{M}\p{Cf}\uFF9E\uFF9F\x{1F3FB}-\x{1F3FF}&&[^\u200B]]"
 IDEOGRAPH = r"\p{IsHan}"
 HIRAGANA = r"\p{IsHiragana}"
-KATAKANA = r"[\p{IsKatakana}〱-〵゛゜゠ーｰ]"
+KATAKANA = r"[\p{IsKatakana}\u3031-\u3035\u309B\u309C\u30A0\u30FC\uFF70]"
 HANGUL = r"\p{IsHangul}"
-HEBREW = r"[א-ײיִײַ-ﬨשׁ-ﭏ]"
+HEBREW = r"[\u05D0-\u05F2\uFB1D\uFB1F-\uFB28\uFB2A-\uFB4F]"
 SOUTHEAST_ASIAN = (
     r"[\p{IsThai}\p{IsLao}\p{IsMyanmar}\p{IsKhmer}\p{IsTai_Le}\p{IsNew_Tai_Lue}\p{IsTai_Tham}\p{IsTai_Viet}"
     r"&&[\p{L}\p{M}]]"
 )
 LETTER = rf"[a-zA-Zа-яА-Я[\p{{IsAlphabetic}}&&[^{EXTEND}{IDEOGRAPH}{HIRAGANA}{KATAKANA}{SOUTHEAST_ASIAN}]]]"
-DIGIT = r"[\p{Nd}٫]"
-CONNECTOR = r"[\p{Pc} ]"
-BETWEEN_EITHER = r"'.‘’․﹒＇．"
-BETWEEN_LETTERS = rf"[{BETWEEN_EITHER}:··՟״‧︓﹕：]"
-BETWEEN_DIGITS = rf"[{BETWEEN_EITHER},;;։،؍٬߸⁄﹐﹔，；]"
+DIGIT = r"[\p{Nd}\u066B]"
+CONNECTOR = r"[\p{Pc}\u202F]"
+BETWEEN_EITHER = r"'.\u2018\u2019\u2024\uFE52\uFF07\uFF0E"
+BETWEEN_LETTERS = rf"[{BETWEEN_EITHER}:\u00B7\u0387\u055F\u05F4\u2027\uFE13\uFE55\uFF1A]"
+BETWEEN_DIGITS = rf"[{BETWEEN_EITHER},;\u037E\u0589\u060C\u060D\u066C\u07F8\u2044\uFE50\uFE54\uFF0C\uFF1B]"
 FLAG_HALF = r"[\x{1F1E6}-\x{1F1FF}]"
 PICTOGRAPH = (
-    r"[©®‼⁉™ℹ↔-↙↩↪⌚⌛⌨⎈⏏⏩-⏳"
-    r"⏸-⏺Ⓜ▪▫▶◀◻-◾☀-★☇-☒☔-⚅⚐-✅"
-    r"✈-✒✔✖✝✡✨✳✴❄❇❌❎❓-❕❗❣-❧"
-    r"➕-➗➡➰➿⤴⤵⬅-⬇⬛⬜⭐⭕〰〽㊗㊙"
+    r"[\u00A9\u00AE\u203C\u2049\u2122\u2139\u2194-\u2199\u21A9\u21AA\u231A\u231B\u2328\u2388\u23CF\u23E9-\u23F3"
+    r"\u23F8-\u23FA\u24C2\u25AA\u25AB\u25B6\u25C0\u25FB-\u25FE\u2600-\u2605\u2607-\u2612\u2614-\u2685\u2690-\u2705"
+    r"\u2708-\u2712\u2714\u2716\u271D\u2721\u2728\u2733\u2734\u2744\u2747\u274C\u274E\u2753-\u2755\u2757\u2763-\u2767"
+    r"\u2795-\u2797\u27A1\u27B0\u27BF\u2934\u2935\u2B05-\u2B07\u2B1B\u2B1C\u2B50\u2B55\u3030\u303D\u3297\u3299"
     r"\x{1F000}-\x{1F0FF}\x{1F170}\x{1F171}\x{1F17E}\x{1F17F}\x{1F18E}\x{1F191}-\x{1F19A}\x{1F201}\x{1F202}\x{1F21A}"
     r"\x{1F22F}\x{1F232}-\x{1F23A}\x{1F250}-\x{1F53D}\x{1F546}-\x{1F64F}\x{1F680}-\x{1F6FF}\x{1F7E0}-\x{1F7FF}"
     r"\x{1F90C}-\x{1F93A}\x{1F93C}-\x{1F945}\x{1F947}-\x{1FAFF}]"
@@ -49,10 +49,12 @@ _ALPHANUMERIC = (
 _PART = f"(?:(?:{_ALPHANUMERIC})++|(?:{KATAKANA}{_MARKS})++)"
 _JOINT = f"(?:{CONNECTOR}{_MARKS})"
 _BOUNDED_WORD = f"(?<!{CONNECTOR}){_JOINT}*+{_PART}(?:{_JOINT}++{_PART}?+)*+"
-_KEYCAP = r"[0-9#*]️?⃣"
-_EMOJI = rf"(?:{FLAG_HALF}{_MARKS}){{2}}|{PICTOGRAPH}{_MARKS}(?:(?<=‍){PICTOGRAPH}{_MARKS})*+"
+_KEYCAP = r"[0-9#*]\uFE0F?\u20E3"
+_EMOJI = rf"(?:{FLAG_HALF}{_MARKS}){{2}}|{PICTOGRAPH}{_MARKS}(?:(?<=\u200D){PICTOGRAPH}{_MARKS})*+"
 _UNSPACED = f"[{IDEOGRAPH}{HIRAGANA}]{_MARKS}|(?:{SOUTHEAST_ASIAN}{_MARKS})++"
-_BOUNDED_TOKEN = rf"{_KEYCAP}|{_BOUNDED_WORD}|(?=\P{{ASCII}})(?:{_UNSPACED}|{_EMOJI})"
+# Spaces, sentence marks and simple words make up most text, and are settled before the general rules.
+_SIMPLE_WORD = r"[a-zA-Zа-яА-Я]++(?=[.,!?]?(?: |\z))"
+_BOUNDED_TOKEN = rf"(?![ .,!?])(?:{_SIMPLE_WORD}|{_KEYCAP}|{_BOUNDED_WORD}|{_UNSPACED}|{_EMOJI})"
 _INNER = f"[{BETWEEN_LETTERS}{BETWEEN_DIGITS}]"
 _PIECE = rf"(?!{_INNER}).{{1,{MAX_TOKEN_LENGTH}}}(?:\z|(?<!{_INNER}))"
 
@@ -92,5 +94,6 @@ def token_type(token: Column) -> Column:
 
 
 def lower_case(token: Column) -> Column:
-    """Unicode lower case. Without a collation, Spark would follow the locale of each executor."""
-    return F.lower(F.collate(token, "UNICODE")).cast("binary").cast("string")
+    """Unicode lower case. Beyond ASCII, Spark would follow each executor's locale unless given a collation."""
+    neutral = F.lower(F.collate(token, "UNICODE")).cast("binary").cast("string")
+    return F.when(F.octet_length(token) == F.length(token), F.lower(token)).otherwise(neutral)

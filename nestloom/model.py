@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructType
@@ -22,6 +22,14 @@ class Source(Protocol):
     def __getitem__(self, table: str) -> DataFrame: ...
 
 
+@runtime_checkable
+class IndexedSource(Source, Protocol):
+    """A source that can fetch some rows of a table without reading all of it."""
+
+    def look_up(self, table: str, key: str, ids: DataFrame) -> DataFrame:
+        """At least the rows whose ``key`` is in the ``id`` column of ``ids``."""
+
+
 Builder = Callable[[Source, DataFrame | None], DataFrame]
 """Builds the documents whose ids are in the ``id`` column of a DataFrame, or all of them for ``None``."""
 
@@ -53,7 +61,7 @@ class Link:
     entity_key: str
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Collection:
     """Documents of one schema, keyed by ``id``: one for each row of the ``root`` table.
 

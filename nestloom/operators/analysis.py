@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from nestloom.frames import with_computed_once
-from nestloom.functions.stemming import stem_english, stem_russian, strip_possessive
+from nestloom.functions.stemming import english_steps, stem_russian, strip_possessive
 from nestloom.functions.tokens import lower_case, words
 from nestloom.schema import element_of, has_raw, is_list, is_nested, is_text, is_uuid
 
@@ -62,6 +62,14 @@ def remove_stop_words(tokens: DataFrame, stop_words: DataFrame, language: str |
     return tokens.join(listed.select("word"), F.col("term") == F.col("word"), "left_anti")
 
 
+def stem_english(rows: DataFrame, column: str = "term") -> DataFrame:
+    """Replace a column of lower-case terms with their Porter stems."""
+    *steps, last = english_steps(column)
+    for step in steps:
+        rows = rows.withColumn(column, step)
+    return with_computed_once(rows, column, last)
+
+
 def analyze(values: DataFrame, stop_words: DataFrame, tokenizer: Tokenizer = words) -> DataFrame:
     """Tokenize, then drop English stop words, stem, strip possessives, drop Russian stop words and stem again.
 
@@ -70,7 +78,7 @@ def analyze(values: DataFrame, stop_words: DataFrame, tokenizer: Tokenizer = wor
     """
     term = F.col("term")
     tokens = remove_stop_words(tokenize(values, tokenizer), stop_words, "english")
-    english = with_computed_once(tokens, "term", stem_english(term)).withColumn("term", strip_possessive(term))
+    english = stem_english(tokens).withColumn("term", strip_possessive(term))
     return with_computed_once(remove_stop_words(english, stop_words, "russian"), "term", stem_russian(term))
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from nestloom.catalogue import CREDITS, ROLE_LISTS
 from nestloom.model import Collection, Link, Source
-from nestloom.operators.nesting import only_ids
 from nestloom.operators.ordering import Running, number_rows, page_of, with_running
 from nestloom.operators.paging import PAGE_SIZE
+from nestloom.operators.selection import read_ids
 from nestloom.schema import INT, LONG, nested, number, record, text, text_list, uuid
 from nestloom.workspace import materialize, run_all
 
@@ -40,8 +40,8 @@ def title_listing(movies: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 def build_filmographies(source: Source, ids: DataFrame | None = None, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each named person's films and roles, in pages, so that no document or task grows with a prolific person."""
-    named = only_ids(source["person"], "id", ids).where(F.col("full_name").isNotNull()).select("id", "full_name")
-    credits = only_ids(source[CREDITS.table], "person_id", ids).where(
+    named = read_ids(source, "person", "id", ids).where(F.col("full_name").isNotNull()).select("id", "full_name")
+    credits = read_ids(source, CREDITS.table, "person_id", ids).where(
         F.col("role").isin(*ROLE_LISTS) & F.col("person_id").isNotNull()
     )
     held = (F.when(F.bool_or(F.col("role") == role), role) for role in sorted(ROLE_LISTS))

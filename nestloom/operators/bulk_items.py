@@ -1,11 +1,11 @@
 """Check raw bulk items the way a strict search collection does.
 
 An item is ``(item_id, request_id, sent_at, action_line, source_line)``; rows with the same
-``item_id`` are copies. The checks need no shuffle, and copies are dropped only from their results.
+``item_id`` are copies. Each item is judged alone, so the checks themselves need no shuffle. Lines
+that are exactly as declared take a short cut, and only the others are taken apart value by value.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,66 +16,76 @@ from nestloom.functions import loose_json
 from nestloom.functions.ids import canonical_uuid
 from nestloom.model import Collection
 from nestloom.operators.validation import faults
-from nestloom.schema import element_of, is_nested
+from nestloom.schema import default_of, element_of, is_nested, is_uuid
+
+USUAL_ACTION = r'\A\{"index": ?\{"_index": ?"\w*+", ?"_id": ?"[\w-]*+"\}\}\z'
 
 
 def with_action(items: DataFrame) -> DataFrame:
     """Add ``index_name`` and ``raw_id``: the strings at ``index._index`` and ``index._id``, or null."""
-    action = F.col("_action")
-    readable = loose_json.is_complete_object(action)
-    parsed = with_computed_once(items, "_action", loose_json.parse_object(F.col("action_line")))
-    return parsed.select(
-        *items.columns,
-        F.when(readable, loose_json.string_at(action, "index", "_index")).alias("index_name"),
-        F.when(readable, loose_json.string_at(action, "index", "_id")).alias("raw_id"),
-    )
+    line, usual, action = F.col("action_line"), F.col("_usual"), F.col("_action")
+
+    def address(key: str, quotes_before_end: int) -> Column:
+        quoted = F.substring_index(F.substring_index(line, '"', -quotes_before_end), '"', 1)
+        parsed = loose_json.string_at(action, "index", key)
+        return F.when(usual, quoted).when(loose_json.is_complete_object(action), parsed)
+
+    flagged = items.withColumn("_usual", line.rlike(USUAL_ACTION))
+    parsed = with_computed_once(flagged, "_action", F.when(~usual, loose_json.parse_object(line)))
+    return parsed.select(*items.columns, address("_index", 6).alias("index_name"), address("_id", 2).alias("raw_id"))
 
 
 def addressed(items: DataFrame, collections: Sequence[Collection]) -> DataFrame:
     """The items whose action names one of the collections and an id, in whatever spelling."""
-    return with_action(items).where(_is_known(collections) & F.col("raw_id").isNotNull())
+    return _sent_to(items, collections).where(F.col("raw_id").isNotNull())
 
 
 def coerce_items(items: DataFrame, collection: Collection) -> DataFrame:
     """``item_id`` and the typed fields of each JSON object sent to a collection, valid or not."""
-    document = loose_json.coerce(F.col("_source"), collection.schema)
-    readable = _readable(items.dropDuplicates(["item_id"]), [collection])
-    return readable.select("item_id", F.inline(F.array(document)))
+    sent = _sent_to(items, [collection]).select("item_id", "index_name", "source_line").distinct()
+    readable = _with_source(sent, [collection]).where(_is_readable())
+    return readable.select("item_id", F.inline(F.array(_document(collection.schema))))
 
 
 def undeclared_fields(items: DataFrame, collections: Sequence[Collection]) -> DataFrame:
     """The items with fields that their collection does not declare, which ``field_paths`` lists."""
-    checked = with_computed_once(_readable(items, collections), "field_paths", _undeclared(collections))
-    refused = checked.where(F.size("field_paths") > 0)
-    return refused.select(*items.columns, "index_name", "field_paths").dropDuplicates(["item_id"])
+    readable = _with_source(_sent_to(items, collections), collections).where(_is_readable())
+    refused = with_computed_once(readable, "field_paths", _undeclared(collections)).where(F.size("field_paths") > 0)
+    return refused.select(*items.columns, "index_name", "field_paths").distinct()
 
 
 def profile_fields(items: DataFrame, collections: Sequence[Collection]) -> DataFrame:
     """How often and when each collection was sent each top-level field, by JSON type."""
-    types = loose_json.value_types(F.col("_source"))
-    sent = _readable(items, collections).select(
-        "item_id", "sent_at", "index_name", F.map_entries(types).alias("types")
+    declared_types = _by_collection(collections, lambda each: loose_json.declared_types(each.schema))
+    types = F.when(F.col("_exact"), declared_types).otherwise(loose_json.value_types(F.col("_source")))
+    readable = _with_source(_sent_to(items, collections), collections).where(_is_readable())
+    shapes = (
+        readable.select("item_id", "sent_at", "index_name", F.map_entries(types).alias("types"))
+        .distinct()
+        .groupBy("index_name", "types")
+        .agg(F.count("*").alias("items"), F.min("sent_at").alias("first"), F.max("sent_at").alias("last"))
     )
-    fields = sent.distinct().select("sent_at", "index_name", F.inline("types").alias("field", "json_type"))
     return (
-        fields.groupBy("index_name", "field", "json_type")
-        .agg(F.count("*").alias("items"), F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent"))
-        .withColumn("declared", _by_collection(collections, lambda c: F.col("field").isin(c.schema.names)))
+        shapes.select("*", F.inline("types").alias("field", "json_type"))
+        .groupBy("index_name", "field", "json_type")
+        .agg(F.sum("items").alias("items"), F.min("first").alias("first_sent"), F.max("last").alias("last_sent"))
+        .withColumn("declared", _by_collection(collections, lambda each: F.col("field").isin(each.schema.names)))
     )
 
 
 def validate_items(items: DataFrame, collections: Sequence[Collection]) -> DataFrame:
     """The JSON objects sent to the collections, each with its typed ``document`` and its ``faults``."""
-    return _with_document(_readable(items, collections), collections).drop("_source")
+    readable = _with_source(_sent_to(items, collections), collections).where(_is_readable())
+    return _with_document(readable, collections).drop("_exact", "_source")
 
 
 def judge_items(items: DataFrame, collections: Sequence[Collection]) -> DataFrame:
     """Every item with its canonical ``id``, its typed ``document`` and the first ``reason`` to refuse it, if any."""
-    parsed = _with_source(with_action(items)).withColumn("id", canonical_uuid(F.col("raw_id")))
+    parsed = _with_source(with_action(items), collections).withColumn("id", canonical_uuid(F.col("raw_id")))
     reason = (
         F.when(F.col("index_name").isNull() | F.col("raw_id").isNull(), "bad_action")
         .when(~_is_known(collections), "unknown_index")
-        .when(~loose_json.is_complete_object(F.col("_source")), "bad_json")
+        .when(~_is_readable(), "bad_json")
         .when(F.size(_undeclared(collections)) > 0, "undeclared_field")
         .when(F.size("faults") > 0, "invalid_field")
         .when(~F.col("id").eqNullSafe(F.col("document.id")), "id_mismatch")
@@ -84,19 +94,34 @@ def judge_items(items: DataFrame, collections: Sequence[Collection]) -> DataFram
     return judged.select(*items.columns, "index_name", "id", "document", "reason")
 
 
-def _with_source(items: DataFrame) -> DataFrame:
-    return with_computed_once(items, "_source", loose_json.parse_object(F.col("source_line")))
+def _sent_to(items: DataFrame, collections: Sequence[Collection]) -> DataFrame:
+    return with_action(items).where(_is_known(collections))
+
+
+def _is_known(collections: Sequence[Collection]) -> Column:
+    return F.col("index_name").isin([collection.name for collection in collections])
+
+
+def _with_source(items: DataFrame, collections: Sequence[Collection]) -> DataFrame:
+    """Add ``_exact``, and for the lines that are not, their parsed ``_source``."""
+    line = F.col("source_line")
+    flagged = items.withColumn("_exact", _by_collection(collections, lambda each: loose_json.is_exact(line, each.schema)))
+    return with_computed_once(flagged, "_source", F.when(~F.col("_exact"), loose_json.parse_object(line)))
+
+
+def _is_readable() -> Column:
+    return F.col("_exact") | loose_json.is_complete_object(F.col("_source"))
 
 
-def _readable(items: DataFrame, collections: Sequence[Collection]) -> DataFrame:
-    known = with_action(items).where(_is_known(collections))
-    return _with_source(known).where(loose_json.is_complete_object(F.col("_source")))
+def _document(schema: StructType) -> Column:
+    exact = F.from_json("source_line", schema.simpleString())
+    return F.when(F.col("_exact"), exact).otherwise(loose_json.coerce(F.col("_source"), schema))
 
 
 def _with_document(items: DataFrame, collections: Sequence[Collection]) -> DataFrame:
-    document = loose_json.coerce(F.col("_source"), _joint_schema(collections))
-    typed = with_computed_once(items, "document", document)
-    return typed.withColumn("faults", _by_collection(collections, lambda c: faults(F.col("document"), c.schema)))
+    typed = with_computed_once(items, "document", _document(_joint_schema(collections)))
+    found = _by_collection(collections, lambda each: faults(F.col("document"), each.schema))
+    return typed.withColumn("faults", F.when(F.col("_exact"), F.array()).otherwise(found))
 
 
 def _joint_schema(collections: Sequence[Collection]) -> StructType:
@@ -105,7 +130,7 @@ def _joint_schema(collections: Sequence[Collection]) -> StructType:
     for collection in collections:
         for field in collection.schema:
             first = fields.setdefault(field.name, field)
-            if first.dataType != field.dataType or {**first.metadata, "raw": None} != {**field.metadata, "raw": None}:
+            if any(trait(first) != trait(field) for trait in (lambda each: each.dataType, default_of, is_uuid)):
                 raise ValueError(f"collections that share a sink must declare {field.name} alike")
     return StructType(list(fields.values()))
 
@@ -122,12 +147,9 @@ def _undeclared(collections: Sequence[Collection]) -> Column:
         lists = (inside(field.name, element_of(field).dataType) for field in collection.schema if is_nested(field))
         return F.array_distinct(F.concat(top, *lists))
 
-    return _by_collection(collections, paths)
-
-
-def _is_known(collections: Sequence[Collection]) -> Column:
-    return F.col("index_name").isin([collection.name for collection in collections])
+    return F.when(F.col("_exact"), F.array()).otherwise(_by_collection(collections, paths))
 
 
 def _by_collection(collections: Sequence[Collection], value: Callable[[Collection], Column]) -> Column:
-    return reduce(lambda case, each: case.when(F.col("index_name") == each.name, value(each)), collections, F)
+    """The value for the collection that the item was sent to, and null for any other."""
+    return F.coalesce(*(F.when(F.col("index_name") == each.name, value(each)) for each in collections))

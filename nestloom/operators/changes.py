@@ -13,7 +13,8 @@ from pyspark.sql.types import TimestampNTZType
 from nestloom.frames import literal_table, union_all, union_tagged
 from nestloom.functions.timestamps import from_utc_clock, instant, to_utc_clock
 from nestloom.model import Collection, Link, Source, Tracked
-from nestloom.operators.nesting import count_links, only_ids
+from nestloom.operators.nesting import count_links
+from nestloom.operators.selection import only_ids, read_ids
 from nestloom.workspace import materialize
 
 Changes = Mapping[str, DataFrame]
@@ -65,7 +66,7 @@ def _lacks_zone(rows: DataFrame, time: str) -> bool:
 
 def linked_ids(source: Source, link: Link, entities: DataFrame) -> DataFrame:
     """The ``id`` of the document at the other end of each link to one of ``entities``, with repeats."""
-    return only_ids(source[link.table], link.entity_key, entities).select(link.document_key).toDF("id")
+    return read_ids(source, link.table, link.entity_key, entities).select(link.document_key).toDF("id")
 
 
 def reached_ids(source: Source, collection: Collection, changes: Changes) -> dict[str, DataFrame]:
@@ -77,13 +78,9 @@ def reached_ids(source: Source, collection: Collection, changes: Changes) -> dic
     }
 
 
-def dirty_ids(source: Source, collection: Collection, changes: Changes) -> DataFrame | None:
-    """The ids to rebuild, once each, or ``None`` if no changed table feeds the collection.
-
-    Ids of deleted rows may be among them; a builder finds nothing for those.
-    """
-    reached = reached_ids(source, collection, changes)
-    return union_all(reached.values()).distinct() if reached else None
+def dirty_ids(source: Source, collection: Collection, changes: Changes) -> DataFrame:
+    """The ids to rebuild, once each. Ids of deleted rows may be among them; a builder finds nothing for those."""
+    return union_all(reached_ids(source, collection, changes).values()).distinct()
 
 
 def dirty_flags(source: Source, collection: Collection, changes: Changes) -> DataFrame:
@@ -93,11 +90,17 @@ def dirty_flags(source: Source, collection: Collection, changes: Changes) -> Dat
     return only_ids(union_tagged("source_table", reached).groupBy("id").agg(*flags), "id", collection.root_ids(source))
 
 
-def causes(source: Source, link: Link, changed: DataFrame) -> DataFrame:
-    """``(id, causes, latest_cause)``: how many changed rows each document is linked to, and their last edit."""
-    links = source[link.table].select(link.document_key, link.entity_key).toDF("id", "cause")
-    pairs = links.join(changed.withColumnRenamed("id", "cause"), "cause").distinct()
-    return pairs.groupBy("id").agg(F.count("*").alias("causes"), F.max("modified").alias("latest_cause"))
+def linked_causes(source: Source, collection: Collection, changes: Changes) -> DataFrame:
+    """Each changed row of a linked table once for every document ``id`` linked to it.
+
+    The row keeps its other columns, and is named by ``source_table`` and by ``cause``, ``<table>:<its id>``.
+    """
+    pairs = {}
+    for table, link in collection.links.items():
+        links = source[link.table].select(link.document_key, link.entity_key).toDF("id", "cause")
+        pairs[table] = links.join(changes[table].withColumnRenamed("id", "cause"), "cause")
+    # Grouping by the bare join key would pin the join's partitioning, and Spark would not split a hot key.
+    return union_tagged("source_table", pairs).withColumn("cause", F.concat_ws(":", "source_table", "cause")).distinct()
 
 
 def cycle_counts(source: Source, collection: Collection, changes: Changes) -> DataFrame:

@@ -19,7 +19,8 @@ from nestloom.catalogue import (
 )
 from nestloom.frames import union_tagged
 from nestloom.model import Collection, Source
-from nestloom.operators.nesting import distinct_ids, object_lists, only_ids, unnest
+from nestloom.operators.nesting import distinct_ids, object_lists, unnest
+from nestloom.operators.selection import only_ids
 from nestloom.schema import is_list
 
 CHILD = ["index_name", "child_id"]
@@ -76,14 +77,26 @@ def patch_embedded_names(source: Source, movies: DataFrame) -> DataFrame:
 
 
 def embedding_mismatches(movies: DataFrame, genres: DataFrame, persons: DataFrame) -> DataFrame:
-    """The embedded genres and persons that their own collection lacks ('missing') or calls otherwise ('name_differs')."""
+    """The embedded genres and persons that their own collection lacks ('missing') or names otherwise ('name_differs').
+
+    Movies are counted per spelling before the join, so a person who is in every movie is a few rows there.
+    """
     own = _names({GENRES.name: genres.select("id", "name"), PERSONS.name: persons.select("id", "name")})
-    wrong = _embedded(movies).join(own, CHILD, "left").where(~F.col("name").eqNullSafe(F.col("child_name")))
-    problem = F.when(F.col("name").isNull(), "missing").otherwise("name_differs")
+    spellings = (
+        _embedded(movies)
+        .groupBy(*CHILD, "id")
+        .agg(F.min("child_name").alias("least"), F.max("child_name").alias("greatest"))
+        .groupBy(*CHILD, "least", "greatest")
+        .agg(F.count("*").alias("movies"), F.min("id").alias("first_movie_id"))
+    )
+    name = F.col("name")
+    differs = (name != F.col("least")) | (name != F.col("greatest"))
+    problem = F.when(name.isNull(), "missing").when(differs, "name_differs")
     return (
-        wrong.groupBy(*CHILD, problem.alias("problem"))
-        .agg(F.count_distinct("id").alias("movies"), F.min("id").alias("first_movie_id"))
-        .withColumnRenamed("child_id", "id")
+        spellings.join(own, CHILD, "left")
+        .where(problem.isNotNull())
+        .groupBy("index_name", F.col("child_id").alias("id"), problem.alias("problem"))
+        .agg(F.sum("movies").alias("movies"), F.min("first_movie_id").alias("first_movie_id"))
     )
 
 

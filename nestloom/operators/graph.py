@@ -1,32 +1,52 @@
 """The network in which documents (films) are tied together by the entities (persons) that they share.
 
 Everything works on the links themselves and never on pairs of documents, which one popular
-entity would make quadratic. Each iteration is written to the shared folder, so plans stay small
-and a lost executor costs one step at most.
+entity would make quadratic. Iterations are written to the shared folder, so plans stay small and
+a lost executor costs only the step in progress.
 """
 
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestloom.frames import union_all
+from nestloom.frames import fits_broadcast, union_all
 from nestloom.model import Collection, Source
-from nestloom.operators.nesting import only_ids
-from nestloom.workspace import materialize, new_folder, run_together, write_table
+from nestloom.operators.ordering import number_rows
+from nestloom.workspace import materialize, new_folder, run_each, write_table
 
 OTHER_END = {"document": "entity", "entity": "document"}
 
 
-def link_graph(source: Source, collection: Collection, entity_table: str) -> DataFrame:
-    """The distinct ``(document, entity)`` pairs of a link table of which both ends exist."""
+@dataclass(frozen=True)
+class Graph:
+    """Distinct ``(document, entity)`` edges between node numbers, which shuffle far more cheaply than ids.
+
+    ``documents`` is ``(id, document)`` and ``entities`` is ``(id, entity)``, for linked and unlinked rows alike.
+    """
+
+    documents: DataFrame
+    entities: DataFrame
+    edges: DataFrame
+
+
+def link_graph(source: Source, collection: Collection, entity_table: str) -> Graph:
+    """The graph of those links to ``entity_table`` of which both ends exist."""
     link = collection.links[entity_table]
-    edges = source[link.table].select(link.document_key, link.entity_key).toDF("document", "entity")
-    known = only_ids(only_ids(edges, "entity", source[entity_table]), "document", collection.root_ids(source))
-    return materialize(known.distinct())
+    edges = source[link.table].select(link.document_key, link.entity_key).toDF("document_id", "entity_id")
+    ids = {"entity": source[entity_table].select("id"), "document": collection.root_ids(source)}
+
+    def number(end: str) -> DataFrame:
+        return materialize(ids[end].withColumn(end, F.monotonically_increasing_id()))
 
+    nodes = run_each(edges.sparkSession, number, ids)
+    for end, numbers in nodes.items():
+        edges = edges.join(numbers.withColumnRenamed("id", f"{end}_id"), f"{end}_id")
+    return Graph(nodes["document"], nodes["entity"], materialize(edges.select("document", "entity").distinct()))
 
-def components(edges: DataFrame, documents: DataFrame) -> DataFrame:
+
+def components(graph: Graph) -> DataFrame:
     """Each document's ``id`` with its ``component_id``, the least id connected to it, and the ``component_size``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its
@@ -34,89 +54,95 @@ def components(edges: DataFrame, documents: DataFrame) -> DataFrame:
     long chain needs only logarithmically many steps.
     """
     # Tying an entity's documents to one of them connects them just as well, and needs no entity nodes.
-    anchors = materialize(edges.groupBy("entity").agg(F.min("document").alias("anchor")))
-    pairs = materialize(edges.join(anchors, "entity").select("document", "anchor").toDF("a", "b").where("a <> b"))
+    anchors = materialize(graph.edges.groupBy("entity").agg(_least_by_hash("document", 0).alias("anchor")))
+    pairs = materialize(graph.edges.join(anchors, "entity").select("document", "anchor").toDF("a", "b").where("a <> b"))
     merges = []
     while not pairs.isEmpty():
-        ranked = (F.struct(F.xxhash64(end, F.lit(len(merges))).alias("rank"), F.col(end).alias("id")) for end in "ab")
-        offers = pairs.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
-        merge = materialize(offers.groupBy("node").agg(F.min("offer")["id"].alias("into")))
+        offers = pairs.withColumn("node", F.explode(F.array("a", "b"))).withColumn("offer", F.explode(F.array("a", "b")))
+        merge = materialize(offers.groupBy("node").agg(_least_by_hash("offer", len(merges)).alias("into")))
         merges.append(merge)
-        moved = pairs.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b").where("new_a <> new_b")
-        pairs = materialize(moved.select(F.least("new_a", "new_b"), F.greatest("new_a", "new_b")).toDF("a", "b").distinct())
+        moved = pairs.join(merge.toDF("a", "x"), "a").join(merge.toDF("b", "y"), "b").where("x <> y")
+        pairs = materialize(moved.select(F.least("x", "y"), F.greatest("x", "y")).toDF("a", "b").distinct())
+
+    # The merges are chained from the last and smallest one backwards, so each is joined only once.
+    *earlier, final = graph.documents.select("id", F.col("document").alias("into")), *merges
+    for merge in reversed(earlier):
+        followed = merge.join(final.select("node", "into").toDF("into", "last"), "into", "left")
+        final = followed.withColumn("into", F.coalesce("last", "into")).drop("last")
+    labels = materialize(final)
+    totals = labels.groupBy("into").agg(F.min("id").alias("component_id"), F.count("*").alias("component_size"))
+    return labels.join(materialize(totals), "into").drop("into")
+
 
-    labels = documents.select("id", F.col("id").alias("label"))
-    if merges:
-        final = merges.pop()
-        for merge in reversed(merges):
-            followed = merge.join(final.toDF("into", "last"), "into", "left")
-            final = materialize(followed.select("node", F.coalesce("last", "into").alias("into")))
-        labels = documents.join(final.toDF("id", "into"), "id", "left").select("id", F.coalesce("into", "id").alias("label"))
-    totals = labels.groupBy("label").agg(F.min("id").alias("component_id"), F.count("*").alias("component_size"))
-    return labels.join(materialize(totals), "label").drop("label")
+def _least_by_hash(node: str, step: int) -> Column:
+    """The hash changes only every few steps: a node that has won keeps winning, which finishes hubs at once."""
+    return F.min_by(node, F.xxhash64(F.lit(step // 4), node))
 
 
-def reach(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """``(id, hops, origin_id)`` for every document connected to one of the entities in ``origins``.
+def reach(graph: Graph, origins: DataFrame) -> DataFrame:
+    """``(id, hops, origin_id)`` for every document connected to one of the entities whose ``id`` is in ``origins``.
 
     A breadth-first search from all origins at once; the documents linked to one have ``hops`` 1.
     ``origin_id`` is the least of the nearest origins.
     """
+    spark, edges = origins.sparkSession, graph.edges
+    ranked = number_rows(origins.select("id"), ["id"], "origin")
+    entities = materialize(ranked.join(graph.entities, "id").drop("id"))
+    folder, recent = new_folder(spark, "levels"), []
 
-    def step(frontier: DataFrame, end: str, visited: DataFrame | None) -> DataFrame:
-        # In an undirected graph, the only visited neighbours of a level are in the level before it.
-        neighbours = edges.join(frontier, end).groupBy(OTHER_END[end]).agg(F.min("origin_id").alias("origin_id"))
-        return neighbours if visited is None else neighbours.join(visited, OTHER_END[end], "left_anti")
+    def neighbours(nodes: DataFrame, end: str) -> DataFrame:
+        return edges.join(nodes, end).groupBy(OTHER_END[end]).agg(F.min("origin").alias("origin"))
+
+    def reached() -> DataFrame:
+        return spark.read.schema(recent[-1].schema).parquet(str(folder), recursiveFileLookup=True)
 
-    levels = new_folder(edges.sparkSession, "levels")
-    entities = materialize(origins.select(F.col("id").alias("entity"), F.col("id").alias("origin_id")))
-    documents = None
     for hops in count(1):
-        documents = write_table(step(entities, "entity", documents).withColumn("hops", F.lit(hops)), levels / str(hops))
-        if documents.isEmpty():
+        documents = neighbours(entities, "entity").withColumn("hops", F.lit(hops))
+        if recent:
+            # Edges run both ways, so a document met again belongs to one of the last two levels.
+            documents = documents.join(union_all(recent), "document", "left_anti")
+        recent = [*recent[-1:], write_table(documents, folder / str(hops))]
+        if recent[-1].isEmpty():
             break
-        entities = materialize(step(documents, "document", entities))
-    reached = edges.sparkSession.read.schema(documents.schema).parquet(str(levels), recursiveFileLookup=True)
-    return reached.select(F.col("document").alias("id"), "hops", "origin_id")
+        entities = neighbours(recent[-1], "document")
+        if not fits_broadcast(edges):
+            entities = materialize(entities)
+        # Dropping spent edges whenever the depth doubles keeps a long thin tail from rereading the whole graph.
+        if hops > 1 and hops.bit_count() == 1:
+            edges = materialize(edges.join(reached(), "document", "left_anti"))
+    named = reached().join(ranked.withColumnRenamed("id", "origin_id"), "origin").join(graph.documents, "document")
+    return named.select("id", "hops", "origin_id")
 
 
 def entity_rank(
-    edges: DataFrame,
-    iterations: int = 20,
-    damping: float = 0.85,
-    shard_edges: int = 100_000,
-    write_every: int = 5,
+    graph: Graph, iterations: int = 20, damping: float = 0.85, shard_edges: int = 50_000, write_every: int = 10
 ) -> DataFrame:
-    """``(id, degree, score)``: the PageRank of each entity, scaled so that all nodes average 1.
+    """``(id, degree, score)``: the PageRank of each linked entity, scaled so that all linked nodes average 1.
 
     Entities depend only on the documents of the iteration before, and the reverse, so each
     iteration computes one side. A node's edges are salted into shards of about ``shard_edges``,
     and its score is copied to each shard; that way no task holds all edges of a hub.
     """
-    degree = F.count("*").alias("degree")
-
-    def shards(edge_count: Column) -> Column:
-        return F.ceil(edge_count / shard_edges)
+    degree, shards = F.count("*").alias("degree"), F.ceil(F.col("degree") / shard_edges)
 
     def prepare(end: str) -> tuple[DataFrame, DataFrame]:
-        degrees = materialize(edges.groupBy(end).agg(degree))
+        degrees = materialize(graph.edges.groupBy(end).agg(degree))
         hubs = degrees.where(F.col("degree") > shard_edges)
-        shard = F.zeroifnull(F.pmod(F.xxhash64(OTHER_END[end]), shards(F.col("degree"))))
-        salted = edges.join(hubs, end, "left").select("document", "entity", shard.alias("shard"))
-        return degrees, materialize(salted)
+        if hubs.isEmpty():
+            return degrees, graph.edges.withColumn("shard", F.lit(0))
+        shard = F.zeroifnull(F.pmod(F.xxhash64(OTHER_END[end]), shards))
+        return degrees, materialize(graph.edges.join(materialize(hubs), end, "left").withColumn("shard", shard).drop("degree"))
 
-    degrees, salted = (dict(zip(OTHER_END, part)) for part in zip(*run_together(edges.sparkSession, prepare, OTHER_END)))
+    prepared = run_each(graph.edges.sparkSession, prepare, OTHER_END)
     end = "document" if iterations % 2 else "entity"
-    scores = degrees[end].withColumn("score", F.lit(1.0))
+    scores = prepared[end][0].withColumn("score", F.lit(1.0))
     for done in range(iterations):
         if done and done % write_every == 0:
             scores = materialize(scores)
-        shares = scores.select(
-            end,
-            F.explode(F.sequence(F.lit(0), shards(F.col("degree")) - 1)).alias("shard"),
-            (F.col("score") / F.col("degree")).alias("share"),
-        )
-        received = salted[end].join(shares, [end, "shard"])
+        share = (F.col("score") / F.col("degree")).alias("share")
+        shares = scores.select(end, F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"), share)
+        # The shuffle of the edges is reused by all iterations of one plan, and a hash join need not sort them.
+        received = prepared[end][1].join(shares.hint("shuffle_hash"), [end, "shard"])
         end = OTHER_END[end]
         scores = received.groupBy(end).agg(degree, (1 - damping + damping * F.sum("share")).alias("score"))
-    return scores.withColumnRenamed("entity", "id")
+    return graph.entities.join(scores, "entity").drop("entity")

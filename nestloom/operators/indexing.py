@@ -4,7 +4,7 @@ Text is shuffled by document before it is analysed. It is far smaller than its t
 which repeats the id, and every grouping within a document then needs no shuffle of its own.
 """
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,9 +17,9 @@ from nestloom.workspace import materialize
 FIELD = ["index_name", "field"]
 
 
-def collection_texts(collections: Iterable[tuple[Collection, DataFrame]]) -> DataFrame:
-    """``(index_name, id, field, ord, text)`` for all text fields of several collections."""
-    return union_tagged("index_name", {each.name: text_values(rows, each.schema) for each, rows in collections})
+def collection_texts(collections: Mapping[Collection, DataFrame]) -> DataFrame:
+    """``(index_name, id, field, ord, text)`` for all text fields of the documents of several collections."""
+    return union_tagged("index_name", {each.name: text_values(rows, each.schema) for each, rows in collections.items()})
 
 
 def by_document(texts: DataFrame) -> DataFrame:

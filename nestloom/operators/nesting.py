@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from nestloom.model import Link
 
 
-def only_ids(rows: DataFrame, key: str, ids: DataFrame | None) -> DataFrame:
-    """The rows whose ``key`` is in the ``id`` column of ``ids``, or all rows for ``None``."""
-    return rows if ids is None else rows.join(ids.select("id").toDF(key), key, "left_semi")
-
-
 def count_links(links: DataFrame, key: str) -> DataFrame:
     """``(id, links)``: the number of link rows for each value of ``key``, repeated rows included."""
     return links.groupBy(F.col(key).alias("id")).agg(F.count("*").alias("links"))
@@ -44,6 +39,11 @@ def attach_lists(roots: DataFrame, lists: DataFrame) -> DataFrame:
     return roots.join(lists, "id", "left").withColumns(filled)
 
 
+def nest(roots: DataFrame, members: DataFrame, list_names: Sequence[str]) -> DataFrame:
+    """Give each root its :func:`object_lists` from ``(id, list_name, child_id, child_name)`` rows."""
+    return attach_lists(roots, members.groupBy("id").agg(*object_lists(list_names)))
+
+
 def unnest(documents: DataFrame, list_names: Sequence[str]) -> DataFrame:
     """``(id, list_name, ord, child_id, child_name)``: one row for each object in the given lists."""
     lists = documents.unpivot("id", list(list_names), "list_name", "children")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nestloom.frames import union_all
 from nestloom.functions.timestamps import micros_between, utc_day
 from nestloom.model import Collection, Source
-from nestloom.operators.nesting import only_ids
+from nestloom.operators.selection import only_ids
 from nestloom.workspace import materialize
 
 # HyperLogLog with 2^15 registers has a standard error of about 0.6%.

@@ -12,7 +12,7 @@ from nestloom.functions.timestamps import instant
 from nestloom.model import BEGINNING, Link, Source
 from nestloom.operators.changes import dirty_ids, edit_times
 from nestloom.operators.feed import ROW, VERSION
-from nestloom.operators.nesting import only_ids
+from nestloom.operators.selection import only_ids
 from nestloom.workspace import materialize
 
 CAUSE = ["source_table", "source_id", "problem"]

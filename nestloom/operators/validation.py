@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NullType, StringType, StructField, StructType
 
+from nestloom.frames import with_computed_once
 from nestloom.functions.ids import is_canonical_uuid
 from nestloom.model import Collection, Source
 from nestloom.schema import default_of, element_of, is_list, is_object, is_uuid
@@ -77,4 +78,4 @@ def is_valid() -> Column:
 
 
 def valid_only(checked: DataFrame) -> DataFrame:
-    return checked.where(is_valid()).drop("faults")
+    return with_computed_once(checked, "faults", F.col("faults")).where(is_valid()).drop("faults")

@@ -11,22 +11,22 @@ class Path:
     """A file or folder that every machine of the cluster can reach."""
 
     def __init__(self, spark: SparkSession, location: str | Path):
-        self._spark = spark
+        self.spark = spark
         self._location = str(location).rstrip("/")
 
     def __str__(self) -> str:
         return self._location
 
     def __truediv__(self, name: str) -> Path:
-        return Path(self._spark, f"{self._location}/{name}")
+        return Path(self.spark, f"{self._location}/{name}")
 
     @cached_property
     def _path(self):
-        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
 
     @cached_property
     def _system(self):
-        return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     @property
     def name(self) -> str:

@@ -3,12 +3,10 @@
 from collections.abc import Sequence
 
 from nestloom.model import Collection, Source
-from nestloom.operators.validation import build_checked
 from nestloom.paths import Path
+from nestloom.plans.rebuild import replace_collections
 from nestloom.sinks.bulk_files import ACTIONS_PER_FILE, all_as_json, index_action, write_bulk_files
-from nestloom.sinks.documents import Written, write_documents
 from nestloom.sinks.store import Store
-from nestloom.workspace import run_together
 
 
 def build_and_export(
@@ -19,11 +17,6 @@ def build_and_export(
     per_file: int = ACTIONS_PER_FILE,
 ) -> None:
     """Write the valid documents to ``folder``, ``per_file`` at most in a file. ``target`` keeps them and the rejects."""
-    with target.update() as update:
-
-        def build(collection: Collection) -> Written:
-            return write_documents(update, collection, build_checked(source, collection))
-
-        written = run_together(target.spark, build, collections)
-    documents = all_as_json((each.collection, each.documents) for each in written)
+    written = replace_collections(source, target, collections)
+    documents = all_as_json({collection: each.documents for collection, each in written.items()})
     write_bulk_files(documents, index_action(), folder, per_file)

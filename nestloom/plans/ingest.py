@@ -14,9 +14,9 @@ from nestloom.operators.ordering import last_per_group
 from nestloom.operators.validation import build_checked, is_valid
 from nestloom.schema import LONG, STRING, TIMESTAMP, record
 from nestloom.sinks.bulk_files import all_as_json
-from nestloom.sinks.documents import Written, write_documents
+from nestloom.sinks.documents import write_documents
 from nestloom.sinks.store import Store, Update
-from nestloom.workspace import Scratch, materialize, run_all, run_together
+from nestloom.workspace import materialize, run_all, run_each, temporary_tables
 
 ITEM_SCHEMA = TABLE_SCHEMAS["bulk_items"]
 DOCUMENT_KEY = ["index_name", "id"]
@@ -55,8 +55,8 @@ def split_by_verdict(items: DataFrame, target: Store, collections: Sequence[Coll
 
 def apply_items(items: DataFrame, target: Store, collections: Sequence[Collection]) -> None:
     """Check raw items and apply them to the collections in one update; see :func:`apply_judged`."""
-    with Scratch(target.spark) as scratch, target.update() as update:
-        apply_judged(scratch.materialize(judge_items(items, collections)), update, collections)
+    with temporary_tables(target.spark), target.update() as update:
+        apply_judged(materialize(judge_items(items, collections)), update, collections)
 
 
 def apply_judged(judged: DataFrame, update: Update, collections: Sequence[Collection]) -> None:
@@ -93,12 +93,11 @@ def replay_failures(items: DataFrame, source: Source, target: Store, collections
     failures = materialize(judged.where(F.col("reason").isNotNull()).select(*UNREPAIRED.schema.names))
     with target.update() as update:
 
-        def repair(collection: Collection) -> Written:
+        def repair(collection: Collection) -> DataFrame:
             ids = failures.where(F.col("index_name") == collection.name)
-            return write_documents(update, collection, build_checked(source, collection, ids))
+            return write_documents(update, collection, build_checked(source, collection, ids)).documents
 
-        written = run_together(target.spark, repair, collections)
-        repaired = all_as_json((each.collection, each.documents) for each in written)
+        repaired = all_as_json(run_each(target.spark, repair, collections))
         update.replace(UNREPAIRED, failures.join(repaired, DOCUMENT_KEY, "left_anti"))
     report = failures.join(repaired, DOCUMENT_KEY, "left")
     return report.select(*failures.columns, F.col("document").isNotNull().alias("repaired"), "document")

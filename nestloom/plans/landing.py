@@ -16,4 +16,4 @@ def land(
 ) -> DataFrame:
     """Check a table against its declared schema and write its rows edited in ``(after, until]``."""
     source.check(tracked.table)
-    return write_table(edited_between(source[tracked.table], tracked.time, after, until), folder)
+    return write_table(edited_between(source[tracked.table], tracked.time, after, until), Path(source.spark, folder))

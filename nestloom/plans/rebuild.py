@@ -1,7 +1,6 @@
 """Jobs that build documents on demand, whatever their change times."""
 
-from collections.abc import Iterable
-from functools import partial
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +9,13 @@ from nestloom.catalogue import CATALOGUE
 from nestloom.functions.json_text import document_json
 from nestloom.model import Collection, Model, Source
 from nestloom.operators.changes import newest_edits
-from nestloom.operators.nesting import only_ids
+from nestloom.operators.selection import only_ids
 from nestloom.operators.validation import build_checked, is_valid
 from nestloom.sinks.documents import Written, write_documents
 from nestloom.sinks.lease import lease
 from nestloom.sinks.marks import Marks, collect_marks
 from nestloom.sinks.store import Store
-from nestloom.workspace import run_all, run_together
+from nestloom.workspace import run_each
 
 
 def build_collection(source: Source, target: Store, collection: Collection, ids: DataFrame | None = None) -> Written:
@@ -33,27 +32,32 @@ def retry_rejects(source: Source, target: Store, collection: Collection) -> Writ
         return write_documents(update, collection, build_checked(source, collection, ids))
 
 
-def rebuild_all(source: Source, target: Store, marks: Marks, model: Model = CATALOGUE) -> list[Written]:
+def rebuild_all(source: Source, target: Store, marks: Marks, model: Model = CATALOGUE) -> dict[Collection, Written]:
     """Replace all collections at once, which also repairs deletes and edits of links alone.
 
     The marks are taken before the build and saved after it, so the next cycle finds any edit made meanwhile.
     """
-    with lease(marks.store.folder):
+    with lease(marks.folder):
         newest = collect_marks(newest_edits(source, model.tracked))
-        with target.update() as update:
-
-            def rebuild(collection: Collection) -> Written:
-                return write_documents(update, collection, build_checked(source, collection), replace=True)
-
-            written = run_together(target.spark, rebuild, model.collections)
+        written = replace_collections(source, target, model.collections)
         marks.save({each.table: newest[each.table] for each in model.tracked})
     return written
 
 
-def import_collections(target: Store, collections: Iterable[tuple[Collection, DataFrame]]) -> None:
+def replace_collections(source: Source, target: Store, collections: Iterable[Collection]) -> dict[Collection, Written]:
+    """Build collections beside those of the target, and switch readers over when all are complete."""
+    with target.update() as update:
+
+        def build(collection: Collection) -> Written:
+            return write_documents(update, collection, build_checked(source, collection), replace=True)
+
+        return run_each(target.spark, build, collections)
+
+
+def import_collections(target: Store, documents: Mapping[Collection, DataFrame]) -> None:
     """Take over the existing documents of some collections, in place of what the target holds."""
     with target.update() as update:
-        run_all(target.spark, *(partial(update.replace, each.table, documents) for each, documents in collections))
+        run_each(target.spark, lambda each: update.replace(each.table, documents[each]), documents)
 
 
 def explain_ids(source: Source, collection: Collection, ids: DataFrame) -> DataFrame:

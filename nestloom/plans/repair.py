@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from nestloom.catalogue import GENRES, MOVIES
 from nestloom.frames import union_tagged
 from nestloom.model import Collection, Source
-from nestloom.operators.drift import obsolete_ids, patch_embedded_names, recount_genres
+from nestloom.operators.drift import membership_changes, obsolete_ids, patch_embedded_names, recount_genres
+from nestloom.operators.nesting import distinct_ids
 from nestloom.paths import Path
+from nestloom.plans.rebuild import build_collection
 from nestloom.sinks.bulk_files import delete_action, write_bulk_files
+from nestloom.sinks.documents import Written
 from nestloom.sinks.store import Store
-from nestloom.workspace import materialize, run_together
+from nestloom.workspace import materialize, run_each
 
 
 def purge(source: Source, target: Store, collections: Sequence[Collection], bulk_folder: str | Path) -> DataFrame:
@@ -21,17 +24,24 @@ def purge(source: Source, target: Store, collections: Sequence[Collection], bulk
     """
     with target.update() as update:
 
-        def purge_one(collection: Collection) -> tuple[str, DataFrame]:
+        def purge_one(collection: Collection) -> DataFrame:
             stored = update.read(collection.table)
             obsolete = materialize(obsolete_ids(source, collection, stored))
             update.replace(collection.table, stored.join(obsolete, "id", "left_anti"))
-            return collection.name, obsolete
+            return obsolete
 
-        removed = union_tagged("index_name", dict(run_together(target.spark, purge_one, collections)))
+        purged = run_each(target.spark, purge_one, collections)
+        removed = union_tagged("index_name", {each.name: ids for each, ids in purged.items()})
         write_bulk_files(removed, delete_action(), bulk_folder)
     return removed
 
 
+def sync_link_changes(source: Source, target: Store) -> Written:
+    """Rebuild the stored movies that have gained or lost a credit or a genre. Links have no change time to scan."""
+    changed = membership_changes(source, target.read(MOVIES.table))
+    return build_collection(source, target, MOVIES, materialize(distinct_ids(changed, "film_id")))
+
+
 def refresh_embedded_names(source: Source, target: Store) -> DataFrame:
     """Upsert, and return, the movies in which a person or genre had an outdated name."""
     with target.update() as update:

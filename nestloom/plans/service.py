@@ -23,15 +23,15 @@ def poll(
     marks: Marks,
     model: Model = CATALOGUE,
     interval: timedelta = POLL_INTERVAL,
-    lookback: timedelta = timedelta(0),
     cutoffs: Iterable[datetime | None] = repeat(None),
     keep_going: bool = False,
+    **options,
 ) -> Iterator[Cycle]:
     """Start a cycle every ``interval``, or as soon as the previous one has ended, and yield each.
 
     There is one cycle per entry of ``cutoffs``, which leaves later edits alone; by default the
     cycles are unlimited and never end. With ``keep_going``, a failed cycle is logged, and the
-    next one takes up its work.
+    next one takes up its work. ``options`` go to :func:`run_cycle`.
     """
     with target.update() as update:
         for collection in model.collections:
@@ -41,7 +41,7 @@ def poll(
         time.sleep(max(0.0, due - time.monotonic()))
         due = time.monotonic() + interval.total_seconds()
         try:
-            cycle = run_cycle(source, target, marks, model, lookback, until)
+            cycle = run_cycle(source, target, marks, model, until=until, **options)
         except Exception:
             if not keep_going:
                 raise

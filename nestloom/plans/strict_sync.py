@@ -4,6 +4,7 @@ An ordinary cycle sets invalid documents aside and carries on. This one halts ea
 first edit that would rebuild one, so that nothing is skipped until the source is corrected.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,13 +16,13 @@ from nestloom.frames import union_all
 from nestloom.functions.timestamps import from_micros, instant
 from nestloom.model import Collection, Model, Source
 from nestloom.operators.changes import dirty_ids
-from nestloom.operators.nesting import only_ids
+from nestloom.operators.selection import only_ids, read_ids
 from nestloom.operators.validation import build_checked, is_valid
 from nestloom.plans.sync import capture_changes
 from nestloom.sinks.lease import lease
 from nestloom.sinks.marks import Marks
 from nestloom.sinks.store import Store
-from nestloom.workspace import Scratch, run_together
+from nestloom.workspace import materialize, run_each, temporary_tables
 
 
 @dataclass(frozen=True)
@@ -37,48 +38,44 @@ class Halt:
 def run_strict_cycle(source: Source, target: Store, marks: Marks, model: Model = CATALOGUE) -> dict[str, Halt]:
     """Upsert the documents of the edits before each table's first blocker, and report the blockers."""
     spark = target.spark
-    with lease(marks.store.folder), Scratch(spark) as scratch:
-        changes, scans = capture_changes(source, marks, model, scratch)
+    with lease(marks.folder), temporary_tables(spark):
+        changes, scans = capture_changes(source, marks, model)
 
-        def build(collection: Collection) -> tuple[Collection, DataFrame]:
-            ids = scratch.materialize(dirty_ids(source, collection, changes))
-            return collection, scratch.materialize(build_checked(source, collection, ids))
+        def build(collection: Collection) -> DataFrame:
+            return materialize(build_checked(source, collection, materialize(dirty_ids(source, collection, changes))))
 
-        built = run_together(spark, build, model.watching(*changes).collections)
-
-        def halt(table: str) -> tuple[DataFrame, Halt]:
+        def halt(table: str) -> Halt:
             return _halt(changes[table], _blocked_ids(source, table, built), scans[table].mark_before)
 
-        done, halts = (dict(zip(changes, part)) for part in zip(*run_together(spark, halt, changes)))
+        def upsert(collection: Collection) -> None:
+            documents = only_ids(built[collection], "id", dirty_ids(source, collection, done))
+            update.upsert(collection.table, documents.where(is_valid()).drop("faults"))
 
+        built = run_each(spark, build, model.watching(*changes).collections)
+        halts = run_each(spark, halt, changes)
+        done = {table: rows.where(rows.modified <= instant(halts[table].safe_mark)) for table, rows in changes.items()}
         with target.update() as update:
-
-            def upsert(batch: tuple[Collection, DataFrame]) -> None:
-                collection, checked = batch
-                ids = dirty_ids(source, collection, done)
-                update.upsert(collection.table, only_ids(checked, "id", ids).drop("faults"))
-
-            run_together(spark, upsert, built)
+            run_each(spark, upsert, built)
         marks.save({table: each.safe_mark for table, each in halts.items()})
     return halts
 
 
-def _blocked_ids(source: Source, table: str, built: list[tuple[Collection, DataFrame]]) -> DataFrame:
+def _blocked_ids(source: Source, table: str, built: Mapping[Collection, DataFrame]) -> DataFrame:
     """The ids in ``table`` whose own document, or a document linked to them, is invalid."""
     blocked = []
-    for collection, checked in built:
+    for collection, checked in built.items():
         invalid = checked.where(~is_valid()).select("id")
         if table == collection.root:
             blocked.append(invalid)
         elif link := collection.links.get(table):
-            blocked.append(only_ids(source[link.table], link.document_key, invalid).select(link.entity_key).toDF("id"))
+            links = read_ids(source, link.table, link.document_key, materialize(invalid))
+            blocked.append(links.select(link.entity_key).toDF("id"))
     return union_all(blocked).distinct()
 
 
-def _halt(changed: DataFrame, blocked_ids: DataFrame, mark: datetime) -> tuple[DataFrame, Halt]:
-    """The changes that come before the first blocked one, and the report on them."""
+def _halt(changed: DataFrame, blocked_ids: DataFrame, mark: datetime) -> Halt:
     earliest = F.min(F.struct(F.unix_micros("modified").alias("time"), "id"))
     blocking, first = only_ids(changed, "id", blocked_ids).agg(F.count("*"), earliest).first()
-    done = changed.where(F.col("modified") < instant(from_micros(first.time))) if first else changed
+    done = changed.where(changed.modified < instant(from_micros(first.time))) if first else changed
     count, newest = done.agg(F.count("*"), F.unix_micros(F.max("modified"))).first()
-    return done, Halt(blocking, first.id if first else None, count, from_micros(newest) or mark)
+    return Halt(blocking, first.id if first else None, count, from_micros(newest) or mark)

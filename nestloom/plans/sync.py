@@ -18,11 +18,12 @@ from nestloom.model import Collection, Model, Source
 from nestloom.operators.changes import Changes, dirty_ids, scan_changes
 from nestloom.operators.validation import build_checked
 from nestloom.paths import Path
+from nestloom.sinks.bulk_files import all_as_json, index_action, write_bulk_files
 from nestloom.sinks.documents import Written, write_documents
 from nestloom.sinks.lease import lease
 from nestloom.sinks.marks import Marks
 from nestloom.sinks.store import Store, Update
-from nestloom.workspace import Scratch, run_together
+from nestloom.workspace import materialize, run_each, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -38,10 +39,10 @@ class Scan:
 
 @dataclass(frozen=True)
 class Cycle:
-    """The scans of a finished cycle by table name, and its writes by collection name."""
+    """The scans of a finished cycle by table name, and its writes by collection."""
 
     scans: dict[str, Scan]
-    written: dict[str, Written]
+    written: dict[Collection, Written]
 
 
 def sync(spark: SparkSession, source: str, target: str | Path, state: str | Path, **options) -> Cycle:
@@ -60,51 +61,52 @@ def run_cycle(
     model: Model = CATALOGUE,
     lookback: timedelta = timedelta(0),
     until: datetime | None = None,
+    outbox: str | Path | None = None,
 ) -> Cycle:
     """Bring the collections of ``model`` up to date.
 
     ``lookback`` rereads edits that far behind the marks. Edits after ``until`` wait for a later cycle.
+    With an ``outbox``, the written documents also go there as bulk files for a search server,
+    in one numbered folder per cycle.
     """
-    with lease(marks.store.folder), Scratch(target.spark) as scratch:
-        changes, scans = capture_changes(source, marks, model, scratch, lookback, until)
+    with lease(marks.folder), temporary_tables(target.spark):
+        changes, scans = capture_changes(source, marks, model, lookback, until)
         with target.update() as update:
             edited = {table: rows for table, rows in changes.items() if scans[table].rows}
-            written = refresh(source, update, model.collections, edited, scratch)
+            written = refresh(source, update, model.collections, edited)
+        if outbox and update.published:
+            documents = all_as_json({collection: each.documents for collection, each in written.items()})
+            write_bulk_files(documents, index_action(), f"{outbox}/{update.version.number:010d}")
         marks.save({table: scan.mark_after for table, scan in scans.items()})
     return Cycle(scans, written)
 
 
 def capture_changes(
-    source: Source,
-    marks: Marks,
-    model: Model,
-    scratch: Scratch,
-    lookback: timedelta = timedelta(0),
-    until: datetime | None = None,
-) -> tuple[dict[str, DataFrame], dict[str, Scan]]:
+    source: Source, marks: Marks, model: Model, lookback: timedelta = timedelta(0), until: datetime | None = None
+) -> tuple[Changes, dict[str, Scan]]:
     """Read each table's changes exactly once, so that its next mark covers what is rebuilt and no more."""
     saved = marks.load()
     pending = scan_changes(source, model.tracked, saved, lookback, until)
+    changes = run_each(marks.spark, lambda table: materialize(pending[table]), pending)
 
-    def capture(table: str) -> tuple[DataFrame, Scan]:
-        rows = scratch.materialize(pending[table])
-        count, newest = rows.agg(F.count("*"), F.unix_micros(F.max("modified"))).first()
-        log.info("%s: %d rows scanned from %s", table, count, saved[table] - lookback)
-        return rows, Scan(saved[table], count, max(saved[table], from_micros(newest) or saved[table]))
+    def summarize(table: str) -> Scan:
+        mark = saved[table]
+        count, newest = changes[table].agg(F.count("*"), F.unix_micros(F.max("modified"))).first()
+        log.info("%s: %d rows edited after %s", table, count, mark - lookback)
+        return Scan(mark, count, max(mark, from_micros(newest) or mark))
 
-    changes, scans = zip(*run_together(marks.store.spark, capture, pending))
-    return dict(zip(pending, changes)), dict(zip(pending, scans))
+    return changes, run_each(marks.spark, summarize, changes)
 
 
 def refresh(
-    source: Source, update: Update, collections: Iterable[Collection], changes: Changes, scratch: Scratch
-) -> dict[str, Written]:
-    """Rebuild and upsert, once each, the documents that ``changes`` reach."""
+    source: Source, update: Update, collections: Iterable[Collection], changes: Changes
+) -> dict[Collection, Written]:
+    """Rebuild and upsert, once each, the documents that materialized ``changes`` reach."""
 
-    def refresh_one(collection: Collection) -> Written:
-        ids = dirty_ids(source, collection, changes)
-        # Written out, the ids have a true size, so a small batch filters the source without shuffling it.
-        checked = None if ids is None else build_checked(source, collection, scratch.materialize(ids))
-        return write_documents(update, collection, checked)
+    def rebuilt(collection: Collection) -> DataFrame | None:
+        if changes.keys() & collection.links:
+            # Written out, the ids have a true size, so a small batch filters the source without shuffling it.
+            return build_checked(source, collection, materialize(dirty_ids(source, collection, changes)))
+        return build_checked(source, collection, changes[collection.root]) if collection.root in changes else None
 
-    return {each.collection.name: each for each in run_together(update.store.spark, refresh_one, collections)}
+    return run_each(update.store.spark, lambda each: write_documents(update, each, rebuilt(each)), collections)

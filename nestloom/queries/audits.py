@@ -47,7 +47,7 @@ def collection_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     source = open_catalogue(spark, data_dir)
     differences = {
         each.name: drift.compare_documents(each, valid_only(build_checked(source, each)), stored)
-        for each, stored in stored_collections(source)
+        for each, stored in stored_collections(source).items()
     }
     return union_tagged("index_name", differences)
 
@@ -58,6 +58,12 @@ def link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.membership_changes(source, source["stored_movies"])
 
 
+def link_change_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the stored movies whose links were edited, which no scan notices, and return the valid ones."""
+    box = Sandbox(spark, data_dir, MOVIES)
+    return repair.sync_link_changes(box.source, box.target).documents
+
+
 def cross_collection_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persons and genres inside movies that their own collections lack or name differently."""
     source = open_catalogue(spark, data_dir)

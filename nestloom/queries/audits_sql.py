@@ -86,6 +86,10 @@ SELECT * FROM (
 ) WHERE film_id IN (SELECT id FROM film_work INTERSECT SELECT id FROM stored_movies)
 """
 
+LINK_CHANGE_SYNC_SQL = f"""
+WITH {BUILT_DOCUMENTS} SELECT * FROM valid_movies WHERE id IN (SELECT film_id FROM ({LINK_CHANGES_SQL}))
+"""
+
 CROSS_COLLECTION_CHECK_SQL = f"""
 WITH embedded AS (SELECT if(list_name = 'genre', 'genres', 'persons') AS index_name, * FROM ({NESTED_DOCUMENTS_SQL})),
 own(index_name, child_id, name) AS (

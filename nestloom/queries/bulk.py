@@ -60,7 +60,7 @@ def bulk_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the items to the stored collections, and return every document with the item that wrote it, if any."""
     box = Sandbox(spark, data_dir, *COLLECTIONS)
     ingest.apply_items(spread(box.source["bulk_items"]), box.target, COLLECTIONS)
-    documents = all_as_json((each, box.target.read(each.table)) for each in COLLECTIONS)
+    documents = all_as_json(box.collections())
     return documents.join(box.target.read(ingest.APPLIED_ITEMS).drop("sent_at"), ingest.DOCUMENT_KEY, "left")
 
 

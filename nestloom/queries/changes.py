@@ -1,5 +1,6 @@
 """What has changed, what it affects, and how well the change feed keeps up."""
 
+from collections import defaultdict
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,13 @@ from pyspark.sql import functions as F
 from nestloom.catalogue import CATALOGUE, COLLECTIONS, MOVIES, open_catalogue
 from nestloom.frames import union_tagged
 from nestloom.functions.timestamps import instant, utc
-from nestloom.model import BEGINNING, Source, Tracked
+from nestloom.model import BEGINNING, Source
 from nestloom.operators import changes, feed, paging
-from nestloom.operators.nesting import only_ids
+from nestloom.operators.selection import only_ids
 from nestloom.plans.monitoring import export_next_marks, record_metrics
 from nestloom.plans.service import POLL_INTERVAL
 from nestloom.queries.sandbox import Sandbox, stored_marks
-from nestloom.workspace import run_together
+from nestloom.workspace import run_each
 
 LOOKBACK = timedelta(hours=24)
 CURSOR_ID = "80000000-0000-0000-0000-000000000000"
@@ -37,11 +38,13 @@ def incremental_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def propagate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films linked to edited persons, and to edited genres, with the number and latest time of those edits."""
     source = open_catalogue(spark, data_dir)
-    pending = _pending(source)
-    causes = {table: changes.causes(source, link, pending[table]) for table, link in MOVIES.links.items()}
-    films = union_tagged("source_table", causes).join(source["film_work"], "id")
-    return films.select(
-        "source_table", F.col("id").alias("film_id"), F.col("modified").alias("film_modified"), "causes", "latest_cause"
+    films = source["film_work"].select("id", "modified").toDF("film_id", "film_modified")
+    return (
+        changes.linked_causes(source, MOVIES, _pending(source))
+        .groupBy("source_table", F.col("id").alias("film_id"))
+        .agg(F.count("*").alias("causes"), F.max("modified").alias("latest_cause"))
+        .join(films, "film_id")
+        .select("source_table", "film_id", "film_modified", "causes", "latest_cause")
     )
 
 
@@ -88,13 +91,8 @@ def keyset_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages of a backfill of each table, with the cursors that bound them."""
-    source = open_catalogue(spark, data_dir)
-
-    def plan(tracked: Tracked) -> tuple[str, DataFrame]:
-        rows = changes.edited_between(source[tracked.table], tracked.time, BEGINNING)
-        return tracked.table, paging.plan_pages(changes.edit_times(rows, tracked))
-
-    return union_tagged("source_table", dict(run_together(spark, plan, CATALOGUE.tracked)))
+    rows = changes.scan_changes(open_catalogue(spark, data_dir), CATALOGUE.tracked, defaultdict(lambda: BEGINNING))
+    return union_tagged("source_table", run_each(spark, lambda table: paging.plan_pages(rows[table]), rows))
 
 
 def change_fanout(spark: SparkSession, data_dir: str) -> DataFrame:

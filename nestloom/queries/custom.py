@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampNTZType
 
 from nestloom.model import Collection, Link, Model, Source, Tracked
-from nestloom.operators.nesting import attach_lists, only_ids
+from nestloom.operators.nesting import attach_lists
+from nestloom.operators.selection import only_ids
 from nestloom.plans.rebuild import build_collection
 from nestloom.schema import DOUBLE, LONG, STRING, nested, number, record, text
 from nestloom.sinks.store import Store

@@ -8,7 +8,8 @@ from nestloom.frames import spread, union_all, union_tagged
 from nestloom.functions.timestamps import utc
 from nestloom.model import BEGINNING, Collection, Tracked
 from nestloom.operators import browsing
-from nestloom.operators.nesting import count_links, flatten_links, only_ids
+from nestloom.operators.nesting import count_links, flatten_links
+from nestloom.operators.selection import only_ids
 from nestloom.operators.validation import build_checked, valid_only
 from nestloom.plans.export import build_and_export
 from nestloom.plans.landing import land
@@ -17,7 +18,7 @@ from nestloom.queries.sandbox import Sandbox, stored_collections
 from nestloom.sinks.bulk_files import bulk_requests, dump_json_lines, read_bulk_files
 from nestloom.sinks.documents import label_collection
 from nestloom.sources.dump import load_dump, write_dump
-from nestloom.workspace import materialize, run_together, write_table
+from nestloom.workspace import materialize, run_each, write_table
 
 SCAN_UNTIL = utc(2024, 6, 26)
 
@@ -87,18 +88,16 @@ def bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the stored collections as JSON lines that restore them exactly, and return those lines."""
     box = Sandbox(spark, data_dir)
-
-    def dump(stored: tuple[Collection, DataFrame]) -> tuple[str, DataFrame]:
-        collection, documents = stored
-        return collection.name, dump_json_lines(collection, spread(documents), box.folder / collection.name)
-
-    return union_tagged("index_name", dict(run_together(spark, dump, stored_collections(box.source))))
+    stored = stored_collections(box.source)
+    lines = run_each(spark, lambda each: dump_json_lines(each, spread(stored[each]), box.folder / each.name), stored)
+    return union_tagged("index_name", {each.name: rows for each, rows in lines.items()})
 
 
 def bulk_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored collections as numbered requests of 100 documents, and return the manifest."""
     box = Sandbox(spark, data_dir)
-    requests = union_all(run_together(spark, lambda stored: bulk_requests(*stored), stored_collections(box.source)))
+    stored = stored_collections(box.source)
+    requests = union_all(run_each(spark, lambda each: bulk_requests(each, stored[each]), stored).values())
     written = write_table(requests, box.folder / "requests")
     return write_table(written.drop("payload"), box.folder / "manifest")
 

@@ -10,9 +10,8 @@ from nestloom.queries.sandbox import stored_marks
 
 def rebuild_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's component: a set of films that shares nobody with the rest, and so can be migrated alone."""
-    source = open_catalogue(spark, data_dir)
-    found = graph.components(graph.link_graph(source, MOVIES, "person"), MOVIES.root_ids(source))
-    return found.withColumnRenamed("component_size", "component_films")
+    credits = graph.link_graph(open_catalogue(spark, data_dir), MOVIES, "person")
+    return graph.components(credits).withColumnRenamed("component_size", "component_films")
 
 
 def transitive_change_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,5 +23,5 @@ def transitive_change_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each credited person's PageRank, for ordering namesakes in search results."""
-    edges = graph.link_graph(open_catalogue(spark, data_dir), MOVIES, "person")
-    return graph.entity_rank(edges).withColumnRenamed("degree", "films")
+    credits = graph.link_graph(open_catalogue(spark, data_dir), MOVIES, "person")
+    return graph.entity_rank(credits).withColumnRenamed("degree", "films")

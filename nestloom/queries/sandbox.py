@@ -31,10 +31,14 @@ class Sandbox:
             jobs.append(lambda: self.marks.store.replace(MARKS, self.source["sync_marks"]))
         run_all(spark, *jobs)
 
+    def collections(self) -> dict[Collection, DataFrame]:
+        """The documents that the target holds now."""
+        return {each: self.target.read(each.table) for each in COLLECTIONS}
 
-def stored_collections(source: Source, *collections: Collection) -> list[tuple[Collection, DataFrame]]:
-    """The given collections, by default all three, each with the documents that earlier runs left."""
-    return [(each, source[f"stored_{each.name}"]) for each in collections or COLLECTIONS]
+
+def stored_collections(source: Source, *collections: Collection) -> dict[Collection, DataFrame]:
+    """The documents that earlier runs left in the given collections, by default in all three."""
+    return {each: source[f"stored_{each.name}"] for each in collections or COLLECTIONS}
 
 
 def stored_marks(source: Source) -> dict[str, datetime]:

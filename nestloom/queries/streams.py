@@ -30,15 +30,13 @@ def _items(box: Sandbox) -> tuple[DataFrame, str]:
 def streaming_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the stored collections from the feed, and return every document as 'inserted', 'replaced' or 'kept'."""
     box = Sandbox(spark, data_dir, *COLLECTIONS)
-    before = {each.name: box.target.read(each.table) for each in COLLECTIONS}
-    batches = []
+    before, batches = box.collections(), []
     job = partial(documents.sync_from_notices, source=box.source, target=box.target, on_batch=batches.append)
     replay(job, [_notices(box)])
-    labelled = []
-    for each in COLLECTIONS:
-        written = union_all([before[each.name].limit(0), *(batch[each.name].documents for batch in batches)])
-        after = box.target.read(each.table)
-        labelled.append((each, label_collection(after, written.select("id").distinct(), before[each.name])))
+    labelled = {}
+    for each, after in box.collections().items():
+        written = union_all([after.limit(0), *(batch[each].documents for batch in batches)])
+        labelled[each] = label_collection(after, written.select("id").distinct(), before[each])
     return all_as_json(labelled, "outcome")
 
 
@@ -47,7 +45,7 @@ def streaming_bulk_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark, data_dir)
     items, arrival = _items(box)
     replay(partial(documents.ingest_items, target=box.target, collections=COLLECTIONS), [(spread(items), arrival)])
-    stored = all_as_json((each, box.target.read(each.table)) for each in COLLECTIONS)
+    stored = all_as_json(box.collections())
     return box.target.read(APPLIED_ITEMS).join(stored, DOCUMENT_KEY)
 
 

@@ -26,19 +26,19 @@ POLL_CUTOFFS = (utc(2024, 6, 26), utc(2024, 6, 28), None)
 def incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one cycle on the stored collections, and return every document as 'inserted', 'replaced' or 'kept'."""
     box = Sandbox(spark, data_dir, *COLLECTIONS, copy_marks=True)
-    cycle = sync(spark, data_dir, box.target.folder, box.marks.store.folder)
-    labelled = (
-        (each.collection, label_collection(box.target.read(each.collection.table), each.documents, each.before))
-        for each in cycle.written.values()
-    )
+    cycle = sync(spark, data_dir, box.target.folder, box.marks.folder)
+    labelled = {
+        each: label_collection(after, cycle.written[each].documents, cycle.written[each].before)
+        for each, after in box.collections().items()
+    }
     return all_as_json(labelled, "outcome")
 
 
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the first cycle, without marks or collections, and return the documents that it writes."""
     box = Sandbox(spark, data_dir)
-    sync(spark, data_dir, box.target.folder, box.marks.store.folder)
-    return all_as_json((each, box.target.read(each.table)) for each in COLLECTIONS)
+    sync(spark, data_dir, box.target.folder, box.marks.folder)
+    return all_as_json(box.collections())
 
 
 def genre_change_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,24 +54,25 @@ def person_change_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def _sync_with_linked_movies(spark: SparkSession, data_dir: str, own: Collection) -> DataFrame:
     box = Sandbox(spark, data_dir, own, MOVIES, copy_marks=True)
     cycle = run_cycle(box.source, box.target, box.marks, CATALOGUE.watching(own.root))
-    return all_as_json(((each.collection, each.outcomes()) for each in cycle.written.values()), "outcome")
+    return all_as_json({each: written.outcomes() for each, written in cycle.written.items()}, "outcome")
 
 
 def film_change_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync edited films alone, and return the movies written for them."""
     box = Sandbox(spark, data_dir, MOVIES, copy_marks=True)
     cycle = run_cycle(box.source, box.target, box.marks, CATALOGUE.watching(MOVIES.root))
-    return cycle.written[MOVIES.name].outcomes()
+    return cycle.written[MOVIES].outcomes()
 
 
 def polling_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the service catch up in three cycles with advancing cut-offs, and return what each one wrote."""
     box = Sandbox(spark, data_dir, *COLLECTIONS, copy_marks=True)
     cycles = poll(box.source, box.target, box.marks, interval=timedelta(0), cutoffs=POLL_CUTOFFS)
+    columns = ("cycle_no", "index_name", "id", "outcome")
     return union_all(
-        written.outcomes().select(F.lit(cycle_no).alias("cycle_no"), F.lit(name).alias("index_name"), "id", "outcome")
+        written.outcomes().select(F.lit(cycle_no), F.lit(each.name), "id", "outcome").toDF(*columns)
         for cycle_no, cycle in enumerate(cycles, start=1)
-        for name, written in cycle.written.items()
+        for each, written in cycle.written.items()
     )
 
 
@@ -87,7 +88,7 @@ class _StopBeforeSaving(Marks):
 def sync_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a cycle between its writes and its marks, run two more, and report those two."""
     box = Sandbox(spark, data_dir, *COLLECTIONS, copy_marks=True)
-    state = box.marks.store.folder
+    state = box.marks.folder
     with suppress(_Stopped):
         run_cycle(box.source, box.target, _StopBeforeSaving(spark, state))
 
@@ -119,8 +120,8 @@ def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark, data_dir, *COLLECTIONS)
     outcome = F.when(F.col("document").isNull(), "removed").when(F.col("was_stored"), "rebuilt").otherwise("added")
     return union_all(
-        as_json(each.collection, each.documents)
-        .join(each.before.select("id", F.lit(True).alias("was_stored")), "id", "full")
-        .select(F.lit(each.collection.name).alias("index_name"), "id", outcome.alias("outcome"), "document")
-        for each in rebuild_all(box.source, box.target, box.marks)
+        as_json(each, written.documents)
+        .join(written.before.select("id", F.lit(True).alias("was_stored")), "id", "full")
+        .select(F.lit(each.name).alias("index_name"), "id", outcome.alias("outcome"), "document")
+        for each, written in rebuild_all(box.source, box.target, box.marks).items()
     )

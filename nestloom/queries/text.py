@@ -1,7 +1,5 @@
 """Text analysis, step by step and as a whole, and the index structures built from it."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,8 @@ from nestloom.frames import spread, union_tagged
 from nestloom.functions import stemming, tokens
 from nestloom.model import Source
 from nestloom.operators import analysis, indexing
-from nestloom.operators.nesting import only_ids, unnest
+from nestloom.operators.nesting import unnest
+from nestloom.operators.selection import only_ids
 from nestloom.plans.sync import run_cycle
 from nestloom.queries.sandbox import Sandbox, stored_collections
 from nestloom.workspace import write_table
@@ -20,13 +19,13 @@ def _film_tokens(source: Source) -> DataFrame:
     return analysis.tokenize(analysis.column_texts(spread(source["film_work"]), ["title", "description"]))
 
 
-def _map_vocabulary(source: Source, name: str, mapping: Callable[[Column], Column]) -> DataFrame:
-    return analysis.vocabulary(_film_tokens(source)).select("term", mapping(F.col("term")).alias(name), "occurrences")
+def _map_vocabulary(source: Source, mapped: Column) -> DataFrame:
+    return analysis.vocabulary(_film_tokens(source)).select("term", mapped, "occurrences")
 
 
 def stored_texts(source: Source) -> DataFrame:
     """Every text value of the stored collections."""
-    return indexing.collection_texts((each, spread(documents)) for each, documents in stored_collections(source))
+    return indexing.collection_texts({each: spread(rows) for each, rows in stored_collections(source).items()})
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,17 +47,17 @@ def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stem_english(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary of titles and descriptions with English stems."""
-    return _map_vocabulary(open_catalogue(spark, data_dir), "stem", stemming.stem_english)
+    return analysis.stem_english(_map_vocabulary(open_catalogue(spark, data_dir), F.col("term").alias("stem")), "stem")
 
 
 def strip_possessive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary of titles and descriptions without English possessive endings."""
-    return _map_vocabulary(open_catalogue(spark, data_dir), "stripped", stemming.strip_possessive)
+    return _map_vocabulary(open_catalogue(spark, data_dir), stemming.strip_possessive(F.col("term")).alias("stripped"))
 
 
 def stem_russian(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary of titles and descriptions with Russian stems."""
-    return _map_vocabulary(open_catalogue(spark, data_dir), "stem", stemming.stem_russian)
+    return _map_vocabulary(open_catalogue(spark, data_dir), stemming.stem_russian(F.col("term")).alias("stem"))
 
 
 def analyze_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +69,7 @@ def analyze_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ids, titles and names of the stored collections."""
-    stored = stored_collections(open_catalogue(spark, data_dir))
+    stored = stored_collections(open_catalogue(spark, data_dir)).items()
     return union_tagged("index_name", {each.name: analysis.keyword_values(rows, each.schema) for each, rows in stored})
 
 
@@ -95,7 +94,7 @@ def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one sync cycle, and write the term frequencies that its documents change."""
     box = Sandbox(spark, data_dir, *COLLECTIONS, copy_marks=True)
-    written = run_cycle(box.source, box.target, box.marks).written.values()
-    old = indexing.collection_texts((each.collection, only_ids(each.before, "id", each.documents)) for each in written)
-    new = indexing.collection_texts((each.collection, each.documents) for each in written)
+    writes = run_cycle(box.source, box.target, box.marks).written.items()
+    old = indexing.collection_texts({each: only_ids(write.before, "id", write.documents) for each, write in writes})
+    new = indexing.collection_texts({each: write.documents for each, write in writes})
     return write_table(indexing.frequency_changes(old, new, box.source["stop_words"]), box.folder / "frequency_changes")

@@ -17,6 +17,10 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One sync cycle generates more than the default 100 classes, and the next cycle needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without stage numbers in their names, the iterations of a graph job share their compiled classes.
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -1,6 +1,6 @@
 """Documents as text for a search server: bulk files, numbered bulk requests and JSON lines."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +23,9 @@ def as_json(collection: Collection, documents: DataFrame, *keep: str) -> DataFra
     return documents.select(F.lit(collection.name).alias("index_name"), "id", text, *keep)
 
 
-def all_as_json(collections: Iterable[tuple[Collection, DataFrame]], *keep: str) -> DataFrame:
+def all_as_json(collections: Mapping[Collection, DataFrame], *keep: str) -> DataFrame:
     """:func:`as_json` for the documents of several collections, as one table."""
-    return union_all(as_json(collection, documents, *keep) for collection, documents in collections)
+    return union_all(as_json(collection, documents, *keep) for collection, documents in collections.items())
 
 
 def index_action() -> Column:

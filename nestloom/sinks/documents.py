@@ -14,7 +14,6 @@ from nestloom.sinks.store import Update
 class Written:
     """One write to a collection: what it held ``before``, and the ``documents`` and ``rejects`` added."""
 
-    collection: Collection
     before: DataFrame
     documents: DataFrame
     rejects: DataFrame
@@ -37,9 +36,9 @@ def write_documents(
     for table in tables:
         (update.clear if replace else update.create)(table)
     if checked is None:
-        return Written(collection, before, *(update.store.combine(table, []) for table in tables))
+        return Written(before, *(update.store.combine(table, []) for table in tables))
     destination = F.when(is_valid(), collection.table.name).otherwise(collection.rejects.name)
-    return Written(collection, before, *update.route(checked, destination, tables))
+    return Written(before, *update.route(checked, destination, tables))
 
 
 def with_outcome(written: DataFrame, before: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ class Marks:
     """The marks saved in a state folder."""
 
     def __init__(self, spark: SparkSession, folder: str | Path):
+        self.spark = spark
+        self.folder = Path(spark, folder)
         self.store = Store(spark, folder)
 
     def load(self) -> dict[str, datetime]:
@@ -38,7 +40,7 @@ class Marks:
         """Set the marks of some tables, all at once, and keep those of the others."""
         saved = self.load()
         if any(saved.get(table) != mark for table, mark in marks.items()):
-            self.store.replace(MARKS, literal_table(self.store.spark, {**saved, **marks}.items(), MARKS.schema))
+            self.store.replace(MARKS, literal_table(self.spark, {**saved, **marks}.items(), MARKS.schema))
 
 
 def export_state(marks: DataFrame, folder: str | Path) -> None:

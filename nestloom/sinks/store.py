@@ -91,6 +91,7 @@ class Update:
     def __init__(self, store: Store):
         self.store = store
         self.version = store.version()
+        self.published = False
         self._original = asdict(self.version)
         self._touched: dict[str, Table] = {}
 
@@ -164,6 +165,7 @@ class Update:
             draft.rename(self.store.folder / f"versions/{self.version.number:010d}.json")
         except FileExistsError as taken:
             raise ConcurrentUpdate(f"{self.store.folder} was updated by another writer") from taken
+        self.published = True
 
     def _compact(self, table: Table) -> None:
         """Merge the newest layers, going back only while a layer is not much larger than those after it."""

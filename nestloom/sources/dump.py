@@ -15,7 +15,7 @@ from nestloom.model import Source, Table
 from nestloom.paths import Path
 from nestloom.schema import STRING, TIMESTAMP, record
 from nestloom.sinks.store import Store
-from nestloom.workspace import run_together
+from nestloom.workspace import run_each
 
 DIALECT = {
     "header": True,
@@ -39,7 +39,7 @@ def write_dump(spark: SparkSession, source: Source, tables: Mapping[str, StructT
         writer = source[table].select(*columns).write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
         writer.csv(f"{folder}/{table}")
 
-    run_together(spark, write, tables)
+    run_each(spark, write, tables)
 
 
 def read_dump(spark: SparkSession, path: str | Path, schema: StructType) -> DataFrame:
@@ -66,4 +66,4 @@ def load_dump(folder: str | Path, tables: Mapping[str, StructType], target: Stor
             destination = F.when(F.col("raw_record").isNull(), typed.name).otherwise(unreadable.name)
             return update.route(records, destination, [typed, unreadable])[0]
 
-        return dict(zip(tables, run_together(target.spark, load, tables)))
+        return run_each(target.spark, load, tables)

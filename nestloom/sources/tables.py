@@ -11,6 +11,8 @@ from pyspark.sql.types import DataType, NumericType, StructType
 
 from nestloom.schema import SchemaMismatch, is_uuid
 
+MAX_LISTED_IDS = 2000
+
 
 class DeclaredSource(ABC):
     """Tables with declared schemas. Every look-up reads afresh, so a long-running job sees new rows."""
@@ -82,18 +84,29 @@ class JdbcSource(DeclaredSource):
         self.options = {"fetchsize": "10000", **(options or {})}
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self._read(table).select(*(F.col(c.name).cast(c.dataType) for c in self.schemas[table]))
+        return self._declared(table, self.partitions)
+
+    def look_up(self, table: str, key: str, ids: DataFrame) -> DataFrame:
+        """Up to ``MAX_LISTED_IDS`` are sent as an ``IN`` list, which an index can answer. More read the whole table."""
+        listed = ids.select("id").take(MAX_LISTED_IDS + 1)
+        if len(listed) > MAX_LISTED_IDS:
+            return self[table]
+        return self._declared(table, partitions=1).where(F.col(key).isin([row.id for row in listed]))
 
     def actual_schema(self, table: str) -> StructType:
-        return self._read(table).schema
+        return self._read(table, partitions=1).schema
 
     def readable_as(self, actual: DataType, declared: DataType) -> bool:
         both_numeric = isinstance(actual, NumericType) and isinstance(declared, NumericType)
         return both_numeric or super().readable_as(actual, declared)
 
-    def _read(self, table: str) -> DataFrame:
+    def _declared(self, table: str, partitions: int) -> DataFrame:
+        columns = (F.col(column.name).cast(column.dataType) for column in self.schemas[table])
+        return self._read(table, partitions).select(*columns)
+
+    def _read(self, table: str, partitions: int) -> DataFrame:
         first = self.schemas[table][0]
-        ranges = uuid_ranges(first.name, self.partitions) if is_uuid(first) else None
+        ranges = uuid_ranges(first.name, partitions) if is_uuid(first) else None
         return self.spark.read.jdbc(self.url, f"{self.namespace}.{table}", predicates=ranges, properties=self.options)
 
 

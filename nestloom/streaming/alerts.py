@@ -19,7 +19,7 @@ from nestloom.operators.feed import ROW, about_documents, is_served, row_writes,
 from nestloom.schema import BOOLEAN, LONG, STRING, TIMESTAMP, record
 from nestloom.sinks.store import Store, Update
 from nestloom.streaming.runner import accumulate, maintain
-from nestloom.workspace import Scratch
+from nestloom.workspace import materialize
 
 SLOT = [*ROW, "slot"]
 NOTICE = ["change_id", *ROW, "received_at"]
@@ -50,8 +50,8 @@ def watch_unserved(
     )
     extremes = (F.max("last_write").alias("last_write"), F.min("next_write").alias("next_write"))
 
-    def step(batch: DataFrame, update: Update, scratch: Scratch) -> None:
-        batch = scratch.materialize(batch.groupBy(*NOTICE, "slot").agg(*extremes))
+    def step(batch: DataFrame, update: Update) -> None:
+        batch = materialize(batch.groupBy(*NOTICE, "slot").agg(*extremes))
         is_notice = F.col("change_id").isNotNull()
         accumulate(update, WRITE_SLOTS, batch.where(~is_notice).select(*WRITE_SLOTS.schema.names), *extremes)
 

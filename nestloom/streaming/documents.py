@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nestloom.catalogue import CATALOGUE
-from nestloom.model import Collection, Model, Source, Tracked
+from nestloom.model import Collection, Model, Source
 from nestloom.operators.bulk_items import judge_items
-from nestloom.operators.nesting import only_ids
+from nestloom.operators.selection import read_ids
 from nestloom.plans.ingest import apply_judged
 from nestloom.plans.sync import refresh
 from nestloom.sinks.documents import Written
 from nestloom.sinks.store import Store, Update
 from nestloom.streaming.runner import maintain
-from nestloom.workspace import Scratch, run_together
+from nestloom.workspace import materialize, run_each
 
 
 def sync_from_notices(
@@ -25,23 +25,23 @@ def sync_from_notices(
     target: Store,
     model: Model = CATALOGUE,
     interval: timedelta | None = None,
-    on_batch: Callable[[dict[str, Written]], object] | None = None,
+    on_batch: Callable[[dict[Collection, Written]], object] | None = None,
 ) -> StreamingQuery:
     """Rebuild the documents that each batch of notices reaches, and pass the writes to ``on_batch``.
 
     A notice only says which row to look at. Documents come from the source as it is at that
     moment, so repeated, late and reordered notices do no harm and the stream needs no state.
     """
+    keys = {each.table: each.key for each in model.tracked}
 
-    def step(batch: DataFrame, update: Update, scratch: Scratch) -> None:
-        notified = scratch.materialize(batch.select("source_table", "id").distinct())
+    def step(batch: DataFrame, update: Update) -> None:
+        notified = materialize(batch.select("source_table", "id").distinct())
 
-        def existing(tracked: Tracked) -> tuple[str, DataFrame]:
-            ids = notified.where(F.col("source_table") == tracked.table)
-            return tracked.table, scratch.materialize(only_ids(source[tracked.table].select(tracked.key).toDF("id"), "id", ids))
+        def existing(table: str) -> DataFrame:
+            rows = read_ids(source, table, keys[table], notified.where(F.col("source_table") == table))
+            return materialize(rows.select(keys[table]).toDF("id"))
 
-        changes = dict(run_together(target.spark, existing, model.tracked))
-        written = refresh(source, update, model.collections, changes, scratch)
+        written = refresh(source, update, model.collections, run_each(target.spark, existing, keys))
         if on_batch:
             on_batch(written)
 
@@ -53,7 +53,7 @@ def ingest_items(
 ) -> StreamingQuery:
     """Check each batch of raw bulk items, upsert the accepted ones and keep the others in the failed items table."""
 
-    def step(batch: DataFrame, update: Update, scratch: Scratch) -> None:
-        apply_judged(scratch.materialize(batch), update, collections)
+    def step(batch: DataFrame, update: Update) -> None:
+        apply_judged(materialize(batch), update, collections)
 
     return maintain(judge_items(items, collections), target, "ingest", step, interval)

@@ -14,12 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from nestloom.frames import union_all
 from nestloom.functions.timestamps import slot_start
 from nestloom.model import Collection, Source, Table
+from nestloom.operators.changes import linked_causes
 from nestloom.operators.feed import ROW, VERSION, merge_bursts
-from nestloom.operators.nesting import only_ids
+from nestloom.operators.selection import only_ids
 from nestloom.schema import LONG, STRING, TIMESTAMP, record
 from nestloom.sinks.store import Store, Update
 from nestloom.streaming.runner import accumulate, is_new, maintain, with_batch_time
-from nestloom.workspace import Scratch
+from nestloom.workspace import materialize
 
 VERSIONS = Table("versions_seen", record(source_table=STRING, id=STRING, modified=TIMESTAMP))
 LATEST_VERSIONS = Table("latest_versions", record(*VERSIONS.schema, change_id=LONG, received_at=TIMESTAMP), tuple(ROW))
@@ -44,7 +45,7 @@ def first_deliveries(notices: DataFrame) -> DataFrame:
 def forward_new_versions(notices: DataFrame, target: Store, interval: timedelta | None = None) -> StreamingQuery:
     """Append each version to ``VERSIONS`` once, however often and however late it is delivered."""
 
-    def step(batch: DataFrame, update: Update, _: Scratch) -> None:
+    def step(batch: DataFrame, update: Update) -> None:
         update.upsert(VERSIONS, batch)
 
     return maintain(first_deliveries(notices), target, VERSIONS.name, step, interval)
@@ -56,7 +57,7 @@ def track_latest_versions(notices: DataFrame, target: Store, interval: timedelta
     winner = F.min_by(F.struct("modified", "change_id", "received_at"), newest_first)
     winners = notices.groupBy(*ROW).agg(winner.alias("winner")).select(*ROW, "winner.*")
 
-    def step(batch: DataFrame, update: Update, _: Scratch) -> None:
+    def step(batch: DataFrame, update: Update) -> None:
         update.upsert(LATEST_VERSIONS, batch)
 
     return maintain(winners, target, LATEST_VERSIONS.name, step, interval)
@@ -85,14 +86,14 @@ def track_change_rates(
         .agg(F.count("*").alias("deliveries"), is_new())
     )
 
-    def step(batch: DataFrame, update: Update, scratch: Scratch) -> None:
+    def step(batch: DataFrame, update: Update) -> None:
         increments = batch.groupBy(*CHANGE_RATES.key).agg(
             F.max("deliveries").alias("deliveries"),
             F.count_if(F.col("is_new") & (level == "version")).alias("versions"),
             F.count_if(F.col("is_new") & (level == "id")).alias("ids"),
         )
         sums = (F.sum(name).alias(name) for name in ("versions", "ids"))
-        accumulate(update, CHANGE_RATES, scratch.materialize(increments), F.max("deliveries").alias("deliveries"), *sums)
+        accumulate(update, CHANGE_RATES, materialize(increments), F.max("deliveries").alias("deliveries"), *sums)
 
     return maintain(groups, target, CHANGE_RATES.name, step, interval)
 
@@ -104,19 +105,20 @@ def track_rebuild_queue(
     times = (F.min("dirty_since").alias("dirty_since"), F.max("latest_change").alias("latest_change"))
     causes = (
         with_batch_time(notices.where(F.col("source_table").isin(collection.root, *collection.links)))
-        .withColumnsRenamed({"received_at": "dirty_since", "modified": "latest_change", "id": "cause"})
-        .groupBy("source_table", "cause")
+        .withColumnsRenamed({"received_at": "dirty_since", "modified": "latest_change"})
+        .groupBy(*ROW)
         .agg(*times, is_new())
     )
 
-    def step(batch: DataFrame, update: Update, scratch: Scratch) -> None:
-        batch = scratch.materialize(batch)
-        reached = [batch.where(F.col("source_table") == collection.root).withColumn("id", F.col("cause"))]
-        for table, link in collection.links.items():
-            links = source[link.table].select(link.entity_key, link.document_key).toDF("cause", "id")
-            reached.append(links.join(batch.where(F.col("source_table") == table), "cause").distinct())
-        increments = union_all(reached).groupBy("id").agg(F.count_if("is_new").alias("causes"), *times)
-        existing = scratch.materialize(only_ids(increments, "id", collection.root_ids(source)))
+    def step(batch: DataFrame, update: Update) -> None:
+        batch = materialize(batch)
+        notified = {
+            table: batch.where(F.col("source_table") == table).drop("source_table")
+            for table in (collection.root, *collection.links)
+        }
+        reached = union_all([notified[collection.root], linked_causes(source, collection, notified)])
+        increments = reached.groupBy("id").agg(F.count_if("is_new").alias("causes"), *times)
+        existing = materialize(only_ids(increments, "id", collection.root_ids(source)))
         accumulate(update, REBUILD_QUEUE, existing, F.sum("causes").alias("causes"), *times)
 
     return maintain(causes, target, REBUILD_QUEUE.name, step, interval)
@@ -127,9 +129,9 @@ def track_edit_bursts(
 ) -> StreamingQuery:
     """Keep in ``EDIT_BURSTS`` each row's runs of versions at most ``gap`` apart. A late version may unite two."""
 
-    def step(batch: DataFrame, update: Update, scratch: Scratch) -> None:
+    def step(batch: DataFrame, update: Update) -> None:
         points = batch.select(*VERSION, "modified", F.lit(1)).toDF(*EDIT_BURSTS.schema.names)
-        arrived = scratch.materialize(merge_bursts(points, gap))
+        arrived = materialize(merge_bursts(points, gap))
         known = update.read(EDIT_BURSTS).join(arrived.select(*ROW).distinct(), ROW, "left_semi")
         update.upsert(EDIT_BURSTS, merge_bursts(known.unionByName(arrived), gap))
 

@@ -1,13 +1,15 @@
 """Feed tables that have already been collected to a streaming job, for a backfill or a rehearsal."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from nestloom.paths import Path
 from nestloom.streaming.runner import read_files
-from nestloom.workspace import new_folder, run_together
+from nestloom.workspace import new_folder, run_all
 
 
 class Backlog:
@@ -28,7 +30,7 @@ class Backlog:
         if self._part(number).exists():
             self._part(number).rename(self._inbox / str(number))
 
-    def _part(self, number: int):
+    def _part(self, number: int) -> Path:
         return self._waiting / f"delivery={number}"
 
 
@@ -38,7 +40,7 @@ def replay(start: Callable[..., StreamingQuery], tables: Sequence[tuple[DataFram
     ``start`` takes one stream per table and must stop when it has caught up. It runs once before
     the last delivery and once after it, so the job also has to resume from its saved progress.
     """
-    backlogs = run_together(tables[0][0].sparkSession, lambda table: Backlog(*table, deliveries), tables)
+    backlogs = run_all(tables[0][0].sparkSession, *(partial(Backlog, *table, deliveries) for table in tables))
     for numbers in (range(deliveries - 1), [deliveries - 1]):
         for backlog in backlogs:
             for number in numbers:

@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 from nestloom.model import Table
 from nestloom.paths import Path
 from nestloom.sinks.store import Store, Update
-from nestloom.workspace import Scratch
+from nestloom.workspace import temporary_tables
 
-Step = Callable[[DataFrame, Update, Scratch], object]
+Step = Callable[[DataFrame, Update], object]
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -36,12 +36,12 @@ def maintain(stream: DataFrame, target: Store, name: str, step: Step, interval:
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         stream_id = f"{name}:{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
-        with Scratch(spark) as scratch, target.update() as update:
+        with temporary_tables(spark), target.update() as update:
             if update.version.batches.get(stream_id, -1) >= batch_no:
                 # Spark saves the state of a batch only if its rows are read.
                 batch.write.format("noop").mode("append").save()
             else:
-                step(batch, update, scratch)
+                step(batch, update)
                 update.version.batches[stream_id] = batch_no
 
     trigger = {"processingTime": f"{interval.total_seconds()} seconds"} if interval else {"availableNow": True}

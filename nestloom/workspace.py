@@ -5,12 +5,13 @@ survives the loss of any executor, and it gives the planner a true size: a small
 broadcast, and a large one is joined through a plain shuffle whose hot partitions can be split.
 """
 
-from __future__ import annotations
-
 import re
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import TypeVar
 from uuid import uuid4
 
@@ -24,6 +25,8 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_folder: ContextVar[Path | None] = ContextVar("temporary_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Path:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -42,45 +45,45 @@ def new_folder(spark: SparkSession, label: str) -> Path:
     return shared_folder(spark) / f"nestloom/{label}-{uuid4().hex}"
 
 
-def write_table(rows: DataFrame, folder: str | Path, *partition_by: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: Path, *partition_by: str) -> DataFrame:
     """Write ``rows`` as Parquet to a folder that does not exist yet, and return them as written."""
     rows.write.parquet(str(folder), partitionBy=list(partition_by) or None)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    written = folder.spark.read.schema(rows.schema).parquet(str(folder))
     return written.select(*rows.columns) if partition_by else written
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage. The files stay, because the result is lazy."""
-    return write_table(rows, new_folder(rows.sparkSession, "table"))
-
+    """Compute ``rows`` once and cut their lineage.
 
-class Scratch:
-    """Intermediate tables that last as long as a ``with`` block, for jobs that run again and again."""
+    The result is lazy, so its files stay, as those of a checkpoint do, except inside :func:`temporary_tables`.
+    """
+    temporary = _temporary_folder.get()
+    return write_table(rows, temporary / uuid4().hex if temporary else new_folder(rows.sparkSession, "table"))
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folder = new_folder(spark, "scratch")
 
-    def __enter__(self) -> Scratch:
-        return self
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block materializes when it ends, so that a job can run for ever without filling the folder.
 
-    def __exit__(self, *failure) -> None:
-        self._folder.remove()
+    The tables belong to ``spark``. That gives adaptive execution back to the rows of a micro-batch.
+    """
+    folder = new_folder(spark, "temporary")
+    token = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(token)
+        folder.remove()
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
-        """As :func:`materialize`. A micro-batch comes back as an ordinary table of this session."""
-        folder = str(self._folder / uuid4().hex)
-        rows.write.parquet(folder)
-        return self._spark.read.schema(rows.schema).parquet(folder)
 
-
-def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit one Spark job per item at the same time, so that small jobs fill the gaps of large ones."""
+def run_all(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Submit Spark jobs at the same time, so that small ones fill the gaps of large ones."""
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in started]
 
 
-def run_all(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
-    """:func:`run_together` for jobs that take no argument."""
-    return run_together(spark, lambda job: job(), jobs)
+def run_each(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+    """:func:`run_all` with one job per item. Returns the result for each item."""
+    items = list(items)
+    return dict(zip(items, run_all(spark, *(partial(job, item) for item in items))))
