@@ -42,13 +42,14 @@ PICTOGRAPH = (
 
 _MARKS = f"{EXTEND}*+"
 _ALPHANUMERIC = (
-    rf"""{HEBREW}{_MARKS}(?:"{_MARKS}(?={HEBREW})|'{_MARKS}(?!{DIGIT}|{CONNECTOR}))"""
+    rf'{HEBREW}{_MARKS}"{_MARKS}(?={HEBREW})'
     rf"|{LETTER}{_MARKS}(?:{BETWEEN_LETTERS}{_MARKS}(?={LETTER}))?+"
     rf"|{DIGIT}{_MARKS}(?:{BETWEEN_DIGITS}{_MARKS}(?={DIGIT}))?+"
 )
 _PART = f"(?:(?:{_ALPHANUMERIC})++|(?:{KATAKANA}{_MARKS})++)"
 _JOINT = f"(?:{CONNECTOR}{_MARKS})"
-_BOUNDED_WORD = f"(?<!{CONNECTOR}){_JOINT}*+{_PART}(?:{_JOINT}++{_PART}?+)*+"
+_FINAL_QUOTE = f"(?:'(?<={HEBREW}{EXTEND}{{0,8}}'){_MARKS})"
+_BOUNDED_WORD = f"(?<!{CONNECTOR}){_JOINT}*+{_PART}(?:{_JOINT}++{_PART}?+)*+{_FINAL_QUOTE}?"
 _KEYCAP = r"[0-9#*]\uFE0F?\u20E3"
 _EMOJI = rf"(?:{FLAG_HALF}{_MARKS}){{2}}|{PICTOGRAPH}{_MARKS}(?:(?<=\u200D){PICTOGRAPH}{_MARKS})*+"
 _UNSPACED = f"[{IDEOGRAPH}{HIRAGANA}]{_MARKS}|(?:{SOUTHEAST_ASIAN}{_MARKS})++"

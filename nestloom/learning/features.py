@@ -1,7 +1,6 @@
-"""What the film models share: the held-out split and hashed features."""
+"""What the film models share: the held-out split and the words of a film."""
 
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from nestloom.functions.tokens import lower_case, words
@@ -16,12 +15,3 @@ def split_of(has_label: Column, without_label: str) -> Column:
 def film_words() -> Column:
     """The lower-case words of a film's whole title and description."""
     return words(lower_case(F.concat_ws(" ", "title", "description")))
-
-
-def hashed(rows: DataFrame, column: str, size: int, norm: float) -> DataFrame:
-    """Replace a list column with a vector of its hashed counts that has length 1 in the given norm.
-
-    Hashing needs no vocabulary, so a model has the same size on any amount of data.
-    """
-    counts = HashingTF(inputCol=column, outputCol="_counts", numFeatures=size).transform(rows).drop(column)
-    return Normalizer(inputCol="_counts", outputCol=column, p=norm).transform(counts).drop("_counts")

@@ -5,12 +5,13 @@ not favour the largest genre. It trains in one aggregation and predicts without
 """
 
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestloom.catalogue import genre_members
 from nestloom.frames import spread
-from nestloom.learning.features import film_words, hashed, split_of
+from nestloom.learning.features import film_words, split_of
 from nestloom.model import Source
 from nestloom.operators.ordering import number_rows
 from nestloom.workspace import materialize
@@ -24,10 +25,10 @@ def suggest_genres(source: Source) -> DataFrame:
     """``(id, split, genre_id)`` for every film, learned from the genres of the 'train' films alone."""
     linked = genre_members(source).groupBy("id").agg(F.collect_set("child_id").alias("genres"))
     films = spread(source["film_work"].select("id", "title", "description")).join(linked, "id", "left")
-    described = films.select("id", split_of(F.col("genres").isNotNull(), "unlabelled"), "genres", film_words())
+    split = split_of(F.col("genres").isNotNull(), "unlabelled")
     # Every task gets the model, one weight per genre and feature, so more genres mean fewer features.
     size = max(1, min(WORD_FEATURES, MODEL_WEIGHTS // max(1, source["genre"].count())))
-    films = materialize(hashed(described.toDF("id", "split", "genres", "features"), "features", size, norm=2))
+    films = materialize(_with_features(films, size).select("id", split, "genres", "features"))
 
     examples = films.where(F.col("split") == "train").select(
         "features", F.explode("genres").alias("genre_id"), (1 / F.size("genres")).alias("weight")
@@ -40,3 +41,10 @@ def suggest_genres(source: Source) -> DataFrame:
     learner = NaiveBayes(modelType="complement", smoothing=SMOOTHING, weightCol="weight", predictionCol="suggested")
     model = learner.fit(examples.join(labels, "genre_id"))
     return model.transform(films).join(labels, F.col("suggested") == F.col("label")).select("id", "split", "genre_id")
+
+
+def _with_features(films: DataFrame, size: int) -> DataFrame:
+    """Add a unit vector of hashed word counts. Without a vocabulary, the model has one size for any amount of text."""
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=size)
+    counted = hashing.transform(films.withColumn("words", film_words()))
+    return Normalizer(inputCol="counts", outputCol="features").transform(counted)

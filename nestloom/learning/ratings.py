@@ -1,55 +1,70 @@
-"""Estimate a film's rating from its genres, length and text, by ridge regression."""
+"""Estimate a film's rating from its genres, length, words and people.
 
-from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
-from pyspark.ml.linalg import Vectors
+Each such trait is worth the mean rating of the training films that have it. A film gets the
+average worth of its traits of each kind, and a small regression weighs the four kinds. The traits
+stay in tables, so their number is not limited by the size of a model.
+"""
+
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestloom.catalogue import genre_members
-from nestloom.frames import spread
-from nestloom.learning.features import film_words, hashed, split_of
+from nestloom.catalogue import genre_members, shown_credits
+from nestloom.frames import spread, union_tagged
+from nestloom.learning.features import film_words, split_of
 from nestloom.model import Source
 from nestloom.workspace import materialize
 
-GENRE_FEATURES = 1 << 14
-WORD_FEATURES = 1 << 14
-LENGTH_FEATURES = 1 << 10
+KINDS = ["genre", "length", "word", "person"]
 LENGTH_BAND_MINUTES = 20
 LONGEST_BAND = 12
 
-# Words are many and each says little. Scaling them down makes the penalty on them stronger.
-WORD_SCALE = 0.4
+# A trait's mean is taken as if this many films of average rating had it too, which tames rare traits.
+PRIOR_FILMS = 10
+RIDGE_PENALTY = 1e-3
 
 
 def estimate_ratings(source: Source) -> DataFrame:
     """``(id, split, rating, estimate)`` for every film, learned from the ratings of the 'train' films alone."""
-    linked = genre_members(source).groupBy("id").agg(F.collect_set("child_id").alias("genres"))
-    band = F.least(F.floor(F.coalesce("length", F.lit(-1)) / LENGTH_BAND_MINUTES), F.lit(LONGEST_BAND))
-    films = (
-        spread(source["film_work"].drop("modified"))
-        .join(linked, "id", "left")
-        .select(
-            "id",
-            split_of(F.col("rating") != 0, "unrated"),
-            "rating",
-            F.coalesce("genres", F.array()).alias("genres"),
-            F.array(band).alias("length"),
-            film_words().alias("words"),
-        )
-    )
-    films = hashed(hashed(films, "genres", GENRE_FEATURES, norm=1), "length", LENGTH_FEATURES, norm=1)
-    scale = ElementwiseProduct(scalingVec=Vectors.dense([WORD_SCALE] * WORD_FEATURES), inputCol="words", outputCol="text")
-    films = scale.transform(hashed(films, "words", WORD_FEATURES, norm=2))
-    assembler = VectorAssembler(inputCols=["genres", "length", "text"], outputCol="features")
-    films = materialize(assembler.transform(films).select("id", "split", "rating", F.col("features").alias("features", metadata={})))
-
-    training = films.where(F.col("split") == "train")
-    examples, lowest, highest = training.agg(F.count("*"), F.min("rating"), F.max("rating")).first()
-    if lowest == highest:
-        predicted = films.withColumn("prediction", F.lit(lowest or 0.0))
-    else:
-        learner = LinearRegression(labelCol="rating", regParam=1 / examples, standardization=False, maxIter=30, tol=1e-4)
-        predicted = learner.fit(training).transform(films)
+    films = source["film_work"].withColumn("split", split_of(F.col("rating") != 0, "unrated"))
+    trains = F.col("split") == "train"
+    mean = films.where(trains).agg(F.avg("rating")).first()[0]
+    if mean is None:
+        return films.select("id", "split", "rating", F.lit(0.0).alias("estimate"))
+
+    films = films.withColumn("excess", F.when(trains, F.col("rating") - mean))
+    scored = films.select("id", "split", "rating").join(_scores(_traits(source, films)), "id", "left").fillna(0, KINDS)
+    examples = VectorAssembler(inputCols=KINDS, outputCol="features").transform(materialize(scored))
+    model = LinearRegression(labelCol="rating", regParam=RIDGE_PENALTY, standardization=False).fit(examples.where(trains))
     estimate = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(10.0))
-    return predicted.select("id", "split", "rating", estimate.alias("estimate"))
+    return model.transform(examples).select("id", "split", "rating", estimate.alias("estimate"))
+
+
+def _traits(source: Source, films: DataFrame) -> DataFrame:
+    """``(id, excess, kind, trait)``, once for each trait of a film. ``excess`` is null unless the film trains."""
+    band = F.least(F.floor(F.coalesce("length", F.lit(-1)) / LENGTH_BAND_MINUTES), F.lit(LONGEST_BAND))
+
+    def linked(members: DataFrame) -> DataFrame:
+        return films.select("id", "excess").join(members.select("id", "child_id").distinct(), "id")
+
+    by_kind = {
+        "genre": linked(genre_members(source)),
+        "length": films.select("id", "excess", band),
+        "word": spread(films).select("id", "excess", F.explode(F.array_distinct(film_words()))),
+        "person": linked(shown_credits(source)),
+    }
+    hashed = {
+        kind: rows.toDF("id", "excess", "trait").withColumn("trait", F.xxhash64(F.lit(kind), "trait"))
+        for kind, rows in by_kind.items()
+    }
+    return materialize(union_tagged("kind", hashed))
+
+
+def _scores(traits: DataFrame) -> DataFrame:
+    """Each film's average trait worth by kind. A film's own rating is left out of the worth of its traits."""
+    totals = materialize(traits.dropna().groupBy("trait").agg(F.sum("excess").alias("total"), F.count("*").alias("films")))
+    others = F.col("films") - F.col("excess").isNotNull().cast("int")
+    worth = F.zeroifnull((F.col("total") - F.zeroifnull("excess")) / (others + PRIOR_FILMS))
+    averages = (F.avg(F.when(F.col("kind") == kind, worth)).alias(kind) for kind in KINDS)
+    return traits.join(totals, "trait", "left").groupBy("id").agg(*averages)

@@ -6,6 +6,8 @@ import pytest
 from nestloom.session import build_session
 from nestloom.sinks.marks import Marks
 from nestloom.sinks.store import Store
+from tests.odd_catalogue import all_tables
+from tests.support import EditableSource
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +32,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def source(spark, tmp_path) -> EditableSource:
+    return EditableSource(spark, tmp_path / "source", all_tables())
+
+
 @pytest.fixture
 def target(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "target"))

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from nestloom.catalogue import TABLE_SCHEMAS
 from nestloom.functions.timestamps import utc
 from nestloom.queries.custom import SALES_SCHEMAS
+from nestloom.sources.tables import FileSource
 
 ALL_SCHEMAS = {**TABLE_SCHEMAS, **SALES_SCHEMAS}
 
@@ -44,6 +45,24 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+class EditableSource(FileSource):
+    """A folder of tables that a test can change between runs."""
+
+    def __init__(self, spark: SparkSession, folder: Path, tables: dict[str, list[tuple]]):
+        super().__init__(spark, write_tables(folder, tables), ALL_SCHEMAS)
+        self.rows = tables
+
+    def put(self, table: str, *rows: tuple) -> None:
+        """Add rows in place of all those that have the same value in their first column."""
+        self.delete(table, *(row[0] for row in rows))
+        self.rows[table] += rows
+        write_tables(Path(self.folder), self.rows)
+
+    def delete(self, table: str, *keys: str) -> None:
+        self.rows[table] = [row for row in self.rows[table] if row[0] not in keys]
+        write_tables(Path(self.folder), self.rows)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Rows as tuples in a fixed order. Lists and structs become tuples too, and times stay instants."""
 
@@ -83,3 +102,14 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan as it ran."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(result: DataFrame) -> list[int]:
+    """The number of rows that each shuffle of a collected result wrote."""
+    counts, nodes = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        children = node.children()
+        nodes += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+    return counts
