@@ -92,7 +92,9 @@ def english_steps(column: str) -> list[Column]:
         step(["y", "Y"], {f"[yY]{has_vowel}": "i"}),
         step(PORTER_STEP_2, _longest_rule(PORTER_STEP_2, measure_1)),
         step(PORTER_STEP_3, _longest_rule(PORTER_STEP_3, measure_1)),
-        step([*PORTER_STEP_4.split(), "ion"], {f"(?>{_ending(PORTER_STEP_4)}|{_ending('ion')}(?=[st])){measure_2}": ""}),
+        step(
+            [*PORTER_STEP_4.split(), "ion"], {f"(?>{_ending(PORTER_STEP_4)}|{_ending('ion')}(?=[st])){measure_2}": ""}
+        ),
         step(["e", "ll"], {f"(?:e{measure_1}(?!{one_short_syllable}))?(?:l(?=l){measure_2})?": ""}),
         F.replace(F.replace(word, F.lit("Y"), F.lit("y")), F.lit("Z")),
     ]

@@ -36,7 +36,8 @@ def estimate_ratings(source: Source) -> DataFrame:
     films = films.withColumn("excess", F.when(trains, F.col("rating") - mean))
     scored = films.select("id", "split", "rating").join(_scores(_traits(source, films)), "id", "left").fillna(0, KINDS)
     examples = VectorAssembler(inputCols=KINDS, outputCol="features").transform(materialize(scored))
-    model = LinearRegression(labelCol="rating", regParam=RIDGE_PENALTY, standardization=False).fit(examples.where(trains))
+    learner = LinearRegression(labelCol="rating", regParam=RIDGE_PENALTY, standardization=False)
+    model = learner.fit(examples.where(trains))
     estimate = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(10.0))
     return model.transform(examples).select("id", "split", "rating", estimate.alias("estimate"))
 
@@ -63,7 +64,8 @@ def _traits(source: Source, films: DataFrame) -> DataFrame:
 
 def _scores(traits: DataFrame) -> DataFrame:
     """Each film's average trait worth by kind. A film's own rating is left out of the worth of its traits."""
-    totals = materialize(traits.dropna().groupBy("trait").agg(F.sum("excess").alias("total"), F.count("*").alias("films")))
+    training = traits.where(F.col("excess").isNotNull())
+    totals = materialize(training.groupBy("trait").agg(F.sum("excess").alias("total"), F.count("*").alias("films")))
     others = F.col("films") - F.col("excess").isNotNull().cast("int")
     worth = F.zeroifnull((F.col("total") - F.zeroifnull("excess")) / (others + PRIOR_FILMS))
     averages = (F.avg(F.when(F.col("kind") == kind, worth)).alias(kind) for kind in KINDS)

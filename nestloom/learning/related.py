@@ -75,7 +75,10 @@ def _weighted_features(movies: DataFrame, stop_words: DataFrame) -> DataFrame:
         by_document(counts.join(shared, "feature"))
         .withColumn("weight", unit.cast("float"))
         .groupBy("id")
-        .agg(F.collect_list(entry).alias("features"), F.collect_list(F.when(F.col("kind") == "person", entry)).alias("cast"))
+        .agg(
+            F.collect_list(entry).alias("features"),
+            F.collect_list(F.when(F.col("kind") == "person", entry)).alias("cast"),
+        )
     )
     return attach_lists(movies.select("id"), lists)
 
@@ -88,7 +91,7 @@ def _with_topics(sparse: DataFrame, basis: np.ndarray) -> DataFrame:
     def project(features: pa.Array) -> pa.Array:
         columns, weights = (part.to_numpy() for part in features.flatten().flatten())
         columns, rows = columns % HASHED_FEATURES, features.value_parent_indices().to_numpy()
-        topics = np.stack([np.bincount(rows, topic[columns] * weights, len(features)) for topic in shared.value], axis=1)
+        topics = np.column_stack([np.bincount(rows, topic[columns] * weights, len(features)) for topic in shared.value])
         return pa.array(list(topics.astype(np.float32)), pa.list_(pa.float32()))
 
     return sparse.withColumn("topics", project("features"))
@@ -140,7 +143,8 @@ def nearest(vectors: DataFrame, count: int, orders: int, block_size: int, seed:
         rows, by_person = cast.value_parent_indices().to_numpy(), np.argsort(persons)
         for credits in np.split(by_person, np.flatnonzero(np.diff(persons[by_person])) + 1):
             if len(credits) > 1:
-                scores[np.ix_(rows[credits], rows[credits])] += CAST_SHARE * np.outer(weights[credits], weights[credits])
+                movies, shares = rows[credits], weights[credits]
+                scores[np.ix_(movies, movies)] += CAST_SHARE * np.outer(shares, shares)
         np.fill_diagonal(scores, -np.inf)
         kept = min(count, len(ids) - 1)
         own, other = np.repeat(np.arange(len(ids)), kept), np.argpartition(-scores, kept, axis=1)[:, :kept].ravel()

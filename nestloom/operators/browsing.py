@@ -15,7 +15,9 @@ from nestloom.workspace import materialize, run_all
 def genre_facets(movies: DataFrame) -> DataFrame:
     """Movies and their mean known length by genre and whole rating. Movies without genres count under ''."""
     rows = movies.select(
-        F.explode_outer("genre.id").alias("genre_id"), F.floor("imdb_rating").try_cast("int").alias("rating_band"), "length"
+        F.explode_outer("genre.id").alias("genre_id"),
+        F.floor("imdb_rating").try_cast("int").alias("rating_band"),
+        "length",
     )
     return (
         rows.fillna({"genre_id": ""})

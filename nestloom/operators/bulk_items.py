@@ -105,7 +105,8 @@ def _is_known(collections: Sequence[Collection]) -> Column:
 def _with_source(items: DataFrame, collections: Sequence[Collection]) -> DataFrame:
     """Add ``_exact``, and for the lines that are not, their parsed ``_source``."""
     line = F.col("source_line")
-    flagged = items.withColumn("_exact", _by_collection(collections, lambda each: loose_json.is_exact(line, each.schema)))
+    exact = _by_collection(collections, lambda each: loose_json.is_exact(line, each.schema))
+    flagged = items.withColumn("_exact", exact)
     return with_computed_once(flagged, "_source", F.when(~F.col("_exact"), loose_json.parse_object(line)))
 
 

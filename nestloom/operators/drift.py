@@ -34,7 +34,8 @@ def compare_documents(collection: Collection, expected: DataFrame, stored: DataF
 
     fields = [field for field in collection.schema if field.name != "id"]
     content = F.struct(*map(comparable, fields))
-    both = expected.select("id", content.alias("expected")).join(stored.select("id", content.alias("stored")), "id", "full")
+    fresh, held = expected.select("id", content.alias("expected")), stored.select("id", content.alias("stored"))
+    both = fresh.join(held, "id", "full")
     want, have = F.col("expected"), F.col("stored")
     changed = (F.when(want[name] != have[name], name) for name in sorted(field.name for field in fields))
     status = F.when(have.isNull(), "missing").when(want.isNull(), "extra").otherwise("stale")
@@ -48,7 +49,8 @@ def obsolete_ids(source: Source, collection: Collection, stored: DataFrame) -> D
     rows = stored.select("id").join(collection.root_ids(source).withColumn("exists", F.lit(True)), "id", "left")
     reason = F.when(F.col("exists").isNull(), "deleted")
     if link := collection.used_through:
-        rows = rows.join(distinct_ids(source[link.table], link.entity_key).withColumn("used", F.lit(True)), "id", "left")
+        used = distinct_ids(source[link.table], link.entity_key).withColumn("used", F.lit(True))
+        rows = rows.join(used, "id", "left")
         reason = reason.when(F.col("used").isNull(), "unlinked")
     return rows.select("id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
@@ -108,7 +110,8 @@ def membership_changes(source: Source, movies: DataFrame) -> DataFrame:
         "added": credits.unionByName(genre_members(source).select(*membership)),
         "removed": unnest(movies, OBJECT_LISTS).select(*membership),
     }
-    seen = union_tagged("side", sides).groupBy(*membership).agg(*(F.bool_or(F.col("side") == s).alias(s) for s in sides))
+    flags = (F.bool_or(F.col("side") == side).alias(side) for side in sides)
+    seen = union_tagged("side", sides).groupBy(*membership).agg(*flags)
     one_sided = seen.where(F.col("added") != F.col("removed"))
     return only_ids(only_ids(one_sided, "id", movies), "id", MOVIES.root_ids(source)).select(
         F.col("id").alias("film_id"),

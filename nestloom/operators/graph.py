@@ -58,7 +58,8 @@ def components(graph: Graph) -> DataFrame:
     pairs = materialize(graph.edges.join(anchors, "entity").select("document", "anchor").toDF("a", "b").where("a <> b"))
     merges = []
     while not pairs.isEmpty():
-        offers = pairs.withColumn("node", F.explode(F.array("a", "b"))).withColumn("offer", F.explode(F.array("a", "b")))
+        either_end = F.explode(F.array("a", "b"))
+        offers = pairs.withColumn("node", either_end).withColumn("offer", either_end)
         merge = materialize(offers.groupBy("node").agg(_least_by_hash("offer", len(merges)).alias("into")))
         merges.append(merge)
         moved = pairs.join(merge.toDF("a", "x"), "a").join(merge.toDF("b", "y"), "b").where("x <> y")
@@ -131,7 +132,8 @@ def entity_rank(
         if hubs.isEmpty():
             return degrees, graph.edges.withColumn("shard", F.lit(0))
         shard = F.zeroifnull(F.pmod(F.xxhash64(OTHER_END[end]), shards))
-        return degrees, materialize(graph.edges.join(materialize(hubs), end, "left").withColumn("shard", shard).drop("degree"))
+        salted = graph.edges.join(materialize(hubs), end, "left").select("document", "entity", shard.alias("shard"))
+        return degrees, materialize(salted)
 
     prepared = run_each(graph.edges.sparkSession, prepare, OTHER_END)
     end = "document" if iterations % 2 else "entity"

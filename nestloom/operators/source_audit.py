@@ -96,5 +96,8 @@ def untracked_rows(source: Source, notices: DataFrame, feed_start: datetime) ->
 
     recent = F.col("modified") >= instant(feed_start)
     unannounced = rows.where(recent).join(notices.where(recent).select(*VERSION).distinct(), VERSION, "left_anti")
-    problems = [unscannable.fillna({"problem": "never_scanned"}), unannounced.withColumn("problem", F.lit("not_announced"))]
+    problems = [
+        unscannable.fillna({"problem": "never_scanned"}),
+        unannounced.withColumn("problem", F.lit("not_announced")),
+    ]
     return union_all(problems).drop("modified")

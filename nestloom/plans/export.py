@@ -16,7 +16,10 @@ def build_and_export(
     folder: str | Path,
     per_file: int = ACTIONS_PER_FILE,
 ) -> None:
-    """Write the valid documents to ``folder``, ``per_file`` at most in a file. ``target`` keeps them and the rejects."""
+    """Write the valid documents to ``folder``, at most ``per_file`` in a file.
+
+    ``target`` gets the same documents in place of its collections, and the rejects.
+    """
     written = replace_collections(source, target, collections)
     documents = all_as_json({collection: each.documents for collection, each in written.items()})
     write_bulk_files(documents, index_action(), folder, per_file)

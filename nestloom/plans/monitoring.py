@@ -48,5 +48,5 @@ def export_next_marks(
     if collect_marks(import_state(spark, folder)) != advanced:
         raise ValueError(f"the state in {folder} does not restore the marks")
     rows = [(table, table + STATE_KEY_SUFFIX, mark, marks[table]) for table, mark in advanced.items()]
-    report = literal_table(spark, rows, record(source_table=STRING, state_key=STRING, new_mark=TIMESTAMP, old=TIMESTAMP))
+    report = literal_table(spark, rows, "source_table string, state_key string, new_mark timestamp, old timestamp")
     return report.withColumns({"old_text": utc_text("old"), "new_text": utc_text("new_mark")}).drop("old")

@@ -68,7 +68,8 @@ def _drift(name: str, scalars: str, lists: str = "") -> str:
 
 COLLECTION_DRIFT_SQL = f"""
 WITH {BUILT_DOCUMENTS}
-{_drift("movies", "imdb_rating length title description", "genre director actors_names writers_names actors writers directors")}
+{_drift("movies", "imdb_rating length title description",
+        "genre director actors_names writers_names actors writers directors")}
 UNION ALL {_drift("genres", "name description films_count")}
 UNION ALL {_drift("persons", "name")}
 """

@@ -19,13 +19,15 @@ def _member(parent: str, key: str) -> str:
 
 
 def _text(value: str) -> str:
-    return f"if(json_type({value}) = 'VARCHAR' OR json_type({value}) {IS_NUMBER}, json_extract_string({value}, '$'), NULL)"
+    usable = f"json_type({value}) = 'VARCHAR' OR json_type({value}) {IS_NUMBER}"
+    return f"if({usable}, json_extract_string({value}, '$'), NULL)"
 
 
 def _number(key: str, pattern: str, default: str = "NULL") -> str:
     kind, text = f"json_type(doc, '$.{key}')", f"json_extract_string(doc, '$.{key}')"
     return f"""CASE WHEN coalesce({text}, '') = '' THEN {default}
-        WHEN {kind} {IS_NUMBER} OR regexp_full_match({text}, ' *[+-]?({pattern}) *') THEN try_cast({text} AS DOUBLE) END"""
+        WHEN {kind} {IS_NUMBER} OR regexp_full_match({text}, ' *[+-]?({pattern}) *')
+        THEN try_cast({text} AS DOUBLE) END"""
 
 
 def _list(key: str, element: str) -> str:
@@ -108,7 +110,9 @@ winners AS (
 )
 """
 
-NORMALIZE_UUID_SQL = f"WITH {ITEMS} SELECT item_id, raw_id, {_canonical('raw_id')} AS id FROM items WHERE raw_id IS NOT NULL"
+NORMALIZE_UUID_SQL = f"""
+WITH {ITEMS} SELECT item_id, raw_id, {_canonical("raw_id")} AS id FROM items WHERE raw_id IS NOT NULL
+"""
 COERCE_TO_SCHEMA_SQL = f"WITH {JUDGED_ITEMS} SELECT item_id, {MOVIE_COLUMNS} FROM typed WHERE index_name = 'movies'"
 VALIDATE_DOCUMENTS_SQL = f"WITH {JUDGED_ITEMS} SELECT * FROM invalid"
 STRICT_MAPPING_SQL = f"WITH {JUDGED_ITEMS} SELECT * FROM undeclared"
@@ -119,7 +123,8 @@ WITH {JUDGED_ITEMS},
 kinds AS (SELECT *, json_type(doc, '/' || field) AS kind FROM sent_fields)
 SELECT index_name, field,
        CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind {IS_NUMBER} THEN 'number' ELSE lower(kind) END AS json_type,
-       count(*) AS items, min(sent_at) AS first_sent, max(sent_at) AS last_sent, bool_or(d.field IS NOT NULL) AS declared
+       count(*) AS items, min(sent_at) AS first_sent, max(sent_at) AS last_sent,
+       bool_or(d.field IS NOT NULL) AS declared
 FROM kinds LEFT JOIN declared d USING (index_name, field) GROUP BY ALL
 """
 

@@ -31,7 +31,9 @@ def incremental_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     source = open_catalogue(spark, data_dir)
     marks = stored_marks(source)
     scanned = changes.scan_changes(source, CATALOGUE.tracked, marks, LOOKBACK)
-    flagged = {table: rows.withColumn("is_new", rows.modified > instant(marks[table])) for table, rows in scanned.items()}
+    flagged = {
+        table: rows.withColumn("is_new", rows.modified > instant(marks[table])) for table, rows in scanned.items()
+    }
     return union_tagged("source_table", flagged)
 
 
@@ -83,7 +85,9 @@ def keyset_page(spark: SparkSession, data_dir: str) -> DataFrame:
     source = open_catalogue(spark, data_dir)
     pending, films = _pending(source), source["film_work"].select("id", "modified")
     pages = {
-        table: paging.page_after_id(only_ids(films, "id", changes.linked_ids(source, link, pending[table]).distinct()), CURSOR_ID)
+        table: paging.page_after_id(
+            only_ids(films, "id", changes.linked_ids(source, link, pending[table]).distinct()), CURSOR_ID
+        )
         for table, link in MOVIES.links.items()
     }
     return union_tagged("source_table", pages)

@@ -73,7 +73,10 @@ def film_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat row per credit, with title and name, and one for each film without credits."""
     source = open_catalogue(spark, data_dir)
     flat = flatten_links(
-        source["film_work"].select("id", "title"), source[CREDITS.table], source["person"].select("id", "full_name"), CREDITS
+        source["film_work"].select("id", "title"),
+        source[CREDITS.table],
+        source["person"].select("id", "full_name"),
+        CREDITS,
     )
     return flat.select(F.col("id").alias("film_id"), "title", "person_id", "role", F.col("full_name").alias("name"))
 

@@ -10,7 +10,7 @@ MOVIE_COLUMNS = (
 
 
 def documents_as_json(prefix: str) -> str:
-    """``(index_name, id, document)`` for the tables ``<prefix>_movies``, ``<prefix>_genres`` and ``<prefix>_persons``."""
+    """``(index_name, id, document)`` for the three collections whose tables start with ``prefix``."""
     return " UNION ALL ".join(
         f"SELECT '{name}' AS index_name, id, to_json(d)::VARCHAR AS document FROM {prefix}_{name} d"
         for name in ("movies", "genres", "persons")
@@ -131,7 +131,9 @@ DOCUMENT_TO_JSON_SQL = documents_as_json("stored")
 
 BULK_REQUEST_BATCHES_SQL = f"""
 WITH {STORED_DOCUMENTS},
-numbered AS (SELECT *, (row_number() OVER (PARTITION BY index_name ORDER BY id) - 1) // 100 + 1 AS request_no FROM stored)
+numbered AS (
+    SELECT *, (row_number() OVER (PARTITION BY index_name ORDER BY id) - 1) // 100 + 1 AS request_no FROM stored
+)
 SELECT index_name, request_no, min(id) AS first_id, max(id) AS last_id, count(*)::INT AS documents,
        sum(strlen({INDEX_ACTION}) + strlen(document) + 2)::BIGINT AS payload_bytes
 FROM numbered GROUP BY index_name, request_no

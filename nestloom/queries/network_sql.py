@@ -43,5 +43,6 @@ ranks(iteration, node, score) AS (
     SELECT iteration + 1, neighbour, 0.15 + 0.85 * sum(score / degree)
     FROM ranks JOIN degrees USING (node) JOIN arcs USING (node) WHERE iteration < 20 GROUP BY iteration, neighbour
 )
-SELECT node[2:] AS id, degree AS films, score FROM ranks JOIN degrees USING (node) WHERE iteration = 20 AND node[1] = 'p'
+SELECT node[2:] AS id, degree AS films, score
+FROM ranks JOIN degrees USING (node) WHERE iteration = 20 AND node[1] = 'p'
 """

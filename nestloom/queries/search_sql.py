@@ -50,7 +50,8 @@ NESTED_SEARCH_SQL = f"""
 WITH credits AS (FROM ({NESTED_DOCUMENTS_SQL}) WHERE list_name <> 'genre'),
 texts AS (
     SELECT DISTINCT child_name AS original, 'name' AS field, child_name AS text FROM credits
-    UNION ALL SELECT s, 'search', s FROM unnest(['Marvek Dorlund', 'tolina', 'Вельмар Дражмолов', 'unknown persons']) t(s)
+    UNION ALL SELECT s, 'search', s
+    FROM unnest(['Marvek Dorlund', 'tolina', 'Вельмар Дражмолов', 'unknown persons']) t(s)
 ),
 {TERMS},
 analysed AS (SELECT original, field, list(term) AS words FROM terms GROUP BY ALL)

@@ -36,7 +36,8 @@ gaps AS (
     FROM edits
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > 300000000) OVER (PARTITION BY source_table, id ORDER BY modified) AS burst FROM gaps
+    SELECT *, count(*) FILTER (gap > 300000000) OVER (PARTITION BY source_table, id ORDER BY modified) AS burst
+    FROM gaps
 )
 SELECT source_table, id, min(modified) AS burst_start, max(modified) AS burst_end, count(*) AS versions
 FROM numbered GROUP BY source_table, id, burst

@@ -77,7 +77,8 @@ SYNC_FAIL_FAST_SQL = f"""
 WITH {CYCLE},
 blocked AS (FROM rebuilds r SEMI JOIN faults f ON f.index_name = r.index_name AND f.id = r.document_id),
 blockers AS (
-    SELECT source_table, count(*) AS blocking, first(id ORDER BY modified, id) AS first_blocker_id, min(modified) AS halt
+    SELECT source_table, count(*) AS blocking, first(id ORDER BY modified, id) AS first_blocker_id,
+           min(modified) AS halt
     FROM changed SEMI JOIN blocked USING (source_table, id) GROUP BY source_table
 )
 SELECT m.source_table, coalesce(blocking, 0) AS blocking_rows, first_blocker_id, count(c.id) AS rows_done,

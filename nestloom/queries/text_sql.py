@@ -90,7 +90,9 @@ TOKENS = r"""
 split_texts AS (
     SELECT * EXCLUDE (text), regexp_extract_all(text, '[\p{L}\p{N}_]+(?:[''’.][\p{L}\p{N}_]+)*') AS found FROM texts
 ),
-tokens AS (SELECT * EXCLUDE (found), unnest(range(len(found)))::INT AS pos, lower(unnest(found)) AS term FROM split_texts)
+tokens AS (
+    SELECT * EXCLUDE (found), unnest(range(len(found)))::INT AS pos, lower(unnest(found)) AS term FROM split_texts
+)
 """
 
 TERMS = f"""
@@ -112,7 +114,10 @@ def texts_of(prefix: str) -> str:
     fields = [
         *(("movies", field, f"[{field}]") for field in ("title", "description")),
         *(("movies", field, field) for field in ("director", "actors_names", "writers_names")),
-        *(("movies", f"{each}.name", f"[e.name FOR e IN {each}]") for each in ("genre", "actors", "writers", "directors")),
+        *(
+            ("movies", f"{each}.name", f"[e.name FOR e IN {each}]")
+            for each in ("genre", "actors", "writers", "directors")
+        ),
         ("genres", "name", "[name]"),
         ("genres", "description", "[description]"),
         ("persons", "name", "[name]"),
@@ -126,7 +131,7 @@ def texts_of(prefix: str) -> str:
 
 FILM_TOKENS = f"""
 texts AS (
-    SELECT id, 'title' AS field, title AS text FROM film_work UNION ALL SELECT id, 'description', description FROM film_work
+    SELECT id, unnest(['title', 'description']) AS field, unnest([title, description]) AS text FROM film_work
 ),
 {TOKENS},
 vocabulary AS (SELECT term, count(*) AS occurrences FROM tokens GROUP BY term)
@@ -160,7 +165,8 @@ WITH {FILM_TOKENS} SELECT term, {WITHOUT_POSSESSIVE.format("term")} AS stripped,
 ANALYZE_DOCUMENTS_SQL = f"WITH {STORED_TERMS} SELECT * FROM terms"
 
 KEYWORD_FIELDS_SQL = f"""
-SELECT 'movies' AS index_name, id, unnest(['id', 'title.raw']) AS field, unnest([id, title]) AS keyword FROM stored_movies
+SELECT 'movies' AS index_name, id, unnest(['id', 'title.raw']) AS field, unnest([id, title]) AS keyword
+FROM stored_movies
 UNION ALL SELECT 'movies', id, list_name || '.id', child_id FROM ({NESTED_DOCUMENTS_SQL})
 UNION ALL SELECT 'genres', id, unnest(['id', 'name.raw']), unnest([id, name]) FROM stored_genres
 UNION ALL SELECT 'persons', id, unnest(['id', 'name.raw']), unnest([id, name]) FROM stored_persons

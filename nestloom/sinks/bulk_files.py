@@ -82,7 +82,8 @@ def dump_json_lines(collection: Collection, documents: DataFrame, folder: str |
     spark = documents.sparkSession
     documents.select(document_json(collection.schema)).write.text(str(folder))
     restored = read_json_lines(spark, collection, folder)
-    sides = [rows.select(_checksum(collection.schema) * sign).toDF("sum") for rows, sign in ((documents, 1), (restored, -1))]
+    checksum = _checksum(collection.schema)
+    sides = [documents.select(checksum.alias("sum")), restored.select((-checksum).alias("sum"))]
     if union_all(sides).agg(F.sum("sum")).first()[0]:
         raise ValueError(f"the dump in {folder} does not restore {collection.name}")
     return spark.read.text(str(folder)).select(F.get_json_object("value", "$.id"), "value").toDF("id", "document")

@@ -47,7 +47,9 @@ def read_dump(spark: SparkSession, path: str | Path, schema: StructType) -> Data
     # Spark turns every field that equals nullValue into null, quoted or not. With a value that no
     # file holds, only unquoted empty fields become null.
     reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, nullValue=uuid4().hex)
-    return reader.csv(str(path), record(*schema, raw_record=STRING), columnNameOfCorruptRecord="raw_record", charToEscapeQuoteEscaping='"')
+    # Unless it is named, the character that escapes the escape is NUL, which would then be lost.
+    reader = reader.options(charToEscapeQuoteEscaping='"', columnNameOfCorruptRecord="raw_record")
+    return reader.csv(str(path), record(*schema, raw_record=STRING))
 
 
 def unreadable_records(table: str) -> Table:

@@ -29,7 +29,9 @@ CHANGE_RATES = Table(
     record(source_table=STRING, window_start=TIMESTAMP, deliveries=LONG, versions=LONG, ids=LONG),
     ("source_table", "window_start"),
 )
-REBUILD_QUEUE = Table("rebuild_queue", record(id=STRING, causes=LONG, dirty_since=TIMESTAMP, latest_change=TIMESTAMP), ("id",))
+REBUILD_QUEUE = Table(
+    "rebuild_queue", record(id=STRING, causes=LONG, dirty_since=TIMESTAMP, latest_change=TIMESTAMP), ("id",)
+)
 EDIT_BURSTS = Table(
     "edit_bursts",
     record(source_table=STRING, id=STRING, burst_start=TIMESTAMP, burst_end=TIMESTAMP, versions=LONG),
@@ -135,4 +137,5 @@ def track_edit_bursts(
         known = update.read(EDIT_BURSTS).join(arrived.select(*ROW).distinct(), ROW, "left_semi")
         update.upsert(EDIT_BURSTS, merge_bursts(known.unionByName(arrived), gap))
 
-    return maintain(first_deliveries(notices.where(F.col("modified").isNotNull())), target, EDIT_BURSTS.name, step, interval)
+    timed = notices.where(F.col("modified").isNotNull())
+    return maintain(first_deliveries(timed), target, EDIT_BURSTS.name, step, interval)

@@ -2,7 +2,6 @@ import random
 
 import pytest
 import regex
-from pyspark.sql import functions as F
 
 from nestloom.functions import tokens
 from nestloom.operators import search
@@ -11,7 +10,9 @@ from tests.support import frame, rows_of
 
 ACUTE, JOINER = "\N{COMBINING ACUTE ACCENT}", "\N{ZERO WIDTH JOINER}"
 KEYCAP_ONE = "1\N{VARIATION SELECTOR-16}\N{COMBINING ENCLOSING KEYCAP}"
-BREAK_CLASSES = "ALetter Hebrew_Letter Numeric Katakana ExtendNumLet MidLetter MidNum MidNumLet Single_Quote Double_Quote"
+BREAK_CLASSES = """
+ALetter Hebrew_Letter Numeric Katakana ExtendNumLet MidLetter MidNum MidNumLet Single_Quote Double_Quote
+"""
 
 
 @pytest.fixture
@@ -21,7 +22,8 @@ def stop_words(spark):
 
 
 def split(spark, tokenizer, texts) -> dict[str, tuple]:
-    return dict(rows_of(frame(spark, zip(texts), "text string").select("text", tokenizer(F.col("text")).alias("found"))))
+    rows = frame(spark, zip(texts), "text string")
+    return dict(rows_of(rows.withColumn("found", tokenizer(rows.text))))
 
 
 def test_words_and_positions(spark):

@@ -31,7 +31,8 @@ def test_loose_rows_are_brought_into_the_schema(spark):
         (2, "", [], f2),
         (3, "abc", [None], "nope"),
     ]
-    loose = frame(spark, rows, "extra int, score string, parts array<struct<name string, extra int, size long>>, id string")
+    columns = "extra int, score string, parts array<struct<name string, extra int, size long>>, id string"
+    loose = frame(spark, rows, columns)
     checked = build_checked({}, Collection("things", schema, lambda *_: loose, "things"))
     assert checked.drop("faults").schema.simpleString() == schema.simpleString()
     assert rows_of(checked) == [

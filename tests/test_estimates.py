@@ -36,8 +36,11 @@ def assert_close(actual: list[tuple], exact: list[tuple], estimated: int) -> Non
 def test_daily_dirty_films(spark, folder):
     exact = f"""
     WITH {SOURCE_ROWS},
-    days AS (SELECT (received_at AT TIME ZONE 'UTC')::DATE AS d, film_id FROM change_feed JOIN films_of USING (source_table, id))
-    SELECT d, count(DISTINCT film_id), (SELECT count(DISTINCT film_id) FROM days e WHERE e.d <= days.d) FROM days GROUP BY d
+    days(d, film_id) AS (
+        SELECT (received_at AT TIME ZONE 'UTC')::DATE, film_id FROM change_feed JOIN films_of USING (source_table, id)
+    )
+    SELECT d, count(DISTINCT film_id), (SELECT count(DISTINCT film_id) FROM days e WHERE e.d <= days.d)
+    FROM days GROUP BY d
     """
     assert_close(rows_of(estimates.approx_daily_dirty_films(spark, folder)), rows_of(run_sql(folder, exact)), 2)
 
@@ -86,7 +89,8 @@ def test_genre_suggestions_beat_the_commonest_genre(spark, data_root):
     found = rows_of(estimates.genre_suggestions(spark, folder))
     training = {film for film, split, _ in found if split == "train"}
     [(commonest, _)] = Counter(genre for film, genre in labels if film in training).most_common(1)
-    gains = [((film, genre) in labels) - ((film, commonest) in labels) for film, split, genre in found if split == "test"]
+    held_out = [(film, genre) for film, split, genre in found if split == "test"]
+    gains = [((film, genre) in labels) - ((film, commonest) in labels) for film, genre in held_out]
     assert np.mean(gains) >= 0.4
 
 
@@ -102,7 +106,8 @@ def test_rating_estimates_beat_the_mean(spark, data_root, scale):
 @pytest.mark.parametrize(("model", "other_label"), [(suggest_genres, (1.0, "g4")), (estimate_ratings, (9.0, "g1"))])
 def test_held_out_labels_have_no_influence(source, model, other_label):
     training = [f"e{uid(f'f{n}')[1:]}" for n in range(4)]
-    source.put("film_work", *((film, "Star" if n % 2 else "Road", None, 2.0 + n, None, None) for n, film in enumerate(training)))
+    films = [(film, "Star" if n % 2 else "Road", None, 2.0 + n, None, None) for n, film in enumerate(training)]
+    source.put("film_work", *films)
     source.put("genre_film_work", *((film, uid(f"g{1 + n % 2}")) for n, film in enumerate(training)))
     answers = []
     for rating, genre in ((1.0, "g1"), other_label):

@@ -2,6 +2,7 @@
 
 import json
 import random
+from uuid import UUID
 
 import pytest
 from pyspark.sql import DataFrameReader
@@ -44,7 +45,7 @@ def invented_texts(count: int) -> list[str]:
 def test_a_dump_restores_any_text_and_time(spark, target, tmp_path):
     chance, texts = random.Random(6), [*invented_texts(500), AWKWARD, "x" * 100_000] + [None] * 100
     schemas = {"notes": record(first=STRING, time=TIMESTAMP, number=DOUBLE, last=STRING)}
-    rows = [(text, chance.choice([*TIMES, None]), chance.choice([-0.0, 1e-9, None]), chance.choice(texts)) for text in texts]
+    rows = [(text, *map(chance.choice, ([*TIMES, None], [-0.0, 1e-9, None], texts))) for text in texts]
     source = {"notes": frame(spark, [*rows, (None,) * 4, (None,) * 4], schemas["notes"])}
     write_dump(spark, source, schemas, tmp_path / "dump")
     loaded = load_dump(tmp_path / "dump", schemas, target)
@@ -117,9 +118,10 @@ def test_index_definition():
 
 
 def test_a_source_with_other_columns_is_refused(spark, source, tmp_path):
-    for schema in (record(id=STRING, modified=TIMESTAMP, year=INT), record(id=STRING, modified=TIMESTAMP, length=STRING)):
+    for wrong in ({"year": INT}, {"length": STRING}):
+        declared = FileSource(spark, source.folder, {"film_work": record(id=STRING, modified=TIMESTAMP, **wrong)})
         with pytest.raises(SchemaMismatch):
-            land(FileSource(spark, source.folder, {"film_work": schema}), Tracked("film_work"), BEGINNING, None, tmp_path)
+            land(declared, Tracked("film_work"), BEGINNING, None, tmp_path / "landed")
 
 
 @pytest.fixture
@@ -135,7 +137,8 @@ def database(spark, source, monkeypatch):
 
 
 def test_key_ranges_read_every_row_once(database, source):
-    source.put("genre_film_work", *((f"{n:x}" * 8 + f"-{n:x}{n:x}{n:x}{n:x}" * 4 + f"{n:x}" * 8, None) for n in range(16)))
+    # Ids all over the range, two of them exactly on the bounds between the three parts.
+    source.put("genre_film_work", *((str(UUID(digit * 32)), None) for digit in "0123456789abcdef"))
     for table in SOURCE_SCHEMAS:
         database.check(table)
         assert rows_of(database[table]) == rows_of(source[table])

@@ -13,7 +13,9 @@ def credit_graph(spark, credits: list[tuple[str, str]]) -> graph.Graph:
     source = {
         "film_work": frame(spark, zip([*films, "alone"]), "id string"),
         "person": frame(spark, zip(persons), "id string"),
-        "person_film_work": frame(spark, [*credits, (None, persons[0]), ("alone", "gone")], "film_work_id string, person_id string"),
+        "person_film_work": frame(
+            spark, [*credits, (None, persons[0]), ("alone", "gone")], "film_work_id string, person_id string"
+        ),
     }
     return graph.link_graph(source, MOVIES, "person")
 

@@ -61,8 +61,12 @@ def test_next_write_of_a_busy_row(spark, events):
     notices = [("t", key, june(1, place // 3)) for key, place, value in events if value is None or value < 40]
     writes = [("t", key, june(1, place // 3)) for key, place, value in events if value and value >= 40]
     columns = "source_table string, id string, {} timestamp"
-    lags = feed.delivery_lags(frame(spark, notices, columns.format("modified")), frame(spark, writes, columns.format("sent_at")))
-    expected = {(*row, min((at for _, key, at in writes if key == row[1] and at >= row[2]), default=None)) for row in notices}
+    edits, sends = frame(spark, notices, columns.format("modified")), frame(spark, writes, columns.format("sent_at"))
+    lags = feed.delivery_lags(edits, sends)
+    expected = {
+        (table, key, edited, min((sent for _, row, sent in writes if row == key and sent >= edited), default=None))
+        for table, key, edited in notices
+    }
     assert rows_of(lags.drop("lag_micros")) == sorted(expected, key=repr)
 
 

@@ -83,7 +83,8 @@ def skewed(spark, tmp_path, configure):
         }
     )
     key, time = "md5(string({}))".format, "timestamp'2024-06-01' AS modified"
-    links = [f"{key('if(id % 3 = 0, 0, id % 9973)')} AS film_work_id", f"{key('if(id % 3 = 1, 0, id % 9967)')} AS person_id"]
+    film, person = key("if(id % 3 = 0, 0, id % 9973)"), key("if(id % 3 = 1, 0, id % 9967)")
+    links = [f"{film} AS film_work_id", f"{person} AS person_id"]
     entities = spark.range(10_000, numPartitions=4)
     return {
         "film_work": entities.selectExpr(f"{key('id')} AS id", "'' AS title", time),
@@ -94,6 +95,10 @@ def skewed(spark, tmp_path, configure):
     }
 
 
+def flat_credits(source):
+    return flatten_links(source["film_work"], source[CREDITS.table], source["person"].drop("modified"), CREDITS)
+
+
 @pytest.mark.parametrize(
     ("job", "hot_joins"),
     [
@@ -101,7 +106,7 @@ def skewed(spark, tmp_path, configure):
         (lambda source: linked_causes(source, MOVIES, source), 1),
         (lambda source: dirty_ids(source, MOVIES, source), 1),
         (lambda source: fanout(source, MOVIES), 1),
-        (lambda source: flatten_links(source["film_work"], source[CREDITS.table], source["person"].drop("modified"), CREDITS), 2),
+        (flat_credits, 2),
     ],
     ids=["movies", "causes", "dirty_ids", "fanout", "flatten"],
 )

@@ -29,7 +29,7 @@ def busy_source(source):
     times = [june(25, minute) for minute in range(120)]
     source.put("change_feed", *((n, *chance.choice(rows), *chance.choices(times, k=2)) for n in range(100, 190)))
     names = ["A", "B", None]
-    sends = (person_item(n, chance.randrange(120), chance.choice([p1, p3]), chance.choice(names)) for n in range(100, 130))
+    sends = (person_item(n, *map(chance.choice, (range(120), [p1, p3], names))) for n in range(100, 130))
     source.put("bulk_items", *sends)
     return source
 
@@ -54,7 +54,11 @@ def run_shuffled(spark, source, tmp_path, start, *tables: str) -> None:
     [
         (feed.forward_new_versions, feed.VERSIONS, streams_sql.STREAMING_DEDUP_SQL),
         (feed.track_latest_versions, feed.LATEST_VERSIONS, streams_sql.STREAMING_LATEST_VERSIONS_SQL),
-        (partial(feed.track_change_rates, width=FIVE_MINUTES), feed.CHANGE_RATES, streams_sql.STREAMING_CHANGE_RATES_SQL),
+        (
+            partial(feed.track_change_rates, width=FIVE_MINUTES),
+            feed.CHANGE_RATES,
+            streams_sql.STREAMING_CHANGE_RATES_SQL,
+        ),
         (partial(feed.track_edit_bursts, gap=FIVE_MINUTES), feed.EDIT_BURSTS, streams_sql.STREAMING_EDIT_BURSTS_SQL),
     ],
     ids=["versions", "latest", "rates", "bursts"],
@@ -67,13 +71,15 @@ def test_tables_of_the_feed(spark, busy_source, target, tmp_path, job, table, sq
 def test_rebuild_queue(spark, busy_source, target, tmp_path):
     job = partial(feed.track_rebuild_queue, source=busy_source, target=target, collection=MOVIES)
     run_shuffled(spark, busy_source, tmp_path, job, "change_feed")
-    assert_same_rows(target.read(feed.REBUILD_QUEUE), run_sql(busy_source.folder, streams_sql.STREAMING_DIRTY_FILMS_SQL))
+    expected = run_sql(busy_source.folder, streams_sql.STREAMING_DIRTY_FILMS_SQL)
+    assert_same_rows(target.read(feed.REBUILD_QUEUE), expected)
 
 
 def test_alerts(spark, busy_source, target, tmp_path):
     job = partial(alerts.watch_unserved, target=target, collections=COLLECTIONS, deadline=FIVE_MINUTES)
     run_shuffled(spark, busy_source, tmp_path, job, "change_feed", "bulk_items")
-    assert_same_rows(alerts.open_alerts(target), run_sql(busy_source.folder, streams_sql.STREAMING_UNSERVED_CHANGES_SQL))
+    expected = run_sql(busy_source.folder, streams_sql.STREAMING_UNSERVED_CHANGES_SQL)
+    assert_same_rows(alerts.open_alerts(target), expected)
     assert target.read(alerts.ALERTS).where("closed").count() > 0
 
 
