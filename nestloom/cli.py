@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from nestloom.catalogue import COLLECTIONS, SOURCE_SCHEMAS, TABLE_SCHEMAS, open_catalogue
 from nestloom.model import Source
+from nestloom.operators.paging import PAGE_SIZE
 from nestloom.paths import Path
 from nestloom.plans import ingest, rebuild, repair
 from nestloom.plans.service import POLL_INTERVAL, poll
@@ -18,8 +19,10 @@ from nestloom.plans.strict_sync import run_strict_cycle
 from nestloom.plans.sync import run_cycle
 from nestloom.session import build_session
 from nestloom.sinks.bulk_files import ACTIONS_PER_FILE, all_as_json, index_action, write_bulk_files
+from nestloom.sinks.delivery import Delivery
 from nestloom.sinks.index_definitions import write_index_definitions
 from nestloom.sinks.marks import Marks, collect_marks, import_state
+from nestloom.sinks.search_server import SearchServer
 from nestloom.sinks.store import Store
 from nestloom.streaming.documents import sync_from_notices
 from nestloom.streaming.runner import read_files
@@ -45,6 +48,8 @@ OPTIONS = {
     "input": {"required": True, "help": "file or folder to read"},
     "output": {"required": True, "help": "new folder for bulk files"},
     "outbox": {"help": "also write each cycle's documents as bulk files below this folder"},
+    "server": {"help": "also send the documents to the search server at this URL"},
+    "batch-size": {"type": int, "default": PAGE_SIZE, "help": "documents in one request to the server"},
     "lookback": {"type": duration, "default": timedelta(0), "help": "reread edits this far behind the marks"},
     "interval": {"type": duration, "default": POLL_INTERVAL, "help": "time between cycles (default 5m)"},
     "per-file": {"type": int, "default": ACTIONS_PER_FILE, "help": "most documents in one bulk file"},
@@ -63,9 +68,13 @@ def _locations(spark: SparkSession, args: argparse.Namespace) -> tuple[Source, S
     return _source(spark, args), Store(spark, args.target), Marks(spark, args.state)
 
 
+def _delivery(args: argparse.Namespace) -> Delivery:
+    return Delivery(SearchServer(args.server, args.batch_size) if args.server else None, args.outbox)
+
+
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one sync cycle. The first one creates and fills the collections."""
-    run_cycle(*_locations(spark, args), lookback=args.lookback, outbox=args.outbox)
+    run_cycle(*_locations(spark, args), lookback=args.lookback, delivery=_delivery(args))
 
 
 def _strict_sync(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -79,7 +88,7 @@ def _strict_sync(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run sync cycles until stopped."""
-    options = {"interval": args.interval, "lookback": args.lookback, "outbox": args.outbox}
+    options = {"interval": args.interval, "lookback": args.lookback, "delivery": _delivery(args)}
     for number, _ in enumerate(poll(*_locations(spark, args), keep_going=True, **options), start=1):
         log.info("cycle %d is complete", number)
 
@@ -87,8 +96,8 @@ def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Sync from the Parquet files of change notices that arrive in a folder. Interval 0 catches up and stops."""
     notices = read_files(spark, args.input, TABLE_SCHEMAS["change_feed"])
-    query = sync_from_notices(notices, _source(spark, args), Store(spark, args.target), interval=args.interval)
-    query.awaitTermination()
+    source, target = _source(spark, args), Store(spark, args.target)
+    sync_from_notices(notices, source, target, interval=args.interval, delivery=_delivery(args)).awaitTermination()
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -126,10 +135,10 @@ def _import_state(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 COMMANDS = {
-    "sync": (_sync, "source target state lookback outbox"),
+    "sync": (_sync, "source target state lookback outbox server batch-size"),
     "strict-sync": (_strict_sync, "source target state"),
-    "poll": (_poll, "source target state lookback outbox interval"),
-    "stream": (_stream, "source target input interval"),
+    "poll": (_poll, "source target state interval lookback outbox server batch-size"),
+    "stream": (_stream, "source target input interval outbox server batch-size"),
     "rebuild": (_rebuild, "source target state"),
     "repair": (_repair, "source target output"),
     "apply": (_apply, "target input"),

@@ -48,11 +48,7 @@ def embed_movies(movies: DataFrame, stop_words: DataFrame, seed: int = 0) -> Dat
     basis = np.random.default_rng(seed).standard_normal((HASHED_FEATURES, TOPICS))
     for _ in range(POWER_ITERATIONS):
         basis = _improve_basis(sparse, basis)
-    topics = F.col("topics")
-    length = F.sqrt(F.aggregate(topics, F.lit(0.0), lambda total, value: total + value * value))
-    projected = _with_topics(sparse, basis).withColumn("length", F.greatest(length, F.lit(1e-12)))
-    unit = F.transform(topics, lambda value: (value / F.col("length")).cast("float"))
-    return materialize(projected.drop("features")).select("id", unit.alias("topics"), "cast")
+    return _with_topics(sparse, basis, unit=True).select("id", "topics", "cast")
 
 
 def _weighted_features(movies: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -83,8 +79,8 @@ def _weighted_features(movies: DataFrame, stop_words: DataFrame) -> DataFrame:
     return attach_lists(movies.select("id"), lists)
 
 
-def _with_topics(sparse: DataFrame, basis: np.ndarray) -> DataFrame:
-    """Add ``topics``, the hashed features times ``basis``, which has a fixed size."""
+def _with_topics(sparse: DataFrame, basis: np.ndarray, unit: bool = False) -> DataFrame:
+    """Add ``topics``, the hashed features times ``basis``, which has a fixed size. ``unit`` scales them to length 1."""
     shared = sparse.sparkSession.sparkContext.broadcast(np.ascontiguousarray(basis.T, dtype=np.float32))
 
     @F.arrow_udf("array<float>")
@@ -92,6 +88,8 @@ def _with_topics(sparse: DataFrame, basis: np.ndarray) -> DataFrame:
         columns, weights = (part.to_numpy() for part in features.flatten().flatten())
         columns, rows = columns % HASHED_FEATURES, features.value_parent_indices().to_numpy()
         topics = np.column_stack([np.bincount(rows, topic[columns] * weights, len(features)) for topic in shared.value])
+        if unit:
+            topics = topics / np.maximum(np.linalg.norm(topics, axis=1, keepdims=True), 1e-12)
         return pa.array(list(topics.astype(np.float32)), pa.list_(pa.float32()))
 
     return sparse.withColumn("topics", project("features"))

@@ -64,7 +64,8 @@ def delivery_lags(notices: DataFrame, writes: DataFrame) -> DataFrame:
     edits = notices.where(F.col("modified").isNotNull()).select(*VERSION, F.lit(False).alias("is_write"))
     sends = writes.select(*ROW, F.col("sent_at").alias("modified"), F.lit(True).alias("is_write"))
     next_write = Running("min", F.when(F.col("is_write"), F.col("modified")), "after")
-    merged = with_running(union_all([edits, sends]).distinct(), ROW, ["modified", "is_write"], sent_at=next_write)
+    events = union_all([edits, sends]).distinct()
+    merged = with_running(events, ["id", "source_table"], ["modified", "is_write"], sent_at=next_write)
     lag = micros_between("modified", "sent_at").alias("lag_micros")
     return merged.where(~F.col("is_write")).select(*VERSION, "sent_at", lag)
 
@@ -74,7 +75,7 @@ def version_history(items: DataFrame, collections: Sequence[Collection]) -> Data
 
     Contents are compared by their SHA-256 digests, so the documents themselves are never shuffled.
     """
-    document, order = ["index_name", "id"], ["sent_at", "item_id"]
+    document, order = ["id", "index_name"], ["sent_at", "item_id"]
     writes = (
         addressed(items.where(F.col("source_line").isNotNull()), collections)
         .select("index_name", F.col("raw_id").alias("id"), *order, F.unhex(F.sha2("source_line", 256)).alias("digest"))
@@ -98,7 +99,8 @@ def version_history(items: DataFrame, collections: Sequence[Collection]) -> Data
         next=Running("min", F.struct(*order, "writes_to_end"), "after"),
     )
     return versions.select(
-        *document,
+        "index_name",
+        "id",
         (F.zeroifnull("earlier_versions") + 1).alias("version_no"),
         "item_id",
         (F.col("writes_to_end") - F.zeroifnull("next.writes_to_end")).alias("writes"),

@@ -23,17 +23,18 @@ def collection_texts(collections: Mapping[Collection, DataFrame]) -> DataFrame:
 
 
 def by_document(texts: DataFrame) -> DataFrame:
-    """Partition by ``id``. The count is fixed, since adaptive execution would merge partitions by their bytes alone."""
-    return texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+    return texts.repartition("id")
 
 
 def postings(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """For each field, term and document: ``term_freq`` and the sorted ``(ord, pos)`` of the occurrences."""
     positions = F.sort_array(F.collect_list(F.struct("ord", "pos")))
+    # Collecting lists sorts by the group, which is much faster when the first key tells most rows apart.
     return (
         analyze(by_document(texts), stop_words)
-        .groupBy(*FIELD, "term", "id")
-        .agg(F.size(positions).alias("term_freq"), positions.alias("positions"))
+        .groupBy("id", "term", *FIELD)
+        .agg(positions.alias("positions"))
+        .select(*FIELD, "term", "id", F.size("positions").alias("term_freq"), "positions")
     )
 
 

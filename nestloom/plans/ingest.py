@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -39,10 +39,9 @@ def split_by_validity(items: DataFrame, target: Store, collections: Sequence[Col
     """Write valid documents to a typed table per collection and the rest to ``INVALID_ITEMS``, which is returned."""
     checked = validate_items(items.dropDuplicates(["item_id"]), collections).select("*", "document.*").drop("document")
     destination = F.when(is_valid(), F.concat("index_name", F.lit("_items"))).otherwise(INVALID_ITEMS.name)
-    raw_lines = {name: F.when(~is_valid(), F.col(name)) for name in ("action_line", "source_line")}
     with target.update() as update:
         tables = [INVALID_ITEMS, *map(typed_items, collections)]
-        return update.route(checked.withColumns(raw_lines), destination, tables)[0]
+        return update.route(_keep_lines(checked, ~is_valid()), destination, tables)[0]
 
 
 def split_by_verdict(items: DataFrame, target: Store, collections: Sequence[Collection]) -> DataFrame:
@@ -56,7 +55,7 @@ def split_by_verdict(items: DataFrame, target: Store, collections: Sequence[Coll
 def apply_items(items: DataFrame, target: Store, collections: Sequence[Collection]) -> None:
     """Check raw items and apply them to the collections in one update; see :func:`apply_judged`."""
     with temporary_tables(target.spark), target.update() as update:
-        apply_judged(materialize(judge_items(items, collections)), update, collections)
+        apply_judged(judge_items(items, collections), update, collections)
 
 
 def apply_judged(judged: DataFrame, update: Update, collections: Sequence[Collection]) -> None:
@@ -65,8 +64,9 @@ def apply_judged(judged: DataFrame, update: Update, collections: Sequence[Collec
     ``APPLIED_ITEMS`` records which item each document came from, so that an older item arriving in
     a later batch does not overwrite it.
     """
+    judged = materialize(_keep_lines(judged, F.col("reason").isNotNull()))
     accepted = judged.where(F.col("reason").isNull()).select(*DOCUMENT_KEY, *SENDING_ORDER, "document")
-    applied = update.read(APPLIED_ITEMS).select(*DOCUMENT_KEY, F.struct(*SENDING_ORDER).alias("applied"))
+    applied = update.look_up(APPLIED_ITEMS, accepted).select(*DOCUMENT_KEY, F.struct(*SENDING_ORDER).alias("applied"))
     winners = (
         last_per_group(accepted, DOCUMENT_KEY, SENDING_ORDER)
         .join(applied, DOCUMENT_KEY, "left")
@@ -101,3 +101,8 @@ def replay_failures(items: DataFrame, source: Source, target: Store, collections
         update.replace(UNREPAIRED, failures.join(repaired, DOCUMENT_KEY, "left_anti"))
     report = failures.join(repaired, DOCUMENT_KEY, "left")
     return report.select(*failures.columns, F.col("document").isNotNull().alias("repaired"), "document")
+
+
+def _keep_lines(items: DataFrame, needed: Column) -> DataFrame:
+    """Blank the raw lines where they are not needed, so that a document is not written twice."""
+    return items.withColumns({name: F.when(needed, F.col(name)) for name in ("action_line", "source_line")})

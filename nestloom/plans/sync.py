@@ -18,7 +18,7 @@ from nestloom.model import Collection, Model, Source
 from nestloom.operators.changes import Changes, dirty_ids, scan_changes
 from nestloom.operators.validation import build_checked
 from nestloom.paths import Path
-from nestloom.sinks.bulk_files import all_as_json, index_action, write_bulk_files
+from nestloom.sinks.delivery import Delivery
 from nestloom.sinks.documents import Written, write_documents
 from nestloom.sinks.lease import lease
 from nestloom.sinks.marks import Marks
@@ -61,22 +61,20 @@ def run_cycle(
     model: Model = CATALOGUE,
     lookback: timedelta = timedelta(0),
     until: datetime | None = None,
-    outbox: str | Path | None = None,
+    delivery: Delivery = Delivery(),
 ) -> Cycle:
     """Bring the collections of ``model`` up to date.
 
     ``lookback`` rereads edits that far behind the marks. Edits after ``until`` wait for a later cycle.
-    With an ``outbox``, the written documents also go there as bulk files for a search server,
-    in one numbered folder per cycle.
+    ``delivery`` passes the written documents on before the marks move.
     """
     with lease(marks.folder), temporary_tables(target.spark):
         changes, scans = capture_changes(source, marks, model, lookback, until)
         with target.update() as update:
             edited = {table: rows for table, rows in changes.items() if scans[table].rows}
             written = refresh(source, update, model.collections, edited)
-        if outbox and update.published:
-            documents = all_as_json({collection: each.documents for collection, each in written.items()})
-            write_bulk_files(documents, index_action(), f"{outbox}/{update.version.number:010d}")
+        if update.published:
+            delivery.deliver(written, target)
         marks.save({table: scan.mark_after for table, scan in scans.items()})
     return Cycle(scans, written)
 

@@ -24,6 +24,7 @@ from nestloom.plans.sync import run_cycle
 from nestloom.queries.sandbox import Sandbox, stored_marks
 from nestloom.schema import is_list, record
 from nestloom.sinks.bulk_files import read_bulk_files
+from nestloom.sinks.delivery import Delivery
 from nestloom.workspace import materialize, run_each
 
 
@@ -66,5 +67,5 @@ def bulk_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one cycle with an outbox, and return the bulk lines that bring a search server up to date."""
     box = Sandbox(spark, data_dir, copy_marks=True)
     outbox = box.folder / "outbox"
-    run_cycle(box.source, box.target, box.marks, outbox=outbox)
+    run_cycle(box.source, box.target, box.marks, delivery=Delivery(outbox=str(outbox)))
     return read_bulk_files(spark, outbox)

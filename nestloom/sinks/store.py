@@ -53,11 +53,12 @@ class Store:
         """The table as it is now; later updates do not change the result. A missing table is empty."""
         return self.combine(table, self.version().layers.get(table.name, []))
 
-    def combine(self, table: Table, layers: Sequence[str]) -> DataFrame:
-        """The rows of ``layers``, given oldest first, that no newer one among them replaces."""
+    def combine(self, table: Table, layers: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+        """The rows of ``layers``, given oldest first, that no newer one among them replaces; all or only ``keys``."""
 
         def scan(names: Sequence[str]) -> DataFrame:
-            return self.spark.read.schema(table.schema).parquet(*(str(self.folder / name) for name in names))
+            rows = self.spark.read.schema(table.schema).parquet(*(str(self.folder / name) for name in names))
+            return rows if keys is None else rows.join(keys, list(table.key), "left_semi")
 
         if not layers:
             return literal_table(self.spark, [], table.schema)
@@ -99,6 +100,10 @@ class Update:
         """The table with the writes of this update so far."""
         return self.store.combine(table, self.version.layers.get(table.name, []))
 
+    def look_up(self, table: Table, batch: DataFrame) -> DataFrame:
+        """The rows with the keys that occur in ``batch``. A small batch filters each layer before any shuffle."""
+        return self.store.combine(table, self.version.layers.get(table.name, []), batch.select(*table.key).distinct())
+
     def create(self, table: Table) -> None:
         """Add an empty table if it is missing. An existing one must have the same schema."""
         recorded = self.version.schemas.setdefault(table.name, table.schema.simpleString())

@@ -49,21 +49,17 @@ def watch_unserved(
         [about_documents(notices, collections).select(*NOTICE), write_slots(row_writes(items, collections), deadline)]
     )
     extremes = (F.max("last_write").alias("last_write"), F.min("next_write").alias("next_write"))
+    slot, served = slot_start("received_at", deadline), is_served(deadline)
 
     def step(batch: DataFrame, update: Update) -> None:
         batch = materialize(batch.groupBy(*NOTICE, "slot").agg(*extremes))
-        is_notice = F.col("change_id").isNotNull()
-        accumulate(update, WRITE_SLOTS, batch.where(~is_notice).select(*WRITE_SLOTS.schema.names), *extremes)
+        arrived = batch.where(batch.change_id.isNotNull()).select(*NOTICE, slot.alias("slot"))
+        writes = batch.where(batch.change_id.isNull()).select(*WRITE_SLOTS.schema.names)
+        written = accumulate(update, WRITE_SLOTS, writes, *extremes)
 
-        arrived = batch.where(is_notice).select(*NOTICE, F.lit(False).alias("raised"))
-        candidates = arrived.unionByName(open_alerts(update).withColumn("raised", F.lit(True)))
-        judged = (
-            candidates.withColumn("slot", slot_start("received_at", deadline))
-            .join(update.read(WRITE_SLOTS), SLOT, "left")
-            .withColumn("closed", is_served(deadline))
-        )
-        # What changes the table: a new notice that is not served, and a raised one that now is.
-        update.upsert(ALERTS, judged.where(F.col("raised") == F.col("closed")).select(*ALERTS.schema.names))
+        raised = arrived.join(materialize(update.look_up(WRITE_SLOTS, arrived)), SLOT, "left").where(~served)
+        closed = open_alerts(update).withColumn("slot", slot).join(written, SLOT).where(served)
+        update.upsert(ALERTS, raised.unionByName(closed).select(*NOTICE, served.alias("closed")))
 
     return maintain(events, target, ALERTS.name, step, interval)
 

@@ -13,6 +13,7 @@ from nestloom.operators.bulk_items import judge_items
 from nestloom.operators.selection import read_ids
 from nestloom.plans.ingest import apply_judged
 from nestloom.plans.sync import refresh
+from nestloom.sinks.delivery import Delivery
 from nestloom.sinks.documents import Written
 from nestloom.sinks.store import Store, Update
 from nestloom.streaming.runner import maintain
@@ -25,9 +26,10 @@ def sync_from_notices(
     target: Store,
     model: Model = CATALOGUE,
     interval: timedelta | None = None,
+    delivery: Delivery = Delivery(),
     on_batch: Callable[[dict[Collection, Written]], object] | None = None,
 ) -> StreamingQuery:
-    """Rebuild the documents that each batch of notices reaches, and pass the writes to ``on_batch``.
+    """Rebuild the documents that each batch of notices reaches, deliver them and tell ``on_batch``.
 
     A notice only says which row to look at. Documents come from the source as it is at that
     moment, so repeated, late and reordered notices do no harm and the stream needs no state.
@@ -42,6 +44,7 @@ def sync_from_notices(
             return materialize(rows.select(keys[table]).toDF("id"))
 
         written = refresh(source, update, model.collections, run_each(target.spark, existing, keys))
+        delivery.deliver(written, update)
         if on_batch:
             on_batch(written)
 
@@ -54,6 +57,6 @@ def ingest_items(
     """Check each batch of raw bulk items, upsert the accepted ones and keep the others in the failed items table."""
 
     def step(batch: DataFrame, update: Update) -> None:
-        apply_judged(materialize(batch), update, collections)
+        apply_judged(batch, update, collections)
 
     return maintain(judge_items(items, collections), target, "ingest", step, interval)

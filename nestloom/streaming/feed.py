@@ -134,8 +134,7 @@ def track_edit_bursts(
     def step(batch: DataFrame, update: Update) -> None:
         points = batch.select(*VERSION, "modified", F.lit(1)).toDF(*EDIT_BURSTS.schema.names)
         arrived = materialize(merge_bursts(points, gap))
-        known = update.read(EDIT_BURSTS).join(arrived.select(*ROW).distinct(), ROW, "left_semi")
-        update.upsert(EDIT_BURSTS, merge_bursts(known.unionByName(arrived), gap))
+        update.upsert(EDIT_BURSTS, merge_bursts(update.look_up(EDIT_BURSTS, arrived).unionByName(arrived), gap))
 
     timed = notices.where(F.col("modified").isNotNull())
     return maintain(first_deliveries(timed), target, EDIT_BURSTS.name, step, interval)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from nestloom.model import Table
 from nestloom.paths import Path
 from nestloom.sinks.store import Store, Update
-from nestloom.workspace import temporary_tables
+from nestloom.workspace import is_single_machine, temporary_tables
 
 Step = Callable[[DataFrame, Update], object]
 
@@ -51,6 +51,9 @@ def maintain(stream: DataFrame, target: Store, name: str, step: Step, interval:
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
+    if is_single_machine(spark):
+        # Every partition commits a state store of its own in every batch, and Spark's default is 200.
+        state_settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _defaults(spark, state_settings):
         return writer.start(checkpointLocation=str(target.folder / f"streams/{name}"))
 
@@ -83,6 +86,5 @@ def is_new() -> Column:
 
 def accumulate(update: Update, table: Table, increments: DataFrame, *merge: Column) -> DataFrame:
     """Fold written ``increments`` into the rows of ``table`` with the same key, and return those rows."""
-    key = list(table.key)
-    current = update.read(table).join(increments, key, "left_semi")
-    return update.upsert(table, current.unionByName(increments).groupBy(*key).agg(*merge))
+    both = update.look_up(table, increments).unionByName(increments)
+    return update.upsert(table, both.groupBy(*table.key).agg(*merge))

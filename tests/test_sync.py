@@ -15,6 +15,7 @@ from nestloom.plans.strict_sync import Halt, run_strict_cycle
 from nestloom.plans.sync import run_cycle
 from nestloom.queries.custom import ORDER_LISTS, SALES
 from nestloom.sinks.bulk_files import read_bulk_files
+from nestloom.sinks.delivery import Delivery
 from nestloom.sinks.lease import AlreadyRunning, lease
 from nestloom.sinks.store import Store
 from nestloom.workspace import shared_folder
@@ -152,8 +153,9 @@ def test_a_strict_cycle_waits_at_its_blocker(source, target, marks):
 
 def test_the_outbox_has_one_folder_per_cycle_that_wrote(spark, source, target, marks, tmp_path):
     outbox = tmp_path / "outbox"
+    films = CATALOGUE.watching("film_work")
     for until in (june(25), june(25), None):
-        run_cycle(source, target, marks, CATALOGUE.watching("film_work"), until=until, outbox=str(outbox))
+        run_cycle(source, target, marks, films, until=until, delivery=Delivery(outbox=str(outbox)))
     assert [ids_of(read_bulk_files(spark, folder)) for folder in sorted(outbox.iterdir())] == [[NIL, f1, f2], [HIGH]]
 
 
