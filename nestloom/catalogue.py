@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from nestloom.model import Collection, Link, Model, Source, Tracked
 from nestloom.operators.nesting import count_links, distinct_ids, distinct_names, nest
 from nestloom.operators.selection import join_entities, read_at_least, read_ids
+from nestloom.operators.skew import salted_join
 from nestloom.schema import DOUBLE, INT, LONG, STRING, TIMESTAMP, nested, number, record, text, text_list, uuid
 from nestloom.sources.tables import DeclaredSource, open_source
 
@@ -66,14 +67,14 @@ def shown_credits(source: Source, ids: DataFrame | None = None) -> DataFrame:
 
 def person_members(source: Source, ids: DataFrame | None = None) -> DataFrame:
     """The shown credits with ``child_name``. An unknown person stays, nameless, and makes the movie invalid."""
-    return join_entities(shown_credits(source, ids), source, "person", "full_name", ids)
+    return join_entities(shown_credits(source, ids), source, CREDITS, "person", "full_name", ids)
 
 
 def genre_members(source: Source, ids: DataFrame | None = None) -> DataFrame:
     """``(id, list_name, child_id, child_name)`` for each link to a genre that exists."""
     links = read_ids(source, GENRE_LINKS.table, "film_work_id", ids)
     members = links.select("film_work_id", F.lit("genre"), "genre_id").toDF("id", "list_name", "child_id")
-    return members.join(source["genre"].select("id", "name").toDF("child_id", "child_name"), "child_id")
+    return salted_join(members, source["genre"].select("id", "name").toDF("child_id", "child_name"), "child_id")
 
 
 def film_fields(source: Source, ids: DataFrame | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from nestloom.catalogue import genre_members, shown_credits
 from nestloom.frames import spread, union_tagged
 from nestloom.learning.features import film_words, split_of
 from nestloom.model import Source
+from nestloom.operators.skew import salted_join
 from nestloom.workspace import materialize
 
 KINDS = ["genre", "length", "word", "person"]
@@ -69,4 +70,4 @@ def _scores(traits: DataFrame) -> DataFrame:
     others = F.col("films") - F.col("excess").isNotNull().cast("int")
     worth = F.zeroifnull((F.col("total") - F.zeroifnull("excess")) / (others + PRIOR_FILMS))
     averages = (F.avg(F.when(F.col("kind") == kind, worth)).alias(kind) for kind in KINDS)
-    return traits.join(totals, "trait", "left").groupBy("id").agg(*averages)
+    return salted_join(traits, totals, "trait", "left").groupBy("id").agg(*averages)

@@ -26,6 +26,7 @@ from nestloom.operators.analysis import analyze, column_texts
 from nestloom.operators.indexing import by_document, inverse_document_frequency
 from nestloom.operators.nesting import attach_lists, unnest
 from nestloom.operators.ordering import top_per_group
+from nestloom.operators.skew import salted_join
 from nestloom.workspace import materialize
 
 HASHED_FEATURES = 1 << 15
@@ -68,7 +69,7 @@ def _weighted_features(movies: DataFrame, stop_words: DataFrame) -> DataFrame:
     unit = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("id", "kind")))
     entry = F.struct("feature", "weight")
     lists = (
-        by_document(counts.join(shared, "feature"))
+        by_document(salted_join(counts, shared, "feature"))
         .withColumn("weight", unit.cast("float"))
         .groupBy("id")
         .agg(

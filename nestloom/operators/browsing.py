@@ -8,6 +8,7 @@ from nestloom.model import Collection, Link, Source
 from nestloom.operators.ordering import Running, number_rows, page_of, with_running
 from nestloom.operators.paging import PAGE_SIZE
 from nestloom.operators.selection import read_ids
+from nestloom.operators.skew import salted_join
 from nestloom.schema import INT, LONG, nested, number, record, text, text_list, uuid
 from nestloom.workspace import materialize, run_all
 
@@ -33,7 +34,7 @@ def title_listing(movies: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     numbered, counts = run_all(
         movies.sparkSession, lambda: number_rows(titles, ["title", "id"], "list_no"), lambda: materialize(shared)
     )
-    return numbered.join(counts, "title", "left").select(
+    return salted_join(numbered, counts, "title", "left").select(
         *numbered.columns,
         page_of(F.col("list_no"), page_size).alias("page_no"),
         F.coalesce("count", F.lit(1)).alias("same_title"),
@@ -47,11 +48,9 @@ def build_filmographies(source: Source, ids: DataFrame | None = None, page_size:
         F.col("role").isin(*ROLE_LISTS) & F.col("person_id").isNotNull()
     )
     held = (F.when(F.bool_or(F.col("role") == role), role) for role in sorted(ROLE_LISTS))
-    films = (
-        credits.groupBy("person_id", "film_work_id")
-        .agg(F.array_compact(F.array(*held)).alias("roles"))
-        .join(source["film_work"].select("id", "title").toDF("film_work_id", "title").fillna(""), "film_work_id")
-    )
+    pairs = credits.groupBy("person_id", "film_work_id").agg(F.array_compact(F.array(*held)).alias("roles"))
+    titles = source["film_work"].select("id", "title").toDF("film_work_id", "title").fillna({"title": ""})
+    films = salted_join(pairs, titles, "film_work_id", like=source[CREDITS.table])
     counted = with_running(
         films,
         ["person_id"],

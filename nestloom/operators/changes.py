@@ -14,7 +14,8 @@ from nestloom.frames import literal_table, union_all, union_tagged
 from nestloom.functions.timestamps import from_utc_clock, instant, to_utc_clock
 from nestloom.model import Collection, Link, Source, Tracked
 from nestloom.operators.nesting import count_links
-from nestloom.operators.selection import only_ids, read_ids
+from nestloom.operators.selection import fetch, only_ids, only_linked
+from nestloom.operators.skew import salted_join
 from nestloom.workspace import materialize
 
 Changes = Mapping[str, DataFrame]
@@ -66,7 +67,8 @@ def _lacks_zone(rows: DataFrame, time: str) -> bool:
 
 def linked_ids(source: Source, link: Link, entities: DataFrame) -> DataFrame:
     """The ``id`` of the document at the other end of each link to one of ``entities``, with repeats."""
-    return read_ids(source, link.table, link.entity_key, entities).select(link.document_key).toDF("id")
+    links = fetch(source, link.table, link.entity_key, entities).select(link.entity_key, link.document_key)
+    return only_linked(links, link.entity_key, entities).select(link.document_key).toDF("id")
 
 
 def reached_ids(source: Source, collection: Collection, changes: Changes) -> dict[str, DataFrame]:
@@ -91,16 +93,12 @@ def dirty_flags(source: Source, collection: Collection, changes: Changes) -> Dat
 
 
 def linked_causes(source: Source, collection: Collection, changes: Changes) -> DataFrame:
-    """Each changed row of a linked table once for every document ``id`` linked to it.
-
-    The row keeps its other columns, and is named by ``source_table`` and by ``cause``, ``<table>:<its id>``.
-    """
+    """Each changed row of a linked table, with its id as ``cause``, once for every document ``id`` linked to it."""
     pairs = {}
     for table, link in collection.links.items():
         links = source[link.table].select(link.document_key, link.entity_key).toDF("id", "cause")
-        pairs[table] = links.join(changes[table].withColumnRenamed("id", "cause"), "cause")
-    # Grouping by the bare join key would pin the join's partitioning, and Spark would not split a hot key.
-    return union_tagged("source_table", pairs).withColumn("cause", F.concat_ws(":", "source_table", "cause")).distinct()
+        pairs[table] = salted_join(links, changes[table].withColumnRenamed("id", "cause"), "cause")
+    return union_tagged("source_table", pairs).distinct()
 
 
 def cycle_counts(source: Source, collection: Collection, changes: Changes) -> DataFrame:
@@ -129,9 +127,9 @@ def fanout(source: Source, collection: Collection) -> DataFrame:
     weights = materialize(only_ids(count_links(all_links, "id"), "id", collection.root_ids(source)))
 
     def of(table: str, link: Link) -> DataFrame:
-        pairs = source[link.table].select(link.entity_key, link.document_key).toDF("entity", "id").distinct()
+        links = source[link.table].select(link.entity_key, link.document_key).toDF("entity", "id")
         costs = (
-            pairs.join(weights, "id")
+            salted_join(links.distinct(), weights, "id", like=links)
             .groupBy(F.col("entity").alias("id"))
             .agg(F.count("*").alias("documents"), F.sum("links").alias("link_rows"))
         )

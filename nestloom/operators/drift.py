@@ -21,9 +21,10 @@ from nestloom.frames import union_tagged
 from nestloom.model import Collection, Source
 from nestloom.operators.nesting import distinct_ids, object_lists, unnest
 from nestloom.operators.selection import only_ids
+from nestloom.operators.skew import salted_join
 from nestloom.schema import is_list
 
-CHILD = ["index_name", "child_id"]
+CHILD = ["child_id", "index_name"]
 
 
 def compare_documents(collection: Collection, expected: DataFrame, stored: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def patch_embedded_names(source: Source, movies: DataFrame) -> DataFrame:
     current = _names(
         {GENRES.name: source["genre"].select("id", "name"), PERSONS.name: source["person"].select("id", "full_name")}
     )
-    children = _embedded(movies).join(current, CHILD, "left").withColumns(
+    children = salted_join(_embedded(movies), current, CHILD, "left").withColumns(
         {"renamed": F.col("name") != F.col("child_name"), "child_name": F.coalesce("name", "child_name")}
     )
     lists = children.groupBy("id").agg(F.bool_or("renamed").alias("renamed"), *object_lists(OBJECT_LISTS))

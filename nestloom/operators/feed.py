@@ -15,6 +15,7 @@ from nestloom.functions.timestamps import micros_between, shift, slot_start
 from nestloom.model import Collection
 from nestloom.operators.bulk_items import addressed
 from nestloom.operators.ordering import Running, with_running
+from nestloom.operators.skew import salted_join
 from nestloom.workspace import materialize
 
 ROW = ["source_table", "id"]
@@ -32,14 +33,15 @@ def late_versions(notices: DataFrame, poll_interval: timedelta) -> DataFrame:
         notices.where(F.col("modified").isNotNull())
         .groupBy(*VERSION)
         .agg(F.min("received_at").alias("first_received"))
-        .withColumn("poll", slot_start("first_received", poll_interval))
+        .withColumn("poll", F.unix_seconds(slot_start("first_received", poll_interval)))
     )
     # The window holds one row per poll, however many notices a table has.
     earlier_polls = Window.partitionBy("source_table").orderBy("poll").rowsBetween(Window.unboundedPreceding, -1)
     polls = versions.groupBy("source_table", "poll").agg(F.max("modified").alias("newest"))
     marks = materialize(polls.select("source_table", "poll", F.max("newest").over(earlier_polls).alias("mark")))
+    arrivals = notices.select(F.unix_seconds(slot_start("received_at", poll_interval)).alias("poll"))
     return (
-        versions.join(marks, ["source_table", "poll"])
+        salted_join(versions, marks, ["poll", "source_table"], like=arrivals)
         .where(F.col("modified") <= F.col("mark"))
         .select(*VERSION, "first_received", "mark", micros_between("modified", "mark").alias("behind_micros"))
     )

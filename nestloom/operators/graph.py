@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from nestloom.frames import fits_broadcast, union_all
 from nestloom.model import Collection, Source
 from nestloom.operators.ordering import number_rows
+from nestloom.operators.skew import salted_join
 from nestloom.workspace import materialize, new_folder, run_each, write_table
 
 OTHER_END = {"document": "entity", "entity": "document"}
@@ -34,7 +35,7 @@ class Graph:
 def link_graph(source: Source, collection: Collection, entity_table: str) -> Graph:
     """The graph of those links to ``entity_table`` of which both ends exist."""
     link = collection.links[entity_table]
-    edges = source[link.table].select(link.document_key, link.entity_key).toDF("document_id", "entity_id")
+    edges = links = source[link.table].select(link.document_key, link.entity_key).toDF("document_id", "entity_id")
     ids = {"entity": source[entity_table].select("id"), "document": collection.root_ids(source)}
 
     def number(end: str) -> DataFrame:
@@ -42,7 +43,7 @@ def link_graph(source: Source, collection: Collection, entity_table: str) -> Gra
 
     nodes = run_each(edges.sparkSession, number, ids)
     for end, numbers in nodes.items():
-        edges = edges.join(numbers.withColumnRenamed("id", f"{end}_id"), f"{end}_id")
+        edges = salted_join(edges, numbers.withColumnRenamed("id", f"{end}_id"), f"{end}_id", like=links)
     return Graph(nodes["document"], nodes["entity"], materialize(edges.select("document", "entity").distinct()))
 
 
@@ -55,15 +56,17 @@ def components(graph: Graph) -> DataFrame:
     """
     # Tying an entity's documents to one of them connects them just as well, and needs no entity nodes.
     anchors = materialize(graph.edges.groupBy("entity").agg(_least_by_hash("document", 0).alias("anchor")))
-    pairs = materialize(graph.edges.join(anchors, "entity").select("document", "anchor").toDF("a", "b").where("a <> b"))
+    anchored = salted_join(graph.edges, anchors, "entity").select("document", "anchor").toDF("a", "b")
+    pairs = materialize(anchored.where("a <> b"))
     merges = []
     while not pairs.isEmpty():
         either_end = F.explode(F.array("a", "b"))
         offers = pairs.withColumn("node", either_end).withColumn("offer", either_end)
         merge = materialize(offers.groupBy("node").agg(_least_by_hash("offer", len(merges)).alias("into")))
         merges.append(merge)
-        moved = pairs.join(merge.toDF("a", "x"), "a").join(merge.toDF("b", "y"), "b").where("x <> y")
-        pairs = materialize(moved.select(F.least("x", "y"), F.greatest("x", "y")).toDF("a", "b").distinct())
+        moved = salted_join(salted_join(pairs, merge.toDF("a", "x"), "a"), merge.toDF("b", "y"), "b", like=pairs)
+        ordered = moved.select(F.least("x", "y"), F.greatest("x", "y")).toDF("a", "b")
+        pairs = materialize(ordered.where("a <> b").distinct())
 
     # The merges are chained from the last and smallest one backwards, so each is joined only once.
     *earlier, final = graph.documents.select("id", F.col("document").alias("into")), *merges
@@ -72,7 +75,7 @@ def components(graph: Graph) -> DataFrame:
         final = followed.withColumn("into", F.coalesce("last", "into")).drop("last")
     labels = materialize(final)
     totals = labels.groupBy("into").agg(F.min("id").alias("component_id"), F.count("*").alias("component_size"))
-    return labels.join(materialize(totals), "into").drop("into")
+    return salted_join(labels, materialize(totals), "into").drop("into")
 
 
 def _least_by_hash(node: str, step: int) -> Column:
@@ -92,7 +95,8 @@ def reach(graph: Graph, origins: DataFrame) -> DataFrame:
     folder, recent = new_folder(spark, "levels"), []
 
     def neighbours(nodes: DataFrame, end: str) -> DataFrame:
-        return edges.join(nodes, end).groupBy(OTHER_END[end]).agg(F.min("origin").alias("origin"))
+        joined = edges.join(nodes, end) if fits_broadcast(edges) else salted_join(edges, nodes, end)
+        return joined.groupBy(OTHER_END[end]).agg(F.min("origin").alias("origin"))
 
     def reached() -> DataFrame:
         return spark.read.schema(recent[-1].schema).parquet(str(folder), recursiveFileLookup=True)
@@ -111,8 +115,8 @@ def reach(graph: Graph, origins: DataFrame) -> DataFrame:
         # Dropping spent edges whenever the depth doubles keeps a long thin tail from rereading the whole graph.
         if hops > 1 and hops.bit_count() == 1:
             edges = materialize(edges.join(reached(), "document", "left_anti"))
-    named = reached().join(ranked.withColumnRenamed("id", "origin_id"), "origin").join(graph.documents, "document")
-    return named.select("id", "hops", "origin_id")
+    named = salted_join(reached(), materialize(ranked.withColumnRenamed("id", "origin_id")), "origin")
+    return named.join(graph.documents, "document").select("id", "hops", "origin_id")
 
 
 def entity_rank(

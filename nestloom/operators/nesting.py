@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestloom.model import Link
+from nestloom.operators.skew import salted_join
 
 
 def count_links(links: DataFrame, key: str) -> DataFrame:
@@ -56,13 +57,11 @@ def unnest(documents: DataFrame, list_names: Sequence[str]) -> DataFrame:
 def flatten_links(roots: DataFrame, links: DataFrame, entities: DataFrame, link: Link) -> DataFrame:
     """``roots LEFT JOIN links LEFT JOIN entities``, where both outer tables are keyed by ``id``.
 
-    Spark cannot split a hot key on the optional side of an outer join, so the first join is
+    A hot key on the optional side of an outer join cannot be split, so the first join is
     written as an inner join plus the roots that have no link.
     """
-    linked = (
-        links.withColumnRenamed(link.document_key, "id")
-        .join(entities.withColumnRenamed("id", link.entity_key), link.entity_key, "left")
-        .join(roots, "id")
-    )
+    keyed = links.withColumnRenamed(link.document_key, "id")
+    named = salted_join(keyed, entities.withColumnRenamed("id", link.entity_key), link.entity_key, "left")
+    linked = salted_join(named, roots, "id", like=keyed)
     alone = roots.join(distinct_ids(links, link.document_key), "id", "left_anti")
     return linked.unionByName(alone, allowMissingColumns=True)

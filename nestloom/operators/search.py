@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nestloom.operators.analysis import analyze
 from nestloom.operators.indexing import by_document, inverse_document_frequency
 from nestloom.operators.ordering import top_per_group
+from nestloom.operators.skew import salted_join
 from nestloom.workspace import materialize
 
 # The usual BM25 parameters: how fast repeats of a term saturate, and how much field length counts.
@@ -63,7 +64,7 @@ def ranked_search(texts: DataFrame, searches: DataFrame, stop_words: DataFrame,
     freq = F.col("freq")
     saturation = (K1 + 1) * freq / (freq + K1 * (1 - B + B * F.col("length") / F.col("mean")))
     score = F.sum(inverse_document_frequency(F.col("documents"), F.col("doc_freq")) * saturation)
-    scored = matches.join(weights, ["field", "term"]).groupBy("search_text", "id").agg(score.alias("score"))
+    scored = salted_join(matches, weights, ["term", "field"]).groupBy("search_text", "id").agg(score.alias("score"))
     # Scores are compared to nine decimals, so that the order of summing cannot decide a tie.
     best = top_per_group(scored, ["search_text"], [F.round("score", 9).desc(), F.asc("id")], hits, "hit_no")
     return best.select("search_text", "id", "hit_no", "score")

@@ -6,7 +6,8 @@
 from pyspark.sql import DataFrame
 
 from nestloom.frames import fits_broadcast
-from nestloom.model import IndexedSource, Source
+from nestloom.model import IndexedSource, Link, Source
+from nestloom.operators.skew import salted_join
 from nestloom.workspace import materialize
 
 
@@ -15,10 +16,19 @@ def only_ids(rows: DataFrame, key: str, ids: DataFrame | None) -> DataFrame:
     return rows if ids is None else rows.join(ids.select("id").toDF(key), key, "left_semi")
 
 
+def only_linked(links: DataFrame, key: str, ids: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """:func:`only_ids` for rows among which one ``key`` may be very common; see :func:`salted_join`."""
+    return salted_join(links, ids.select("id").toDF(key), key, "left_semi", like)
+
+
+def fetch(source: Source, table: str, key: str, ids: DataFrame | None) -> DataFrame:
+    """A source table, from which a database may leave out the rows whose ``key`` is not among ``ids``."""
+    return source.look_up(table, key, ids) if ids is not None and isinstance(source, IndexedSource) else source[table]
+
+
 def read_ids(source: Source, table: str, key: str, ids: DataFrame | None) -> DataFrame:
-    """:func:`only_ids` for a source table. A database is asked for just those rows."""
-    indexed = ids is not None and isinstance(source, IndexedSource)
-    return only_ids(source.look_up(table, key, ids) if indexed else source[table], key, ids)
+    """:func:`only_ids` for a source table."""
+    return only_ids(fetch(source, table, key, ids), key, ids)
 
 
 def read_at_least(source: Source, table: str, key: str, ids: DataFrame | None) -> DataFrame:
@@ -30,17 +40,19 @@ def read_at_least(source: Source, table: str, key: str, ids: DataFrame | None) -
     return read_ids(source, table, key, ids if _are_few(ids) else None)
 
 
-def join_entities(links: DataFrame, source: Source, table: str, name: str, for_ids: DataFrame | None) -> DataFrame:
-    """Add to ``links`` the column ``name`` of the row of ``table`` that ``child_id`` points to, as ``child_name``.
+def join_entities(
+    members: DataFrame, source: Source, link: Link, table: str, name: str, for_ids: DataFrame | None
+) -> DataFrame:
+    """Add ``child_name``: the column ``name`` of the row of ``table`` that ``child_id`` points to, or null.
 
-    It is null where there is no such row. If the links are those of a few documents, ``for_ids``,
-    a large table is first cut down to the rows that they point to, so that it is not shuffled.
+    ``members`` come from the rows of ``link`` for the documents ``for_ids``. If those are few, a
+    large table is first cut down to the rows that they point to, so that it is not shuffled.
     """
-    entities = source[table]
+    entities, like = source[table], source[link.table].select(link.entity_key).toDF("child_id")
     if _are_few(for_ids) and not fits_broadcast(entities):
-        links = materialize(links)
-        entities = read_at_least(source, table, "id", links.select("child_id").toDF("id").distinct())
-    return links.join(entities.select("id", name).toDF("child_id", "child_name"), "child_id", "left")
+        members = like = materialize(members)
+        entities = read_at_least(source, table, "id", members.select("child_id").toDF("id").distinct())
+    return salted_join(members, entities.select("id", name).toDF("child_id", "child_name"), "child_id", "left", like)
 
 
 def _are_few(ids: DataFrame | None) -> bool:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from nestloom.frames import union_all
 from nestloom.functions.timestamps import micros_between, utc_day
 from nestloom.model import Collection, Source
-from nestloom.operators.selection import only_ids
+from nestloom.operators.selection import only_ids, only_linked
+from nestloom.operators.skew import most_frequent
 from nestloom.workspace import materialize
 
 # HyperLogLog with 2^15 registers has a standard error of about 0.6%.
@@ -31,8 +32,9 @@ def daily_dirty_documents(source: Source, collection: Collection, notices: DataF
     direct = only_ids(edited(collection.root), "id", existing)
     sketches = [direct.groupBy("feed_day").agg(F.hll_sketch_agg("id", HLL_PRECISION).alias("sketch"))]
     for table, link in collection.links.items():
-        links = only_ids(only_ids(source[link.table], link.entity_key, edited(table)), link.document_key, existing)
-        reach = links.groupBy(F.col(link.entity_key).alias("id")).agg(
+        links = source[link.table].select(link.entity_key, link.document_key)
+        used = only_linked(only_linked(links, link.entity_key, edited(table)), link.document_key, existing, like=links)
+        reach = used.groupBy(F.col(link.entity_key).alias("id")).agg(
             F.hll_sketch_agg(link.document_key, HLL_PRECISION).alias("sketch")
         )
         sketches.append(reach.join(edited(table), "id").select("feed_day", "sketch"))
@@ -62,7 +64,7 @@ def hot_ids(notices: DataFrame, share: float = 0.01) -> DataFrame:
     The frequent-items sketch errs by less than a tenth of ``share``, so a cut halfway between separates the two.
     """
     cut = 0.75 * share
-    top = F.call_function("approx_top_k", F.col("id"), F.lit(math.ceil(2 / share)), F.lit(math.ceil(40 / share)))
+    top = most_frequent("id", math.ceil(2 / share), tracked=math.ceil(40 / share))
     return (
         notices.groupBy("source_table")
         .agg(top.alias("top"), F.count("*").alias("table_notices"))

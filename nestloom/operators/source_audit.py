@@ -13,6 +13,7 @@ from nestloom.model import BEGINNING, Link, Source
 from nestloom.operators.changes import dirty_ids, edit_times
 from nestloom.operators.feed import ROW, VERSION
 from nestloom.operators.selection import only_ids
+from nestloom.operators.skew import salted_join
 from nestloom.workspace import materialize
 
 CAUSE = ["source_table", "source_id", "problem"]
@@ -30,8 +31,7 @@ def blocking_causes(source: Source) -> DataFrame:
     genres = genre_members(source).where(F.col("child_name").isNull()).select("id", "child_id", F.lit("null_name"))
     known = source["person"].select(F.col("id").alias("child_id"), F.col("full_name").isNotNull().alias("named"))
     persons = (
-        shown_credits(source)
-        .join(known, "child_id", "left")
+        salted_join(shown_credits(source), known, "child_id", "left")
         .where(~F.col("named").eqNullSafe(True))
         .select("id", F.coalesce("child_id", F.lit("")), F.nvl2("named", F.lit("null_name"), F.lit("missing")))
     )
@@ -60,7 +60,7 @@ def faulty_links(source: Source) -> DataFrame:
         rows = links.groupBy(*links.columns).agg(F.count("*").alias("copies"))
         problems = {"repeated": F.col("copies") > 1}
         for end, key, table in (("film", link.document_key, MOVIES.root), ("target", "target_id", target)):
-            rows = rows.join(source[table].select("id").toDF(end), F.col(key) == F.col(end), "left")
+            rows = salted_join(rows, source[table].select("id", F.lit(True)).toDF(key, end), key, "left", like=links)
             problems[f"null_{end}"] = F.col(key).isNull()
             problems[f"unknown_{end}"] = F.col(key).isNotNull() & F.col(end).isNull()
         if "role" in links.columns:

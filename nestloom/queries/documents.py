@@ -9,7 +9,7 @@ from nestloom.functions.timestamps import utc
 from nestloom.model import BEGINNING, Collection, Tracked
 from nestloom.operators import browsing
 from nestloom.operators.nesting import count_links, flatten_links
-from nestloom.operators.selection import only_ids
+from nestloom.operators.selection import only_linked
 from nestloom.operators.validation import build_checked, valid_only
 from nestloom.plans.export import build_and_export
 from nestloom.plans.landing import land
@@ -119,6 +119,6 @@ def source_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     films = loaded["film_work"]
     for table in ("person", "genre"):
         link = MOVIES.links[table]
-        counts = count_links(only_ids(loaded[link.table], link.entity_key, loaded[table]), link.document_key)
+        counts = count_links(only_linked(loaded[link.table], link.entity_key, loaded[table]), link.document_key)
         films = films.join(counts, "id", "left").withColumn(f"{table}_links", F.zeroifnull("links")).drop("links")
     return films

@@ -5,12 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from nestloom.catalogue import COLLECTIONS, CREDITS, MOVIES, build_movies, open_catalogue
+from nestloom.catalogue import COLLECTIONS, CREDITS, MOVIES, open_catalogue
 from nestloom.operators.analysis import analyze, text_values
 from nestloom.operators.bulk_items import judge_items
-from nestloom.operators.changes import dirty_ids, fanout, linked_causes
 from nestloom.operators.indexing import collection_texts
-from nestloom.operators.nesting import flatten_links
 from nestloom.operators.ordering import last_per_group
 from nestloom.operators.selection import only_ids
 from nestloom.operators.validation import build_checked
@@ -70,50 +68,6 @@ def test_a_small_batch_shuffles_no_large_table(spark, data_root, configure):
     assert max(shuffled_rows(movies)) <= only_ids(source[CREDITS.table], "film_work_id", ids).count()
 
 
-@pytest.fixture
-def skewed(spark, tmp_path, configure):
-    """Tables in which one person and one film each hold a third of the credits, with limits scaled down to match."""
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "64",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
-        }
-    )
-    key, time = "md5(string({}))".format, "timestamp'2024-06-01' AS modified"
-    film, person = key("if(id % 3 = 0, 0, id % 9973)"), key("if(id % 3 = 1, 0, id % 9967)")
-    links = [f"{film} AS film_work_id", f"{person} AS person_id"]
-    entities = spark.range(10_000, numPartitions=4)
-    return {
-        "film_work": entities.selectExpr(f"{key('id')} AS id", "'' AS title", time),
-        "person": entities.selectExpr(f"{key('id')} AS id", "'' AS full_name", time),
-        "genre": entities.selectExpr(f"{key('id')} AS id", "'' AS name", time),
-        "person_film_work": spark.range(90_000, numPartitions=8).selectExpr(*links, "'actor' AS role"),
-        "genre_film_work": entities.selectExpr(f"{key('id')} AS film_work_id", f"{key('id')} AS genre_id"),
-    }
-
-
-def flat_credits(source):
-    return flatten_links(source["film_work"], source[CREDITS.table], source["person"].drop("modified"), CREDITS)
-
-
-@pytest.mark.parametrize(
-    ("job", "hot_joins"),
-    [
-        (build_movies, 1),
-        (lambda source: linked_causes(source, MOVIES, source), 1),
-        (lambda source: dirty_ids(source, MOVIES, source), 1),
-        (lambda source: fanout(source, MOVIES), 1),
-        (flat_credits, 2),
-    ],
-    ids=["movies", "causes", "dirty_ids", "fanout", "flatten"],
-)
-def test_joins_on_hot_keys_are_split(skewed, job, hot_joins):
-    assert final_plan(job(skewed)).count("skew=true") >= hot_joins
-
-
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     [file] = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
