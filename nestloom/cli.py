@@ -7,7 +7,7 @@ import re
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from nestloom.catalogue import COLLECTIONS, SOURCE_SCHEMAS, TABLE_SCHEMAS, open_catalogue
 from nestloom.model import Source
@@ -72,6 +72,10 @@ def _delivery(args: argparse.Namespace) -> Delivery:
     return Delivery(SearchServer(args.server, args.batch_size) if args.server else None, args.outbox)
 
 
+def _all_documents(target: Store) -> DataFrame:
+    return all_as_json({each: target.read(each.table) for each in COLLECTIONS})
+
+
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one sync cycle. The first one creates and fills the collections."""
     run_cycle(*_locations(spark, args), lookback=args.lookback, delivery=_delivery(args))
@@ -123,12 +127,19 @@ def _apply(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the collections as bulk files, with the index definitions that a search server needs for them."""
-    target = Store(spark, args.target)
-    documents = all_as_json({each: target.read(each.table) for each in COLLECTIONS})
-    write_bulk_files(documents, index_action(), args.output, args.per_file)
+    write_bulk_files(_all_documents(Store(spark, args.target)), index_action(), args.output, args.per_file)
     write_index_definitions(COLLECTIONS, Path(spark, args.output))
 
 
+def _send(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Send the whole collections to a search server, and exit with status 1 if it refused any document."""
+    if not args.server:
+        raise SystemExit("--server is required")
+    target, server = Store(spark, args.target), SearchServer(args.server, args.batch_size)
+    server.create_indexes(COLLECTIONS)
+    return 0 if server.send(_all_documents(target), target).isEmpty() else 1
+
+
 def _import_state(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take over the marks of a JSON state file with keys like film_work_last_modified."""
     Marks(spark, args.state).save(collect_marks(import_state(spark, args.input)))
@@ -143,6 +154,7 @@ COMMANDS = {
     "repair": (_repair, "source target output"),
     "apply": (_apply, "target input"),
     "export": (_export, "target output per-file"),
+    "send": (_send, "target server batch-size"),
     "import-state": (_import_state, "state input"),
 }
 

@@ -70,12 +70,14 @@ def word_boundary_tokens(text: Column) -> Column:
 
     Unlike :func:`words`, it keeps ``1,000`` and combining accents whole, makes a token of each
     ideograph and emoji sequence, and cuts a word into pieces of ``MAX_TOKEN_LENGTH`` characters.
+    The server lower-cases letter by letter, which matters for İ and Σ, so these two are lowered here.
     """
 
     def pieces(token: Column) -> Column:
         overlong = F.length(token) > MAX_TOKEN_LENGTH
         return F.when(overlong, F.regexp_extract_all(token, F.lit(_PIECE), 0)).otherwise(F.array(token))
 
+    text = F.replace(F.replace(text, F.lit("İ"), F.lit("i")), F.lit("Σ"), F.lit("σ"))
     return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_BOUNDED_TOKEN), 0), pieces))
 
 

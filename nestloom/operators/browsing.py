@@ -7,11 +7,13 @@ from nestloom.catalogue import CREDITS, ROLE_LISTS
 from nestloom.model import Collection, Link, Source
 from nestloom.operators.ordering import Running, number_rows, page_of, with_running
 from nestloom.operators.paging import PAGE_SIZE
-from nestloom.operators.selection import read_ids
+from nestloom.operators.selection import read_ids, read_links
 from nestloom.operators.skew import salted_join
 from nestloom.schema import INT, LONG, nested, number, record, text, text_list, uuid
 from nestloom.workspace import materialize, run_all
 
+FILMS_OF_PERSON = Link(CREDITS.table, document_key="person_id", entity_key="film_work_id")
+
 
 def genre_facets(movies: DataFrame) -> DataFrame:
     """Movies and their mean known length by genre and whole rating. Movies without genres count under ''."""
@@ -44,9 +46,7 @@ def title_listing(movies: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 def build_filmographies(source: Source, ids: DataFrame | None = None, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each named person's films and roles, in pages, so that no document or task grows with a prolific person."""
     named = read_ids(source, "person", "id", ids).where(F.col("full_name").isNotNull()).select("id", "full_name")
-    credits = read_ids(source, CREDITS.table, "person_id", ids).where(
-        F.col("role").isin(*ROLE_LISTS) & F.col("person_id").isNotNull()
-    )
+    credits = read_links(source, FILMS_OF_PERSON, ids).where(F.col("role").isin(*ROLE_LISTS)).dropna()
     held = (F.when(F.bool_or(F.col("role") == role), role) for role in sorted(ROLE_LISTS))
     pairs = credits.groupBy("person_id", "film_work_id").agg(F.array_compact(F.array(*held)).alias("roles"))
     titles = source["film_work"].select("id", "title").toDF("film_work_id", "title").fillna({"title": ""})
@@ -77,6 +77,6 @@ FILMOGRAPHIES = Collection(
     ),
     build_filmographies,
     root="person",
-    links={"film_work": Link(CREDITS.table, document_key="person_id", entity_key="film_work_id")},
+    links={"film_work": FILMS_OF_PERSON},
     used_through=CREDITS,
 )

@@ -71,7 +71,7 @@ def components(graph: Graph) -> DataFrame:
     # The merges are chained from the last and smallest one backwards, so each is joined only once.
     *earlier, final = graph.documents.select("id", F.col("document").alias("into")), *merges
     for merge in reversed(earlier):
-        followed = merge.join(final.select("node", "into").toDF("into", "last"), "into", "left")
+        followed = salted_join(merge, final.select("node", "into").toDF("into", "last"), "into", "left")
         final = followed.withColumn("into", F.coalesce("last", "into")).drop("last")
     labels = materialize(final)
     totals = labels.groupBy("into").agg(F.min("id").alias("component_id"), F.count("*").alias("component_size"))
@@ -95,8 +95,7 @@ def reach(graph: Graph, origins: DataFrame) -> DataFrame:
     folder, recent = new_folder(spark, "levels"), []
 
     def neighbours(nodes: DataFrame, end: str) -> DataFrame:
-        joined = edges.join(nodes, end) if fits_broadcast(edges) else salted_join(edges, nodes, end)
-        return joined.groupBy(OTHER_END[end]).agg(F.min("origin").alias("origin"))
+        return salted_join(edges, nodes, end).groupBy(OTHER_END[end]).agg(F.min("origin").alias("origin"))
 
     def reached() -> DataFrame:
         return spark.read.schema(recent[-1].schema).parquet(str(folder), recursiveFileLookup=True)
@@ -114,8 +113,8 @@ def reach(graph: Graph, origins: DataFrame) -> DataFrame:
             entities = materialize(entities)
         # Dropping spent edges whenever the depth doubles keeps a long thin tail from rereading the whole graph.
         if hops > 1 and hops.bit_count() == 1:
-            edges = materialize(edges.join(reached(), "document", "left_anti"))
-    named = salted_join(reached(), materialize(ranked.withColumnRenamed("id", "origin_id")), "origin")
+            edges = materialize(salted_join(edges, reached(), "document", "left_anti"))
+    named = salted_join(reached(), ranked.withColumnRenamed("id", "origin_id"), "origin")
     return named.join(graph.documents, "document").select("id", "hops", "origin_id")
 
 

@@ -16,9 +16,9 @@ def only_ids(rows: DataFrame, key: str, ids: DataFrame | None) -> DataFrame:
     return rows if ids is None else rows.join(ids.select("id").toDF(key), key, "left_semi")
 
 
-def only_linked(links: DataFrame, key: str, ids: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def only_linked(links: DataFrame, key: str, ids: DataFrame | None, like: DataFrame | None = None) -> DataFrame:
     """:func:`only_ids` for rows among which one ``key`` may be very common; see :func:`salted_join`."""
-    return salted_join(links, ids.select("id").toDF(key), key, "left_semi", like)
+    return links if ids is None else salted_join(links, ids.select("id").toDF(key), key, "left_semi", like)
 
 
 def fetch(source: Source, table: str, key: str, ids: DataFrame | None) -> DataFrame:
@@ -31,6 +31,11 @@ def read_ids(source: Source, table: str, key: str, ids: DataFrame | None) -> Dat
     return only_ids(fetch(source, table, key, ids), key, ids)
 
 
+def read_links(source: Source, link: Link, ids: DataFrame | None) -> DataFrame:
+    """The rows of a link table that belong to the documents ``ids``."""
+    return only_linked(fetch(source, link.table, link.document_key, ids), link.document_key, ids)
+
+
 def read_at_least(source: Source, table: str, key: str, ids: DataFrame | None) -> DataFrame:
     """The rows for ``ids`` if selecting them needs no shuffle, and otherwise the whole table.
 

@@ -31,12 +31,13 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows`` with a ``lookup`` table that has few rows for each key.
 
-    A small lookup table is left for Spark to broadcast. Otherwise one pass finds the hot values of
+    A join with a small side is left to Spark. Otherwise one pass finds the hot values of
     the first join column, in ``rows`` or in a cheaper table that is skewed ``like`` them. Their
     rows are scattered over all partitions, and their lookup rows are copied to each.
     """
     on = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup) or not (hot := hot_keys(rows if like is None else like, on[0])):
+    like = rows if like is None else like
+    if fits_broadcast(lookup) or fits_broadcast(rows) or not (hot := hot_keys(like, on[0])):
         return rows.join(lookup, on, how)
     key, salts = F.col(on[0]), _salts(rows)
     is_hot = key.isin([value for value in hot if value is not None])

@@ -39,9 +39,6 @@ class Path:
         """Bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def file_count(self) -> int:
-        return self._system.getContentSummary(self._path).getFileCount()
-
     def modified_at(self) -> float:
         """Seconds from the epoch to the last write."""
         return self._system.getFileStatus(self._path).getModificationTime() / 1000
@@ -51,6 +48,9 @@ class Path:
         found = self._system.globStatus((self / pattern)._path)
         return self / found[len(found) - 1].getPath().getName() if found else None
 
+    def children(self) -> list[Path]:
+        return [self / found.getPath().getName() for found in self._system.globStatus((self / "*")._path) or []]
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

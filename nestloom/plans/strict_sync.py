@@ -16,7 +16,7 @@ from nestloom.frames import union_all
 from nestloom.functions.timestamps import from_micros, instant
 from nestloom.model import Collection, Model, Source
 from nestloom.operators.changes import dirty_ids
-from nestloom.operators.selection import only_ids, read_ids
+from nestloom.operators.selection import only_ids, read_links
 from nestloom.operators.validation import build_checked, is_valid
 from nestloom.plans.sync import capture_changes
 from nestloom.sinks.lease import lease
@@ -68,7 +68,7 @@ def _blocked_ids(source: Source, table: str, built: Mapping[Collection, DataFram
         if table == collection.root:
             blocked.append(invalid)
         elif link := collection.links.get(table):
-            links = read_ids(source, link.table, link.document_key, materialize(invalid))
+            links = read_links(source, link, materialize(invalid))
             blocked.append(links.select(link.entity_key).toDF("id"))
     return union_all(blocked).distinct()
 

@@ -1,4 +1,4 @@
-"""The streaming jobs, each run over a whole table in several micro-batches with a restart in between."""
+"""The streaming jobs, each run over a whole table in several micro-batches with restarts in between."""
 
 from datetime import timedelta
 from functools import partial

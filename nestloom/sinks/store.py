@@ -70,6 +70,12 @@ class Store:
         ]
         return union_all([scan(layers[-1:]), *older])
 
+    def unused_folders(self) -> list[Path]:
+        """The data folders that the current version does not need. Older readers or a running update still might."""
+        version = self.version()
+        used = {layer.split("/")[1] for layers in version.layers.values() for layer in layers}
+        return [each for table in version.layers for each in (self.folder / table).children() if each.name not in used]
+
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Writes that become visible together when the block ends, and not at all if it fails."""

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nestloom.paths import Path
 from nestloom.streaming.runner import read_files
 from nestloom.workspace import new_folder, run_all
 
 
 class Backlog:
-    """A table cut by arrival time into deliveries of similar size, which enter a stream one by one."""
+    """A table cut by arrival time into deliveries of similar size, which enter its ``stream`` one by one."""
 
     def __init__(self, rows: DataFrame, arrival: str, deliveries: int):
         folder = new_folder(rows.sparkSession, "replay")
@@ -23,26 +22,22 @@ class Backlog:
         delivery = sum(((time >= start).cast("int") for start in starts[1:]), F.lit(0))
         rows.withColumn("delivery", delivery).write.parquet(str(self._waiting), partitionBy="delivery")
         self._inbox.make_folder()
-        sizes = [part.file_count() for part in map(self._part, range(deliveries)) if part.exists()]
-        self.stream = read_files(rows.sparkSession, self._inbox, rows.schema, max(sizes, default=1))
+        self.stream = read_files(rows.sparkSession, self._inbox, rows.schema)
 
     def deliver(self, number: int) -> None:
-        if self._part(number).exists():
-            self._part(number).rename(self._inbox / str(number))
-
-    def _part(self, number: int) -> Path:
-        return self._waiting / f"delivery={number}"
+        files = self._waiting / f"delivery={number}"
+        if files.exists():
+            files.rename(self._inbox / str(number))
 
 
 def replay(start: Callable[..., StreamingQuery], tables: Sequence[tuple[DataFrame, str]], deliveries: int = 3) -> None:
     """Run a job over whole ``tables``, each given with its arrival time column, in several micro-batches.
 
-    ``start`` takes one stream per table and must stop when it has caught up. It runs once before
-    the last delivery and once after it, so the job also has to resume from its saved progress.
+    ``start`` takes one stream per table and must stop when it has caught up. It is called after
+    each delivery, and so resumes from its saved progress every time.
     """
     backlogs = run_all(tables[0][0].sparkSession, *(partial(Backlog, *table, deliveries) for table in tables))
-    for numbers in (range(deliveries - 1), [deliveries - 1]):
+    for number in range(deliveries):
         for backlog in backlogs:
-            for number in numbers:
-                backlog.deliver(number)
+            backlog.deliver(number)
         start(*(backlog.stream for backlog in backlogs)).awaitTermination()

@@ -51,6 +51,8 @@ def test_readers_keep_their_version(spark, target):
         assert rows_of(target.read(ITEMS)) == [(1, "a"), (2, "a")]
     assert rows_of(earlier) == [(1, "a"), (2, "a")]
     assert rows_of(target.read(ITEMS)) == [(1, "a"), (2, "b")]
+    [unused] = target.unused_folders()
+    assert str(unused) in earlier.inputFiles()[0]
 
 
 def test_other_schemas_are_refused(spark, target):

@@ -14,9 +14,10 @@ from nestloom.queries import bulk_sql, streams_sql
 from nestloom.sinks.bulk_files import all_as_json
 from nestloom.sinks.store import Update
 from nestloom.streaming import alerts, documents, feed
+from nestloom.streaming.replay import replay
 from nestloom.streaming.runner import read_files
 from tests.odd_catalogue import f1, g1, p1, p3, person_item
-from tests.support import arrow_table, assert_same_rows, june, rows_of, run_sql
+from tests.support import arrow_table, assert_same_rows, frame, ids_of, june, rows_of, run_sql
 
 FIVE_MINUTES = timedelta(minutes=5)
 BATCHES = 3
@@ -110,3 +111,11 @@ def test_a_batch_that_fails_before_it_is_published_is_done_again(spark, source,
     assert rows_of(target.read(feed.VERSIONS)) == []
     feed.forward_new_versions(notices, target).awaitTermination()
     assert_same_rows(target.read(feed.VERSIONS), run_sql(source.folder, streams_sql.STREAMING_DEDUP_SQL))
+
+
+def test_versions_can_be_forgotten_to_bound_the_state(spark, target):
+    days_and_ids = [(1, p1), (1, p1), (10, p3), (20, g1), (30, p1)]
+    notices = [(n, "person", row_id, june(1), june(day)) for n, (day, row_id) in enumerate(days_and_ids)]
+    job = partial(feed.forward_new_versions, target=target, remember_for=timedelta(days=1))
+    replay(job, [(frame(spark, notices, TABLE_SCHEMAS["change_feed"]).coalesce(1), "received_at")], deliveries=10)
+    assert ids_of(target.read(feed.VERSIONS)) == [p1, p1, p3, g1]

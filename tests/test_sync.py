@@ -45,10 +45,10 @@ def test_first_cycle(loaded, target, marks):
 
 
 def test_an_idle_cycle_writes_nothing_and_leaves_nothing_behind(loaded, spark, source, target, marks):
-    before = target.version(), marks.store.version(), shared_folder(spark).file_count()
+    before = target.version(), marks.store.version(), shared_folder(spark).size()
     cycle = run_cycle(source, target, marks)
     assert written_ids(cycle) == []
-    assert (target.version(), marks.store.version(), shared_folder(spark).file_count()) == before
+    assert (target.version(), marks.store.version(), shared_folder(spark).size()) == before
 
 
 def test_a_renamed_person_rebuilds_only_its_documents(loaded, source, target, marks):
