@@ -16,9 +16,9 @@ from nestloom.model import Source
 from nestloom.operators.ordering import number_rows
 from nestloom.workspace import materialize
 
-WORD_FEATURES = 1 << 16
+WORD_FEATURES = 1 << 15
 MODEL_WEIGHTS = 1 << 22
-SMOOTHING = 0.2
+SMOOTHING = 0.05
 
 
 def suggest_genres(source: Source) -> DataFrame:

@@ -37,7 +37,7 @@ SIGNATURE_BITS = 62
 
 
 def related_movies(
-    movies: DataFrame, stop_words: DataFrame, count: int = 10, orders: int = 8, block_size: int = 2048, seed: int = 0
+    movies: DataFrame, stop_words: DataFrame, count: int = 10, orders: int = 8, block_size: int = 1024, seed: int = 0
 ) -> DataFrame:
     """``(id, rank, related_id, similarity)``: up to ``count`` other movies for each movie, nearest first."""
     return nearest(embed_movies(movies, stop_words, seed), count, orders, block_size, seed)

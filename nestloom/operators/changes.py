@@ -14,7 +14,7 @@ from nestloom.frames import literal_table, union_all, union_tagged
 from nestloom.functions.timestamps import from_utc_clock, instant, to_utc_clock
 from nestloom.model import Collection, Link, Source, Tracked
 from nestloom.operators.nesting import count_links
-from nestloom.operators.selection import fetch, only_ids, only_linked
+from nestloom.operators.selection import fetch, only_ids, only_linked, read_links
 from nestloom.operators.skew import salted_join
 from nestloom.workspace import materialize
 
@@ -85,6 +85,14 @@ def dirty_ids(source: Source, collection: Collection, changes: Changes) -> DataF
     return union_all(reached_ids(source, collection, changes).values()).distinct()
 
 
+def unreached_ids(source: Source, collection: Collection, changes: Changes) -> DataFrame:
+    """The ids that are not among :func:`dirty_ids`. Far cheaper to find when nearly all root rows have changed."""
+    rest = materialize(collection.root_ids(source).join(changes[collection.root], "id", "left_anti"))
+    their_links = {link.table: read_links(source, link, rest) for link in collection.links.values()}
+    linked = {table: rows for table, rows in changes.items() if table in collection.links}
+    return rest.join(dirty_ids(their_links, collection, linked), "id", "left_anti") if linked else rest
+
+
 def dirty_flags(source: Source, collection: Collection, changes: Changes) -> DataFrame:
     """Each existing document to rebuild: its ``id`` and, named after each table, whether that table reaches it."""
     reached = reached_ids(source, collection, changes)

@@ -5,7 +5,7 @@ replaces by id, doing it again doubles nothing.
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Container, Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestloom.catalogue import CATALOGUE, open_catalogue
+from nestloom.frames import fits_broadcast
 from nestloom.functions.timestamps import from_micros
-from nestloom.model import Collection, Model, Source
-from nestloom.operators.changes import Changes, dirty_ids, scan_changes
+from nestloom.model import BEGINNING, Collection, Model, Source
+from nestloom.operators.changes import Changes, dirty_ids, scan_changes, unreached_ids
 from nestloom.operators.validation import build_checked
 from nestloom.paths import Path
 from nestloom.sinks.delivery import Delivery
@@ -70,9 +71,10 @@ def run_cycle(
     """
     with lease(marks.folder), temporary_tables(target.spark):
         changes, scans = capture_changes(source, marks, model, lookback, until)
+        edited = {table: rows for table, rows in changes.items() if scans[table].rows}
+        unmarked = {table for table, scan in scans.items() if scan.mark_before == BEGINNING}
         with target.update() as update:
-            edited = {table: rows for table, rows in changes.items() if scans[table].rows}
-            written = refresh(source, update, model.collections, edited)
+            written = refresh(source, update, model.collections, edited, unmarked)
         if update.published:
             delivery.deliver(written, target)
         marks.save({table: scan.mark_after for table, scan in scans.items()})
@@ -97,14 +99,22 @@ def capture_changes(
 
 
 def refresh(
-    source: Source, update: Update, collections: Iterable[Collection], changes: Changes
+    source: Source, update: Update, collections: Iterable[Collection], changes: Changes, unmarked: Container[str] = ()
 ) -> dict[Collection, Written]:
-    """Rebuild and upsert, once each, the documents that materialized ``changes`` reach."""
+    """Rebuild and upsert, once each, the documents that materialized ``changes`` reach.
+
+    The ids are written out first. They then have a true size, and a small batch filters the source
+    without shuffling it. A table that is ``unmarked`` has changed almost entirely, so there the
+    small set is the one to leave out.
+    """
 
     def rebuilt(collection: Collection) -> DataFrame | None:
+        own = changes.get(collection.root)
+        if own is not None and collection.root in unmarked and not fits_broadcast(own):
+            left_out = materialize(unreached_ids(source, collection, changes))
+            return build_checked(source, collection).join(left_out, "id", "left_anti")
         if changes.keys() & collection.links:
-            # Written out, the ids have a true size, so a small batch filters the source without shuffling it.
             return build_checked(source, collection, materialize(dirty_ids(source, collection, changes)))
-        return build_checked(source, collection, changes[collection.root]) if collection.root in changes else None
+        return None if own is None else build_checked(source, collection, own)
 
     return run_each(update.store.spark, lambda each: write_documents(update, each, rebuilt(each)), collections)

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from datetime import timedelta
 from threading import Event, Thread
 
+from py4j.protocol import Py4JJavaError
+
 from nestloom.paths import Path
 
 
@@ -24,7 +26,12 @@ def lease(folder: Path, expiry: timedelta = timedelta(minutes=2)) -> Iterator[No
     if newest and time.time() - newest.modified_at() < expiry.total_seconds():
         raise AlreadyRunning(f"{newest} is held by another run")
     own = folder / f"leases/{int(newest.name) + 1 if newest else 1:010d}"
-    own.write_text("")
+    try:
+        own.write_text("")
+    except Py4JJavaError as failure:
+        if own.exists():
+            raise AlreadyRunning(f"{own} has just been taken by another run") from failure
+        raise
     finished = Event()
 
     def renew() -> None:

@@ -17,6 +17,7 @@ from nestloom.queries.custom import ORDER_LISTS, SALES
 from nestloom.sinks.bulk_files import read_bulk_files
 from nestloom.sinks.delivery import Delivery
 from nestloom.sinks.lease import AlreadyRunning, lease
+from nestloom.sinks.marks import Marks
 from nestloom.sinks.store import Store
 from nestloom.workspace import shared_folder
 from tests.odd_catalogue import HIGH, NIL, f1, f2, f3, f4, f5, f7, g1, g2, g4, p1, p2, p3, p4, p5, p6
@@ -44,6 +45,12 @@ def test_first_cycle(loaded, target, marks):
     assert marks.load() == {"film_work": june(27), "person": june(29), "genre": june(30)}
 
 
+def test_the_plans_for_large_tables_give_the_same_documents(loaded, spark, source, target, tmp_path, many_partitions):
+    other = Store(spark, str(tmp_path / "other"))
+    run_cycle(source, other, Marks(spark, str(tmp_path / "other_state")))
+    assert documents(other) == documents(target)
+
+
 def test_an_idle_cycle_writes_nothing_and_leaves_nothing_behind(loaded, spark, source, target, marks):
     before = target.version(), marks.store.version(), shared_folder(spark).size()
     cycle = run_cycle(source, target, marks)
