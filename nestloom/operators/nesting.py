@@ -22,11 +22,16 @@ def distinct_ids(links: DataFrame, key: str) -> DataFrame:
 def object_lists(list_names: Sequence[str]) -> list[Column]:
     """Aggregates that turn ``(list_name, child_id, child_name)`` rows into one column per list.
 
-    Each list holds its distinct ``(id, name)`` objects, sorted by id.
+    Each list holds its distinct ``(id, name)`` objects, sorted by id. All lists are cut from one
+    collected set, which is cheaper to combine and shuffle than a set for each.
     """
     child = F.struct(F.col("child_id").alias("id"), F.col("child_name").alias("name"))
-    list_name = F.col("list_name")
-    return [F.sort_array(F.collect_set(F.when(list_name == name, child))).alias(name) for name in list_names]
+    members = F.collect_set(F.struct("list_name", child.alias("child")))
+
+    def one_list(name: str) -> Column:
+        return F.sort_array(F.filter(members, lambda member: member["list_name"] == name)["child"]).alias(name)
+
+    return [one_list(name) for name in list_names]
 
 
 def distinct_names(objects: str) -> Column:

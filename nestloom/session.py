@@ -6,11 +6,12 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # One person or genre can hold a large share of all links. Split its join partition even
-    # where that costs a further shuffle.
+    # Split the large join partitions that salting leaves, even where that costs a further shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing, without sorting the links, where every partition of the other side proves small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The default INT96 timestamps carry no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Writes that feed a few tables at once then need no sort of the documents.
