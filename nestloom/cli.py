@@ -4,6 +4,8 @@ import argparse
 import logging
 import os
 import re
+import signal
+import sys
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -21,6 +23,7 @@ from nestloom.session import build_session
 from nestloom.sinks.bulk_files import ACTIONS_PER_FILE, all_as_json, index_action, write_bulk_files
 from nestloom.sinks.delivery import Delivery
 from nestloom.sinks.index_definitions import write_index_definitions
+from nestloom.sinks.lease import AlreadyRunning
 from nestloom.sinks.marks import Marks, collect_marks, import_state
 from nestloom.sinks.search_server import SearchServer
 from nestloom.sinks.store import Store
@@ -41,6 +44,11 @@ def duration(text: str) -> timedelta:
     return timedelta(**{UNITS[match[2]]: float(match[1])})
 
 
+def setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 OPTIONS = {
     "source": {"required": True, "help": "folder of Parquet tables, or a JDBC URL"},
     "target": {"required": True, "help": "folder of the collections"},
@@ -53,6 +61,7 @@ OPTIONS = {
     "lookback": {"type": duration, "default": timedelta(0), "help": "reread edits this far behind the marks"},
     "interval": {"type": duration, "default": POLL_INTERVAL, "help": "time between cycles (default 5m)"},
     "per-file": {"type": int, "default": ACTIONS_PER_FILE, "help": "most documents in one bulk file"},
+    "conf": {"type": setting, "action": "append", "default": [], "help": "a Spark setting, as key=value"},
 }
 
 
@@ -159,15 +168,31 @@ COMMANDS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="nestloom", description="Keep search collections in step with a catalogue.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, options) in COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in options.split():
+        for option in [*options.split(), "conf"]:
             command.add_argument(f"--{option}", **OPTIONS[option])
-    args = parser.parse_args(arguments)
+    return parser
+
+
+def run_command(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status, which is 2 if another run holds the state."""
+    args = _parser().parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session(settings=dict(args.conf))
+    try:
+        return args.run(spark, args) or 0
+    except AlreadyRunning as busy:
+        log.warning("%s", busy)
+        return 2
+
+
+def main() -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("nestloom").setLevel(logging.INFO)
-    return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
+    # Leaving through an exception gives the lease back, so the next run need not wait for it to expire.
+    signal.signal(signal.SIGTERM, lambda number, _: sys.exit(128 + number))
+    return run_command()

@@ -4,9 +4,10 @@ from datetime import timedelta
 import pytest
 
 from nestloom.catalogue import MOVIES, PERSONS
-from nestloom.cli import duration, main
+from nestloom.cli import duration, run_command
 from nestloom.sinks.bulk_files import read_bulk_files
 from nestloom.sinks.index_definitions import index_definition
+from nestloom.sinks.lease import lease
 from tests.odd_catalogue import f1, f2, p1
 from tests.support import ids_of, june, rows_of
 
@@ -22,12 +23,14 @@ def test_from_taking_over_state_to_export(spark, source, target, marks, tmp_path
 
     def run(command: str, *needs: str, **more) -> int:
         options = {name: folders[name] for name in needs} | more
-        return main([command, *(f"--{name}={value}" for name, value in options.items())])
+        return run_command([command, *(f"--{name}={value}" for name, value in options.items())])
 
     (tmp_path / "state.json").write_text(json.dumps({"film_work_last_modified": "2024-06-24 02:00:00+02:00"}))
     assert run("import-state", "state", input=tmp_path / "state.json") == 0
     assert marks.load() == {"film_work": june(24)}
     assert run("strict-sync", *folders) == 1
+    with lease(marks.folder):
+        assert run("sync", *folders) == 2
     assert run("sync", *folders) == 0
     assert marks.load()["film_work"] == june(27)
 
