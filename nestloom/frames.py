@@ -63,4 +63,25 @@ def spread(rows: DataFrame) -> DataFrame:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size for ``rows``, which for a scan is that of its files, is within the broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _planned_bytes(rows) <= limit
+
+
+def unsplit_if_tiny(rows: DataFrame) -> DataFrame:
+    """Keep a table that is too small to be worth a second task in one partition, where it needs no shuffles."""
+    return rows.coalesce(1) if _planned_bytes(rows) < 2 * MIN_TASK_BYTES and fits_broadcast(rows) else rows
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, with as many underscores in front as it needs to differ from the ``taken`` names in any case."""
+    taken = {each.lower() for each in taken}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def _planned_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -32,6 +32,11 @@ class Path:
     def name(self) -> str:
         return self._location.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The location with its scheme and host, for clients that do not know the cluster's default file system."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

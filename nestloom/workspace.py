@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import partial
+from functools import partial, wraps
 from typing import TypeVar
 from uuid import uuid4
 
@@ -61,8 +61,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result is lazy, so its files stay, as those of a checkpoint do, except inside :func:`temporary_tables`.
     """
+    return write_table(rows, table_folder(rows.sparkSession))
+
+
+def table_folder(spark: SparkSession) -> Path:
+    """An unused name for an intermediate table, which goes with the enclosing :func:`temporary_tables`, if any."""
     temporary = _temporary_folder.get()
-    return write_table(rows, temporary / uuid4().hex if temporary else new_folder(rows.sparkSession, "table"))
+    return temporary / uuid4().hex if temporary else new_folder(spark, "table")
+
+
+class Iteration:
+    """The state of a loop. Each new state is materialized, and the files of the one before it are then removed."""
+
+    def __init__(self) -> None:
+        self._folder: Path | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        earlier, self._folder = self._folder, table_folder(rows.sparkSession)
+        state = write_table(rows, self._folder)
+        if earlier:
+            earlier.remove()
+        return state
 
 
 @contextmanager
@@ -80,6 +99,18 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on a DataFrame materialize its result and remove every other table that it wrote."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        folder = table_folder(rows.sparkSession)
+        with temporary_tables(rows.sparkSession):
+            return write_table(operator(rows, *arguments, **options), folder)
+
+    return run
+
+
 def run_all(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Submit Spark jobs at the same time, so that small ones fill the gaps of large ones."""
     with ThreadPoolExecutor() as pool:
