@@ -4,16 +4,25 @@ The tables are ``documents``, ``labels``, ``embeddings`` and ``pages``. Every fu
 and writes only to new folders under ``spark.checkpoint.dir``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestloom.frames import spread
 from nestloom.llm import impact_search, warc
 from nestloom.llm.embedding_dedup import embedding_duplicates
+from nestloom.llm.line_dedup import remove_repeated_lines
 from nestloom.llm.mixing import Margin, describe_documents, mix
 from nestloom.llm.near_dedup import Similarity, near_duplicates
+from nestloom.llm.packing import pack_documents
+from nestloom.llm.quality import fit_quality_model
+from nestloom.llm.toxicity import ToxicityModel, fit_toxicity_model
 from nestloom.workspace import new_folder
 
+GOOD_FROM = 0.3
+TOXIC_FROM = 0.7
+TOKENIZER_NAME = "byte_bpe_50k.json"
 # Large sources are damped strongly, and large languages and topics mildly.
 MIXTURE = (Margin("source", exponent=0.5), Margin("lang", exponent=0.7), Margin("topic", exponent=0.7))
 
@@ -22,6 +31,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good, from a model that never saw the labels of a held-out fifth."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
+    model = fit_quality_model(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(documents, held_out, model.score(F.col("text")), GOOD_FROM)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that occurred earlier in the corpus, and how many lines it lost."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of the folder's toxicity labels that never sees those of a held-out third."""
+    return fit_toxicity_model(documents, read_table(documents.sparkSession, data_dir, "labels").where(_fold(3) != 1))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, by its worst window."""
+    documents = read_table(spark, data_dir, "documents")
+    return _predictions(documents, _fold(3) == 1, toxicity_model(documents, data_dir).score(F.col("text")), TOXIC_FROM)
+
+
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 50th embedding, the five others with the highest inner product, after scaling by 256 to integers."""
     integers = impact_search.to_integers(F.col("embedding"), 256)
@@ -54,6 +86,27 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return draw_mixture(read_table(spark, data_dir, "documents"))
 
 
+def pack_with_checksums(documents: DataFrame) -> DataFrame:
+    """Pieces of 1024-token sequences, each with the CRC-32 of its ids. ``TOKENIZER_DIR`` holds the tokenizer."""
+    pieces = pack_documents(documents, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME), window=1024)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies, once related documents are packed together."""
+    return pack_with_checksums(read_table(spark, data_dir, "documents")).drop("token_ids")
+
+
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding with its number of links at a cosine of 0.9 or more, and its group."""
     return embedding_duplicates(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _predictions(documents: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+    scored = spread(documents).select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
