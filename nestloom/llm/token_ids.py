@@ -71,13 +71,14 @@ class Encoder:
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
         offsets = offsets - offsets[0]
         starts = np.zeros(len(data) + 1, bool)
+        starts[offsets] = True
         if self._cuts_words:
             is_letter, is_mark = _among(string.ascii_letters).take(data), _among(".,:;!?").take(data)
-            is_space, is_break, is_visible = data == ord(" "), data == ord("\n"), is_letter | is_mark
-            starts[1:-1] = is_letter[:-1] & is_mark[1:] | is_visible[:-1] & (is_space | is_break)[1:]
-            starts[:-2] |= (is_space | is_break)[:-1] & is_letter[1:]
-            starts[1:-1] |= is_break[:-1] & is_letter[1:]
-        starts[offsets] = True
+            is_break = data == ord("\n")
+            is_gap, letter_follows = is_break | (data == ord(" ")), is_letter[1:] & ~starts[1:-1]
+            starts[1:-1] |= is_letter[:-1] & is_mark[1:] | (is_letter | is_mark)[:-1] & is_gap[1:]
+            starts[1:-1] |= is_break[:-1] & letter_follows
+            starts[:-2] |= is_gap[:-1] & letter_follows
         bounds = np.flatnonzero(starts)
         pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
         return pieces, np.searchsorted(bounds, offsets)
