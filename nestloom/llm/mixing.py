@@ -88,16 +88,17 @@ def mix(
     """
     columns = [margin.column for margin in margins]
     tokens = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("n_tokens")
-    # A level is its value in a struct, because those are equal in joins even where the value is null.
-    levels = {f"level_{n}": F.struct(F.col(column).alias("value")) for n, column in enumerate(columns)}
-    rows = materialize(documents.select("doc_id", tokens, *(level.alias(name) for name, level in levels.items())))
-    rows = one_row_per_id(rows, "doc_id", "n_tokens").withColumn("cell", F.to_json(F.struct(*levels)))
-
-    cells = unsplit_if_tiny(materialize(rows.groupBy("cell", *levels).agg(F.sum("n_tokens").alias("tokens"))))
-    rates = _rake(cells, dict(zip(levels, margins)), token_share, max_epochs, tolerance, max_sweeps)
+    values = [F.col(column).alias(f"value_{number}") for number, column in enumerate(columns)]
+    rows = one_row_per_id(materialize(documents.select("doc_id", tokens, *values)), "doc_id", "n_tokens")
+    names = rows.columns[2:]
+    # Cells and levels are named in JSON, which is never null and so can be joined on.
+    rows = rows.withColumn("cell", F.to_json(F.struct(*names)))
+
+    cells = unsplit_if_tiny(materialize(rows.groupBy("cell", *names).agg(F.sum("n_tokens").alias("tokens"))))
+    rates = _rake(cells, dict(zip(names, margins)), token_share, max_epochs, tolerance, max_sweeps)
     rate = F.col("rate")
     copies = F.floor(rate) + (uniform("doc_id", seed) < rate - F.floor(rate)).cast("long")
-    values = (F.col(level).getField("value").alias(column) for level, column in zip(levels, columns))
+    values = (F.col(name).alias(column) for name, column in zip(names, columns))
     return salted_join(rows, rates, "cell").select("doc_id", *values, "n_tokens", "rate", copies.alias("copies"))
 
 
@@ -117,7 +118,9 @@ def mixture_report(mixed: DataFrame, margins: Sequence[Margin]) -> DataFrame:
 def _rake(
     cells: DataFrame, margins: Mapping[str, Margin], share: float, max_rate: float, tolerance: float, max_sweeps: int
 ) -> DataFrame:
-    """``(cell, rate)`` for a table of token counts by cell. ``margins`` are keyed by its level columns."""
+    """``(cell, rate)`` for a table of token counts by cell. ``margins`` are keyed by its value columns."""
+    levels = {f"{value}_level": value for value in margins}
+    cells = cells.withColumns({level: F.to_json(F.struct(value)) for level, value in levels.items()})
     count, total = cells.agg(F.count("*"), F.sum("tokens")).first()
     budget = share * (total or 0)
     rate = F.least(F.col("factor"), F.lit(float(max_rate)))
@@ -128,9 +131,9 @@ def _rake(
         return salted_join(table, values, level, like=cells)
 
     table = cells.withColumn("factor", F.lit(float(share)))
-    for level, margin in margins.items():
-        totals = cells.groupBy(level).agg(F.sum("tokens").alias("tokens"))
-        weights = totals.select(level, margin.weight(F.col(f"{level}.value"), F.col("tokens")).alias("weight"))
+    for level, value in levels.items():
+        totals = cells.groupBy(level, value).agg(F.sum("tokens").alias("tokens"))
+        weights = totals.select(level, margins[value].weight(F.col(value), F.col("tokens")).alias("weight"))
         scale = budget / (weights.agg(F.sum("weight")).first()[0] or 1.0)
         targets = weights.select(level, (F.col("weight") * scale).alias(f"{level}_target"))
         table = with_level_values(table, targets, level)
@@ -139,7 +142,7 @@ def _rake(
     table = unsplit_if_tiny(state.advance(table))
     for _ in range(max_sweeps):
         table = table.withColumn("earlier_rate", rate)
-        for level in margins:
+        for level in levels:
             reached = F.sum(F.col("tokens") * rate)
             ratio = F.coalesce(F.try_divide(F.max(f"{level}_target"), reached), F.lit(1.0))
             table = with_level_values(table, table.groupBy(level).agg(ratio.alias("ratio")), level)
