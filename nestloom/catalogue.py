@@ -36,7 +36,7 @@ MOVIE_SCHEMA = record(
 GENRE_SCHEMA = record(uuid("id"), text("name", raw=True), text("description"), number("films_count", INT))
 PERSON_SCHEMA = record(uuid("id"), text("name", raw=True))
 
-# Everything that may lie beside the source: state, feeds, existing collections and stop words.
+# Everything that may lie beside the source: state, feeds, existing collections, blurbs and stop words.
 TABLE_SCHEMAS = {
     **SOURCE_SCHEMAS,
     "sync_marks": record(source_table=STRING, last_modified=TIMESTAMP),
@@ -45,6 +45,7 @@ TABLE_SCHEMAS = {
     "stored_movies": MOVIE_SCHEMA,
     "stored_genres": GENRE_SCHEMA,
     "stored_persons": PERSON_SCHEMA,
+    "film_blurbs": record(blurb_id=LONG, film_work_id=STRING, lang=STRING, blurb=STRING),
     "stop_words": record(word=STRING, lang=STRING),
 }
 
@@ -74,7 +75,8 @@ def genre_members(source: Source, ids: DataFrame | None = None) -> DataFrame:
     """``(id, list_name, child_id, child_name)`` for each link to a genre that exists."""
     links = read_links(source, GENRE_LINKS, ids)
     members = links.select("film_work_id", F.lit("genre"), "genre_id").toDF("id", "list_name", "child_id")
-    return salted_join(members, source["genre"].select("id", "name").toDF("child_id", "child_name"), "child_id")
+    genres = source["genre"].select("id", "name").toDF("child_id", "child_name")
+    return salted_join(members, genres, "child_id", like=source[GENRE_LINKS.table].select("genre_id").toDF("child_id"))
 
 
 def film_fields(source: Source, ids: DataFrame | None = None) -> DataFrame:

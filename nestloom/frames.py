@@ -14,6 +14,7 @@ from nestloom.paths import Path
 
 MIN_TASK_BYTES = 128 << 10
 ROW_GROUP_BYTES = 128 << 20
+ORDER_KEEPING_STEPS = {"FileSourceScan", "Range", "Filter", "Project", "Generate", "Union"}
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -71,6 +72,22 @@ def unsplit_if_tiny(rows: DataFrame) -> DataFrame:
     return rows.coalesce(1) if _planned_bytes(rows) < 2 * MIN_TASK_BYTES and fits_broadcast(rows) else rows
 
 
+def has_fixed_order(rows: DataFrame) -> bool:
+    """Whether every run yields the rows of each partition in the same order: files, with no shuffle or database."""
+    nodes = [rows._jdf.queryExecution().sparkPlan()]
+    for node in nodes:
+        if node.getClass().getSimpleName().removesuffix("Exec") not in ORDER_KEEPING_STEPS:
+            return False
+        children = node.children()
+        nodes += map(children.apply, range(children.size()))
+    return True
+
+
+def plan_hash(rows: DataFrame) -> int:
+    """A number that is the same for frames with the same optimised plan, however they were put together."""
+    return rows._jdf.queryExecution().optimizedPlan().semanticHash()
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nestloom.frames import has_fixed_order
 from nestloom.model import Link
 from nestloom.operators.skew import salted_join
 
@@ -66,7 +67,10 @@ def flatten_links(roots: DataFrame, links: DataFrame, entities: DataFrame, link:
     written as an inner join plus the roots that have no link.
     """
     keyed = links.withColumnRenamed(link.document_key, "id")
+    if has_fixed_order(keyed):
+        # Its place in the files keeps each copy of a repeated link apart in the second join as well.
+        keyed = keyed.withColumn("_place", F.monotonically_increasing_id())
     named = salted_join(keyed, entities.withColumnRenamed("id", link.entity_key), link.entity_key, "left")
-    linked = salted_join(named, roots, "id", like=keyed)
+    linked = salted_join(named, roots, "id", like=keyed).drop("_place")
     alone = roots.join(distinct_ids(links, link.document_key), "id", "left_anti")
     return linked.unionByName(alone, allowMissingColumns=True)

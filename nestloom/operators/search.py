@@ -2,13 +2,14 @@
 
 ``searches`` is a table with a distinct ``search_text`` in each row, and ``texts`` has a ``text``
 column beside the columns that identify it. Both go through the same analyzer and meet on the term.
+Texts are analysed where they are read, and only counts and matches are shuffled.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestloom.operators.analysis import analyze
-from nestloom.operators.indexing import by_document, inverse_document_frequency
+from nestloom.operators.indexing import inverse_document_frequency
 from nestloom.operators.ordering import top_per_group
 from nestloom.operators.skew import salted_join
 from nestloom.workspace import materialize
@@ -36,11 +37,10 @@ def _search_terms(searches: DataFrame, stop_words: DataFrame) -> DataFrame:
 def ranked_search(texts: DataFrame, searches: DataFrame, stop_words: DataFrame, hits: int = 10) -> DataFrame:
     """``(search_text, id, hit_no, score)``: the best documents by BM25, summed over the fields of ``texts``."""
     wanted = _search_terms(searches, stop_words).select("search_text", "term").distinct()
-    known = wanted.select(F.col("term").alias("wanted")).distinct()
+    known = wanted.select("term", F.col("term").alias("wanted")).distinct()
     # Terms that no search has count only towards the field's length, so they are merged under null.
     frequencies = (
-        analyze(by_document(texts), stop_words)
-        .join(known, F.col("term") == F.col("wanted"), "left")
+        salted_join(analyze(texts, stop_words), known, "term", "left")
         .groupBy("id", "field", F.col("wanted").alias("term"))
         .agg(F.count("*").alias("freq"))
     )
@@ -76,7 +76,7 @@ def phrase_search(texts: DataFrame, searches: DataFrame, stop_words: DataFrame)
     Each occurrence of a term votes for the position where the phrase would start. A match is a
     position with a vote from every term.
     """
-    votes = analyze(by_document(texts), stop_words).join(_search_terms(searches, stop_words), "term")
+    votes = salted_join(analyze(texts, stop_words), _search_terms(searches, stop_words), "term")
     starts = votes.groupBy("search_text", "id", "field", "tokens", (F.col("pos") - F.col("offset")).alias("start"))
     return (
         starts.count()
@@ -89,6 +89,6 @@ def phrase_search(texts: DataFrame, searches: DataFrame, stop_words: DataFrame)
 def match_all_terms(texts: DataFrame, searches: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``search_text`` with the other columns of each row of ``texts`` whose own text has all terms of that search."""
     identity = ["search_text", *(name for name in texts.columns if name != "text")]
-    found = analyze(texts, stop_words).join(_search_terms(searches, stop_words), "term")
+    found = salted_join(analyze(texts, stop_words), _search_terms(searches, stop_words), "term")
     counted = found.groupBy(*identity, "terms").agg(F.size(F.collect_set("term")).alias("found"))
     return counted.where(F.col("found") == F.col("terms")).select(*identity)

@@ -9,10 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestloom.frames import fits_broadcast
+from nestloom.frames import fits_broadcast, has_fixed_order, plan_hash, shuffle_partitions
+from nestloom.workspace import once_per_job
 
-MAX_HOT_KEYS = 200
 SALTS_PER_PARTITION = 4
+TRACKED_PER_SALT = 25
+# The most items that Spark's frequent-items sketch accepts.
+MAX_TRACKED = 1_000_000
 
 
 def most_frequent(column: str, count: int, tracked: int) -> Column:
@@ -21,9 +24,18 @@ def most_frequent(column: str, count: int, tracked: int) -> Column:
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` that would each fill a quarter of a shuffle partition or more. Null may be one."""
-    top, total = rows.agg(most_frequent(key, MAX_HOT_KEYS, 50 * MAX_HOT_KEYS), F.count("*")).first()
-    return [value for value, count in top if count * _salts(rows) >= total]
+    """The values of ``key`` that would each fill a quarter of a shuffle partition or more. Null may be one.
+
+    There cannot be more of them than there are salts. A job sketches the same column only once.
+    """
+    values, salts = rows.select(key), _salts(rows)
+
+    def sketch() -> list:
+        tracked = min(max(10_000, TRACKED_PER_SALT * salts), MAX_TRACKED)
+        top, total = values.agg(most_frequent(key, salts, tracked), F.count("*")).first()
+        return [value for value, count in top if count * salts >= total]
+
+    return once_per_job(("hot keys", plan_hash(values.toDF("hot_key")), salts), sketch)
 
 
 def salted_join(
@@ -41,12 +53,14 @@ def salted_join(
         return rows.join(lookup, on, how)
     key, salts = F.col(on[0]), _salts(rows)
     is_hot = key.isin([value for value in hot if value is not None])
-    # The salt is a hash and not a random number, so that a task that is run again sends each row the same way.
-    salt = F.when(is_hot | key.isNull(), F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+    # A task that is run again must send each row the same way. So the salt is a hash of the row, and what tells
+    # repeated rows apart is their place in the files, or where rows have no fixed order, just their partition.
+    place = F.monotonically_increasing_id() if has_fixed_order(rows) else F.spark_partition_id()
+    salt = F.when(is_hot | key.isNull(), F.pmod(F.hash(*rows.columns, place), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     copies = lookup.withColumn("_salt", every_salt)
     return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def _salts(rows: DataFrame) -> int:
-    return SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return SALTS_PER_PARTITION * shuffle_partitions(rows)

@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType, TimestampNTZType
 
 from nestloom.model import Collection, Link, Model, Source, Tracked
 from nestloom.operators.nesting import attach_lists
-from nestloom.operators.selection import only_ids
+from nestloom.operators.selection import only_ids, only_linked
 from nestloom.plans.rebuild import build_collection
 from nestloom.schema import DOUBLE, LONG, STRING, nested, number, record, text
 from nestloom.sinks.store import Store
@@ -27,14 +27,14 @@ def build_customers(source: Source, ids: DataFrame | None = None) -> DataFrame:
     order = F.struct(
         F.col("o_orderkey").alias("id"), F.col("o_orderstatus").alias("status"), F.col("o_totalprice").alias("total")
     )
-    orders = only_ids(source["orders"], "o_custkey", ids).groupBy(F.col("o_custkey").alias("id"))
+    orders = only_linked(source["orders"], "o_custkey", ids).groupBy(F.col("o_custkey").alias("id"))
     return attach_lists(only_ids(customers, "id", ids), orders.agg(F.sort_array(F.collect_list(order)).alias("orders")))
 
 
 def build_order_ids(source: Source, ids: DataFrame | None = None) -> DataFrame:
     """Each customer with the sorted keys of its orders."""
     customers = source["customer"].select("c_custkey", "c_name").toDF("id", "name").fillna("")
-    orders = only_ids(source["orders"], "o_custkey", ids).groupBy(F.col("o_custkey").alias("id"))
+    orders = only_linked(source["orders"], "o_custkey", ids).groupBy(F.col("o_custkey").alias("id"))
     keys = F.sort_array(F.collect_list("o_orderkey")).alias("order_ids")
     return attach_lists(only_ids(customers, "id", ids), orders.agg(keys))
 

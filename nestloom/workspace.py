@@ -7,11 +7,12 @@ broadcast, and a large one is joined through a plain shuffle whose hot partition
 
 import re
 import tempfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import partial, wraps
+from functools import cache, partial, wraps
+from threading import Lock
 from typing import TypeVar
 from uuid import uuid4
 
@@ -26,6 +27,7 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _temporary_folder: ContextVar[Path | None] = ContextVar("temporary_folder", default=None)
+_job_results: ContextVar[dict | None] = ContextVar("job_results", default=None)
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -91,16 +93,30 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     The tables belong to ``spark``. That gives adaptive execution back to the rows of a micro-batch.
     """
     folder = new_folder(spark, "temporary")
-    token = _temporary_folder.set(folder)
+    token, results_token = _temporary_folder.set(folder), _job_results.set({})
     try:
         yield
     finally:
         _temporary_folder.reset(token)
+        _job_results.reset(results_token)
         folder.remove()
 
 
+def once_per_job(key: Hashable, compute: Callable[[], Result]) -> Result:
+    """Compute a small result once for each ``key`` in the enclosing :func:`temporary_tables`, whichever thread asks."""
+    results = _job_results.get()
+    if results is None:
+        return compute()
+    lock, remembered = results.setdefault(key, (Lock(), cache(compute)))
+    with lock:
+        return remembered()
+
+
 def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make an operator on a DataFrame materialize its result and remove every other table that it wrote."""
+    """Make an operator materialize its result and remove every other table that it wrote.
+
+    Its first argument must have a ``sparkSession``, as a DataFrame does.
+    """
 
     @wraps(operator)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:

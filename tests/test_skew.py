@@ -8,16 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestloom.catalogue import CREDITS, MOVIES, build_movies
-from nestloom.operators import source_audit
+from nestloom.operators import skew, source_audit
 from nestloom.operators.changes import dirty_ids, fanout, linked_causes
 from nestloom.operators.nesting import flatten_links
-from nestloom.operators.skew import hot_keys, salted_join
-from tests.support import final_plan, rows_of
+from nestloom.operators.skew import hot_keys, most_frequent, salted_join
+from nestloom.plans.sync import run_cycle
+from nestloom.queries.custom import build_order_ids
+from tests.support import final_plan, june, rows_of
 
 PARTITIONS = 24
 LINKS = 60_000
 
 
+def largest_task(joined: DataFrame) -> int:
+    return max(Counter(rows_of(joined.select(F.spark_partition_id()))).values())
+
+
 @pytest.fixture
 def skewed(spark, configure, many_partitions):
     """One person, one film and one genre each hold a third of their links. Spark's own remedies are switched off."""
@@ -51,12 +57,35 @@ def test_a_salted_join_equals_a_plain_one(spark, many_partitions, how):
 
 def test_a_salted_join_spreads_a_hot_key(skewed):
     links, persons = skewed["person_film_work"], skewed["person"].toDF("person_id", "name")
+    assert largest_task(links.join(persons, "person_id")) > LINKS / 3
+    assert largest_task(salted_join(links, persons, "person_id")) < 2 * LINKS / PARTITIONS
 
-    def largest_task(joined: DataFrame) -> int:
-        return max(Counter(rows_of(joined.select(F.spark_partition_id()))).values())
 
-    assert largest_task(links.join(persons, "person_id")) > LINKS / 3
+def test_copies_of_one_link_are_spread_through_both_joins(spark, skewed):
+    same = "md5(string(if(id % 3 = 0, 0, id % 9973)))"
+    links = spark.range(LINKS, numPartitions=1).selectExpr(f"{same} AS film_work_id", f"{same} AS person_id")
+    persons = skewed["person"].toDF("person_id", "name")
     assert largest_task(salted_join(links, persons, "person_id")) < 2 * LINKS / PARTITIONS
+    assert largest_task(flatten_links(skewed["film_work"], links, skewed["person"], CREDITS)) < 2 * LINKS / PARTITIONS
+
+
+def test_a_customer_with_a_third_of_the_orders_is_joined_with_a_salt(spark, skewed):
+    orders = spark.range(LINKS).selectExpr("id AS o_orderkey", "if(id % 3 = 0, 0, id % 9973) AS o_custkey")
+    source = {"orders": orders, "customer": spark.range(9973).selectExpr("id AS c_custkey", "'' AS c_name")}
+    assert re.search(r"Join \[o_custkey#\d+L, _salt", final_plan(build_order_ids(source, spark.range(5000))))
+
+
+def test_every_hot_key_is_found_however_many(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    assert len(hot_keys(spark.range(LINKS).selectExpr("id % 500 AS key"), "key")) == 500
+
+
+def test_a_cycle_sketches_each_link_column_once(source, target, marks, many_partitions, monkeypatch):
+    sketched = []
+    monkeypatch.setattr(skew, "most_frequent", lambda key, *sizes: sketched.append(key) or most_frequent(key, *sizes))
+    marks.save(dict.fromkeys(["film_work", "person", "genre"], june(2)))
+    run_cycle(source, target, marks)
+    assert len(sketched) == 4
 
 
 def test_a_small_lookup_table_costs_no_extra_pass(source, monkeypatch):
