@@ -17,7 +17,6 @@ from nestloom.operators.ordering import number_rows
 from nestloom.workspace import materialize
 
 WORD_FEATURES = 1 << 15
-MODEL_WEIGHTS = 1 << 22
 SMOOTHING = 0.05
 
 
@@ -26,9 +25,7 @@ def suggest_genres(source: Source) -> DataFrame:
     linked = genre_members(source).groupBy("id").agg(F.collect_set("child_id").alias("genres"))
     films = spread(source["film_work"].select("id", "title", "description")).join(linked, "id", "left")
     split = split_of(F.col("genres").isNotNull(), "unlabelled")
-    # Every task gets the model, one weight per genre and feature, so more genres mean fewer features.
-    size = max(1, min(WORD_FEATURES, MODEL_WEIGHTS // max(1, source["genre"].count())))
-    films = materialize(_with_features(films, size).select("id", split, "genres", "features"))
+    films = materialize(_with_features(films).select("id", split, "genres", "features"))
 
     examples = films.where(F.col("split") == "train").select(
         "features", F.explode("genres").alias("genre_id"), (1 / F.size("genres")).alias("weight")
@@ -43,8 +40,8 @@ def suggest_genres(source: Source) -> DataFrame:
     return model.transform(films).join(labels, F.col("suggested") == F.col("label")).select("id", "split", "genre_id")
 
 
-def _with_features(films: DataFrame, size: int) -> DataFrame:
+def _with_features(films: DataFrame) -> DataFrame:
     """Add a unit vector of hashed word counts. Without a vocabulary, the model has one size for any amount of text."""
-    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=size)
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_FEATURES)
     counted = hashing.transform(films.withColumn("words", film_words()))
     return Normalizer(inputCol="counts", outputCol="features").transform(counted)

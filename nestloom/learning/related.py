@@ -4,38 +4,45 @@ A movie is first a sparse TF-IDF vector of its terms, genres and people. Latent
 turns that into a short *topic* vector. Single people are too rare to shape a topic, so the sparse
 *cast* vector is kept as well, and similarity is a weighted sum of the two cosines.
 
-Neighbours are found as in an LSH forest (Bawa, Condie and Ganesan, 2005): the movies are sorted
-several times by keys that similar movies tend to share, and each sorted order is searched block
-by block. The work is linear, and a crowd of equal movies simply fills more blocks. Similarities
-are exact, but a true neighbour that shares no block with a movie is missed.
+Neighbours are first found as in an LSH forest (Bawa, Condie and Ganesan, 2005): the movies are sorted
+several times by keys that similar movies tend to share, and each sorted order is cut into even blocks,
+which are searched exhaustively. The lists are then improved through neighbours of neighbours (Dong,
+Charikar and Li, 2011) until they settle. Blocks depend on the data alone, the work is linear, and a
+crowd of equal movies simply fills more blocks. Similarities are exact; a few true neighbours are missed.
 
 The task functions are closures that use only NumPy and Arrow, so executors need not have this package.
 """
 
+import math
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestloom.catalogue import OBJECT_LISTS
+from nestloom.frames import shuffle_partitions
 from nestloom.operators.analysis import analyze, column_texts
 from nestloom.operators.indexing import by_document, inverse_document_frequency
 from nestloom.operators.nesting import attach_lists, unnest
-from nestloom.operators.ordering import top_per_group
+from nestloom.operators.ordering import number_rows, page_of, top_per_group
 from nestloom.operators.skew import salted_join
-from nestloom.workspace import materialize
+from nestloom.workspace import Iteration, keeps_only_result, materialize
 
 HASHED_FEATURES = 1 << 15
 TOPICS = 48
 POWER_ITERATIONS = 2
 CAST_SHARE = 0.3
 SIGNATURE_BITS = 62
+# The lists have settled when a step replaces less than this share of their entries.
+SETTLED_SHARE = 0.01
+# Sums are taken in multiples of 1 / FIXED_POINT, which are exact in any order.
+FIXED_POINT = 1 << 16
 
 
+@keeps_only_result
 def related_movies(
     movies: DataFrame, stop_words: DataFrame, count: int = 10, orders: int = 8, block_size: int = 1024, seed: int = 0
 ) -> DataFrame:
@@ -66,15 +73,17 @@ def _weighted_features(movies: DataFrame, stop_words: DataFrame) -> DataFrame:
     shared = materialize(counts.groupBy("feature").count().where(F.col("count") > 1).select("feature", idf))
 
     weight = (1 + F.log("count")) * F.col("idf")
-    unit = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("id", "kind")))
+    kind_of_movie = Window.partitionBy("id", "kind").orderBy("feature")
+    whole = kind_of_movie.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    unit = weight / F.sqrt(F.sum(weight * weight).over(whole))
     entry = F.struct("feature", "weight")
     lists = (
         by_document(salted_join(counts, shared, "feature"))
         .withColumn("weight", unit.cast("float"))
         .groupBy("id")
         .agg(
-            F.collect_list(entry).alias("features"),
-            F.collect_list(F.when(F.col("kind") == "person", entry)).alias("cast"),
+            F.sort_array(F.collect_list(entry)).alias("features"),
+            F.sort_array(F.collect_list(F.when(F.col("kind") == "person", entry))).alias("cast"),
         )
     )
     return attach_lists(movies.select("id"), lists)
@@ -106,13 +115,14 @@ def _improve_basis(sparse: DataFrame, basis: np.ndarray) -> np.ndarray:
             columns, weights = (part.to_numpy() for part in batch["features"].flatten().flatten())
             columns, rows = columns % HASHED_FEATURES, batch["features"].value_parent_indices().to_numpy()
             for total, topic in zip(sums, batch["topics"].flatten().to_numpy().reshape(-1, TOPICS).T):
-                total += np.bincount(columns, topic[rows] * weights, HASHED_FEATURES)
+                total += np.bincount(columns, np.rint(topic[rows] * weights * FIXED_POINT), HASHED_FEATURES)
         used = np.flatnonzero(sums.any(axis=0))
         yield pa.record_batch([used, *(total[used] for total in sums)], names=["column", *names])
 
     schema = ", ".join(["column long", *(f"{name} double" for name in names)])
     partial = _with_topics(sparse, basis).select("features", "topics").mapInArrow(sum_by_feature, schema)
-    columns, *sums = (column.to_numpy() for column in partial.groupBy("column").sum(*names).toArrow().columns)
+    totals = partial.groupBy("column").sum(*names).toArrow().sort_by("column")
+    columns, *sums = (column.to_numpy() for column in totals.columns)
     directions, strengths, _ = np.linalg.svd(np.stack(sums, axis=1), full_matrices=False)
     found = np.count_nonzero(strengths > 1e-6 * strengths.max(initial=0))
     improved = np.zeros_like(basis)
@@ -121,12 +131,36 @@ def _improve_basis(sparse: DataFrame, basis: np.ndarray) -> np.ndarray:
 
 
 def nearest(vectors: DataFrame, count: int, orders: int, block_size: int, seed: int = 0) -> DataFrame:
-    """The ``count`` most similar rows for each row of :func:`embed_movies`. More ``orders`` miss fewer.
+    """The ``count`` most similar rows for each row of :func:`embed_movies`. More ``orders`` miss fewer."""
+    vectors = materialize(vectors)
+    total = vectors.count()
+    places = materialize(_places(vectors, total, orders, seed))
+    blocks = max(1, round(total / block_size))
+    first_blocks = F.col("order") * blocks + page_of(F.col("place"), max(1, math.ceil(total / blocks)))
+    state = Iteration()
+    best = state.advance(_best(_search_blocks(places.select(first_blocks.alias("block"), "id"), vectors, count), count))
+
+    # Every step that counts improves some lists for good, so the loop ends.
+    for order in cycle(range(orders) if blocks > 1 else ()):
+        # A movie's circle is itself, its neighbours and those whose neighbour it is. Nearby circles share a block.
+        inbound = top_per_group(best.drop("rank"), ["related_id"], [F.desc("similarity"), F.asc("id")], count, "rank")
+        outbound = best.select("id", F.explode(F.array("id", "related_id")).alias("member"))
+        circles = outbound.union(inbound.select("related_id", "id")).join(places.where(F.col("order") == order), "id")
+        block = page_of(F.col("place"), math.ceil(block_size / (2 * count))).alias("block")
+        found = _search_blocks(circles.select(block, F.col("member").alias("id")).distinct(), vectors, count)
+        best = state.advance(_best(found.unionByName(best.drop("rank").withColumn("is_new", F.lit(False))), count))
+        if best.where("is_new").count() < SETTLED_SHARE * count * total:
+            break
+    return best.select("id", "rank", "related_id", "similarity")
+
+
+def _places(vectors: DataFrame, total: int, orders: int, seed: int) -> DataFrame:
+    """``(id, order, place)``: each movie's place, from 1, in each order.
 
     Each order sorts by the sides of random hyperplanes on which the topics lie. Every other order
     sorts by a randomly chosen member of the cast first.
     """
-    planes = np.random.default_rng(seed).standard_normal((TOPICS, orders * SIGNATURE_BITS)).astype(np.float32)
+    planes = np.random.default_rng(seed).standard_normal((TOPICS, orders * SIGNATURE_BITS))
 
     @F.arrow_udf("array<long>")
     def signatures(topics: pa.Array) -> pa.Array:
@@ -134,46 +168,39 @@ def nearest(vectors: DataFrame, count: int, orders: int, block_size: int, seed:
         keys = sides.reshape(-1, orders, SIGNATURE_BITS) @ (1 << np.arange(SIGNATURE_BITS))
         return pa.array(list(keys), pa.list_(pa.int64()))
 
-    def search_block(block: pa.RecordBatch) -> pa.RecordBatch:
-        ids, topics, cast = block["id"], block["topics"], block["cast"]
-        dense = topics.flatten().to_numpy().reshape(-1, TOPICS)
-        scores = (1 - CAST_SHARE) * (dense @ dense.T)
+    chosen_person = F.array_min(F.transform("cast", lambda person: F.xxhash64(person["feature"], "order", F.lit(seed))))
+    copies = vectors.select("id", "cast", F.posexplode(signatures("topics")).alias("order", "signature"))
+    keys = {"person": F.when(F.col("order") % 2 == 1, chosen_person), "tie": F.xxhash64("id", "order")}
+    keyed = materialize(copies.withColumns(keys).drop("cast"))
+    numbered = number_rows(keyed, ["order", "person", "signature", "tie", "id"])
+    return numbered.select("id", "order", (F.col("row_no") - F.col("order").cast("long") * total).alias("place"))
+
+
+def _search_blocks(members: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
+    """For each ``(block, id)``, the ``count`` most similar other members of that block."""
+
+    def search(block: pa.Table) -> pa.Table:
+        block = block.sort_by("id")
+        ids, topics, cast = (block[name].combine_chunks() for name in ("id", "topics", "cast"))
+        dense = topics.flatten().to_numpy().reshape(-1, TOPICS).astype(float)
+        scores = (1 - CAST_SHARE) * dense @ dense.T
         persons, weights = (part.to_numpy() for part in cast.flatten().flatten())
         rows, by_person = cast.value_parent_indices().to_numpy(), np.argsort(persons)
-        for credits in np.split(by_person, np.flatnonzero(np.diff(persons[by_person])) + 1):
-            if len(credits) > 1:
-                movies, shares = rows[credits], weights[credits]
-                scores[np.ix_(movies, movies)] += CAST_SHARE * np.outer(shares, shares)
+        _, starts, sizes = np.unique(persons[by_person], return_index=True, return_counts=True)
+        for start, size in zip(starts[sizes > 1], sizes[sizes > 1]):
+            movies, shares = rows[by_person[start : start + size]], weights[by_person[start : start + size]]
+            scores[movies[:, None], movies] += CAST_SHARE * np.outer(shares, shares)
         np.fill_diagonal(scores, -np.inf)
         kept = min(count, len(ids) - 1)
         own, other = np.repeat(np.arange(len(ids)), kept), np.argpartition(-scores, kept, axis=1)[:, :kept].ravel()
-        return pa.record_batch([ids.take(own), ids.take(other), scores[own, other]], ["id", "related_id", "similarity"])
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch.filter(pc.field("order") == order) for batch in batches for order in batch["order"].unique())
-        for _, same_order in groupby(parts, key=lambda part: part["order"][0]):
-            waiting = []
-            for part in same_order:
-                waiting = pa.concat_batches([waiting, part]) if waiting else part
-                # Half a block is held back, so that the last block is never a small remainder.
-                while len(waiting) > 1.5 * block_size:
-                    yield search_block(waiting[:block_size])
-                    waiting = waiting[block_size:]
-            yield search_block(waiting)
-
-    signed = materialize(vectors.withColumn("signatures", signatures("topics")))
-    chosen_person = F.array_min(F.transform("cast", lambda person: F.xxhash64(person["feature"], "order", F.lit(seed))))
-    copies = signed.select("id", "topics", "cast", F.posexplode("signatures").alias("order", "signature"))
-    keyed = copies.withColumn("person", F.when(F.col("order") % 2 == 1, chosen_person))
-    found = (
-        keyed.orderBy("order", "person", "signature", F.xxhash64("id", "order"))
-        .select("order", "id", "topics", "cast")
-        .mapInArrow(search, "id string, related_id string, similarity float")
-    )
-    pairs = (
-        found.repartition("id")
-        .groupBy("id", "related_id")
-        .agg(F.round(F.max("similarity").cast("double"), 5).alias("similarity"))
-    )
-    best = top_per_group(pairs, ["id"], [F.desc("similarity"), F.asc("related_id")], count, "rank")
-    return best.select("id", "rank", "related_id", "similarity")
+        return pa.table({"id": ids.take(own), "related_id": ids.take(other), "similarity": scores[own, other].round(5)})
+
+    blocks = salted_join(members, vectors, "id").repartition(shuffle_partitions(members), "block").groupBy("block")
+    found = blocks.applyInArrow(search, "id string, related_id string, similarity double")
+    return found.withColumn("is_new", F.lit(True))
+
+
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    summary = (F.max("similarity").alias("similarity"), F.bool_and("is_new").alias("is_new"))
+    distinct = pairs.repartition("id").groupBy("id", "related_id").agg(*summary)
+    return top_per_group(distinct, ["id"], [F.desc("similarity"), F.asc("related_id")], count, "rank")

@@ -10,7 +10,7 @@ from nestloom.frames import union_all
 from nestloom.functions.timestamps import micros_between, utc_day
 from nestloom.model import Collection, Source
 from nestloom.operators.selection import only_ids, only_linked
-from nestloom.operators.skew import most_frequent
+from nestloom.operators.skew import most_frequent, salted_join
 from nestloom.workspace import materialize
 
 # HyperLogLog with 2^15 registers has a standard error of about 0.6%.
@@ -74,16 +74,21 @@ def hot_ids(notices: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def delay_quantiles(notices: DataFrame, percents: Sequence[int], accuracy: int = 10_000) -> DataFrame:
-    """Per table, percentiles of the time from an edit to its notice, off by at most 1/``accuracy`` in rank."""
+    """Per table, percentiles of the time from an edit to its notice, off by at most 1/``accuracy`` in rank.
+
+    The sketch holds doubles, which round delays of centuries, so each estimate is matched with a real delay.
+    """
     delays = (
         notices.where(F.col("modified").isNotNull())
         .select("change_id", "source_table", micros_between("modified", "received_at").alias("delay"))
-        .distinct()
+        .withColumn("estimate", F.col("delay").cast("double"))
     )
-    quantiles = F.percentile_approx("delay", [percent / 100 for percent in percents], accuracy)
-    return (
-        delays.groupBy("source_table")
+    quantiles = F.percentile_approx("estimate", [percent / 100 for percent in percents], accuracy)
+    estimates = materialize(
+        delays.distinct()
+        .groupBy("source_table")
         .agg(F.count("*").alias("notices"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("quantiles"))
-        .select("source_table", "notices", F.explode("quantiles").alias("pct", "delay_micros"))
-        .select("source_table", "pct", "notices", "delay_micros")
+        .select("source_table", "notices", F.explode("quantiles").alias("pct", "estimate"))
     )
+    matched = salted_join(delays, estimates, ["estimate", "source_table"])
+    return matched.groupBy("source_table", "pct", "notices").agg(F.min("delay").alias("delay_micros"))

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from nestloom.catalogue import open_catalogue
+from nestloom.functions.timestamps import utc
 from nestloom.learning import related
 from nestloom.learning.genres import suggest_genres
 from nestloom.learning.ratings import estimate_ratings
-from nestloom.operators.sketches import hot_ids
+from nestloom.operators.sketches import delay_quantiles, hot_ids
 from nestloom.queries import estimates
 from nestloom.queries.documents_sql import SOURCE_ROWS
 from nestloom.queries.text_sql import ANALYZE_DOCUMENTS_SQL
@@ -83,6 +84,20 @@ def test_delay_quantiles(spark, folder):
         assert first <= last and first - slack <= count * percent / 100 <= last + slack
 
 
+def test_a_delay_of_centuries_is_not_rounded(source):
+    source.put("change_feed", (99, "ancient", uid("f1"), utc(1, 1, 3), utc(2024, 6, 22, 0, 0, 0, 123_457)))
+    found = delay_quantiles(source["change_feed"], [50]).where("source_table = 'ancient'")
+    delay = (utc(2024, 6, 22) - utc(1, 1, 3)).days * 86_400_000_000 + 123_457
+    assert rows_of(found) == [("ancient", 50, 1, delay)]
+
+
+def test_unused_genres_change_no_suggestion(spark, data_root):
+    catalogue = open_catalogue(spark, str(data_root / "sf0.01"))
+    source = {name: catalogue[name] for name in ("film_work", "genre", "genre_film_work")}
+    more = source["genre"].unionByName(spark.range(5000).selectExpr("md5(string(id)) AS id"), allowMissingColumns=True)
+    assert rows_of(suggest_genres(source | {"genre": more})) == rows_of(suggest_genres(source))
+
+
 def test_genre_suggestions_beat_the_commonest_genre(spark, data_root):
     folder = str(data_root / "sf0.1")
     labels = set(rows_of(run_sql(folder, "SELECT film_work_id, id FROM genre_film_work JOIN genre ON id = genre_id")))
@@ -146,17 +161,27 @@ def test_related_movies_against_an_exhaustive_search(spark, data_root):
     np.fill_diagonal(similarity, -np.inf)
 
     place_of = {movie: place for place, movie in enumerate(ids)}
-    found = rows_of(related.nearest(vectors, count=10, orders=8, block_size=256))
+    # The first blocks of a movie hold a fourteenth of the others.
+    found = rows_of(related.nearest(vectors, count=10, orders=4, block_size=100))
     own, other = (np.array([place_of[row[column]] for row in found]) for column in (0, 2))
     assert len(set(zip(own, other))) == len(found) == 10 * len(ids)
     assert [row[3] for row in found] == pytest.approx(similarity[own, other], abs=1e-4)
     tenth_best = np.sort(similarity, axis=1)[:, -10]
-    assert np.mean(similarity[own, other] >= tenth_best[own] - 1e-6) >= 0.8
+    assert np.mean(similarity[own, other] >= tenth_best[own] - 1e-6) >= 0.9
 
     genres = dict(rows_of(source["stored_movies"].select("id", F.col("genre.id").alias("genres"))))
     assert np.mean([bool(set(genres[row[0]]) & set(genres[row[2]])) for row in found if genres[row[0]]]) >= 0.9
 
 
+def test_related_movies_do_not_depend_on_partitions(spark, data_root, configure, many_partitions):
+    source, answers = open_catalogue(spark, str(data_root / "sf0.01")), []
+    for partitions in (1, 16):
+        configure({"spark.sql.shuffle.partitions": str(partitions)})
+        found = related.related_movies(source["stored_movies"], source["stop_words"], orders=4, block_size=100)
+        answers.append(rows_of(found))
+    assert answers[0] == answers[1]
+
+
 def test_related_movies_on_odd_and_empty_tables(spark, source, tmp_path):
     found = rows_of(estimates.related_movies(spark, source.folder))
     assert Counter(row[0] for row in found) == {row[0]: 3 for row in source.rows["stored_movies"]}
