@@ -11,11 +11,13 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nestloom.catalogue import COLLECTIONS, SOURCE_SCHEMAS, TABLE_SCHEMAS, open_catalogue
-from nestloom.model import Source
+from nestloom.catalogue import CATALOGUE, COLLECTIONS, SOURCE_SCHEMAS, TABLE_SCHEMAS, open_catalogue
 from nestloom.operators.paging import PAGE_SIZE
 from nestloom.paths import Path
 from nestloom.plans import ingest, rebuild, repair
+from nestloom.plans.landing import land_cycle
+from nestloom.plans.replica import replay_outbox
+from nestloom.plans.restore import restore_source
 from nestloom.plans.service import POLL_INTERVAL, poll
 from nestloom.plans.strict_sync import run_strict_cycle
 from nestloom.plans.sync import run_cycle
@@ -27,6 +29,7 @@ from nestloom.sinks.lease import AlreadyRunning
 from nestloom.sinks.marks import Marks, collect_marks, import_state
 from nestloom.sinks.search_server import SearchServer
 from nestloom.sinks.store import Store
+from nestloom.sources.tables import CONNECTIONS, DeclaredSource
 from nestloom.streaming.documents import sync_from_notices
 from nestloom.streaming.runner import read_files
 
@@ -51,11 +54,13 @@ def setting(text: str) -> tuple[str, str]:
 
 OPTIONS = {
     "source": {"required": True, "help": "folder of Parquet tables, or a JDBC URL"},
+    "connections": {"type": int, "default": CONNECTIONS, "help": "database connections for reading one table"},
     "target": {"required": True, "help": "folder of the collections"},
     "state": {"required": True, "help": "folder of the sync marks"},
     "input": {"required": True, "help": "file or folder to read"},
-    "output": {"required": True, "help": "new folder for bulk files"},
-    "outbox": {"help": "also write each cycle's documents as bulk files below this folder"},
+    "output": {"required": True, "help": "new folder to write"},
+    "deletes": {"help": "also write the delete actions to this new folder"},
+    "outbox": {"help": "also write what changes as bulk files below this folder"},
     "server": {"help": "also send the documents to the search server at this URL"},
     "batch-size": {"type": int, "default": PAGE_SIZE, "help": "documents in one request to the server"},
     "lookback": {"type": duration, "default": timedelta(0), "help": "reread edits this far behind the marks"},
@@ -65,15 +70,15 @@ OPTIONS = {
 }
 
 
-def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
+def _source(spark: SparkSession, args: argparse.Namespace) -> DeclaredSource:
     credentials = {option: os.environ[name] for option, name in CREDENTIALS.items() if name in os.environ}
-    source = open_catalogue(spark, args.source, options=credentials)
+    source = open_catalogue(spark, args.source, partitions=args.connections, options=credentials)
     for table in SOURCE_SCHEMAS:
         source.check(table)
     return source
 
 
-def _locations(spark: SparkSession, args: argparse.Namespace) -> tuple[Source, Store, Marks]:
+def _locations(spark: SparkSession, args: argparse.Namespace) -> tuple[DeclaredSource, Store, Marks]:
     return _source(spark, args), Store(spark, args.target), Marks(spark, args.state)
 
 
@@ -92,7 +97,7 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _strict_sync(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run one cycle that halts at invalid documents, and exit with status 1 if it met any."""
-    halts = run_strict_cycle(*_locations(spark, args))
+    halts = run_strict_cycle(*_locations(spark, args), delivery=_delivery(args))
     blocked = {table: halt for table, halt in halts.items() if halt.blocking_rows}
     for table, halt in blocked.items():
         log.error("%s is blocked by %d rows, first by %s", table, halt.blocking_rows, halt.first_blocker_id)
@@ -115,17 +120,33 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build all collections anew and switch over to them."""
-    rebuild.rebuild_all(*_locations(spark, args))
+    rebuild.rebuild_all(*_locations(spark, args), delivery=_delivery(args))
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Retry rejects, rebuild movies whose links changed, recount genres, and purge deleted rows."""
-    source, target = _source(spark, args), Store(spark, args.target)
-    for collection in COLLECTIONS:
-        rebuild.retry_rejects(source, target, collection)
-    repair.sync_link_changes(source, target)
-    repair.refresh_genre_counts(source, target)
-    repair.purge(source, target, COLLECTIONS, args.output)
+    repair.repair_all(_source(spark, args), Store(spark, args.target), args.deletes, _delivery(args))
+
+
+def _fold(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge what the runs so far have written into one folder per collection, which makes reading cheaper."""
+    Store(spark, args.target).fold(CATALOGUE.tables)
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply the bulk files of an outbox to the collections of a replica."""
+    replay_outbox(Path(spark, args.input), Store(spark, args.target), COLLECTIONS)
+
+
+def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy just the source rows that the next cycle needs to a folder that can be its source."""
+    land_cycle(_source(spark, args), Marks(spark, args.state).load(), args.output)
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Recover the five source tables from the collections."""
+    target = Store(spark, args.target)
+    restore_source({each: target.read(each.table) for each in COLLECTIONS}, Path(spark, args.output))
 
 
 def _apply(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,13 +175,19 @@ def _import_state(spark: SparkSession, args: argparse.Namespace) -> None:
     Marks(spark, args.state).save(collect_marks(import_state(spark, args.input)))
 
 
+SOURCE = "source connections"
+DELIVERY = "outbox server batch-size"
 COMMANDS = {
-    "sync": (_sync, "source target state lookback outbox server batch-size"),
-    "strict-sync": (_strict_sync, "source target state"),
-    "poll": (_poll, "source target state interval lookback outbox server batch-size"),
-    "stream": (_stream, "source target input interval outbox server batch-size"),
-    "rebuild": (_rebuild, "source target state"),
-    "repair": (_repair, "source target output"),
+    "sync": (_sync, f"{SOURCE} target state lookback {DELIVERY}"),
+    "strict-sync": (_strict_sync, f"{SOURCE} target state {DELIVERY}"),
+    "poll": (_poll, f"{SOURCE} target state interval lookback {DELIVERY}"),
+    "stream": (_stream, f"{SOURCE} target input interval {DELIVERY}"),
+    "rebuild": (_rebuild, f"{SOURCE} target state {DELIVERY}"),
+    "repair": (_repair, f"{SOURCE} target deletes {DELIVERY}"),
+    "fold": (_fold, "target"),
+    "replay": (_replay, "target input"),
+    "extract": (_extract, f"{SOURCE} state output"),
+    "restore": (_restore, "target output"),
     "apply": (_apply, "target input"),
     "export": (_export, "target output per-file"),
     "send": (_send, "target server batch-size"),

@@ -6,28 +6,39 @@ from pyspark.sql.types import StructType
 
 from nestloom.schema import DOUBLE
 
+# Seventeen digits tell any two doubles apart.
+MAX_DIGITS = 17
+
 
 def document_json(schema: StructType) -> Column:
     """The row as one compact JSON object with every field of ``schema``, in its order.
 
-    Top-level doubles are written as plain decimals, also where Java would use an exponent.
+    Top-level doubles are written as the shortest plain decimal that reads back equal, also where Java
+    would use an exponent or more digits.
     """
     text = F.to_json(F.struct(*schema.names), {"ignoreNullFields": "false"})
     for field in schema:
         if field.dataType == DOUBLE:
             key, number = F.lit(f'"{field.name}":'), F.col(field.name).cast("string")
-            written, wanted = (
-                F.when(number.contains("E"), F.concat(key, form)).otherwise("") for form in (number, _plain(number))
-            )
-            text = F.replace(text, written, wanted)
+            doubtful = number.contains("E") | (F.length(number) >= MAX_DIGITS)
+            forms = number, _shortest(F.col(field.name))
+            text = F.replace(text, *(F.when(doubtful, F.concat(key, form)).otherwise("") for form in forms))
     return text
 
 
+def _shortest(number: Column) -> Column:
+    patterns = F.split(F.lit(" ".join(f"%.{decimals}E" for decimals in range(MAX_DIGITS + 1))), " ")
+    roundings = F.transform(patterns, lambda pattern: F.printf(pattern, number))
+    # Java rounds digits that it has rounded before, so a final 5 may have to go down instead of up.
+    both_ways = F.transform(roundings, lambda text: F.array(F.regexp_replace(text, r"(\.\d*)5E", "$1E"), text))
+    return F.get(F.transform(F.filter(F.flatten(both_ways), lambda text: text.cast("double") == number), _plain), 0)
+
+
 def _plain(scientific: Column) -> Column:
-    """``-1.25E-4`` as ``-0.000125``, and ``1.25E7`` as ``12500000.0``."""
+    """``-1.25E-04`` as ``-0.000125``, and ``1E+07`` as ``10000000.0``."""
     exponent = F.substring_index(scientific, "E", -1).try_cast("int")
     digits = F.translate(F.substring_index(scientific, "E", 1), "-.", "")
-    padded = F.concat(F.repeat(F.lit("0"), -exponent), digits, F.repeat(F.lit("0"), exponent))
+    padded = F.concat(F.repeat(F.lit("0"), -exponent), digits, F.repeat(F.lit("0"), exponent + 1))
     point = F.greatest(exponent, F.lit(0)) + 2
     unsigned = F.regexp_replace(F.overlay(padded, F.lit("."), point, 0), r"(?<=\d)0+\z", "")
     return F.concat(F.when(scientific.startswith("-"), "-").otherwise(""), unsigned)

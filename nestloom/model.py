@@ -9,6 +9,7 @@ from typing import Protocol, runtime_checkable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructType
 
+from nestloom.frames import unused_name
 from nestloom.functions.timestamps import utc
 from nestloom.schema import STRING, record
 
@@ -36,11 +37,15 @@ Builder = Callable[[Source, DataFrame | None], DataFrame]
 
 @dataclass(frozen=True)
 class Table:
-    """A written table. New rows replace all older rows with the same ``key``; without a key they are appended."""
+    """A written table. New rows replace all older rows with the same ``key``; without a key they are appended.
+
+    ``by_day`` names a time column that the key determines. The files are then divided by its UTC day.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
+    by_day: str | None = None
 
 
 @dataclass(frozen=True)
@@ -81,10 +86,15 @@ class Collection:
     def table(self) -> Table:
         return Table(self.name, self.schema, ("id",))
 
+    @property
+    def faults(self) -> str:
+        """The column that lists a built document's faulty fields: ``faults``, unless a field has that name."""
+        return unused_name("faults", self.schema.names)
+
     @property
     def rejects(self) -> Table:
         """The latest invalid build of each id, with the names of its faulty fields."""
-        return Table(f"{self.name}_rejects", record(*self.schema, faults=ArrayType(STRING)), ("id",))
+        return Table(f"{self.name}_rejects", record(*self.schema, **{self.faults: ArrayType(STRING)}), ("id",))
 
     def root_ids(self, source: Source) -> DataFrame:
         return source[self.root].select(self.root_key).toDF("id")
@@ -97,6 +107,11 @@ class Model:
     collections: tuple[Collection, ...]
     tracked: tuple[Tracked, ...]
 
+    @property
+    def tables(self) -> list[Table]:
+        """The collections and their rejects."""
+        return [table for each in self.collections for table in (each.table, each.rejects)]
+
     def watching(self, *tables: str) -> Model:
         """The part of the model that the edits of some tables feed."""
         known = {tracked.table: tracked for tracked in self.tracked}

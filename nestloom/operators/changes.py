@@ -85,12 +85,15 @@ def dirty_ids(source: Source, collection: Collection, changes: Changes) -> DataF
     return union_all(reached_ids(source, collection, changes).values()).distinct()
 
 
-def unreached_ids(source: Source, collection: Collection, changes: Changes) -> DataFrame:
-    """The ids that are not among :func:`dirty_ids`. Far cheaper to find when nearly all root rows have changed."""
-    rest = materialize(collection.root_ids(source).join(changes[collection.root], "id", "left_anti"))
-    their_links = {link.table: read_links(source, link, rest) for link in collection.links.values()}
+def dirty_ids_of_a_load(source: Source, collection: Collection, changes: Changes) -> DataFrame:
+    """:func:`dirty_ids` when nearly all root rows have changed. Only the links of the few others are followed."""
+    own = changes[collection.root].select("id")
     linked = {table: rows for table, rows in changes.items() if table in collection.links}
-    return rest.join(dirty_ids(their_links, collection, linked), "id", "left_anti") if linked else rest
+    if not linked:
+        return own
+    rest = materialize(collection.root_ids(source).join(own, "id", "left_anti"))
+    their_links = {link.table: read_links(source, link, rest) for link in collection.links.values()}
+    return own.union(dirty_ids(their_links, collection, linked))
 
 
 def dirty_flags(source: Source, collection: Collection, changes: Changes) -> DataFrame:

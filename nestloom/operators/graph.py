@@ -2,20 +2,20 @@
 
 Everything works on the links themselves and never on pairs of documents, which one popular
 entity would make quadratic. Iterations are written to the shared folder, so plans stay small and
-a lost executor costs only the step in progress.
+a lost executor costs only the step in progress. Finished steps are removed again.
 """
 
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestloom.frames import fits_broadcast, union_all
 from nestloom.model import Collection, Source
 from nestloom.operators.ordering import number_rows
 from nestloom.operators.skew import salted_join
-from nestloom.workspace import materialize, new_folder, run_each, write_table
+from nestloom.workspace import Iteration, keeps_only_result, materialize, run_each, table_folder, write_table
 
 OTHER_END = {"document": "entity", "entity": "document"}
 
@@ -31,6 +31,10 @@ class Graph:
     entities: DataFrame
     edges: DataFrame
 
+    @property
+    def sparkSession(self) -> SparkSession:
+        return self.edges.sparkSession
+
 
 def link_graph(source: Source, collection: Collection, entity_table: str) -> Graph:
     """The graph of those links to ``entity_table`` of which both ends exist."""
@@ -47,6 +51,7 @@ def link_graph(source: Source, collection: Collection, entity_table: str) -> Gra
     return Graph(nodes["document"], nodes["entity"], materialize(edges.select("document", "entity").distinct()))
 
 
+@keeps_only_result
 def components(graph: Graph) -> DataFrame:
     """Each document's ``id`` with its ``component_id``, the least id connected to it, and the ``component_size``.
 
@@ -57,8 +62,8 @@ def components(graph: Graph) -> DataFrame:
     # Tying an entity's documents to one of them connects them just as well, and needs no entity nodes.
     anchors = materialize(graph.edges.groupBy("entity").agg(_least_by_hash("document", 0).alias("anchor")))
     anchored = salted_join(graph.edges, anchors, "entity").select("document", "anchor").toDF("a", "b")
-    pairs = materialize(anchored.where("a <> b"))
-    merges = []
+    state, merges = Iteration(), []
+    pairs = state.advance(anchored.where("a <> b"))
     while not pairs.isEmpty():
         either_end = F.explode(F.array("a", "b"))
         offers = pairs.withColumn("node", either_end).withColumn("offer", either_end)
@@ -66,7 +71,7 @@ def components(graph: Graph) -> DataFrame:
         merges.append(merge)
         moved = salted_join(salted_join(pairs, merge.toDF("a", "x"), "a"), merge.toDF("b", "y"), "b", like=pairs)
         ordered = moved.select(F.least("x", "y"), F.greatest("x", "y")).toDF("a", "b")
-        pairs = materialize(ordered.where("a <> b").distinct())
+        pairs = state.advance(ordered.where("a <> b").distinct())
 
     # The merges are chained from the last and smallest one backwards, so each is joined only once.
     *earlier, final = graph.documents.select("id", F.col("document").alias("into")), *merges
@@ -83,6 +88,7 @@ def _least_by_hash(node: str, step: int) -> Column:
     return F.min_by(node, F.xxhash64(F.lit(step // 4), node))
 
 
+@keeps_only_result
 def reach(graph: Graph, origins: DataFrame) -> DataFrame:
     """``(id, hops, origin_id)`` for every document connected to one of the entities whose ``id`` is in ``origins``.
 
@@ -92,7 +98,7 @@ def reach(graph: Graph, origins: DataFrame) -> DataFrame:
     spark, edges = origins.sparkSession, graph.edges
     ranked = number_rows(origins.select("id"), ["id"], "origin")
     entities = materialize(ranked.join(graph.entities, "id").drop("id"))
-    folder, recent = new_folder(spark, "levels"), []
+    folder, frontier, recent = table_folder(spark), Iteration(), []
 
     def neighbours(nodes: DataFrame, end: str) -> DataFrame:
         return salted_join(edges, nodes, end).groupBy(OTHER_END[end]).agg(F.min("origin").alias("origin"))
@@ -110,7 +116,7 @@ def reach(graph: Graph, origins: DataFrame) -> DataFrame:
             break
         entities = neighbours(recent[-1], "document")
         if not fits_broadcast(edges):
-            entities = materialize(entities)
+            entities = frontier.advance(entities)
         # Dropping spent edges whenever the depth doubles keeps a long thin tail from rereading the whole graph.
         if hops > 1 and hops.bit_count() == 1:
             edges = materialize(salted_join(edges, reached(), "document", "left_anti"))
@@ -118,6 +124,7 @@ def reach(graph: Graph, origins: DataFrame) -> DataFrame:
     return named.join(graph.documents, "document").select("id", "hops", "origin_id")
 
 
+@keeps_only_result
 def entity_rank(
     graph: Graph, iterations: int = 20, damping: float = 0.85, shard_edges: int = 50_000, write_every: int = 10
 ) -> DataFrame:
@@ -140,14 +147,14 @@ def entity_rank(
 
     prepared = run_each(graph.edges.sparkSession, prepare, OTHER_END)
     end = "document" if iterations % 2 else "entity"
-    scores = prepared[end][0].withColumn("score", F.lit(1.0))
+    state, scores = Iteration(), prepared[end][0].withColumn("score", F.lit(1.0))
     for done in range(iterations):
         if done and done % write_every == 0:
-            scores = materialize(scores)
+            scores = state.advance(scores)
         share = (F.col("score") / F.col("degree")).alias("share")
         shares = scores.select(end, F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"), share)
-        # The shuffle of the edges is reused by all iterations of one plan, and a hash join need not sort them.
-        received = prepared[end][1].join(shares.hint("shuffle_hash"), [end, "shard"])
+        # The shuffle of the edges is reused by all iterations of one plan. Adaptive execution picks the join.
+        received = prepared[end][1].join(shares, [end, "shard"])
         end = OTHER_END[end]
         scores = received.groupBy(end).agg(degree, (1 - damping + damping * F.sum("share")).alias("score"))
     return graph.entities.join(scores, "entity").drop("entity")

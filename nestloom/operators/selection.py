@@ -37,12 +37,12 @@ def read_links(source: Source, link: Link, ids: DataFrame | None) -> DataFrame:
 
 
 def read_at_least(source: Source, table: str, key: str, ids: DataFrame | None) -> DataFrame:
-    """The rows for ``ids`` if selecting them needs no shuffle, and otherwise the whole table.
+    """The rows for ``ids`` if a database or a broadcast can select them, and otherwise the whole table.
 
     Ahead of an aggregation, shuffling raw rows only to filter them would cost more than it saves,
     and would send all rows of a hot key to one task.
     """
-    return read_ids(source, table, key, ids if _are_few(ids) else None)
+    return only_ids(fetch(source, table, key, ids), key, ids if _are_few(ids) else None)
 
 
 def join_entities(
@@ -50,11 +50,12 @@ def join_entities(
 ) -> DataFrame:
     """Add ``child_name``: the column ``name`` of the row of ``table`` that ``child_id`` points to, or null.
 
-    ``members`` come from the rows of ``link`` for the documents ``for_ids``. If those are few, a
-    large table is first cut down to the rows that they point to, so that it is not shuffled.
+    ``members`` come from the rows of ``link`` for the documents ``for_ids``. If those are few, or the source
+    has indexes, a large table is first cut down to the rows that they point to, so that it is not read or shuffled.
     """
     entities, like = source[table], source[link.table].select(link.entity_key).toDF("child_id")
-    if _are_few(for_ids) and not fits_broadcast(entities):
+    can_select = _are_few(for_ids) or for_ids is not None and isinstance(source, IndexedSource)
+    if can_select and not fits_broadcast(entities):
         members = like = materialize(members)
         entities = read_at_least(source, table, "id", members.select("child_id").toDF("id").distinct())
     return salted_join(members, entities.select("id", name).toDF("child_id", "child_name"), "child_id", "left", like)

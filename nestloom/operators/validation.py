@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NullType, StringType, StructField, StructType
 
 from nestloom.frames import with_computed_once
-from nestloom.functions.ids import is_canonical_uuid
+from nestloom.functions.ids import canonical_uuid, is_canonical_uuid
 from nestloom.model import Collection, Source
 from nestloom.schema import default_of, element_of, is_list, is_object, is_uuid
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The declared fields in their order and types, nested ones too, with defaults filled in.
+    """The declared fields in their order and types, nested ones too, with defaults filled in and ids canonical.
 
     Undeclared fields are dropped. A missing field, or a value that cannot be cast, becomes null.
+    A malformed id stays as it is, so that its reject shows it.
     """
     return rows.select(*_conform_fields(rows, rows.schema, schema))
 
@@ -37,7 +38,9 @@ def _conform(value: Column, actual: DataType, field: StructField) -> Column:
     if default is not None:
         missing = value.isNull() | (value == "") if isinstance(actual, StringType) else value.isNull()
         return F.when(missing, F.lit(default).cast(field.dataType)).otherwise(value.try_cast(field.dataType))
-    if actual.simpleString() == field.dataType.simpleString() and not _holds_default(field):
+    if is_uuid(field):
+        return F.coalesce(canonical_uuid(value.cast("string")), value.cast("string"))
+    if actual.simpleString() == field.dataType.simpleString() and not _is_rewritten(field):
         return value
     if is_list(field) and isinstance(actual, ArrayType):
         return F.transform(value, lambda element: _conform(element, actual.elementType, element_of(field)))
@@ -46,10 +49,13 @@ def _conform(value: Column, actual: DataType, field: StructField) -> Column:
     return value.try_cast(field.dataType)
 
 
-def _holds_default(field: StructField) -> bool:
+def _is_rewritten(field: StructField) -> bool:
+    """Whether a value of the right type may still change: if it holds an id or a field with a default."""
     if is_list(field):
-        return _holds_default(element_of(field))
-    return any(map(_holds_default, field.dataType)) if is_object(field) else default_of(field) is not None
+        return _is_rewritten(element_of(field))
+    if is_object(field):
+        return any(map(_is_rewritten, field.dataType))
+    return is_uuid(field) or default_of(field) is not None
 
 
 def is_faulty(value: Column, field: StructField) -> Column:
@@ -68,14 +74,16 @@ def faults(document: DataFrame | Column, schema: StructType) -> Column:
 
 
 def build_checked(source: Source, collection: Collection, ids: DataFrame | None = None) -> DataFrame:
-    """Build all or some documents of a collection, valid or not, each with its ``faults``."""
+    """Build all or some documents of a collection, valid or not, each with its faults in a last column."""
     documents = conform(collection.build(source, ids), collection.schema)
-    return documents.withColumn("faults", faults(documents, collection.schema))
+    return documents.withColumn(collection.faults, faults(documents, collection.schema))
 
 
-def is_valid() -> Column:
-    return F.size("faults") == 0
+def is_valid(column: str = "faults") -> Column:
+    return F.size(column) == 0
 
 
 def valid_only(checked: DataFrame) -> DataFrame:
-    return with_computed_once(checked, "faults", F.col("faults")).where(is_valid()).drop("faults")
+    """The valid documents among those of :func:`build_checked`."""
+    column = checked.columns[-1]
+    return with_computed_once(checked, column, F.col(column)).where(is_valid(column)).drop(column)

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# File systems on which a file appears whole when it is closed, while a rename is a copy.
+OBJECT_STORES = ("s3", "s3a", "gs")
+
 
 class Path:
     """A file or folder that every machine of the cluster can reach."""
@@ -70,6 +75,25 @@ class Path:
         finally:
             stream.close()
 
+    def replace_text(self, text: str) -> None:
+        """Write a file in an existing folder so that readers find either its old text or the new, and never a part."""
+        draft = Path(self.spark, f"{self}.{uuid4().hex}.draft")
+        scheme = self._system.getUri().getScheme()
+        if scheme == "file":
+            # Hadoop would keep a checksum in a second file, which cannot be replaced in the same step.
+            with open(draft._path.toUri().getPath(), "w", encoding="utf-8") as file:
+                file.write(text)
+            os.replace(file.name, self._path.toUri().getPath())
+        elif scheme in OBJECT_STORES:
+            self.write_text(text, overwrite=True)
+        else:
+            draft.write_text(text)
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._system.getUri(), self.spark._jsc.hadoopConfiguration())
+            context.rename(draft._path, self._path, options)
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

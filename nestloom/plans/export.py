@@ -2,24 +2,35 @@
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from nestloom.frames import union_all
 from nestloom.model import Collection, Source
+from nestloom.operators.validation import build_checked, is_valid
 from nestloom.paths import Path
-from nestloom.plans.rebuild import replace_collections
-from nestloom.sinks.bulk_files import ACTIONS_PER_FILE, all_as_json, index_action, write_bulk_files
-from nestloom.sinks.store import Store
+from nestloom.sinks.bulk_files import ACTIONS_PER_FILE, as_json, index_action
 
 
 def build_and_export(
-    source: Source,
-    target: Store,
-    collections: Sequence[Collection],
-    folder: str | Path,
-    per_file: int = ACTIONS_PER_FILE,
-) -> None:
-    """Write the valid documents to ``folder``, at most ``per_file`` in a file.
-
-    ``target`` gets the same documents in place of its collections, and the rejects.
+    source: Source, collections: Sequence[Collection], folder: Path, per_file: int = ACTIONS_PER_FILE
+) -> Path:
+    """Write all documents as text in one pass, at most ``per_file`` in a file, and return the folder of the bulk files.
+
+    That is ``kind=bulk``. Beside it, ``kind=rejects`` has a JSON line with the text and faults of each invalid one.
     """
-    written = replace_collections(source, target, collections)
-    documents = all_as_json({collection: each.documents for collection, each in written.items()})
-    write_bulk_files(documents, index_action(), folder, per_file)
+
+    def lines(collection: Collection) -> DataFrame:
+        valid = is_valid(collection.faults)
+        reject = F.to_json(F.struct("id", F.col(collection.faults).alias("faults"), "document"))
+        return as_json(collection, build_checked(source, collection), collection.faults).select(
+            F.when(valid, "bulk").otherwise("rejects").alias("kind"),
+            "index_name",
+            F.when(valid, index_action()).otherwise(reject).alias("lines"),
+        )
+
+    writer = union_all(map(lines, collections)).write.option("maxRecordsPerFile", per_file)
+    writer.partitionBy("kind", "index_name").text(str(folder))
+    bulk = folder / "kind=bulk"
+    bulk.make_folder()
+    return bulk

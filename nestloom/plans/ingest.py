@@ -14,6 +14,7 @@ from nestloom.operators.ordering import last_per_group
 from nestloom.operators.validation import build_checked, is_valid
 from nestloom.schema import LONG, STRING, TIMESTAMP, record
 from nestloom.sinks.bulk_files import all_as_json
+from nestloom.sinks.delivery import Delivery
 from nestloom.sinks.documents import write_documents
 from nestloom.sinks.store import Store, Update
 from nestloom.workspace import materialize, run_all, run_each, temporary_tables
@@ -81,8 +82,10 @@ def apply_judged(judged: DataFrame, update: Update, collections: Sequence[Collec
     )
 
 
-def replay_failures(items: DataFrame, source: Source, target: Store, collections: Sequence[Collection]) -> DataFrame:
-    """Rebuild from the source each document whose last item failed.
+def replay_failures(
+    items: DataFrame, source: Source, target: Store, collections: Sequence[Collection], delivery: Delivery = Delivery()
+) -> DataFrame:
+    """Rebuild from the source, and deliver, each document whose last item failed.
 
     Returns ``(index_name, id, item_id, reason, repaired, document)``. The documents that the source
     cannot supply are listed in ``UNREPAIRED``.
@@ -97,7 +100,9 @@ def replay_failures(items: DataFrame, source: Source, target: Store, collections
             ids = failures.where(F.col("index_name") == collection.name)
             return write_documents(update, collection, build_checked(source, collection, ids)).documents
 
-        repaired = all_as_json(run_each(target.spark, repair, collections))
+        documents = run_each(target.spark, repair, collections)
+        delivery.deliver(documents, update)
+        repaired = all_as_json(documents)
         update.replace(UNREPAIRED, failures.join(repaired, DOCUMENT_KEY, "left_anti"))
     report = failures.join(repaired, DOCUMENT_KEY, "left")
     return report.select(*failures.columns, F.col("document").isNotNull().alias("repaired"), "document")

@@ -1,14 +1,18 @@
 """Copy a selection from the source into a typed table, so that later jobs need not query the source again."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from nestloom.model import Tracked
-from nestloom.operators.changes import edited_between
+from nestloom.catalogue import CATALOGUE, MOVIES
+from nestloom.model import Collection, Model, Tracked
+from nestloom.operators.changes import dirty_ids, edited_between, scan_changes
+from nestloom.operators.selection import fetch, only_linked, read_ids, read_links
+from nestloom.operators.skew import salted_join
 from nestloom.paths import Path
 from nestloom.sources.tables import DeclaredSource
-from nestloom.workspace import write_table
+from nestloom.workspace import materialize, run_each, temporary_tables, write_table
 
 
 def land(
@@ -17,3 +21,41 @@ def land(
     """Check a table against its declared schema and write its rows edited in ``(after, until]``."""
     source.check(tracked.table)
     return write_table(edited_between(source[tracked.table], tracked.time, after, until), Path(source.spark, folder))
+
+
+def land_cycle(
+    source: DeclaredSource,
+    marks: Mapping[str, datetime],
+    folder: str | Path,
+    model: Model = CATALOGUE,
+    collection: Collection = MOVIES,
+) -> dict[str, DataFrame]:
+    """Fetch by id the rows that a cycle from ``marks`` needs, and write them as a folder that can be its source.
+
+    Those are the root rows of ``collection`` to rebuild, the links of those and of every changed row, and the rows
+    that changed or that one of these links names. Returns the written tables by name.
+    """
+    spark, landed = source.spark, {}
+
+    def write(table: str, rows: DataFrame) -> DataFrame:
+        source.check(table)
+        landed[table] = write_table(rows.select(*source.schemas[table].names), Path(spark, folder) / f"{table}.parquet")
+        return landed[table]
+
+    def land_linked(table: str) -> None:
+        link, changed, key = collection.links[table], changes[table], keys[table]
+        of_changed = only_linked(fetch(source, link.table, link.entity_key, changed), link.entity_key, changed)
+        strays = salted_join(of_changed, roots.toDF(link.document_key), link.document_key, "left_anti")
+        links = write(link.table, read_links(source, link, roots).unionByName(strays))
+        if table != link.table:
+            named = changed.select("id").union(links.select(link.entity_key)).distinct()
+            write(table, read_ids(source, table, key, materialize(named)))
+
+    with temporary_tables(spark):
+        keys, pending = {each.table: each.key for each in model.tracked}, scan_changes(source, model.tracked, marks)
+        changes = run_each(spark, lambda table: materialize(pending[table]), pending)
+        dirty = materialize(dirty_ids(source, collection, changes))
+        write(collection.root, read_ids(source, collection.root, collection.root_key, dirty))
+        roots = collection.root_ids(landed)
+        run_each(spark, land_linked, collection.links)
+    return landed

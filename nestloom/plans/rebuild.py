@@ -11,47 +11,63 @@ from nestloom.model import Collection, Model, Source
 from nestloom.operators.changes import newest_edits
 from nestloom.operators.selection import only_ids
 from nestloom.operators.validation import build_checked, is_valid
-from nestloom.sinks.documents import Written, write_documents
+from nestloom.sinks.delivery import Delivery
+from nestloom.sinks.documents import Written, documents_of, write_documents
 from nestloom.sinks.lease import lease
 from nestloom.sinks.marks import Marks, collect_marks
 from nestloom.sinks.store import Store
-from nestloom.workspace import run_each
+from nestloom.workspace import run_each, temporary_tables
 
 
-def build_collection(source: Source, target: Store, collection: Collection, ids: DataFrame | None = None) -> Written:
-    """Build, validate and upsert all documents of any collection, or those with the given ids."""
-    with target.update() as update:
-        return write_documents(update, collection, build_checked(source, collection, ids))
+def build_collection(
+    source: Source, target: Store, collection: Collection, ids: DataFrame | None = None, delivery: Delivery = Delivery()
+) -> Written:
+    """Build, validate, upsert and deliver all documents of any collection, or those with the given ids."""
+    with temporary_tables(target.spark), target.update() as update:
+        written = write_documents(update, collection, build_checked(source, collection, ids))
+        delivery.deliver({collection: written.documents}, update)
+    return written
 
 
-def retry_rejects(source: Source, target: Store, collection: Collection) -> Written:
+def retry_rejects(source: Source, target: Store, collection: Collection, delivery: Delivery = Delivery()) -> Written:
     """Build the rejected documents again. Only those that are still invalid stay in the reject table."""
-    with target.update() as update:
+    with temporary_tables(target.spark), target.update() as update:
         ids = update.read(collection.rejects).select("id")
         update.clear(collection.rejects)
-        return write_documents(update, collection, build_checked(source, collection, ids))
+        written = write_documents(update, collection, build_checked(source, collection, ids))
+        delivery.deliver({collection: written.documents}, update)
+    return written
 
 
-def rebuild_all(source: Source, target: Store, marks: Marks, model: Model = CATALOGUE) -> dict[Collection, Written]:
+def rebuild_all(
+    source: Source, target: Store, marks: Marks, model: Model = CATALOGUE, delivery: Delivery = Delivery()
+) -> dict[Collection, Written]:
     """Replace all collections at once, which also repairs deletes and edits of links alone.
 
     The marks are taken before the build and saved after it, so the next cycle finds any edit made meanwhile.
     """
-    with lease(marks.folder):
+    with lease(marks.folder) as held:
         newest = collect_marks(newest_edits(source, model.tracked))
-        written = replace_collections(source, target, model.collections)
+        written = replace_collections(source, target, model.collections, delivery)
+        held.confirm()
         marks.save({each.table: newest[each.table] for each in model.tracked})
     return written
 
 
-def replace_collections(source: Source, target: Store, collections: Iterable[Collection]) -> dict[Collection, Written]:
-    """Build collections beside those of the target, and switch readers over when all are complete."""
-    with target.update() as update:
+def replace_collections(
+    source: Source, target: Store, collections: Iterable[Collection], delivery: Delivery = Delivery()
+) -> dict[Collection, Written]:
+    """Build collections beside those of the target, and switch readers over when all are complete and delivered."""
+    with temporary_tables(target.spark), target.update() as update:
 
         def build(collection: Collection) -> Written:
             return write_documents(update, collection, build_checked(source, collection), replace=True)
 
-        return run_each(target.spark, build, collections)
+        written = run_each(target.spark, build, collections)
+        delivery.deliver(documents_of(written), update)
+        gone = {collection: each.before.join(each.documents, "id", "left_anti") for collection, each in written.items()}
+        delivery.withdraw(gone, update)
+    return written
 
 
 def import_collections(target: Store, documents: Mapping[Collection, DataFrame]) -> None:
@@ -65,8 +81,9 @@ def explain_ids(source: Source, collection: Collection, ids: DataFrame) -> DataF
 
     The status is 'missing' without a source row, 'unlinked' if that row is unused, 'invalid' or 'built'.
     """
+    valid = is_valid(collection.faults)
     built = build_checked(source, collection, ids).select(
-        "id", is_valid().alias("valid"), F.when(is_valid(), document_json(collection.schema)).alias("document")
+        "id", valid.alias("valid"), F.when(valid, document_json(collection.schema)).alias("document")
     )
     found = only_ids(collection.root_ids(source), "id", ids).withColumn("found", F.lit(True))
     status = (

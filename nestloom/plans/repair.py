@@ -4,53 +4,75 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from nestloom.catalogue import GENRES, MOVIES
+from nestloom.catalogue import COLLECTIONS, GENRES, MOVIES
 from nestloom.frames import union_tagged
 from nestloom.model import Collection, Source
 from nestloom.operators.drift import membership_changes, obsolete_ids, patch_embedded_names, recount_genres
 from nestloom.operators.nesting import distinct_ids
 from nestloom.paths import Path
-from nestloom.plans.rebuild import build_collection
+from nestloom.plans.rebuild import build_collection, retry_rejects
 from nestloom.sinks.bulk_files import delete_action, write_bulk_files
+from nestloom.sinks.delivery import Delivery
 from nestloom.sinks.documents import Written
 from nestloom.sinks.store import Store
-from nestloom.workspace import materialize, run_each
+from nestloom.workspace import materialize, run_each, temporary_tables
 
 
-def purge(source: Source, target: Store, collections: Sequence[Collection], bulk_folder: str | Path) -> DataFrame:
-    """Drop the documents of deleted or unused source rows, and write their delete actions as bulk files.
+def purge(
+    source: Source,
+    target: Store,
+    collections: Sequence[Collection],
+    bulk_folder: str | Path | None = None,
+    delivery: Delivery = Delivery(),
+) -> DataFrame:
+    """Drop the documents of deleted or unused source rows, and write their delete actions to ``bulk_folder``, if any.
 
-    Returns ``(index_name, id, reason)``. The actions are written first, so none is lost if the job stops.
+    Returns ``(index_name, id, reason)``. The actions go out before readers switch, so none is lost if the job stops.
     """
     with target.update() as update:
 
         def purge_one(collection: Collection) -> DataFrame:
-            stored = update.read(collection.table)
-            obsolete = materialize(obsolete_ids(source, collection, stored))
-            update.replace(collection.table, stored.join(obsolete, "id", "left_anti"))
+            obsolete = materialize(obsolete_ids(source, collection, update.read(collection.table)))
+            update.remove(collection.table, obsolete)
             return obsolete
 
         purged = run_each(target.spark, purge_one, collections)
         removed = union_tagged("index_name", {each.name: ids for each, ids in purged.items()})
-        write_bulk_files(removed, delete_action(), bulk_folder)
+        if bulk_folder:
+            write_bulk_files(removed, delete_action(), bulk_folder)
+        delivery.withdraw(purged, update)
     return removed
 
 
-def sync_link_changes(source: Source, target: Store) -> Written:
+def sync_link_changes(source: Source, target: Store, delivery: Delivery = Delivery()) -> Written:
     """Rebuild the stored movies that have gained or lost a credit or a genre. Links have no change time to scan."""
     changed = membership_changes(source, target.read(MOVIES.table))
-    return build_collection(source, target, MOVIES, materialize(distinct_ids(changed, "film_id")))
+    return build_collection(source, target, MOVIES, materialize(distinct_ids(changed, "film_id")), delivery)
 
 
-def refresh_embedded_names(source: Source, target: Store) -> DataFrame:
+def refresh_embedded_names(source: Source, target: Store, delivery: Delivery = Delivery()) -> DataFrame:
     """Upsert, and return, the movies in which a person or genre had an outdated name."""
     with target.update() as update:
-        return update.upsert(MOVIES.table, patch_embedded_names(source, update.read(MOVIES.table)))
+        patched = update.upsert(MOVIES.table, patch_embedded_names(source, update.read(MOVIES.table)))
+        delivery.deliver({MOVIES: patched}, update)
+    return patched
 
 
-def refresh_genre_counts(source: Source, target: Store) -> DataFrame:
+def refresh_genre_counts(source: Source, target: Store, delivery: Delivery = Delivery()) -> DataFrame:
     """Recount the links of every stored genre, change nothing else, and return the old and new counts."""
     with target.update() as update:
         recounted = materialize(recount_genres(source, update.read(GENRES.table)))
-        update.replace(GENRES.table, recounted.select(*GENRES.schema.names))
+        delivery.deliver({GENRES: update.replace(GENRES.table, recounted.select(*GENRES.schema.names))}, update)
     return recounted.select("id", "stored_count", "films_count", "distinct_films")
+
+
+def repair_all(
+    source: Source, target: Store, bulk_folder: str | Path | None = None, delivery: Delivery = Delivery()
+) -> None:
+    """Retry the rejects, rebuild the movies whose links changed, recount the genres, and :func:`purge`."""
+    with temporary_tables(target.spark):
+        for collection in COLLECTIONS:
+            retry_rejects(source, target, collection, delivery)
+        sync_link_changes(source, target, delivery)
+        refresh_genre_counts(source, target, delivery)
+        purge(source, target, COLLECTIONS, bulk_folder, delivery)

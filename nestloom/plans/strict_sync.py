@@ -19,6 +19,8 @@ from nestloom.operators.changes import dirty_ids
 from nestloom.operators.selection import only_ids, read_links
 from nestloom.operators.validation import build_checked, is_valid
 from nestloom.plans.sync import capture_changes
+from nestloom.sinks.delivery import Delivery
+from nestloom.sinks.documents import Written, documents_of, write_documents
 from nestloom.sinks.lease import lease
 from nestloom.sinks.marks import Marks
 from nestloom.sinks.store import Store
@@ -35,10 +37,12 @@ class Halt:
     safe_mark: datetime
 
 
-def run_strict_cycle(source: Source, target: Store, marks: Marks, model: Model = CATALOGUE) -> dict[str, Halt]:
-    """Upsert the documents of the edits before each table's first blocker, and report the blockers."""
+def run_strict_cycle(
+    source: Source, target: Store, marks: Marks, model: Model = CATALOGUE, delivery: Delivery = Delivery()
+) -> dict[str, Halt]:
+    """Upsert and deliver the documents of the edits before each table's first blocker, and report the blockers."""
     spark = target.spark
-    with lease(marks.folder), temporary_tables(spark):
+    with lease(marks.folder) as held, temporary_tables(spark):
         changes, scans = capture_changes(source, marks, model)
 
         def build(collection: Collection) -> DataFrame:
@@ -47,15 +51,17 @@ def run_strict_cycle(source: Source, target: Store, marks: Marks, model: Model =
         def halt(table: str) -> Halt:
             return _halt(changes[table], _blocked_ids(source, table, built), scans[table].mark_before)
 
-        def upsert(collection: Collection) -> None:
+        def upsert(collection: Collection) -> Written:
             documents = only_ids(built[collection], "id", dirty_ids(source, collection, done))
-            update.upsert(collection.table, documents.where(is_valid()).drop("faults"))
+            return write_documents(update, collection, documents)
 
         built = run_each(spark, build, model.watching(*changes).collections)
         halts = run_each(spark, halt, changes)
         done = {table: rows.where(rows.modified <= instant(halts[table].safe_mark)) for table, rows in changes.items()}
         with target.update() as update:
-            run_each(spark, upsert, built)
+            written = run_each(spark, upsert, built)
+        delivery.deliver(documents_of(written), target)
+        held.confirm()
         marks.save({table: each.safe_mark for table, each in halts.items()})
     return halts
 
@@ -64,7 +70,7 @@ def _blocked_ids(source: Source, table: str, built: Mapping[Collection, DataFram
     """The ids in ``table`` whose own document, or a document linked to them, is invalid."""
     blocked = []
     for collection, checked in built.items():
-        invalid = checked.where(~is_valid()).select("id")
+        invalid = checked.where(~is_valid(collection.faults)).select("id")
         if table == collection.root:
             blocked.append(invalid)
         elif link := collection.links.get(table):

@@ -16,14 +16,15 @@ from nestloom.catalogue import CATALOGUE, open_catalogue
 from nestloom.frames import fits_broadcast
 from nestloom.functions.timestamps import from_micros
 from nestloom.model import BEGINNING, Collection, Model, Source
-from nestloom.operators.changes import Changes, dirty_ids, scan_changes, unreached_ids
+from nestloom.operators.changes import Changes, dirty_ids, dirty_ids_of_a_load, scan_changes
+from nestloom.operators.selection import only_ids
 from nestloom.operators.validation import build_checked
 from nestloom.paths import Path
 from nestloom.sinks.delivery import Delivery
-from nestloom.sinks.documents import Written, write_documents
+from nestloom.sinks.documents import Written, documents_of, write_documents
 from nestloom.sinks.lease import lease
 from nestloom.sinks.marks import Marks
-from nestloom.sinks.store import Store, Update
+from nestloom.sinks.store import RUNS_BEFORE_FOLDING, Store, Update
 from nestloom.workspace import materialize, run_each, temporary_tables
 
 log = logging.getLogger(__name__)
@@ -69,15 +70,17 @@ def run_cycle(
     ``lookback`` rereads edits that far behind the marks. Edits after ``until`` wait for a later cycle.
     ``delivery`` passes the written documents on before the marks move.
     """
-    with lease(marks.folder), temporary_tables(target.spark):
+    with lease(marks.folder) as held, temporary_tables(target.spark):
         changes, scans = capture_changes(source, marks, model, lookback, until)
         edited = {table: rows for table, rows in changes.items() if scans[table].rows}
         unmarked = {table for table, scan in scans.items() if scan.mark_before == BEGINNING}
         with target.update() as update:
             written = refresh(source, update, model.collections, edited, unmarked)
-        if update.published:
-            delivery.deliver(written, target)
+        if update.changed:
+            delivery.deliver(documents_of(written), target)
+        held.confirm()
         marks.save({table: scan.mark_after for table, scan in scans.items()})
+        target.fold(model.tables, RUNS_BEFORE_FOLDING)
     return Cycle(scans, written)
 
 
@@ -104,15 +107,14 @@ def refresh(
     """Rebuild and upsert, once each, the documents that materialized ``changes`` reach.
 
     The ids are written out first. They then have a true size, and a small batch filters the source
-    without shuffling it. A table that is ``unmarked`` has changed almost entirely, so there the
-    small set is the one to leave out.
+    without shuffling it. A table that is ``unmarked`` has changed almost entirely, so there all
+    documents are built and the ids filter the result.
     """
 
     def rebuilt(collection: Collection) -> DataFrame | None:
         own = changes.get(collection.root)
         if own is not None and collection.root in unmarked and not fits_broadcast(own):
-            left_out = materialize(unreached_ids(source, collection, changes))
-            return build_checked(source, collection).join(left_out, "id", "left_anti")
+            return only_ids(build_checked(source, collection), "id", dirty_ids_of_a_load(source, collection, changes))
         if changes.keys() & collection.links:
             return build_checked(source, collection, materialize(dirty_ids(source, collection, changes)))
         return None if own is None else build_checked(source, collection, own)

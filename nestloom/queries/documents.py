@@ -10,13 +10,11 @@ from nestloom.model import BEGINNING, Collection, Tracked
 from nestloom.operators import browsing
 from nestloom.operators.nesting import count_links, flatten_links
 from nestloom.operators.selection import only_linked
-from nestloom.operators.validation import build_checked, valid_only
 from nestloom.plans.export import build_and_export
 from nestloom.plans.landing import land
 from nestloom.plans.rebuild import build_collection, explain_ids
 from nestloom.queries.sandbox import Sandbox, stored_collections
 from nestloom.sinks.bulk_files import bulk_requests, dump_json_lines, read_bulk_files
-from nestloom.sinks.documents import label_collection
 from nestloom.sources.dump import load_dump, write_dump
 from nestloom.workspace import materialize, run_each, write_table
 
@@ -51,11 +49,7 @@ def _build(spark: SparkSession, data_dir: str, collection: Collection) -> DataFr
 def upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all valid movies into the stored ones, and return each as 'inserted', 'replaced' or 'kept'."""
     box = Sandbox(spark, data_dir, MOVIES)
-    batch = materialize(valid_only(build_checked(box.source, MOVIES)))
-    with box.target.update() as update:
-        before = update.read(MOVIES.table)
-        merged = update.merge(MOVIES.table, batch)
-    return label_collection(merged, batch, before)
+    return build_collection(box.source, box.target, MOVIES).labelled()
 
 
 def extract_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +78,7 @@ def film_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all three collections as bulk files, and return the pairs of lines that the files hold."""
     box = Sandbox(spark, data_dir)
-    build_and_export(box.source, box.target, COLLECTIONS, box.folder / "bulk")
-    return read_bulk_files(spark, box.folder / "bulk")
+    return read_bulk_files(spark, build_and_export(box.source, COLLECTIONS, box.folder / "export"))
 
 
 def document_to_json(spark: SparkSession, data_dir: str) -> DataFrame:

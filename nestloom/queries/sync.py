@@ -17,7 +17,6 @@ from nestloom.plans.strict_sync import run_strict_cycle
 from nestloom.plans.sync import run_cycle, sync
 from nestloom.queries.sandbox import Sandbox
 from nestloom.sinks.bulk_files import all_as_json, as_json
-from nestloom.sinks.documents import label_collection
 from nestloom.sinks.marks import Marks
 
 POLL_CUTOFFS = (utc(2024, 6, 26), utc(2024, 6, 28), None)
@@ -27,11 +26,7 @@ def incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one cycle on the stored collections, and return every document as 'inserted', 'replaced' or 'kept'."""
     box = Sandbox(spark, data_dir, *COLLECTIONS, copy_marks=True)
     cycle = sync(spark, data_dir, box.target.folder, box.marks.folder)
-    labelled = {
-        each: label_collection(after, cycle.written[each].documents, cycle.written[each].before)
-        for each, after in box.collections().items()
-    }
-    return all_as_json(labelled, "outcome")
+    return all_as_json({each: written.labelled() for each, written in cycle.written.items()}, "outcome")
 
 
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:

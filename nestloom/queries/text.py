@@ -39,6 +39,13 @@ def word_boundary_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("token_type", tokens.token_type(found.term))
 
 
+def blurb_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The foreign-release blurbs as a search server would index them, in any script, with each token's kind."""
+    blurbs = spread(open_catalogue(spark, data_dir)["film_blurbs"]).select("blurb_id", F.col("blurb").alias("text"))
+    found = analysis.tokenize(blurbs, tokens.word_boundary_tokens)
+    return found.withColumn("token_type", tokens.token_type(found.term))
+
+
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of titles and descriptions that are stop words in neither language."""
     source = open_catalogue(spark, data_dir)

@@ -60,6 +60,13 @@ def read_bulk_files(spark: SparkSession, folder: str | Path) -> DataFrame:
     )
 
 
+def read_delete_files(spark: SparkSession, folder: str | Path) -> DataFrame:
+    """``(index_name, id, action_line)`` from written files of delete actions."""
+    lines = spark.read.text(str(folder), recursiveFileLookup=True)
+    address = (F.get_json_object("value", f"$.delete.{name}") for name in ("_index", "_id"))
+    return lines.select(*address, "value").toDF("index_name", "id", "action_line")
+
+
 def bulk_requests(collection: Collection, documents: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     """Cut a collection, in id order, into requests of ``size`` documents, each with its whole ``payload``.
 

@@ -1,33 +1,48 @@
-"""Pass written documents on to a search server, directly or as files."""
+"""Pass written and removed documents on to a search server, directly or as files."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark.sql import DataFrame
+
+from nestloom.frames import union_tagged
 from nestloom.model import Collection
-from nestloom.sinks.bulk_files import all_as_json, index_action, write_bulk_files
-from nestloom.sinks.documents import Written
+from nestloom.sinks.bulk_files import all_as_json, delete_action, index_action, write_bulk_files
 from nestloom.sinks.search_server import SearchServer
 from nestloom.sinks.store import Store, Update
 
+DELETES_SUFFIX = "-deletes"
+
 
 @dataclass(frozen=True)
 class Delivery:
     """Where documents go besides the target: to a ``server``, to an ``outbox`` of bulk files, both or neither.
 
     Each delivery makes one folder in the outbox, named after its time, so that they can be sent in order.
+    Every job delivers before it records progress, so one that fails in between delivers again when it is rerun.
     """
 
     server: SearchServer | None = None
     outbox: str | None = None
 
-    def deliver(self, written: Mapping[Collection, Written], target: Store | Update) -> None:
-        """``target`` keeps the documents that the server refuses."""
+    def deliver(self, documents: Mapping[Collection, DataFrame], target: Store | Update) -> None:
+        """Store documents. ``target`` keeps those that the server refuses."""
+        if self.outbox:
+            write_bulk_files(all_as_json(documents), index_action(), self._next_folder())
+        if self.server:
+            self.server.create_indexes(documents)
+            self.server.send(all_as_json(documents), target)
+
+    def withdraw(self, ids: Mapping[Collection, DataFrame], target: Store | Update) -> None:
+        """Delete the documents with these ids."""
         if not (self.server or self.outbox):
             return
-        documents = all_as_json({collection: each.documents for collection, each in written.items()})
+        removed = union_tagged("index_name", {each.name: rows.select("id") for each, rows in ids.items()})
         if self.outbox:
-            write_bulk_files(documents, index_action(), f"{self.outbox}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}")
+            write_bulk_files(removed, delete_action(), self._next_folder() + DELETES_SUFFIX)
         if self.server:
-            self.server.create_indexes(written)
-            self.server.send(documents, target)
+            self.server.send(removed, target, delete_action())
+
+    def _next_folder(self) -> str:
+        return f"{self.outbox}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"

@@ -1,5 +1,6 @@
 """Write built documents: the valid ones to their collection and the others to its reject table."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,14 +23,19 @@ class Written:
         """The written documents, each with its ``outcome``."""
         return with_outcome(self.documents, self.before)
 
+    def labelled(self) -> DataFrame:
+        """The whole collection after an upsert: :meth:`outcomes`, and the other documents as 'kept'."""
+        kept = self.before.join(self.documents.select("id"), "id", "left_anti")
+        return self.outcomes().unionByName(kept.withColumn("outcome", F.lit("kept")))
+
 
 def write_documents(
     update: Update, collection: Collection, checked: DataFrame | None, replace: bool = False
 ) -> Written:
-    """Upsert documents that carry their ``faults``; ``None`` stands for none and starts no job.
+    """Upsert documents that carry their faults; ``None`` stands for none and starts no job.
 
-    An invalid document leaves any older document with its id in place. With ``replace``,
-    nothing older is carried over at all.
+    A valid document retires any reject with its id. An invalid one leaves any older document with
+    its id in place. With ``replace``, nothing older is carried over at all.
     """
     before = update.read(collection.table)
     tables = [collection.table, collection.rejects]
@@ -37,8 +43,16 @@ def write_documents(
         (update.clear if replace else update.create)(table)
     if checked is None:
         return Written(before, *(update.store.combine(table, []) for table in tables))
-    destination = F.when(is_valid(), collection.table.name).otherwise(collection.rejects.name)
-    return Written(before, *update.route(checked, destination, tables))
+    had_rejects = bool(update.run.folders[collection.rejects.name])
+    destination = F.when(is_valid(collection.faults), collection.table.name).otherwise(collection.rejects.name)
+    documents, rejects = update.route(checked, destination, tables)
+    if had_rejects:
+        update.remove(collection.rejects, documents)
+    return Written(before, documents, rejects)
+
+
+def documents_of(written: Mapping[Collection, Written]) -> dict[Collection, DataFrame]:
+    return {collection: each.documents for collection, each in written.items()}
 
 
 def with_outcome(written: DataFrame, before: DataFrame) -> DataFrame:
@@ -48,5 +62,5 @@ def with_outcome(written: DataFrame, before: DataFrame) -> DataFrame:
 
 
 def label_collection(after: DataFrame, written: DataFrame, before: DataFrame) -> DataFrame:
-    """A whole collection after a write, with ``outcome`` 'kept' for the documents that were not written."""
+    """A whole collection after several writes, with ``outcome`` 'kept' for the documents that were not written."""
     return after.join(with_outcome(written.select("id"), before), "id", "left").fillna({"outcome": "kept"})

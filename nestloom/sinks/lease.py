@@ -1,48 +1,75 @@
 """A lease file that keeps two runs from working on the same state at once."""
 
+import logging
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 from threading import Event, Thread
 
-from py4j.protocol import Py4JJavaError
+from py4j.protocol import Py4JError, Py4JJavaError
 
 from nestloom.paths import Path
 
+log = logging.getLogger(__name__)
+
+RENEWALS_PER_EXPIRY = 8
+
 
 class AlreadyRunning(RuntimeError):
     """Another run holds the lease."""
 
 
+class LeaseLost(RuntimeError):
+    """The lease has lapsed or passed to another run, so this one must not record any progress."""
+
+
+class Lease:
+    def __init__(self, folder: Path, expiry: timedelta):
+        self._folder, self._seconds = folder, expiry.total_seconds()
+        newest = folder.last("[0-9]*")
+        if newest and time.time() - newest.modified_at() < self._seconds:
+            raise AlreadyRunning(f"{newest} is held by another run")
+        self.file = folder / f"{int(newest.name) + 1 if newest else 1:010d}"
+        self._valid_until = time.monotonic() + self._seconds
+        try:
+            self.file.write_text("")
+        except Py4JJavaError as failure:
+            if self.file.exists():
+                raise AlreadyRunning(f"{self.file} has just been taken by another run") from failure
+            raise
+
+    def confirm(self) -> None:
+        """Raise unless the lease has been held without a gap."""
+        newest = self._folder.last("[0-9]*")
+        if time.monotonic() > self._valid_until or not newest or newest.name != self.file.name:
+            raise LeaseLost(f"{self.file} is no longer held")
+
+    def renew_until(self, finished: Event) -> None:
+        """A failed renewal is tried again at the next turn. A lease that has lapsed is never revived."""
+        while not finished.wait(self._seconds / RENEWALS_PER_EXPIRY) and (now := time.monotonic()) < self._valid_until:
+            try:
+                self.file.write_text("", overwrite=True)
+            except (Py4JError, OSError):
+                log.warning("could not renew %s", self.file, exc_info=True)
+            else:
+                if time.monotonic() < self._valid_until:
+                    self._valid_until = now + self._seconds
+
+
 @contextmanager
-def lease(folder: Path, expiry: timedelta = timedelta(minutes=2)) -> Iterator[None]:
+def lease(folder: Path, expiry: timedelta = timedelta(minutes=2)) -> Iterator[Lease]:
     """Hold the lease on ``folder`` for the length of the block.
 
     The holder renews its file in the background and removes it at the end. The file of a killed
     run expires; it is left where it is, and the next run takes the following number.
     """
-    newest = (folder / "leases").last("[0-9]*")
-    if newest and time.time() - newest.modified_at() < expiry.total_seconds():
-        raise AlreadyRunning(f"{newest} is held by another run")
-    own = folder / f"leases/{int(newest.name) + 1 if newest else 1:010d}"
-    try:
-        own.write_text("")
-    except Py4JJavaError as failure:
-        if own.exists():
-            raise AlreadyRunning(f"{own} has just been taken by another run") from failure
-        raise
-    finished = Event()
-
-    def renew() -> None:
-        while not finished.wait(expiry.total_seconds() / 4):
-            own.write_text("", overwrite=True)
-
-    renewal = Thread(target=renew, daemon=True)
+    held, finished = Lease(folder / "leases", expiry), Event()
+    renewal = Thread(target=held.renew_until, args=[finished], daemon=True)
     renewal.start()
     try:
-        yield
+        yield held
     finally:
         finished.set()
         renewal.join()
-        own.remove()
+        held.file.remove()

@@ -12,7 +12,7 @@ from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from nestloom.model import Collection, Table
 from nestloom.operators.paging import PAGE_SIZE
@@ -62,10 +62,11 @@ class SearchServer:
             if status != HTTPStatus.OK and b"resource_already_exists" not in body:
                 raise ConnectionError(f"index {collection.name} was not created: {body.decode()}")
 
-    def send(self, documents: DataFrame, target: Store | Update) -> DataFrame:
+    def send(self, documents: DataFrame, target: Store | Update, action: Column | None = None) -> DataFrame:
         """Send ``(index_name, id, document)`` rows. Those that the server refuses go to ``REFUSED`` and are returned.
 
-        A document replaces its id, so a task that Spark runs again does no harm.
+        Earlier refusals of the same ids are retired. ``action`` gives the bulk lines, by default those that
+        store the document. An action replaces or deletes by id, so a task that Spark runs again does no harm.
         """
 
         def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,8 +75,11 @@ class SearchServer:
                 if refused := self._send_request(list(request)):
                     yield pa.RecordBatch.from_pylist(refused)
 
-        actions = documents.select("index_name", documents.id.cast("string"), index_action().alias("lines"))
-        return target.upsert(REFUSED, actions.repartition(self.connections).mapInArrow(send_all, REFUSED.schema))
+        lines = index_action() if action is None else action
+        actions = documents.select("index_name", documents.id.cast("string"), lines.alias("lines"))
+        with target.update() as update:
+            update.remove(REFUSED, actions)
+            return update.upsert(REFUSED, actions.repartition(self.connections).mapInArrow(send_all, REFUSED.schema))
 
     def _send_request(self, rows: list[dict]) -> list[dict]:
         """Send until each row is stored or refused. A busy server may put off single items of a request."""
@@ -85,7 +89,7 @@ class SearchServer:
             status, body = self._call("POST", "_bulk?filter_path=items.*.status,items.*.error", payload, "x-ndjson")
             if status != HTTPStatus.OK:
                 raise ConnectionError(f"a bulk request failed with status {status}: {body.decode()}")
-            answers = [(row, item["index"]) for row, item in zip(rows, json.loads(body)["items"], strict=True)]
+            answers = [(row, *item.values()) for row, item in zip(rows, json.loads(body)["items"], strict=True)]
             refused += [
                 {"index_name": row["index_name"], "id": row["id"], "error": json.dumps(answer["error"])}
                 for row, answer in answers

@@ -1,87 +1,79 @@
 """Upserts on plain Parquet.
 
-Every write goes to a new folder, a *layer*, so an upsert costs as much as its batch and no file
-is ever overwritten. A small numbered JSON file lists the layers of each table; adding the next
-such file switches readers over, for all tables of an update at once. Reading a keyed table
-anti-joins each layer with the keys of the newer ones, and layers are merged as they pile up.
+A table is a *base* folder and one folder for each *run* that has written to it since, so an upsert costs as much
+as its batch and no data file is overwritten. One small file names the folders as the last complete run left them.
+Replacing it switches readers over, for all tables at once. :meth:`Store.fold` merges the runs into a new base.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
 
-from nestloom.frames import literal_table, union_all
+from nestloom.frames import literal_table, union_all, unused_name
+from nestloom.functions.timestamps import utc_day
 from nestloom.model import Table
 from nestloom.paths import Path
-from nestloom.schema import SchemaMismatch
+from nestloom.schema import SchemaMismatch, record
+from nestloom.sinks.lease import lease
 
-
-class ConcurrentUpdate(RuntimeError):
-    """Another writer published while this update was being written."""
+DAY = "utc_day"
+# Jobs that run again and again fold a table when it has this many runs, which keeps its reading cheap.
+RUNS_BEFORE_FOLDING = 32
 
 
 @dataclass
-class Version:
-    """What readers see: each table's schema and layers, and the last batch applied by each stream."""
+class Run:
+    """What a complete run left: each table's base and run folders, and the last batch applied by each stream."""
 
-    number: int = 0
-    schemas: dict[str, str] = field(default_factory=dict)
-    layers: dict[str, list[str]] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
 
 class Store:
-    """The tables under one folder."""
+    """The tables under one folder. There may be any number of readers, and one writer at a time."""
 
-    def __init__(self, spark: SparkSession, folder: str | Path, max_layers: int = 8):
+    def __init__(self, spark: SparkSession, folder: str | Path):
         self.spark = spark
         self.folder = Path(spark, folder)
-        self.max_layers = max_layers
+        self.pointer = self.folder / "last_run.json"
+        self._confirmed: set[tuple[str, str]] = set()
 
-    def version(self) -> Version:
-        newest = (self.folder / "versions").last("*.json")
-        return Version(**json.loads(newest.read_text())) if newest else Version()
+    def last_run(self) -> Run:
+        return Run(**json.loads(self.pointer.read_text())) if self.pointer.exists() else Run()
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; later updates do not change the result. A missing table is empty."""
-        return self.combine(table, self.version().layers.get(table.name, []))
-
-    def combine(self, table: Table, layers: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
-        """The rows of ``layers``, given oldest first, that no newer one among them replaces; all or only ``keys``."""
+        return self.combine(table, self.last_run().folders.get(table.name, []))
 
-        def scan(names: Sequence[str]) -> DataFrame:
-            rows = self.spark.read.schema(table.schema).parquet(*(str(self.folder / name) for name in names))
-            return rows if keys is None else rows.join(keys, list(table.key), "left_semi")
-
-        if not layers:
+    def combine(
+        self, table: Table, folders: Sequence[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Each key's rows from the latest of ``folders`` that has it. ``narrow`` may drop keys at the scans."""
+        if not folders:
             return literal_table(self.spark, [], table.schema)
-        if not table.key:
-            return scan(layers)
-        older = [
-            scan([layer]).join(scan(layers[place:]).select(*table.key), list(table.key), "left_anti")
-            for place, layer in enumerate(layers[:-1], start=1)
-        ]
-        return union_all([scan(layers[-1:]), *older])
-
-    def unused_folders(self) -> list[Path]:
-        """The data folders that the current version does not need. Older readers or a running update still might."""
-        version = self.version()
-        used = {layer.split("/")[1] for layers in version.layers.values() for layer in layers}
-        return [each for table in version.layers for each in (self.folder / table).children() if each.name not in used]
+        schema = record(*table.schema, **({DAY: DateType()} if table.by_day else {}))
+        scans = (self.spark.read.schema(schema).parquet(str(self.folder / name)) for name in folders)
+        base, *runs = (narrow(rows).select(*table.schema.names) for rows in scans)
+        if not (table.key and runs):
+            return union_all([base, *runs])
+        return _latest(runs, table).unionByName(_by_key(base, union_all(runs), table, "left_anti"))
 
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Writes that become visible together when the block ends, and not at all if it fails."""
-        update = Update(self)
-        yield update
-        update.publish()
+        with lease(self.folder / "writer") as held:
+            update = Update(self)
+            yield update
+            held.confirm()
+            update.publish()
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         with self.update() as update:
@@ -91,55 +83,89 @@ class Store:
         with self.update() as update:
             return update.replace(table, rows)
 
+    def fold(self, tables: Iterable[Table], min_runs: int = 1) -> None:
+        """Rewrite each of ``tables`` that has ``min_runs`` runs or more as a single base."""
+        folders = self.last_run().folders
+        if due := [table for table in tables if len(folders.get(table.name, [])) > min_runs]:
+            with self.update() as update:
+                for table in due:
+                    update.create(table)
+                    update.replace(table, update.read(table))
+
+    def unused_folders(self) -> list[Path]:
+        """The data folders that no table needs now. Older readers or a running update still might."""
+        used = {name.split("/")[1] for names in self.last_run().folders.values() for name in names}
+        return [each for each in (self.folder / "data").children() if each.name not in used]
+
+    def confirm_schema(self, table: Table, folder: str, known: StructType | None = None) -> None:
+        """Raise unless the files in ``folder`` have the columns of ``table``. Each folder is looked at once."""
+        if (entry := (folder, table.schema.simpleString())) not in self._confirmed:
+            stored = known or self.spark.read.parquet(str(self.folder / folder)).schema
+            _require_schema(table, record(*(stored[name] for name in table.schema.names if name in stored.names)))
+            self._confirmed.add(entry)
+
 
 class Update:
     """Writes that are not visible yet. Different tables may be written from different threads."""
 
     def __init__(self, store: Store):
         self.store = store
-        self.version = store.version()
-        self.published = False
-        self._original = asdict(self.version)
-        self._touched: dict[str, Table] = {}
+        self.run = store.last_run()
+        self.tables: dict[str, Table] = {}
+        self._original = asdict(self.run)
+
+    @property
+    def changed(self) -> bool:
+        return asdict(self.run) != self._original
+
+    def update(self) -> nullcontext[Update]:
+        """This same update, so that a step can be given either a store or an update that is under way."""
+        return nullcontext(self)
 
     def read(self, table: Table) -> DataFrame:
         """The table with the writes of this update so far."""
-        return self.store.combine(table, self.version.layers.get(table.name, []))
+        return self.store.combine(table, self.run.folders.get(table.name, []))
+
+    def read_days(self, table: Table, batch: DataFrame) -> DataFrame:
+        """The rows of a table that is divided ``by_day``, for the days that occur in ``batch``."""
+        return self.store.combine(table, self.run.folders.get(table.name, []), _on_days_of(batch, table))
 
     def look_up(self, table: Table, batch: DataFrame) -> DataFrame:
-        """The rows with the keys that occur in ``batch``. A small batch filters each layer before any shuffle."""
-        return self.store.combine(table, self.version.layers.get(table.name, []), batch.select(*table.key).distinct())
+        """The rows with the keys that occur in ``batch``. A small batch filters each folder before any shuffle."""
+        keys, on_days = batch.select(*table.key).distinct(), _on_days_of(batch, table)
+        folders = self.run.folders.get(table.name, [])
+        return self.store.combine(table, folders, lambda rows: _by_key(on_days(rows), keys, table, "left_semi"))
 
     def create(self, table: Table) -> None:
-        """Add an empty table if it is missing. An existing one must have the same schema."""
-        recorded = self.version.schemas.setdefault(table.name, table.schema.simpleString())
-        _require_schema(table.name, recorded, table.schema)
-        self.version.layers.setdefault(table.name, [])
-        self._touched[table.name] = table
+        """Add an empty table if it is missing. The files of an existing one must have its columns."""
+        if folders := self.run.folders.setdefault(table.name, []):
+            self.store.confirm_schema(table, folders[0])
+        self.tables[table.name] = table
 
     def clear(self, table: Table) -> None:
         """Start the table again without rows. This is the one way to change its schema."""
-        self.version.schemas.pop(table.name, None)
-        self.version.layers[table.name] = []
-        self.create(table)
+        self.run.folders[table.name] = []
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` as a layer, and return them as written."""
+        """Write ``rows`` to a folder of their own, and return them as written."""
         self.create(table)
-        layer = self._write(table, rows)
-        self.version.layers[table.name].append(layer)
-        return self.store.combine(table, [layer])
+        _require_schema(table, rows.schema)
+        folder = _new_folder()
+        if table.by_day:
+            rows.withColumn(DAY, utc_day(table.by_day)).write.parquet(str(self.store.folder / folder), partitionBy=DAY)
+        else:
+            rows.write.parquet(str(self.store.folder / folder))
+        return self._add(table, folder, rows.schema)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         self.clear(table)
         return self.upsert(table, rows)
 
-    def merge(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Upsert by rewriting the table as one layer, which suits a batch about as large as the table."""
-        self.create(table)
-        _require_schema(table.name, table.schema.simpleString(), rows.schema)
-        kept = self.read(table).join(rows.select(*table.key), list(table.key), "left_anti")
-        return self.replace(table, rows.unionByName(kept))
+    def remove(self, table: Table, keys: DataFrame) -> None:
+        """Rewrite the table without the rows whose key is in ``keys``, if it has any."""
+        if self.run.folders.get(table.name) and not _by_key(self.read(table), keys, table, "left_semi").isEmpty():
+            self.create(table)
+            self.replace(table, _by_key(self.read(table), keys, table, "left_anti"))
 
     def route(
         self, rows: DataFrame, table_name: Column, tables: Sequence[Table], also: Table | None = None
@@ -150,54 +176,53 @@ class Update:
         """
         for table in [*tables, also] if also else tables:
             self.create(table)
-            _require_schema(table.name, table.schema.simpleString(), rows.select(*table.schema.names).schema)
-        folder = _layer_name(also or tables[0])
-        rows.withColumn("table", table_name).write.parquet(str(self.store.folder / folder), partitionBy="table")
-        written = []
-        for table in tables:
-            layer = f"{folder}/table={table.name}"
-            layers = [layer] if (self.store.folder / layer).exists() else []
-            self.version.layers[table.name] += layers
-            if also:
-                self.version.layers[also.name] += layers
-            written.append(self.store.combine(table, layers))
-        return written
+            _require_schema(table, rows.select(*table.schema.names).schema)
+        folder, column = _new_folder(), unused_name("table", rows.columns)
+        rows.withColumn(column, table_name).write.parquet(str(self.store.folder / folder), partitionBy=column)
+        if also:
+            self._add(also, folder, rows.schema)
+        return [self._add(table, f"{folder}/{column}={table.name}", rows.schema) for table in tables]
 
     def publish(self) -> None:
-        for table in self._touched.values():
-            if len(self.version.layers[table.name]) > self.store.max_layers:
-                self._compact(table)
-        if asdict(self.version) == self._original:
-            return
-        self.version.number += 1
-        draft = self.store.folder / f"versions/{uuid4().hex}.draft"
-        draft.write_text(json.dumps(asdict(self.version), indent=1))
-        try:
-            draft.rename(self.store.folder / f"versions/{self.version.number:010d}.json")
-        except FileExistsError as taken:
-            raise ConcurrentUpdate(f"{self.store.folder} was updated by another writer") from taken
-        self.published = True
-
-    def _compact(self, table: Table) -> None:
-        """Merge the newest layers, going back only while a layer is not much larger than those after it."""
-        layers = self.version.layers[table.name]
-        sizes = [(self.store.folder / layer).size() for layer in layers]
-        first = self.store.max_layers - 1
-        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
-            first -= 1
-        layers[first:] = [self._write(table, self.store.combine(table, layers[first:]))]
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        _require_schema(table.name, table.schema.simpleString(), rows.schema)
-        layer = _layer_name(table)
-        rows.write.parquet(str(self.store.folder / layer))
-        return layer
-
-
-def _layer_name(table: Table) -> str:
-    return f"{table.name}/{uuid4().hex}"
-
-
-def _require_schema(name: str, expected: str, actual: StructType) -> None:
-    if actual.simpleString() != expected:
-        raise SchemaMismatch(f"{name} holds {expected}, not {actual.simpleString()}")
+        if self.changed:
+            self.store.pointer.replace_text(json.dumps(asdict(self.run), indent=1))
+
+    def _add(self, table: Table, folder: str, schema: StructType) -> DataFrame:
+        """Append a folder to the table, unless a partitioned write left it without files, and return its rows."""
+        if not (self.store.folder / folder).last("{part-*,*=*}"):
+            return self.store.combine(table, [])
+        self.store.confirm_schema(table, folder, schema)
+        self.run.folders[table.name].append(folder)
+        return self.store.combine(table, [folder])
+
+
+def _new_folder() -> str:
+    return f"data/{uuid4().hex}"
+
+
+def _latest(runs: Sequence[DataFrame], table: Table) -> DataFrame:
+    if len(runs) == 1:
+        return runs[0]
+    age = unused_name("age", table.schema.names)
+    aged = union_all(rows.withColumn(age, F.lit(number)) for number, rows in enumerate(reversed(runs)))
+    ranked = aged.withColumn(age, F.rank().over(Window.partitionBy(*table.key).orderBy(age)))
+    return ranked.where(F.col(age) == 1).drop(age)
+
+
+def _by_key(rows: DataFrame, keys: DataFrame, table: Table, how: str) -> DataFrame:
+    """A semi or anti join on the table's key, in which null is a value like any other."""
+    names = [unused_name(f"key_{place}", rows.columns) for place in range(len(table.key))]
+    same = [F.col(own).eqNullSafe(F.col(other)) for own, other in zip(table.key, names)]
+    return rows.join(keys.select(*table.key).toDF(*names), same, how)
+
+
+def _on_days_of(batch: DataFrame, table: Table) -> Callable[[DataFrame], DataFrame]:
+    if not table.by_day:
+        return lambda rows: rows
+    days = [day for (day,) in batch.select(F.unix_date(utc_day(table.by_day))).distinct().collect()]
+    return lambda rows: rows.where(F.unix_date(DAY).isin(days) | F.isnull(DAY))
+
+
+def _require_schema(table: Table, actual: StructType) -> None:
+    if actual.simpleString() != table.schema.simpleString():
+        raise SchemaMismatch(f"{table.name} is declared as {table.schema.simpleString()}, not {actual.simpleString()}")

@@ -2,16 +2,19 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from itertools import pairwise
+from itertools import batched, pairwise
 from uuid import UUID
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructType
 
+from nestloom.frames import union_all
 from nestloom.schema import SchemaMismatch, is_uuid
+from nestloom.workspace import table_folder
 
-MAX_LISTED_IDS = 2000
+IDS_PER_QUERY = 1000
+CONNECTIONS = 16
 
 
 class DeclaredSource(ABC):
@@ -74,7 +77,7 @@ class JdbcSource(DeclaredSource):
         url: str,
         schemas: Mapping[str, StructType],
         namespace: str = "content",
-        partitions: int = 16,
+        partitions: int = CONNECTIONS,
         options: Mapping[str, str] | None = None,
     ):
         super().__init__(spark, schemas)
@@ -87,11 +90,21 @@ class JdbcSource(DeclaredSource):
         return self._declared(table, self.partitions)
 
     def look_up(self, table: str, key: str, ids: DataFrame) -> DataFrame:
-        """Up to ``MAX_LISTED_IDS`` are sent as an ``IN`` list, which an index can answer. More read the whole table."""
-        listed = ids.select("id").take(MAX_LISTED_IDS + 1)
-        if len(listed) > MAX_LISTED_IDS:
-            return self[table]
-        return self._declared(table, partitions=1).where(F.col(key).isin([row.id for row in listed]))
+        """Fetch just the rows of any number of ids, by ``IN`` lists that an index can answer, into a Parquet table.
+
+        Spark's JDBC reader takes its conditions from the application. So the ids are streamed through it in waves
+        of one list per connection, and it never holds more than one partition of them.
+        """
+        literal = F.col("id").cast("string")
+        if not isinstance(ids.schema["id"].dataType, NumericType):
+            literal = F.concat(F.lit("'"), F.regexp_replace(literal, r"['\\]", r"\\$0"), F.lit("'"))
+        literals = (text for (text,) in ids.select(literal).dropna().distinct().toLocalIterator())
+        rows, folder = self._declared(table, partitions=1), table_folder(self.spark)
+        folder.make_folder()
+        for wave in batched(batched(literals, IDS_PER_QUERY), self.partitions):
+            found = union_all(rows.where(f"`{key}` IN ({', '.join(listed)})") for listed in wave)
+            found.write.parquet(str(folder), mode="append")
+        return self.spark.read.schema(rows.schema).parquet(str(folder))
 
     def actual_schema(self, table: str) -> StructType:
         return self._read(table, partitions=1).schema

@@ -28,11 +28,13 @@ WRITE_SLOTS = Table(
     "write_slots",
     record(source_table=STRING, id=STRING, slot=TIMESTAMP, last_write=TIMESTAMP, next_write=TIMESTAMP),
     tuple(SLOT),
+    by_day="slot",
 )
 ALERTS = Table(
     "alerts",
-    record(change_id=LONG, source_table=STRING, id=STRING, received_at=TIMESTAMP, closed=BOOLEAN),
+    record(change_id=LONG, source_table=STRING, id=STRING, received_at=TIMESTAMP, slot=TIMESTAMP, closed=BOOLEAN),
     ("change_id",),
+    by_day="slot",
 )
 
 
@@ -58,12 +60,13 @@ def watch_unserved(
         written = accumulate(update, WRITE_SLOTS, writes, *extremes)
 
         raised = arrived.join(materialize(update.look_up(WRITE_SLOTS, arrived)), SLOT, "left").where(~served)
-        closed = open_alerts(update).withColumn("slot", slot).join(written, SLOT).where(served)
-        update.upsert(ALERTS, raised.unionByName(closed).select(*NOTICE, served.alias("closed")))
+        waiting = update.read_days(ALERTS, written).where(~F.col("closed")).drop("closed")
+        closed = waiting.join(written, SLOT).where(served)
+        update.upsert(ALERTS, raised.unionByName(closed).select(*NOTICE, "slot", served.alias("closed")))
 
     return maintain(events, target, ALERTS.name, step, interval)
 
 
-def open_alerts(target: Store | Update) -> DataFrame:
+def open_alerts(target: Store) -> DataFrame:
     """The notices that are unserved as far as both streams have been read."""
-    return target.read(ALERTS).where(~F.col("closed")).drop("closed")
+    return target.read(ALERTS).where(~F.col("closed")).select(*NOTICE)

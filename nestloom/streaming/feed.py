@@ -1,6 +1,6 @@
 """Tables kept up to date from a stream of change notices.
 
-By default no job has a watermark, so no notice is dropped for being late. Each starts with a
+No job has a watermark, so no notice is dropped for being late. Each starts with a
 streaming aggregate, which combines the notices of a busy row before the shuffle and passes on
 only the groups that a batch has touched.
 """
@@ -28,6 +28,7 @@ CHANGE_RATES = Table(
     "change_rates",
     record(source_table=STRING, window_start=TIMESTAMP, deliveries=LONG, versions=LONG, ids=LONG),
     ("source_table", "window_start"),
+    by_day="window_start",
 )
 REBUILD_QUEUE = Table(
     "rebuild_queue", record(id=STRING, causes=LONG, dirty_since=TIMESTAMP, latest_change=TIMESTAMP), ("id",)
@@ -44,21 +45,12 @@ def first_deliveries(notices: DataFrame) -> DataFrame:
     return with_batch_time(notices).groupBy(*VERSION).agg(is_new()).where("is_new").drop("is_new")
 
 
-def forward_new_versions(
-    notices: DataFrame, target: Store, interval: timedelta | None = None, remember_for: timedelta | None = None
-) -> StreamingQuery:
-    """Append each version to ``VERSIONS`` once, however often and however late it is delivered.
-
-    For a feed that promises a limit on both, ``remember_for`` bounds the state: versions are
-    forgotten that long after they arrive, and notices that lag further behind are dropped.
-    """
+def forward_new_versions(notices: DataFrame, target: Store, interval: timedelta | None = None) -> StreamingQuery:
+    """Append each version to ``VERSIONS`` once, however often and however late it is delivered."""
 
     def step(batch: DataFrame, update: Update) -> None:
         update.upsert(VERSIONS, batch.select(*VERSION))
 
-    if remember_for:
-        watermarked = notices.withWatermark("received_at", f"{remember_for.total_seconds()} seconds")
-        return maintain(watermarked.dropDuplicatesWithinWatermark(VERSION), target, VERSIONS.name, step, interval)
     return maintain(first_deliveries(notices), target, VERSIONS.name, step, interval)
 
 

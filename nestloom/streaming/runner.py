@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from nestloom.model import Table
 from nestloom.paths import Path
-from nestloom.sinks.store import Store, Update
+from nestloom.sinks.store import RUNS_BEFORE_FOLDING, Store, Update
 from nestloom.workspace import is_single_machine, temporary_tables
 
 Step = Callable[[DataFrame, Update], object]
@@ -37,12 +37,13 @@ def maintain(stream: DataFrame, target: Store, name: str, step: Step, interval:
     def apply(batch: DataFrame, batch_no: int) -> None:
         stream_id = f"{name}:{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
         with temporary_tables(spark), target.update() as update:
-            if update.version.batches.get(stream_id, -1) >= batch_no:
+            if update.run.batches.get(stream_id, -1) >= batch_no:
                 # Spark saves the state of a batch only if its rows are read.
                 batch.write.format("noop").mode("append").save()
             else:
                 step(batch, update)
-                update.version.batches[stream_id] = batch_no
+                update.run.batches[stream_id] = batch_no
+        target.fold(update.tables.values(), RUNS_BEFORE_FOLDING)
 
     trigger = {"processingTime": f"{interval.total_seconds()} seconds"} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)

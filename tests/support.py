@@ -81,9 +81,9 @@ def ids_of(result: DataFrame) -> list[str]:
     return [row[0] for row in rows_of(result.select("id"))]
 
 
-def run_sql(folder: str | Path, sql: str) -> pa.Table:
+def run_sql(folder: str | Path, sql: str, tables: Iterable[str] = tuple(ALL_SCHEMAS)) -> pa.Table:
     with duckdb.connect() as database:
-        for name in ALL_SCHEMAS:
+        for name in tables:
             database.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return database.sql(sql).to_arrow_table()
 

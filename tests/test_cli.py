@@ -3,11 +3,12 @@ from datetime import timedelta
 
 import pytest
 
-from nestloom.catalogue import MOVIES, PERSONS
+from nestloom.catalogue import GENRES, MOVIES, PERSONS
 from nestloom.cli import duration, run_command
 from nestloom.sinks.bulk_files import read_bulk_files
 from nestloom.sinks.index_definitions import index_definition
 from nestloom.sinks.lease import lease
+from nestloom.sinks.store import Store
 from tests.odd_catalogue import f1, f2, p1
 from tests.support import ids_of, june, rows_of
 
@@ -35,13 +36,21 @@ def test_from_taking_over_state_to_export(spark, source, target, marks, tmp_path
     assert marks.load()["film_work"] == june(27)
 
     source.delete("film_work", f2)
-    assert run("repair", "source", "target", output=tmp_path / "deletes") == 0
+    assert run("repair", "source", "target", deletes=tmp_path / "deletes", outbox=tmp_path / "outbox") == 0
+    assert run("replay", target=tmp_path / "replica", input=tmp_path / "outbox") == 0
+    assert ids_of(Store(spark, tmp_path / "replica").read(GENRES.table)) == ids_of(target.read(GENRES.table))
     assert run("apply", "target", input=f"{source.folder}/bulk_items.parquet") == 0
     assert (p1, "Second") in rows_of(target.read(PERSONS.table))
     source["change_feed"].write.parquet(str(tmp_path / "inbox"))
     assert run("stream", "source", "target", input=tmp_path / "inbox", interval=0) == 0
     assert (p1, "Ann Lee") in rows_of(target.read(PERSONS.table))
 
+    assert run("fold", "target") == 0
+    assert len(target.last_run().folders[PERSONS.name]) == 1
+    assert run("restore", "target", output=tmp_path / "restored") == 0
+    assert run("extract", "source", "state", output=tmp_path / "needed", connections=2) == 0
+    assert [len(list((tmp_path / name).iterdir())) for name in ("restored", "needed")] == [5, 5]
+
     assert run("export", "target", output=tmp_path / "bulk") == 0
     exported = ids_of(read_bulk_files(spark, tmp_path / "bulk"))
     assert f1 in exported and f2 not in exported

@@ -1,6 +1,7 @@
 from nestloom.catalogue import MOVIES
 from nestloom.model import Collection
 from nestloom.operators.validation import build_checked
+from nestloom.plans.rebuild import build_collection
 from nestloom.schema import DOUBLE, INT, nested, number, record, text, text_list, uuid
 from tests.odd_catalogue import f1, f2, g1, g2, p1, p2, p3
 from tests.support import frame, rows_of
@@ -46,3 +47,20 @@ def test_a_missing_column_is_a_fault_unless_it_has_a_default(spark):
     schema = record(uuid("id"), number("score", DOUBLE, default=0), text("name"), text_list("tags"))
     collection = Collection("things", schema, lambda *_: frame(spark, [(f1,)], "id string"), "things")
     assert rows_of(build_checked({}, collection)) == [(f1, 0.0, None, None, ("name", "tags"))]
+
+
+def test_ids_become_canonical_and_malformed_ones_are_rejected(spark):
+    schema = record(uuid("id"), nested("parts", uuid("id")))
+    rows = [(f1.upper(), [{"id": f"urn:uuid:{p1}"}, {"id": p2.replace("-", "")}]), (f"{{{f2}}}", [{"id": p1[:-1]}])]
+    collection = Collection("things", schema, lambda *_: frame(spark, rows, schema), "things")
+    assert rows_of(build_checked({}, collection)) == [(f1, ((p1,), (p2,)), ()), (f2, ((p1[:-1],),), ("parts",))]
+
+
+def test_fields_may_have_the_names_of_helper_columns(spark, target):
+    schema = record(uuid("id"), *map(text, ("table", "faults", "_faults", "age", "key_0")))
+    for wood in ("elm", "ash", "oak"):
+        rows = [(f1, *[wood] * 5), (f2, wood, None, wood, wood, wood)]
+        collection = Collection("things", schema, lambda *_, rows=rows: frame(spark, rows, schema), "things")
+        build_collection({}, target, collection)
+    assert rows_of(target.read(collection.table)) == rows[:1]
+    assert rows_of(target.read(collection.rejects)) == [(*rows[1], ("faults",))]

@@ -2,6 +2,8 @@
 
 import json
 import random
+import re
+from decimal import Decimal
 from uuid import UUID
 
 import pytest
@@ -13,6 +15,8 @@ from nestloom.functions.json_text import document_json
 from nestloom.functions.timestamps import utc
 from nestloom.model import BEGINNING, Tracked
 from nestloom.operators.validation import build_checked
+from nestloom.paths import Path
+from nestloom.plans.export import build_and_export
 from nestloom.plans.landing import land
 from nestloom.schema import DOUBLE, INT, STRING, TIMESTAMP, SchemaMismatch, record
 from nestloom.sinks.bulk_files import (
@@ -26,11 +30,10 @@ from nestloom.sinks.bulk_files import (
 )
 from nestloom.sinks.index_definitions import index_definition
 from nestloom.sinks.marks import MARKS, collect_marks, export_state, import_state
-from nestloom.sources import tables
 from nestloom.sources.dump import load_dump, unreadable_records, write_dump
 from nestloom.sources.tables import FileSource
-from tests.odd_catalogue import AWKWARD, HIGH, f1
-from tests.support import frame, rows_of, uid
+from tests.odd_catalogue import AWKWARD, HIGH, f1, p1, p2, p3, p5, p6
+from tests.support import frame, ids_of, rows_of, uid
 
 # Instants at the edges of the test session's daylight saving time, and before standard time zones.
 TIMES = [utc(2024, 3, 10, 2, 30), utc(2024, 11, 3, 5, 30, 0, 250_000), utc(2024, 11, 3, 6, 30, 0, 1), utc(1800, 1, 1)]
@@ -70,6 +73,26 @@ def test_json_text(spark):
     assert sorted(rows_of(rows.select(document_json(schema)))) == expected
 
 
+def test_doubles_get_the_fewest_digits_that_read_back(spark):
+    chance = random.Random(7)
+    numbers = [1e23, 2e23, 2.0**-44, 5e-324, 1.7976931348623157e308, 0.1 + 0.2, 2.82879384806159e17]
+    numbers += [chance.uniform(-1, 1) * 10.0 ** chance.randint(-30, 30) for _ in range(2000)]
+    schema = record(score=DOUBLE)
+    texts = dict(rows_of(frame(spark, zip(numbers), schema).select("score", document_json(schema))))
+    for number, document in texts.items():
+        written = document.removeprefix('{"score":').removesuffix("}")
+        assert re.fullmatch(r"-?\d+\.\d+", written) and float(written) == number
+        assert len(Decimal(written).normalize().as_tuple()[1]) == len(Decimal(repr(number)).normalize().as_tuple()[1])
+    assert texts[1e23] == '{"score":100000000000000000000000.0}' and texts[2.0**-44].endswith("5684341886080802}")
+
+
+def test_an_export_sets_invalid_documents_aside(spark, source, tmp_path):
+    bulk = build_and_export(source, [PERSONS], Path(spark, tmp_path / "export"))
+    assert ids_of(read_bulk_files(spark, bulk)) == [p1, p2, p3, p5]
+    rejects = spark.read.json(str(tmp_path / "export" / "kind=rejects"))
+    assert rows_of(rejects.select("index_name", "id", "faults")) == [("persons", p6, ("name",))]
+
+
 @pytest.fixture
 def persons(spark):
     return frame(spark, [(uid(f"p{n}"), text) for n, text in enumerate(invented_texts(250))], PERSONS.schema)
@@ -144,9 +167,18 @@ def test_key_ranges_read_every_row_once(database, source):
         assert rows_of(database[table]) == rows_of(source[table])
 
 
-@pytest.mark.parametrize(("limit", "rows_read"), [(2, 2), (1, 9)])
-def test_only_a_few_ids_are_sent_to_the_database(spark, database, source, monkeypatch, limit, rows_read):
-    monkeypatch.setattr(tables, "MAX_LISTED_IDS", limit)
+def test_any_number_of_ids_reads_only_their_rows(spark, database, source):
+    source.put("person", *((uid(f"p{n}"), "", None) for n in range(100, 15_000)), ("it's \\", "odd id", None))
+    wanted = [*(uid(f"p{n}") for n in range(100, 10_100)), "it's \\"]
+    ids = frame(spark, [(each,) for each in [*wanted, *wanted[:5], None, "') OR ('1' = '1"]], "id string")
+    assert sorted(ids_of(database.look_up("person", "id", ids))) == wanted
+    assert database.look_up("person", "id", ids.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_documents_built_from_a_database(spark, database, source, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     ids = frame(spark, [(f1,), (HIGH,)], "id string")
-    assert database.look_up("film_work", "id", ids).count() == rows_read
-    assert rows_of(build_checked(database, MOVIES, ids)) == rows_of(build_checked(source, MOVIES, ids))
+    built = build_checked(database, MOVIES, ids)
+    assert rows_of(built) == rows_of(build_checked(source, MOVIES, ids))
+    assert not any("film_work" in file for file in built.inputFiles())

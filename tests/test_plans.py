@@ -6,13 +6,14 @@ from types import SimpleNamespace
 import pytest
 
 from nestloom.catalogue import COLLECTIONS, CREDITS, MOVIES, open_catalogue
+from nestloom.operators import graph
 from nestloom.operators.analysis import analyze, text_values
 from nestloom.operators.bulk_items import judge_items
 from nestloom.operators.indexing import collection_texts
 from nestloom.operators.ordering import last_per_group
 from nestloom.operators.selection import only_ids
 from nestloom.operators.validation import build_checked
-from nestloom.queries import changes
+from nestloom.queries import changes, documents, search
 from nestloom.workspace import materialize, shared_folder
 from tests.support import final_plan, shuffled_rows
 
@@ -68,6 +69,25 @@ def test_a_small_batch_shuffles_no_large_table(spark, data_root, configure):
     assert max(shuffled_rows(movies)) <= only_ids(source[CREDITS.table], "film_work_id", ids).count()
 
 
+def test_phrase_search_shuffles_matches_and_no_text(spark, data_root):
+    found = search.phrase_search(spark, str(data_root / "sf0.1"))
+    above_shuffles = re.findall(r"Exchange hashpartitioning.*\n(.*)", final_plan(found))
+    assert above_shuffles and all("HashAggregate" in step for step in above_shuffles)
+
+
+def test_labelling_an_upsert_never_shuffles_the_kept_documents(spark, tables):
+    assert "Exchange hashpartitioning" not in final_plan(documents.upsert_documents(spark, tables))
+
+
+@pytest.mark.parametrize("job", [graph.components, graph.entity_rank, lambda each: graph.reach(each, each.entities)])
+def test_graph_jobs_force_no_join_and_keep_only_their_result(spark, source, monkeypatch, job):
+    credits, folder = graph.link_graph(source, MOVIES, "person"), shared_folder(spark) / "nestloom"
+    monkeypatch.setattr(type(credits.edges), "hint", None)
+    before = len(folder.children())
+    assert job(credits).count() > 0
+    assert len(folder.children()) == before + 1
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     [file] = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

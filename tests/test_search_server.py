@@ -12,8 +12,8 @@ from nestloom.sinks.bulk_files import all_as_json
 from nestloom.sinks.delivery import Delivery
 from nestloom.sinks.index_definitions import index_definition
 from nestloom.sinks.search_server import REFUSED, SearchServer
-from tests.odd_catalogue import f1
-from tests.support import rows_of
+from tests.odd_catalogue import f1, p1, p2, p3
+from tests.support import frame, ids_of, rows_of
 
 QUICK = {"first_pause": timedelta(milliseconds=1), "patience": timedelta(seconds=0.2)}
 
@@ -46,6 +46,18 @@ def test_a_cycle_sends_every_document_despite_a_flaky_server(source, target, mar
     assert rows_of(target.read(REFUSED)) == [("movies", f1, '{"type": "no"}')]
 
 
+def test_a_refusal_is_retired_when_the_document_is_stored_or_deleted(spark, target):
+    def accepting(request):
+        verbs = [verb for line in request.data.splitlines() for verb in json.loads(line) if verb in ("index", "delete")]
+        return 200, json.dumps({"items": [{verb: {"status": 404 if verb == "delete" else 200}} for verb in verbs]})
+
+    target.upsert(REFUSED, frame(spark, [("persons", each, "no") for each in (p1, p2, p3)], REFUSED.schema))
+    delivery = Delivery(SearchServer("http://search.invalid", connections=1, transport=accepting))
+    delivery.deliver({PERSONS: frame(spark, [(p1, "Ann")], PERSONS.schema)}, target)
+    delivery.withdraw({PERSONS: frame(spark, [(p2,)], "id string")}, target)
+    assert ids_of(target.read(REFUSED)) == [p3]
+
+
 def test_the_marks_wait_for_the_server(source, target, marks):
     def unreachable(_):
         raise ConnectionRefusedError

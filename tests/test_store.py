@@ -1,6 +1,8 @@
 import os
 import time
+from contextlib import nullcontext
 from datetime import timedelta
+from itertools import count
 
 import pytest
 from hypothesis import given, settings
@@ -10,9 +12,9 @@ from pyspark.sql import functions as F
 from nestloom.model import Table
 from nestloom.paths import Path
 from nestloom.schema import INT, LONG, STRING, SchemaMismatch, record
-from nestloom.sinks.lease import AlreadyRunning, lease
-from nestloom.sinks.store import ConcurrentUpdate, Store
-from tests.support import frame, rows_of
+from nestloom.sinks.lease import AlreadyRunning, LeaseLost, lease
+from nestloom.sinks.store import Store
+from tests.support import final_plan, frame, rows_of
 
 ITEMS = Table("items", record(id=INT, value=STRING), ("id",))
 
@@ -23,23 +25,31 @@ def items(spark, rows):
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.dictionaries(st.integers(0, 5), st.sampled_from("abc")), min_size=4, max_size=7))
-def test_upserts_and_merging_of_layers_act_like_a_dict(spark, tmp_path_factory, batches):
-    store, expected = Store(spark, str(tmp_path_factory.mktemp("store")), max_layers=3), {}
-    for batch in batches:
+def test_upserts_removals_and_folding_act_like_a_dict(spark, tmp_path_factory, batches):
+    store, expected = Store(spark, str(tmp_path_factory.mktemp("store"))), {}
+    for number, batch in enumerate(batches):
         store.upsert(ITEMS, items(spark, batch.items()))
         expected |= batch
+        if number == 1:
+            with store.update() as update:
+                update.remove(ITEMS, items(spark, [(0, "any")]))
+            expected.pop(0, None)
     assert rows_of(store.read(ITEMS)) == sorted(expected.items())
-    assert len(store.version().layers[ITEMS.name]) <= 3
+    store.fold([ITEMS])
+    assert rows_of(store.read(ITEMS)) == sorted(expected.items())
+    assert len(store.last_run().folders[ITEMS.name]) == 1
 
 
-def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path):
-    store = Store(spark, str(tmp_path), max_layers=2)
-    store.upsert(ITEMS, spark.range(50_000).selectExpr("int(id) AS id", "md5(string(id)) AS value"))
-    base = store.version().layers[ITEMS.name][0]
+def test_small_upserts_neither_rewrite_nor_shuffle_a_large_table(spark, target):
+    target.upsert(ITEMS, spark.range(50_000).selectExpr("int(id) AS id", "md5(string(id)) AS value"))
+    base = target.last_run().folders[ITEMS.name][0]
     for number in range(4):
-        store.upsert(ITEMS, items(spark, [(number, "new")]))
-    assert store.version().layers[ITEMS.name][0] == base
-    assert rows_of(store.read(ITEMS).groupBy(F.col("value") == "new").count()) == [(False, 49_996), (True, 4)]
+        target.upsert(ITEMS, items(spark, [(number, "new")]))
+    target.fold([ITEMS], min_runs=5)
+    assert target.last_run().folders[ITEMS.name][0] == base
+    assert rows_of(target.read(ITEMS).groupBy(F.col("value") == "new").count()) == [(False, 49_996), (True, 4)]
+    plan = final_plan(target.read(ITEMS))
+    assert plan.count("Join") == plan.count("BroadcastHashJoin") == plan.count("Exchange hashpartitioning") == 1
 
 
 def test_readers_keep_their_version(spark, target):
@@ -47,12 +57,12 @@ def test_readers_keep_their_version(spark, target):
     target.upsert(ITEMS, items(spark, [(1, "a"), (2, "a")]))
     earlier = target.read(ITEMS)
     with target.update() as update:
-        update.merge(ITEMS, items(spark, [(2, "b")]))
+        update.upsert(ITEMS, items(spark, [(2, "b")]))
         assert rows_of(target.read(ITEMS)) == [(1, "a"), (2, "a")]
+    target.fold([ITEMS])
     assert rows_of(earlier) == [(1, "a"), (2, "a")]
     assert rows_of(target.read(ITEMS)) == [(1, "a"), (2, "b")]
-    [unused] = target.unused_folders()
-    assert str(unused) in earlier.inputFiles()[0]
+    assert sorted(str(unused) in earlier.inputFiles()[0] for unused in target.unused_folders()) == [False, True]
 
 
 def test_other_schemas_are_refused(spark, target):
@@ -61,16 +71,25 @@ def test_other_schemas_are_refused(spark, target):
     for table in (ITEMS, wider):
         with pytest.raises(SchemaMismatch):
             target.upsert(table, frame(spark, [(1, "b")], wider.schema))
-        with pytest.raises(SchemaMismatch), target.update() as update:
-            update.merge(table, frame(spark, [(1, "b")], wider.schema))
+        with pytest.raises(SchemaMismatch):
+            Store(spark, target.folder).upsert(table, frame(spark, [(1, "b")], wider.schema))
     assert rows_of(target.read(ITEMS)) == [(1, "a")]
 
 
-def test_the_slower_of_two_writers_fails(spark, target):
-    with pytest.raises(ConcurrentUpdate), target.update() as slow:
-        slow.upsert(ITEMS, items(spark, [(1, "slow")]))
-        target.upsert(ITEMS, items(spark, [(1, "fast")]))
-    assert rows_of(target.read(ITEMS)) == [(1, "fast")]
+def test_a_second_writer_is_refused(spark, target):
+    with target.update() as first:
+        first.upsert(ITEMS, items(spark, [(1, "first")]))
+        with pytest.raises(AlreadyRunning):
+            target.upsert(ITEMS, items(spark, [(1, "second")]))
+    assert rows_of(target.read(ITEMS)) == [(1, "first")]
+
+
+def test_a_target_on_a_file_system_that_only_hadoop_knows(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tests.link./mounted", tmp_path.as_uri())
+    store = Store(spark, "viewfs://tests/mounted/target")
+    for value in "ab":
+        store.upsert(ITEMS, items(spark, [(1, value)]))
+    assert rows_of(store.read(ITEMS)) == [(1, "b")]
 
 
 def test_a_lease_is_renewed_and_released(spark, tmp_path):
@@ -91,3 +110,19 @@ def test_the_lease_of_a_killed_run_expires(spark, tmp_path):
     with lease(Path(spark, str(tmp_path))):
         assert (tmp_path / "leases" / "0000000002").exists()
     assert abandoned.exists()
+
+
+@pytest.mark.parametrize(("failures", "outcome"), [(1, nullcontext()), (100, pytest.raises(LeaseLost))])
+def test_a_lease_outlives_a_failed_renewal_but_not_its_expiry(spark, tmp_path, monkeypatch, failures, outcome):
+    write, attempts = Path.write_text, count()
+
+    def unreliable(*arguments, **options):
+        if next(attempts) < failures:
+            raise OSError("made-up outage")
+        write(*arguments, **options)
+
+    with lease(Path(spark, str(tmp_path)), timedelta(seconds=2)) as held:
+        monkeypatch.setattr(Path, "write_text", unreliable)
+        time.sleep(2.2)
+        with outcome:
+            held.confirm()

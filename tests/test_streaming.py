@@ -1,12 +1,14 @@
 """Arrival order, batch boundaries, restarts and replayed batches must not change what a stream leaves behind."""
 
 import random
+import re
 from datetime import timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from nestloom.catalogue import COLLECTIONS, MOVIES, TABLE_SCHEMAS
 from nestloom.plans.ingest import APPLIED_ITEMS, DOCUMENT_KEY, FAILED_ITEMS
@@ -14,10 +16,10 @@ from nestloom.queries import bulk_sql, streams_sql
 from nestloom.sinks.bulk_files import all_as_json
 from nestloom.sinks.store import Update
 from nestloom.streaming import alerts, documents, feed
-from nestloom.streaming.replay import replay
 from nestloom.streaming.runner import read_files
+from nestloom.workspace import materialize
 from tests.odd_catalogue import f1, g1, p1, p3, person_item
-from tests.support import arrow_table, assert_same_rows, frame, ids_of, june, rows_of, run_sql
+from tests.support import arrow_table, assert_same_rows, final_plan, june, rows_of, run_sql
 
 FIVE_MINUTES = timedelta(minutes=5)
 BATCHES = 3
@@ -113,9 +115,13 @@ def test_a_batch_that_fails_before_it_is_published_is_done_again(spark, source,
     assert_same_rows(target.read(feed.VERSIONS), run_sql(source.folder, streams_sql.STREAMING_DEDUP_SQL))
 
 
-def test_versions_can_be_forgotten_to_bound_the_state(spark, target):
-    days_and_ids = [(1, p1), (1, p1), (10, p3), (20, g1), (30, p1)]
-    notices = [(n, "person", row_id, june(1), june(day)) for n, (day, row_id) in enumerate(days_and_ids)]
-    job = partial(feed.forward_new_versions, target=target, remember_for=timedelta(days=1))
-    replay(job, [(frame(spark, notices, TABLE_SCHEMAS["change_feed"]).coalesce(1), "received_at")], deliveries=10)
-    assert ids_of(target.read(feed.VERSIONS)) == [p1, p1, p3, g1]
+@pytest.mark.parametrize("table", [feed.CHANGE_RATES, alerts.WRITE_SLOTS, alerts.ALERTS], ids=lambda table: table.name)
+def test_a_batch_reads_only_its_own_days(spark, target, table):
+    days = spark.range(1, 6).select("id", F.timestamp_seconds(F.col("id") * 86_400).alias("time"))
+    values = (F.col("time" if field.name == table.by_day else "id").cast(field.dataType) for field in table.schema)
+    history = target.upsert(table, days.select(*values).toDF(*table.schema.names))
+    batch = materialize(history.orderBy(table.by_day).limit(1))
+    with target.update() as update:
+        for found in (update.look_up(table, batch), update.read_days(table, batch)):
+            assert re.search(r"PartitionFilters: \[[^\]]*utc_day", final_plan(found))
+            assert rows_of(found) == rows_of(batch)

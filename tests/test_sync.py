@@ -8,7 +8,8 @@ import pytest
 from nestloom.catalogue import CATALOGUE, COLLECTIONS, GENRES, MOVIES, PERSONS
 from nestloom.functions.timestamps import utc
 from nestloom.model import Model
-from nestloom.plans import rebuild, repair
+from nestloom.operators.validation import build_checked
+from nestloom.plans import rebuild, repair, sync
 from nestloom.plans.monitoring import METRICS, record_metrics
 from nestloom.plans.service import poll
 from nestloom.plans.strict_sync import Halt, run_strict_cycle
@@ -16,12 +17,12 @@ from nestloom.plans.sync import run_cycle
 from nestloom.queries.custom import ORDER_LISTS, SALES
 from nestloom.sinks.bulk_files import read_bulk_files
 from nestloom.sinks.delivery import Delivery
-from nestloom.sinks.lease import AlreadyRunning, lease
+from nestloom.sinks.lease import AlreadyRunning, LeaseLost, lease
 from nestloom.sinks.marks import Marks
 from nestloom.sinks.store import Store
 from nestloom.workspace import shared_folder
 from tests.odd_catalogue import HIGH, NIL, f1, f2, f3, f4, f5, f7, g1, g2, g4, p1, p2, p3, p4, p5, p6
-from tests.support import ids_of, june, rows_of, uid
+from tests.support import frame, ids_of, june, rows_of, uid
 
 
 def documents(target) -> list[list[tuple]]:
@@ -51,11 +52,43 @@ def test_the_plans_for_large_tables_give_the_same_documents(loaded, spark, sourc
     assert documents(other) == documents(target)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_first_load_ignores_rows_that_appear_after_its_scan(
+    source, target, marks, configure, monkeypatch, broadcast_limit
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    tables = {name: source[name] for name in source.rows}
+    intruder = frame(source.spark, [(uid("f8"), "Too New", "", 1.0, 1, june(30))], source.schemas["film_work"])
+
+    def build_from_moved_source(*arguments):
+        tables["film_work"] = source["film_work"].union(intruder)
+        return build_checked(*arguments)
+
+    monkeypatch.setattr(sync, "build_checked", build_from_moved_source)
+    assert written_ids(run_cycle(tables, target, marks, CATALOGUE.watching("film_work"))) == [NIL, f1, f2, HIGH]
+
+
+@pytest.mark.parametrize("job", [run_cycle, run_strict_cycle])
+def test_a_corrected_film_leaves_the_rejects(loaded, source, target, marks, job):
+    source.put("film_work", (f3, "No Text", "Now it has one", 5.0, 90, june(28)))
+    job(source, target, marks)
+    assert f3 in ids_of(target.read(MOVIES.table))
+    assert ids_of(target.read(MOVIES.rejects)) == [f4, f7]
+
+
+@pytest.mark.parametrize("job", [run_cycle, run_strict_cycle, rebuild.rebuild_all])
+def test_a_run_that_lost_its_lease_saves_no_marks(source, target, marks, monkeypatch, job):
+    monkeypatch.setattr(Delivery, "deliver", lambda *_: (marks.folder / "leases/0000000002").write_text(""))
+    with pytest.raises(LeaseLost):
+        job(source, target, marks, Model((GENRES,), CATALOGUE.tracked[:1]))
+    assert marks.load() == {}
+
+
 def test_an_idle_cycle_writes_nothing_and_leaves_nothing_behind(loaded, spark, source, target, marks):
-    before = target.version(), marks.store.version(), shared_folder(spark).size()
+    before = target.last_run(), marks.store.last_run(), shared_folder(spark).size()
     cycle = run_cycle(source, target, marks)
     assert written_ids(cycle) == []
-    assert (target.version(), marks.store.version(), shared_folder(spark).size()) == before
+    assert (target.last_run(), marks.store.last_run(), shared_folder(spark).size()) == before
 
 
 def test_a_renamed_person_rebuilds_only_its_documents(loaded, source, target, marks):
@@ -100,7 +133,7 @@ def test_a_failed_build_publishes_no_collection(source, target, marks):
     for job in (run_cycle, rebuild.rebuild_all):
         with pytest.raises(ZeroDivisionError):
             job(source, target, marks, Model((GENRES, failing), CATALOGUE.tracked))
-        assert (target.version().number, marks.load()) == (0, {})
+        assert (target.last_run().folders, marks.load()) == ({}, {})
 
 
 def test_cycles_end_where_a_rebuild_does(loaded, spark, source, target, marks, tmp_path):
@@ -171,7 +204,7 @@ def test_the_service_keeps_its_interval_and_outlives_a_failure(target, marks):
     cycles = poll({}, target, marks, interval=timedelta(seconds=0.5), cutoffs=[None] * 3, keep_going=True)
     assert list(cycles) == []
     assert time.monotonic() - start >= 1
-    assert sorted(target.version().layers) == ["genres", "movies", "persons"]
+    assert sorted(target.last_run().folders) == ["genres", "movies", "persons"]
 
 
 def test_cycles_do_not_overlap(source, target, marks):
