@@ -51,7 +51,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         shares = links.repartition(tasks, "id", "parent")
         contracted = unsplit_if_tiny(state.advance(shares.mapInArrow(contract, "id long, parent long")))
         # An id has at most one parent from each contraction.
-        nodes = contracted.groupBy("id").agg(F.min("parent").alias("parent"), F.collect_set("parent").alias("all"))
+        parents = F.sort_array(F.collect_set("parent"))
+        nodes = contracted.groupBy("id").agg(parents[0].alias("parent"), parents.alias("all"))
         above = nodes.select(F.col("id").alias("parent"), F.col("parent").alias("grandparent"))
         nodes = salted_join(nodes, above, "parent", "left", like=contracted)
         if nodes.where(F.col("grandparent").isNotNull() | (F.size("all") > 1)).isEmpty():

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestloom.frames import union_all, unsplit_if_tiny
+from nestloom.llm.grouping import with_group_values
 from nestloom.llm.rows import one_row_per_id, uniform
 from nestloom.operators.skew import salted_join
 from nestloom.workspace import Iteration, keeps_only_result, materialize
@@ -125,18 +126,16 @@ def _rake(
     budget = share * (total or 0)
     rate = F.least(F.col("factor"), F.lit(float(max_rate)))
 
-    def with_level_values(table: DataFrame, values: DataFrame, level: str) -> DataFrame:
+    def with_level_value(table: DataFrame, level: str, name: str, aggregate: Column) -> DataFrame:
         if count <= BROADCAST_LEVELS:
-            return table.join(F.broadcast(values), level)
-        return salted_join(table, values, level, like=cells)
+            return table.join(F.broadcast(table.groupBy(level).agg(aggregate.alias(name))), level)
+        return with_group_values(table, [level], ["cell"], {name: aggregate})
 
     table = cells.withColumn("factor", F.lit(float(share)))
     for level, value in levels.items():
-        totals = cells.groupBy(level, value).agg(F.sum("tokens").alias("tokens"))
-        weights = totals.select(level, margins[value].weight(F.col(value), F.col("tokens")).alias("weight"))
-        scale = budget / (weights.agg(F.sum("weight")).first()[0] or 1.0)
-        targets = weights.select(level, (F.col("weight") * scale).alias(f"{level}_target"))
-        table = with_level_values(table, targets, level)
+        weight = margins[value].weight(F.max(value), F.sum("tokens"))
+        all_weights = cells.groupBy(level).agg(weight.alias("weight")).agg(F.sum("weight")).first()[0]
+        table = with_level_value(table, level, f"{level}_target", weight * (budget / (all_weights or 1.0)))
 
     state = Iteration()
     table = unsplit_if_tiny(state.advance(table))
@@ -145,7 +144,7 @@ def _rake(
         for level in levels:
             reached = F.sum(F.col("tokens") * rate)
             ratio = F.coalesce(F.try_divide(F.max(f"{level}_target"), reached), F.lit(1.0))
-            table = with_level_values(table, table.groupBy(level).agg(ratio.alias("ratio")), level)
+            table = with_level_value(table, level, "ratio", ratio)
             factor = F.least(F.col("factor") * F.col("ratio"), F.lit(MAX_FACTOR))
             table = table.withColumn("factor", factor).drop("ratio")
         table = unsplit_if_tiny(state.advance(table))
