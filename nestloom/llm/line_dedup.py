@@ -16,6 +16,7 @@ from nestloom.workspace import keeps_only_result, materialize
 
 # Some twenty words: too long to recur by chance, and shorter than any passage of fifty.
 MIN_CHARS = 100
+BROADCAST_RUNS = 500_000
 
 
 @keeps_only_result
@@ -43,15 +44,19 @@ def remove_repeated_lines(
 
     A text that loses all its lines becomes empty, and a null text stays null. ``n_chars`` is brought up to date
     if there is such a column. A column named like ``count_as`` is replaced, and all others pass unchanged.
+
+    Up to ``BROADCAST_RUNS`` runs are broadcast, so that no text moves. Beyond that, the texts are shuffled once.
     """
     documents = one_row_per_id(documents, "doc_id", "text")
     key, removed, lines = (unused_name(name, [*documents.columns, count_as]) for name in ("key", "removed", "lines"))
-    places = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
-    runs = repeated_runs(documents, min_chars).groupBy(F.col("doc_id").alias(key))
-    cuts = runs.agg(F.flatten(F.collect_list(places)).alias(removed))
+    runs = repeated_runs(documents, min_chars)
+    cuts = runs.groupBy(F.col("doc_id").alias(key)).agg(F.collect_list(F.array("first_line", "n_lines")).alias(removed))
+    if runs.count() <= BROADCAST_RUNS:
+        cuts = F.broadcast(cuts)
 
     is_cut = F.col(removed).isNotNull()
-    joined = documents.join(cuts, F.col("doc_id") == F.col(key), "left")
+    places = F.flatten(F.transform(removed, lambda run: F.sequence(run[0], run[0] + run[1] - 1)))
+    joined = documents.join(cuts, F.col("doc_id") == F.col(key), "left").withColumn(removed, places)
     joined = joined.withColumn(lines, F.when(is_cut, F.split("text", "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(removed))
     text = F.array_join(F.transform(kept, lambda place: F.col(lines)[place]), "\n")
