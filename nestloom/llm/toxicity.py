@@ -4,7 +4,7 @@ A word enters the network as its own vector, beside the pooled vectors of its ch
 whole documents, so training takes turns at finding each document's worst window and learning from those windows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +27,7 @@ GRAM_LENGTHS = (4, 5)
 DIMENSIONS = 6
 UNITS = 12
 WINDOWS_AT_ONCE = 512
+WORDS_AT_ONCE = 8192
 # Marks that may cling to either end of a word without changing it.
 EDGE_MARKS = ".,:;!?\"'()[]{}<>*_~#$%&|/-«»“”‘’¿¡…"
 
@@ -98,9 +99,10 @@ class ToxicityModel:
         """Train on texts in memory. :func:`fit_toxicity_model` chooses those from a corpus."""
         random = np.random.default_rng(seed)
         words = _words(texts)
-        own = np.arange(len(words.vocabulary)), hash_strings(words.vocabulary)
-        self.words = Embedding(*_document_counts(words, labels, *own), random)
-        self.grams = Embedding(*_document_counts(words, labels, *_grams(words.vocabulary)), random)
+        pa.default_memory_pool().release_unused()
+        own = np.ones(len(words.vocabulary), int), hash_strings(words.vocabulary)
+        self.words = Embedding(*_document_counts(words, labels, [own]), random)
+        self.grams = Embedding(*_document_counts(words, labels, _grams(words.vocabulary)), random)
         self.network = AttentiveGru(2 * DIMENSIONS, UNITS, random)
         if len(np.unique(labels)) < 2:
             self.network.weights["output_bias"] += prior_logit(labels)
@@ -125,19 +127,26 @@ class ToxicityModel:
         places = starts[:, None] + np.arange(WINDOW_WORDS)
         windows = np.append(words.codes, np.int32(padding))[np.where(places < ends[:, None], places, -1)]
 
-        gram_words, gram_keys = _grams(words.vocabulary)
-        gram_rows = self.grams.rows(gram_keys)
+        gram_rows, gram_counts = [], []
+        for per_word, keys in _grams(words.vocabulary):
+            rows = self.grams.rows(keys)
+            gram_rows.append(rows[rows >= 0].astype(np.int32))
+            gram_counts.append(np.diff(np.append(0, np.cumsum(rows >= 0))[np.append(0, np.cumsum(per_word))]))
         word_rows = np.append(self.words.rows(hash_strings(words.vocabulary)), -1)
-        gram_counts = np.bincount(gram_words[gram_rows >= 0], minlength=padding + 1)
-        return Reading(windows, owners, word_rows, gram_rows[gram_rows >= 0], gram_counts)
+        return Reading(windows, owners, word_rows, np.concatenate(gram_rows), np.concatenate([*gram_counts, [0]]))
 
     def _inputs(self, reading: Reading) -> np.ndarray:
         """For each distinct word, its vector, and the sum of its n-grams' vectors over the root of their number."""
         counts = reading.gram_counts
-        gram_words = np.repeat(np.arange(len(counts)), counts)
-        sums = [np.bincount(gram_words, column[reading.gram_rows], len(counts)) for column in self.grams.vectors.T]
-        pooled = np.column_stack(sums) / np.sqrt(np.maximum(counts, 1))[:, None]
-        return np.hstack([self.words.vectors[reading.word_rows], pooled], dtype=np.float32)
+        bounds = np.append(0, np.cumsum(counts))
+        pooled = np.zeros((len(counts), DIMENSIONS), np.float32)
+        for start in range(0, len(counts), WORDS_AT_ONCE):
+            some = counts[start : start + WORDS_AT_ONCE]
+            grams = self.grams.vectors.take(reading.gram_rows[bounds[start] : bounds[start + len(some)]], axis=0)
+            numbers = np.repeat(np.arange(len(some)), some)
+            sums = np.column_stack([np.bincount(numbers, column, len(some)) for column in grams.T])
+            pooled[start : start + len(some)] = sums / np.sqrt(np.maximum(some, 1))[:, None]
+        return np.hstack([self.words.vectors[reading.word_rows], pooled])
 
     def _logits(self, reading: Reading) -> np.ndarray:
         inputs = self._inputs(reading)
@@ -200,28 +209,29 @@ def _words(texts: pa.Array) -> Words:
     return Words(plain.indices.to_numpy()[words.codes], words.counts, plain.dictionary)
 
 
-def _grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The character n-grams of each word with a space on either side: word numbers, ascending, and hashes."""
-    spaced = f" {' '.join(vocabulary.to_numpy(zero_copy_only=False))}{' ' * max(GRAM_LENGTHS)}"
-    characters = np.frombuffer(spaced.encode("utf-32-le"), np.uint32)
-    spans = pc.utf8_length(vocabulary).to_numpy() + 1
-    numbers = np.repeat(np.arange(len(spans), dtype=np.int32), spans)
-    room = np.repeat(np.cumsum(spans), spans) - np.arange(len(numbers)) + 1
-    hashes, by_length = np.zeros(len(numbers), np.uint64), []
-    for length in range(1, max(GRAM_LENGTHS) + 1):
-        hashes = hashes * scramble(np.array([length], np.uint64)) + characters[length - 1 :][: len(numbers)]
-        if length in GRAM_LENGTHS:
-            by_length.append(hashes)
-    fits = room[:, None] >= GRAM_LENGTHS
-    return np.repeat(numbers, len(GRAM_LENGTHS))[fits.ravel()], np.column_stack(by_length)[fits]
+def _grams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some words at a time, how many character n-grams each has with a space on either side, and their hashes."""
+    for start in range(0, max(1, len(vocabulary)), WORDS_AT_ONCE):
+        words = vocabulary[start : start + WORDS_AT_ONCE]
+        spaced = f" {' '.join(words.to_numpy(zero_copy_only=False))}{' ' * max(GRAM_LENGTHS)}"
+        characters = np.frombuffer(spaced.encode("utf-32-le"), np.uint32)
+        spans = pc.utf8_length(words).to_numpy() + 1
+        room = np.repeat(np.cumsum(spans), spans) - np.arange(spans.sum()) + 1
+        hashes, by_length = np.zeros(len(room), np.uint64), []
+        for length in range(1, max(GRAM_LENGTHS) + 1):
+            hashes = hashes * scramble(np.array([length], np.uint64)) + characters[length - 1 :][: len(room)]
+            if length in GRAM_LENGTHS:
+                by_length.append(hashes)
+        counts = np.maximum(spans[:, None] + 2 - GRAM_LENGTHS, 0).sum(axis=1)
+        yield counts, np.column_stack(by_length)[room[:, None] >= GRAM_LENGTHS]
 
 
 def _document_counts(
-    words: Words, labels: np.ndarray, numbers: np.ndarray, keys: np.ndarray
+    words: Words, labels: np.ndarray, features_of_words: Iterable[tuple[np.ndarray, np.ndarray]]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """How many toxic and how many clean texts have each feature, and its key. Word ``numbers[i]`` has ``keys[i]``."""
-    features, distinct = pd.factorize(keys)
-    lengths = np.bincount(numbers, minlength=len(words.vocabulary))
+    """How many toxic and how many clean texts have each feature, and its key. Features come as from :func:`_grams`."""
+    lengths, keys = map(np.concatenate, zip(*features_of_words))
+    features, distinct = pd.factorize(keys, size_hint=WORDS_AT_ONCE)
     starts = np.cumsum(lengths) - lengths
     counts = np.zeros((2, len(distinct)))
     for label, codes in zip(labels, words.by_text(words.codes)):
