@@ -57,9 +57,8 @@ class CorpusStatistics:
 class Bm25Index:
     """An inverted index of one shard, weighted with the statistics of the whole corpus."""
 
-    def __init__(self, words: Words, corpus: CorpusStatistics, query_terms: int):
+    def __init__(self, words: Words, corpus: CorpusStatistics):
         self._size = len(words.counts)
-        self._query_terms = query_terms
         pairs, counts = np.unique(words.codes.astype(np.int64) * self._size + words.owners(), return_counts=True)
         terms, documents = np.divmod(pairs, self._size)
         # A term that one document has to itself can retrieve no other.
@@ -76,9 +75,9 @@ class Bm25Index:
         self._document_starts = np.append(0, np.cumsum(np.bincount(self._documents, minlength=self._size)))
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """The ``unused`` documents that match the seed's weightiest terms, best first and on ties in order."""
+        """The ``unused`` documents that share a term with the seed, by their score for all its terms, then in order."""
         own = self._by_document[self._document_starts[seed] : self._document_starts[seed + 1]]
-        query = self._terms[own[np.argsort(-self._weights[own], kind="stable")[: self._query_terms]]]
+        query = self._terms[own]
         postings = ranges(self._list_starts[query], self._list_starts[query + 1] - self._list_starts[query])
         scores = np.bincount(self._documents[postings], self._weights[postings], self._size)
         found = np.flatnonzero(unused & (scores > 0))
@@ -106,12 +105,7 @@ def greedy_order(lengths: Sequence[int], neighbours: Callable[[int, np.ndarray],
 
 
 def pack_documents(
-    documents: DataFrame,
-    tokenizer_file: str,
-    window: int = 1024,
-    end_id: int = 0,
-    shard_bytes: int = 4 << 20,
-    query_terms: int = 32,
+    documents: DataFrame, tokenizer_file: str, window: int = 1024, end_id: int = 0, shard_bytes: int = 4 << 20
 ) -> DataFrame:
     """Cut documents into pieces that fill sequences of ``window`` tokens. One row of ``PIECE_SCHEMA`` per piece.
 
@@ -121,7 +115,7 @@ def pack_documents(
 
     Texts are shuffled once, into shards of about ``shard_bytes``. A min-hash of its words routes a document, so
     texts with much vocabulary in common tend to meet, and a route with many bytes is spread over many shards.
-    A seed asks with its ``query_terms`` weightiest terms. The result does not depend on the input's partitions.
+    A seed asks its shard with all of its words. The result does not depend on the input's partitions.
 
     A null or empty text is just ``end_id``, and a long one spans as many sequences as it needs. Rows without an id
     are left out, rows that share an id count once, with the smallest text, and other columns are ignored.
@@ -137,7 +131,7 @@ def pack_documents(
     routed = texts.withColumn("draw", uniform("id", 0)).mapInArrow(route, "id long, text string, shard long")
     cores = documents.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(shards, 2 * cores), math.ceil(shards / SHARDS_PER_TASK))
-    packer = _ShardPacker(definition, corpus, window, end_id, query_terms)
+    packer = _ShardPacker(definition, corpus, window, end_id)
     return apply_to_blocks(routed, ["shard"], packer.pack, PIECE_SCHEMA, tasks)
 
 
@@ -149,7 +143,6 @@ class _ShardPacker:
     corpus: CorpusStatistics
     window: int
     end_id: int
-    query_terms: int
     encoder: Encoder | None = None
 
     def pack(self, shard: pa.Table) -> pa.Table:
@@ -158,7 +151,7 @@ class _ShardPacker:
         texts = shard["text"].combine_chunks()
         ids, lengths = self.encoder.encode(texts)
         ids, lengths = np.insert(ids, np.cumsum(lengths), self.end_id), lengths + 1
-        index = Bm25Index(split_words(texts), self.corpus, self.query_terms)
+        index = Bm25Index(split_words(texts), self.corpus)
         order = np.array(greedy_order(lengths.tolist(), index.neighbours, self.window))
 
         by_document = np.split(ids, np.cumsum(lengths)[:-1])

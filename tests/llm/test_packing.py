@@ -60,7 +60,7 @@ def test_neighbours_are_ranked_by_bm25_with_counts_of_the_whole_corpus(spark):
         return math.log(1 + (80 - holders + 0.5) / (holders + 0.5)) * saturation
 
     unused = np.arange(40) % 3 > 0
-    found = Bm25Index(split_words(pa.array(texts[:40])), corpus, query_terms=100).neighbours(0, unused)
+    found = Bm25Index(split_words(pa.array(texts[:40])), corpus).neighbours(0, unused)
     scores = {each: sum(weight(word, counts[each]) for word in counts[0]) for each in np.flatnonzero(unused)}
     assert [scores[each] for each in found] == pytest.approx(sorted(filter(None, scores.values()), reverse=True))
 
