@@ -51,7 +51,7 @@ class Margin:
 
 
 def describe_documents(documents: DataFrame, columns: Sequence[str], topics: int = 8) -> DataFrame:
-    """``doc_id`` and ``columns``, with ``n_tokens`` and a ``topic`` for corpora that come without them.
+    """``doc_id`` and ``columns``, with a ``topic`` and ``n_tokens`` from the text unless they are among those.
 
     Tokens are the words between white space. The topic, from 0 to ``topics - 1``, is a min-hash of the longer
     words, so the more vocabulary two texts share, the likelier they share it. It is null without such words.
@@ -62,7 +62,8 @@ def describe_documents(documents: DataFrame, columns: Sequence[str], topics: int
     worded = rows.select(F.struct("doc_id", *columns).alias("row"), words.alias("words"))
     hashes = F.transform("words", lambda word: F.when(F.octet_length(word) >= CONTENT_WORD_BYTES, F.xxhash64(word)))
     topic = F.pmod(F.array_min(hashes), F.lit(topics)).cast("int")
-    return worded.select("row.*", topic.alias("topic"), F.size("words").cast("long").alias("n_tokens"))
+    derived = {"topic": topic, "n_tokens": F.size("words").cast("long")}
+    return worded.select("row.*", *(value.alias(name) for name, value in derived.items() if name not in columns))
 
 
 @keeps_only_result

@@ -54,8 +54,9 @@ def test_the_hidden_layer_learns_what_no_line_separates():
     labels = (features.prod(axis=1) > 0).astype(float)
     network = Network(features[:1500], labels[:1500], seed=0)
     assert ((network.probabilities(features[1500:]) > 0.5) == labels[1500:]).mean() > 0.95
-    for name, gradient in network.gradients(features[:9], labels[:9]).items():
-        assert_gradient(lambda: cross_entropy(network.logits(features[:9]), labels[:9]), network.weights[name], gradient)
+    features, labels = features[:9], labels[:9]
+    for name, gradient in network.gradients(features, labels).items():
+        assert_gradient(lambda: cross_entropy(network.logits(features), labels), network.weights[name], gradient)
 
 
 def test_the_temperature_undoes_overconfidence():

@@ -58,5 +58,6 @@ def test_odd_rows(spark):
 
 def test_empty_and_zero_tables(spark):
     none, zeros = frame(spark, [], SCHEMA), frame(spark, [(1, [0]), (2, [0])], SCHEMA)
-    for stored, queries, expected in ((none, zeros, []), (zeros, none, []), (zeros, zeros, [(1, 1, 1, 0), (2, 1, 1, 0)])):
+    ties = [(1, 1, 1, 0), (2, 1, 1, 0)]
+    for stored, queries, expected in ((none, zeros, []), (zeros, none, []), (zeros, zeros, ties)):
         assert rows_of(search(build_index(stored, "vec_id", "values"), queries, "vec_id", "values", 1)) == expected

@@ -74,6 +74,8 @@ def test_odd_rows(spark):
 def test_tokens_and_topics_of_odd_texts(spark):
     texts = [None, "", " a\n\tb ", "planets and comets", "comets or planets " * 200_000]
     documents = frame(spark, [(n, text, None) for n, text in enumerate(texts)], "doc_id long, text string, lang string")
-    found = rows_of(describe_documents(with_clashing_columns(documents), ["lang"]).select("doc_id", "n_tokens", "topic"))
+    documents = with_clashing_columns(documents)
+    found = rows_of(describe_documents(documents, ["lang"]).select("doc_id", "n_tokens", "topic"))
     assert found == [(0, 0, None), (1, 0, None), (2, 2, None), (3, 3, found[3][2]), (4, 600_000, found[3][2])]
     assert found[3][2] in range(8)
+    assert rows_of(describe_documents(documents.where("doc_id = 3"), ["topic"])) == [(3, "extra", 3)]

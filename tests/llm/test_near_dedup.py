@@ -19,7 +19,7 @@ def by_brute_force(texts: dict[int, str | None], width: int) -> list[tuple]:
     for doc_id, text in texts.items():
         words = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())
         sets[doc_id] = {tuple(words[at : at + width]) for at in range(max(1, len(words) - width + 1)) if words}
-    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0]
+    links = [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]) > 0]
     return sorted((each, len(sets[each]), first, each == first) for each, first in smallest_linked(sets, links).items())
 
 

@@ -50,13 +50,15 @@ def test_held_out_accuracy(spark, data_root, query, column, folds, fold, thresho
     assert min((outcomes[outcomes[:, 0] == label, 1] == label).mean() for label in (0, 1)) >= 0.8
 
 
-@pytest.mark.parametrize(("query", "column", "folds", "fold", "threshold"), CLASSIFIERS, ids=["quality", "toxicity"])
-def test_held_out_labels_and_metadata_change_no_score(spark, data_root, tmp_path, query, column, folds, fold, threshold):
-    documents, labels = (queries.read_table(spark, str(data_root / "sf0.001"), name) for name in ("documents", "labels"))
-    flipped = F.when(F.crc32(F.col("doc_id").cast("string")) % folds == fold, 1 - F.col(column)).otherwise(F.col(column))
+@pytest.mark.parametrize("classifier", CLASSIFIERS, ids=["quality", "toxicity"])
+def test_held_out_labels_and_metadata_change_no_score(spark, data_root, tmp_path, classifier):
+    (query, column, folds, fold, _), folder = classifier, str(data_root / "sf0.001")
+    documents, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % folds == fold
+    flipped = F.when(held_out, 1 - F.col(column)).otherwise(F.col(column))
     labels.withColumn(column, flipped).write.parquet(str(tmp_path / "labels.parquet"))
     documents.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
-    assert rows_of(query(spark, str(tmp_path))) == rows_of(query(spark, str(data_root / "sf0.001")))
+    assert rows_of(query(spark, str(tmp_path))) == rows_of(query(spark, folder))
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):

@@ -50,7 +50,8 @@ def test_a_plain_decompressor_finds_well_formed_records(archive):
     kinds, bundles = [], list((archive / "bundles").iterdir())
     for bundle in bundles:
         assert bundle.name.endswith(".warc.zst") and bundle.read_bytes().endswith(b"\x80\xb1\xea\x92\x8f")
-        stream = io.BytesIO(zstandard.ZstdDecompressor().stream_reader(bundle.read_bytes(), read_across_frames=True).read())
+        frames = zstandard.ZstdDecompressor().stream_reader(bundle.read_bytes(), read_across_frames=True)
+        stream = io.BytesIO(frames.read())
         while version := stream.readline():
             head = b"".join(iter(stream.readline, b"\r\n")).decode()
             stream.read(int(re.search(r"Content-Length: (\d+)", head)[1]))
@@ -78,7 +79,7 @@ def test_an_archive_is_never_overwritten(spark, archive):
 @pytest.mark.parametrize("revisit_min_bytes", [0, 2])
 def test_odd_rows(spark, tmp_path, revisit_min_bytes):
     large = "é" * 2_000_000
-    given = [(3, None, None), (4, "", ""), (5, "a\r\nb é", FORGED), (None, "x", FORGED), (6, "y", large), (6, "y", large)]
+    given = [(3, None, None), (4, "", ""), (5, "a\r\nb é", FORGED), (None, "x", FORGED), *[(6, "y", large)] * 2]
     write_archive(with_clashing_columns(frame(spark, given, SCHEMA)), str(tmp_path), revisit_min_bytes)
     records = read_archive(spark, str(tmp_path))
     assert {url for (url,) in rows_of(records.select("url"))} == {"about:blank", "a%0D%0Ab%20%C3%A9", "x", "y"}
