@@ -13,6 +13,7 @@ from nestloom.plans.strict_sync import run_strict_cycle
 from nestloom.plans.sync import run_cycle
 from nestloom.schema import SchemaMismatch, record, text, uuid
 from nestloom.sinks.delivery import Delivery
+from nestloom.sinks.documents import documents_of
 from nestloom.sinks.marks import Marks
 from nestloom.sinks.store import Store
 from tests.odd_catalogue import HIGH, f2, f5, g2, p1, p3
@@ -72,7 +73,7 @@ def test_a_cycle_gives_the_same_from_the_landed_rows(spark, source, tmp_path):
 
 
 def test_restored_tables_rebuild_the_same_movies(spark, source, target, tmp_path):
-    built = {each: written.documents for each, written in rebuild.replace_collections(source, target, COLLECTIONS).items()}
+    built = documents_of(rebuild.replace_collections(source, target, COLLECTIONS))
     restored = restore_source(built, Path(spark, tmp_path / "restored"))
     assert rows_of(rebuild.build_collection(restored, target, MOVIES).documents) == rows_of(built[MOVIES])
     with pytest.raises(ValueError, match="repeated in person"):
