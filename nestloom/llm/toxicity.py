@@ -35,8 +35,8 @@ TRAINING_PASSES = 2
 STEPS_PER_PASS = 100
 BATCH_WINDOWS = 96
 EMBEDDING_RATE = 0.1
-# This share of the toxic documents, those with the mildest worst windows, is not learned from: it may be mislabelled.
-DOUBTED_SHARE = 0.05
+# A toxic document that looks no worse than this share of the clean ones may be mislabelled, and is not learned from.
+DOUBTED_QUANTILE = 0.75
 # A feature's count in toxic and in clean documents is blended with this many documents of the usual mix.
 PRIOR_DOCUMENTS = 8
 
@@ -161,8 +161,9 @@ class ToxicityModel:
         for done in range(TRAINING_PASSES):
             scores = self._logits(reading) if done else evidence[reading.windows].max(axis=1)
             worst = reading.worst_windows(scores)
-            toxic = sorted(worst[labels == 1], key=scores.__getitem__)
-            pools = np.array(toxic[int(DOUBTED_SHARE * len(toxic)) :]), worst[labels == 0], clean_windows
+            toxic, clean = np.array(sorted(worst[labels == 1], key=scores.__getitem__)), worst[labels == 0]
+            doubted = min(len(toxic) // 2, (scores[toxic] <= np.quantile(scores[clean], DOUBTED_QUANTILE)).sum())
+            pools = toxic[doubted:], clean, clean_windows
             for _ in range(STEPS_PER_PASS):
                 batch = reading.subset(np.concatenate([random.choice(pool, BATCH_WINDOWS // 3) for pool in pools]))
                 self._learn(batch, labels[batch.owners], optimiser)
