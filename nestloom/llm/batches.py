@@ -24,6 +24,8 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, stop - start)
+        # Workers outlive their tasks, and Arrow would keep the memory that it has freed.
+        pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,9 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of all ranges ``[start, start + length)``, end to end."""
-    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+    numbers = np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+    numbers += np.arange(len(numbers), dtype=np.min_scalar_type(-len(numbers)))
+    return numbers
 
 
 def intersection_sizes(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:

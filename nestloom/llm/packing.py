@@ -149,9 +149,12 @@ class _ShardPacker:
         self.encoder = self.encoder or Encoder(self.definition)
         shard = shard.sort_by("id")
         texts = shard["text"].combine_chunks()
-        ids, lengths = self.encoder.encode(texts)
+        slices = text_slices([pa.record_batch({"text": texts})])
+        ids, lengths = map(np.concatenate, zip(*(self.encoder.encode(piece["text"]) for piece in slices)))
         ids, lengths = np.insert(ids, np.cumsum(lengths), self.end_id), lengths + 1
-        index = Bm25Index(split_words(texts), self.corpus)
+        words = split_words(texts)
+        pa.default_memory_pool().release_unused()
+        index = Bm25Index(words, self.corpus)
         order = np.array(greedy_order(lengths.tolist(), index.neighbours, self.window))
 
         by_document = np.split(ids, np.cumsum(lengths)[:-1])

@@ -36,15 +36,23 @@ class Encoder:
         if self._pieces.nbytes > CACHED_BYTES:
             self._forget()
         pieces, first_pieces = self._cut(texts)
-        known = len(self._pieces)
-        encoded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        self._pieces = encoded.dictionary
-        self._learn(self._pieces[known:])
-        codes = encoded.indices.to_numpy()[known:]
+        encoded = pieces.dictionary_encode()
+        codes = self._numbers(encoded.dictionary)[encoded.indices.to_numpy()]
         lengths = self._lengths[codes]
         ids = self._ids[ranges((np.cumsum(self._lengths) - self._lengths)[codes], lengths)]
         return ids, np.diff(np.append(0, np.cumsum(lengths))[first_pieces])
 
+    def _numbers(self, distinct: pa.Array) -> np.ndarray:
+        """Each piece's number among the known ones. Only the pieces at hand go into a hash table, to keep it small."""
+        places = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+        numbers = np.full(len(distinct), -1, np.int32)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = distinct.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._pieces) + np.arange(len(new))
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._learn(new)
+        return numbers
+
     def _forget(self) -> None:
         self._pieces = pa.array([], pa.large_string())
         self._ids, self._lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
