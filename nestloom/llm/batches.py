@@ -58,6 +58,37 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.indices.to_numpy()[is_word], counts, encoded.dictionary)
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word that :func:`split_words` finds, end to end, and how many words each text has.
+
+    Words are hashed where they lie, eight bytes at a time, which is much cheaper than building a vocabulary.
+    """
+    data, offsets = utf8_bytes(texts)
+    in_word = np.pad((data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r"))), 1)
+    is_edge = in_word[1:] != in_word[:-1]
+    is_edge[offsets] = True
+    starts = np.flatnonzero(is_edge & in_word[1:])
+    lengths = np.flatnonzero(is_edge & in_word[:-1]) - starts
+    eight_from = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+
+    def chunk_hashes(places: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        bytes_left = bytes_left.view(np.uint64)
+        return scramble(scramble(eight_from[places] << 8 * (8 - np.minimum(bytes_left, 8))) + bytes_left)
+
+    hashes, long = chunk_hashes(starts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    words, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(further), further)
+    np.add.at(hashes, words, chunk_hashes(starts[words] + skipped, lengths[words] - skipped))
+    return hashes, np.diff(np.searchsorted(starts, offsets))
+
+
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, end to end, and where each text starts, with the total at the end. Null is empty."""
+    texts = texts.fill_null("").cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
@@ -66,9 +97,12 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of unsigned 64-bit numbers. The constants are those of the SplitMix64 generator."""
     values = values + np.uint64(0x9E3779B97F4A7C15)
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values ^= values >> 30
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
 
 
 def sorted_distinct(values: np.ndarray) -> np.ndarray:

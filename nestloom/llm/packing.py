@@ -8,6 +8,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,24 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestloom.frames import spread
-from nestloom.llm.batches import (
-    ROW_BYTES,
-    Words,
-    count_over_texts,
-    hash_strings,
-    ranges,
-    sorted_distinct,
-    split_words,
-    text_slices,
-)
+from nestloom.llm.batches import ROW_BYTES, count_over_texts, hash_words, ranges, sorted_distinct, text_slices
 from nestloom.llm.grouping import apply_to_blocks
 from nestloom.llm.rows import one_row_per_id, uniform
-from nestloom.llm.token_ids import Encoder
+from nestloom.llm.token_ids import worker_encoder
 
 TERM_BUCKETS = 1 << 20
 ROUTES = 1 << 16
 # The customary BM25 constants for term saturation and length normalisation.
 K1, B = 1.2, 0.75
+# A posting list with this share of a shard's documents is quicker to add as a row with a weight for every document.
+DENSE_SHARE = 0.1
 SHARDS_PER_TASK = 8
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
@@ -57,34 +51,49 @@ class CorpusStatistics:
 class Bm25Index:
     """An inverted index of one shard, weighted with the statistics of the whole corpus."""
 
-    def __init__(self, words: Words, corpus: CorpusStatistics):
-        self._size = len(words.counts)
-        pairs, counts = np.unique(words.codes.astype(np.int64) * self._size + words.owners(), return_counts=True)
-        terms, documents = np.divmod(pairs, self._size)
+    def __init__(self, texts: pa.Array, corpus: CorpusStatistics):
+        hashes, lengths = hash_words(texts)
+        # The top bits of a word's hash make way for its document's number, so that one sort forms all lists.
+        size, bits = len(texts), len(texts).bit_length()
+        owners = np.repeat(np.arange(size, dtype=np.uint64), lengths)
+        pairs, counts = np.unique(hashes << bits | owners, return_counts=True)
+        keys, list_lengths = np.unique(pairs >> bits, return_counts=True)
         # A term that one document has to itself can retrieve no other.
-        shared = np.bincount(terms)[terms] > 1
-        self._terms, self._documents, counts = terms[shared], documents[shared], counts[shared]
-        self._list_starts = np.searchsorted(self._terms, np.arange(len(words.vocabulary) + 1))
+        shared = np.repeat(list_lengths > 1, list_lengths)
+        keys, self._list_lengths = keys[list_lengths > 1], list_lengths[list_lengths > 1]
+        self._list_starts = np.cumsum(self._list_lengths) - self._list_lengths
+        self._documents, counts = pairs[shared].view(np.int64) & ((1 << bits) - 1), counts[shared]
+        terms = np.repeat(np.arange(len(keys)), self._list_lengths)
 
-        holders = corpus.document_frequencies[hash_strings(words.vocabulary) % TERM_BUCKETS]
+        holders = corpus.document_frequencies[keys % TERM_BUCKETS]
         rarity = np.log1p((corpus.documents - holders + 0.5) / (holders + 0.5))
-        damping = K1 * (1 - B + B * words.counts * (corpus.documents / max(1, corpus.words)))
-        self._weights = rarity[self._terms] * counts * (K1 + 1) / (counts + damping[self._documents])
+        damping = K1 * (1 - B + B * lengths * (corpus.documents / max(1, corpus.words)))
+        self._weights = rarity[terms] * counts * (K1 + 1) / (counts + damping[self._documents])
 
-        self._by_document = np.argsort(self._documents.astype(np.min_scalar_type(self._size)), kind="stable")
-        self._document_starts = np.append(0, np.cumsum(np.bincount(self._documents, minlength=self._size)))
-
-    def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """The ``unused`` documents that share a term with the seed, by their score for all its terms, then in order."""
-        own = self._by_document[self._document_starts[seed] : self._document_starts[seed + 1]]
-        query = self._terms[own]
-        postings = ranges(self._list_starts[query], self._list_starts[query + 1] - self._list_starts[query])
-        scores = np.bincount(self._documents[postings], self._weights[postings], self._size)
-        found = np.flatnonzero(unused & (scores > 0))
-        return found[np.argsort(-scores[found], kind="stable")]
+        self._is_dense = self._list_lengths >= DENSE_SHARE * size
+        self._row_numbers, dense = np.cumsum(self._is_dense) - 1, self._is_dense[terms]
+        self._rows = np.zeros((self._is_dense.sum(), size), np.float32)
+        self._rows[self._row_numbers[terms[dense]], self._documents[dense]] = self._weights[dense]
 
+        by_document = np.argsort(self._documents.astype(np.min_scalar_type(size)), kind="stable")
+        self._terms_of = np.split(terms[by_document], np.cumsum(np.bincount(self._documents, minlength=size))[:-1])
 
-def greedy_order(lengths: Sequence[int], neighbours: Callable[[int, np.ndarray], np.ndarray], window: int) -> list[int]:
+    def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
+        """The ``unused`` documents that share a term with the seed, by their score for all its terms, then in order."""
+        query = self._terms_of[seed]
+        common, rare = query[self._is_dense[query]], query[~self._is_dense[query]]
+        postings = ranges(self._list_starts[rare], self._list_lengths[rare])
+        scores = self._rows.take(self._row_numbers[common], axis=0).sum(axis=0)
+        scores += np.bincount(self._documents.take(postings), self._weights.take(postings), len(unused))
+        scores *= unused
+        while scores[best := scores.argmax()] > 0:
+            scores[best] = 0
+            yield best
+
+
+def greedy_order(
+    lengths: Sequence[int], neighbours: Callable[[int, np.ndarray], Iterable[int]], window: int
+) -> list[int]:
     """The order in which documents fill consecutive windows.
 
     A window takes its seed's unused neighbours, best first. The one that runs over its end is the seed of the
@@ -94,8 +103,8 @@ def greedy_order(lengths: Sequence[int], neighbours: Callable[[int, np.ndarray],
     order, filled = [], 0
     while len(order) < len(lengths):
         window_end = (filled // window + 1) * window
-        found = neighbours(order[-1], unused) if order else []
-        for document in found if len(found) else [unused.argmax()]:
+        found = iter(neighbours(order[-1], unused) if order else [])
+        for document in chain([next(found, unused.argmax())], found):
             unused[document] = False
             order.append(int(document))
             filled += lengths[document]
@@ -135,27 +144,21 @@ def pack_documents(
     return apply_to_blocks(routed, ["shard"], packer.pack, PIECE_SCHEMA, tasks)
 
 
-@dataclass
+@dataclass(frozen=True)
 class _ShardPacker:
-    """Each task has its own copy, whose encoder remembers words from one shard to the next."""
-
     definition: str
     corpus: CorpusStatistics
     window: int
     end_id: int
-    encoder: Encoder | None = None
 
     def pack(self, shard: pa.Table) -> pa.Table:
-        self.encoder = self.encoder or Encoder(self.definition)
+        encoder = worker_encoder(self.definition)
         shard = shard.sort_by("id")
         texts = shard["text"].combine_chunks()
         slices = text_slices([pa.record_batch({"text": texts})])
-        ids, lengths = map(np.concatenate, zip(*(self.encoder.encode(piece["text"]) for piece in slices)))
+        ids, lengths = map(np.concatenate, zip(*(encoder.encode(piece["text"]) for piece in slices)))
         ids, lengths = np.insert(ids, np.cumsum(lengths), self.end_id), lengths + 1
-        words = split_words(texts)
-        pa.default_memory_pool().release_unused()
-        index = Bm25Index(words, self.corpus)
-        order = np.array(greedy_order(lengths.tolist(), index.neighbours, self.window))
+        order = np.array(greedy_order(lengths.tolist(), Bm25Index(texts, self.corpus).neighbours, self.window))
 
         by_document = np.split(ids, np.cumsum(lengths)[:-1])
         stream = np.concatenate([by_document[document] for document in order]).astype("<u4", copy=False)
@@ -185,19 +188,19 @@ def _sequence_starts(tokens: int, window: int) -> np.ndarray:
     return np.cumsum(lengths) - lengths
 
 
-def _routes(words: Words, hashes: np.ndarray) -> np.ndarray:
-    routes, has_words = np.zeros(len(words.counts), np.int64), words.counts > 0
-    routes[has_words] = np.minimum.reduceat(hashes, (np.cumsum(words.counts) - words.counts)[has_words]) % ROUTES
+def _routes(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    routes, has_words = np.zeros(len(counts), np.int64), counts > 0
+    routes[has_words] = np.minimum.reduceat(hashes, (np.cumsum(counts) - counts)[has_words]) % ROUTES
     return routes
 
 
 def _count_slice(counters: np.ndarray, texts: pa.Array) -> None:
     frequencies, route_bytes, totals = np.split(counters, [TERM_BUCKETS, TERM_BUCKETS + ROUTES])
-    words = split_words(texts)
-    hashes = words.hashes()
-    held = sorted_distinct(words.owners() * TERM_BUCKETS + (hashes.view(np.int64) & (TERM_BUCKETS - 1)))
+    hashes, counts = hash_words(texts)
+    owners = np.repeat(np.arange(len(texts)) * TERM_BUCKETS, counts)
+    held = sorted_distinct(owners + (hashes.view(np.int64) & (TERM_BUCKETS - 1)))
     np.add.at(frequencies, held & (TERM_BUCKETS - 1), 1)
-    np.add.at(route_bytes, _routes(words, hashes), pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES)
+    np.add.at(route_bytes, _routes(hashes, counts), pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES)
     totals += [len(texts), len(hashes)]
 
 
@@ -205,7 +208,6 @@ def _route(route_bytes: np.ndarray, shards: int, batches: Iterable[pa.RecordBatc
     """Routes lie side by side on a line that is cut into even shards. A document's draw places it on its route."""
     route_starts = np.cumsum(route_bytes) - route_bytes
     for piece in text_slices(batches):
-        words = split_words(piece["text"])
-        routes = _routes(words, words.hashes())
+        routes = _routes(*hash_words(piece["text"]))
         places = (route_starts[routes] + piece["draw"].to_numpy() * route_bytes[routes]) / route_bytes.sum()
         yield pa.record_batch({"id": piece["id"], "text": piece["text"], "shard": (places * shards).astype(np.int64)})

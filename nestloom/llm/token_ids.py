@@ -4,17 +4,23 @@ import json
 import re
 import string
 from array import array
-from operator import attrgetter
+from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from nestloom.llm.batches import ranges
+from nestloom.llm.batches import ranges, utf8_bytes
 
 CACHED_BYTES = 16 << 20
 PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ſ]+$"
+# Punctuation that can be part of neither a contraction nor an added token.
+MARKS = "".join(mark for mark in string.punctuation if mark not in "'<|>_")
+# No UTF-8 text holds this byte, so no merge does, and it keeps words apart that go to the model together.
+SEPARATOR = 0xFF
+WORDS_PER_CALL = 48
 
 
 class Encoder:
@@ -28,6 +34,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._bare_model = Tokenizer(self._tokenizer.model)
         self._cuts_words = _is_plain_byte_level(json.loads(definition))
         self._forget()
 
@@ -47,41 +54,40 @@ class Encoder:
         places = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
         numbers = np.full(len(distinct), -1, np.int32)
         numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = distinct.filter(numbers < 0)
-        numbers[numbers < 0] = len(self._pieces) + np.arange(len(new))
-        self._pieces = pa.concat_arrays([self._pieces, new])
-        self._learn(new)
+        new = np.flatnonzero(numbers < 0)
+        is_word = pc.match_substring_regex(distinct.take(new), PLAIN_WORD).to_numpy(zero_copy_only=False)
+        words, others = new[is_word & self._cuts_words], new[~(is_word & self._cuts_words)]
+        for chosen, encode in ((words, self._encode_words), (others, self._encode_others)):
+            if len(chosen):
+                pieces = distinct.take(chosen)
+                numbers[chosen] = len(self._pieces) + np.arange(len(pieces))
+                self._remember(pieces, *encode(pieces))
         return numbers
 
     def _forget(self) -> None:
         self._pieces = pa.array([], pa.large_string())
         self._ids, self._lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
 
-    def _learn(self, pieces: pa.Array) -> None:
-        """Encode new pieces. A plain word needs no splitting, so it goes straight to the tokenizer's model."""
-        is_word = pc.match_substring_regex(pieces, PLAIN_WORD).to_numpy(zero_copy_only=False) & self._cuts_words
-        words = map(self._tokenizer.model.tokenize, _as_byte_symbols(pieces.filter(is_word)))
-        others = iter(pieces.filter(~is_word).to_pylist())
-        ids, ends, id_of = array("I"), array("q", [0]), attrgetter("id")
-        for plain in is_word.tolist():
-            if plain:
-                ids.extend(map(id_of, next(words)))
-            else:
-                ids.extend(self._tokenizer.encode(next(others), add_special_tokens=False).ids)
-            ends.append(len(ids))
-        self._ids = np.concatenate([self._ids, np.array(ids, np.uint32)])
-        self._lengths = np.concatenate([self._lengths, np.diff(ends)])
+    def _remember(self, pieces: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> None:
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
+        self._ids, self._lengths = np.concatenate([self._ids, ids]), np.concatenate([self._lengths, lengths])
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Plain words need no splitting, so they go straight to the tokenizer's model, many in one call."""
+        ids, _ = _encode_each(self._bare_model, _as_byte_symbols(words))
+        is_end = ids == self._bare_model.token_to_id(chr(SEPARATOR))
+        return ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1
+
+    def _encode_others(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return _encode_each(self._tokenizer, pieces.to_numpy(zero_copy_only=False))
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pieces of all texts, and the number of each text's first piece, with the total at the end."""
-        texts = texts.fill_null("").cast(pa.large_string())
-        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-        offsets = offsets - offsets[0]
+        data, offsets = utf8_bytes(texts)
         starts = np.zeros(len(data) + 1, bool)
         starts[offsets] = True
         if self._cuts_words:
-            is_letter, is_mark = _among(string.ascii_letters).take(data), _among(".,:;!?").take(data)
+            is_letter, is_mark = _in_latin_letter(data), _among(data, MARKS)
             is_break = data == ord("\n")
             is_gap, letter_follows = is_break | (data == ord(" ")), is_letter[1:] & ~starts[1:-1]
             starts[1:-1] |= is_letter[:-1] & is_mark[1:] | (is_letter | is_mark)[:-1] & is_gap[1:]
@@ -92,27 +98,61 @@ class Encoder:
         return pieces, np.searchsorted(bounds, offsets)
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> Encoder:
+    """One encoder for each worker process, so that a task starts with the words that earlier ones have met."""
+    return Encoder(definition)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids end to end, and their number for each text. A batch of one skips the offsets and stays on the task's core."""
+    ids, ends = array("I"), array("q", [0])
+    for text in texts:
+        ids.fromlist(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+        ends.append(len(ids))
+    return np.array(ids, np.uint32), np.diff(ends)
+
+
 def _as_byte_symbols(words: pa.Array) -> list[str]:
-    """Spell words as a byte-level vocabulary does: a visible byte as itself, and the others from U+0100 on."""
+    """Lines of words, with ``SEPARATOR`` after each word.
+
+    They are spelled as in a byte-level vocabulary: a visible byte as itself, and the others from U+0100 on.
+    """
     symbols = np.arange(256, dtype="<u2")
     hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
     symbols[hidden] = 256 + np.arange(len(hidden))
-    lines = b"\n".join(words.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
+    encoded, end = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False), bytes([SEPARATOR])
+    lines = b"\n".join(end.join(encoded[at : at + WORDS_PER_CALL]) + end for at in range(0, len(words), WORDS_PER_CALL))
     return symbols[np.frombuffer(lines, np.uint8)].tobytes().decode("utf-16-le").split(chr(symbols[ord("\n")]))
 
 
-def _among(characters: str) -> np.ndarray:
-    return np.isin(np.arange(256), list(characters.encode()))
+def _among(data: np.ndarray, characters: str) -> np.ndarray:
+    table = bytes(chr(byte) in characters for byte in range(256))
+    return np.frombuffer(bytearray(data).translate(table), bool)
+
+
+def _in_latin_letter(data: np.ndarray) -> np.ndarray:
+    """The bytes of the letters of ``PLAIN_WORD``: ASCII ones, and U+00C0 to U+017F without the two arithmetic signs."""
+    found = _among(data, string.ascii_letters)
+    firsts = np.flatnonzero((data[:-1] >= 0xC3) & (data[:-1] <= 0xC5))
+    code_points = (data[firsts].astype(int) & 0x1F) << 6 | data[firsts + 1] & 0x3F
+    firsts = firsts[(code_points != ord("×")) & (code_points != ord("÷"))]
+    found[firsts] = found[firsts + 1] = True
+    return found
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    """Whether texts go unchanged to the usual byte-level split, and no added token could straddle a cut."""
-    split = definition.get("pre_tokenizer") or {}
+    """Whether texts go unchanged to the usual byte-level split and merges, and no token could straddle a cut."""
+    split, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    variations = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
     return bool(
         not definition.get("normalizer")
         and split.get("type") == "ByteLevel"
         and split.get("use_regex", True)
         and not split.get("add_prefix_space")
+        and "merges" in model
+        and not any(map(model.get, variations))
+        and [token for token in model["vocab"] if chr(SEPARATOR) in token] == [chr(SEPARATOR)]
         and all(
             re.fullmatch(r"<\|\w+\|>", token["content"])
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])

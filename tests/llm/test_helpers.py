@@ -77,3 +77,13 @@ def test_words_end_only_at_ascii_white_space():
     words = batches.split_words(pa.array([" a\tb\x0b\x0c\r\na\N{NO-BREAK SPACE}b\x1c ", None, "", "  ", "a"]))
     found = [words.vocabulary.take(codes).to_pylist() for codes in words.by_text(words.codes)]
     assert found == [["a", "b", "a\N{NO-BREAK SPACE}b\x1c"], [], [], [], ["a"]]
+
+
+def test_word_hashes_are_equal_just_where_the_words_are():
+    chance, pieces = random.Random(5), [*" \t\r\x08\x0e\x00aé🎬", "abcdefg", "abcdefgh", "ijklmnop"]
+    texts = [None, *("".join(chance.choices(pieces, k=chance.randint(0, 12))) for _ in range(5000))]
+    for some in (texts, [None, "", " "], []):
+        given = pa.array(["skipped", *some])[1:]
+        words, (hashes, counts) = batches.split_words(given), batches.hash_words(given)
+        assert counts.tolist() == words.counts.tolist()
+        assert len(set(zip(hashes, words.codes, strict=True))) == len(set(hashes)) == len(set(words.codes))

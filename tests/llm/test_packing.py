@@ -8,8 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from nestloom.llm import token_ids
-from nestloom.llm.batches import split_words
+from nestloom.llm import packing, token_ids
 from nestloom.llm.packing import Bm25Index, CorpusStatistics, greedy_order, pack_documents
 from tests.llm.support import invented_words, prose, tokenizer_file, with_clashing_columns
 from tests.support import frame, rows_of
@@ -40,6 +39,7 @@ def test_cached_words_give_the_ids_of_whole_texts(monkeypatch, name):
     chance, tokenizer = random.Random(14), Tokenizer.from_file(tokenizer_file(name))
     encoder = token_ids.Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
     pieces = [*"   \n\n\t\r.,!?:;'1aséßſ×ж字🎬\x00\x1c\x85\xa0́ ", "'s", "'ll", "the", "<|endoftext|>", "..."]
+    pieces += "#$-_|<÷Àÿƀ¿"
     for _ in range(20):
         texts = [None, *("".join(chance.choices(pieces, k=chance.randint(0, 14))) for _ in range(1000))]
         ids, lengths = encoder.encode(pa.array(["skipped", *texts])[1:])
@@ -47,7 +47,9 @@ def test_cached_words_give_the_ids_of_whole_texts(monkeypatch, name):
         assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
-def test_neighbours_are_ranked_by_bm25_with_counts_of_the_whole_corpus(spark):
+@pytest.mark.parametrize("dense_share", [0, 0.25, 2])
+def test_neighbours_are_ranked_by_bm25_with_counts_of_the_whole_corpus(spark, monkeypatch, dense_share):
+    monkeypatch.setattr(packing, "DENSE_SHARE", dense_share)
     chance = random.Random(15)
     texts = [prose(chance, WORDS[:60], chance.randint(1, 30)) for _ in range(80)]
     corpus = CorpusStatistics.of(frame(spark, enumerate(texts), SCHEMA))
@@ -60,7 +62,7 @@ def test_neighbours_are_ranked_by_bm25_with_counts_of_the_whole_corpus(spark):
         return math.log(1 + (80 - holders + 0.5) / (holders + 0.5)) * saturation
 
     unused = np.arange(40) % 3 > 0
-    found = Bm25Index(split_words(pa.array(texts[:40])), corpus).neighbours(0, unused)
+    found = Bm25Index(pa.array(texts[:40]), corpus).neighbours(0, unused)
     scores = {each: sum(weight(word, counts[each]) for word in counts[0]) for each in np.flatnonzero(unused)}
     assert [scores[each] for each in found] == pytest.approx(sorted(filter(None, scores.values()), reverse=True))
 
