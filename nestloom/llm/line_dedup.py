@@ -4,10 +4,10 @@ This is the exact-substring method of Lee et al., "Deduplicating Training Data M
 Better" (2022), with whole lines as the symbols.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nestloom.frames import spread, unsplit_if_tiny, unused_name
+from nestloom.frames import spread, union_all, unsplit_if_tiny, unused_name
 from nestloom.llm.grouping import with_group_values, with_running_by_block
 from nestloom.llm.rows import one_row_per_id
 from nestloom.llm.suffix_array import distinct_suffixes, rank_block, sort_suffixes
@@ -16,29 +16,40 @@ from nestloom.workspace import keeps_only_result, materialize
 
 # Some twenty words: too long to recur by chance, and shorter than any passage of fifty.
 MIN_CHARS = 100
+# Two documents may share a shorter run by chance. In more, it is boilerplate.
+MIN_DOCUMENTS = 3
 BROADCAST_RUNS = 500_000
 
 
 @keeps_only_result
-def repeated_runs(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_runs(documents: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The maximal stretches of lines that are later copies: ``(doc_id, first_line, n_lines)``, with lines from 0.
 
-    A line is a later copy if it lies in a run of whole lines, of ``min_chars`` or more, that also starts earlier:
-    in a document with a smaller id, or higher up in its own. Lines end at line feeds, are compared as they are,
-    by a 128-bit hash, and count one more character than they have. A null text has no lines. Rows without an id
-    are left out, rows that share an id count once, with the smallest text, and other columns are ignored.
+    A line is a later copy if it lies in a run of whole lines that also starts earlier: in a document with a smaller
+    id, or higher up in its own. So that chance repeats and paragraph breaks stay, a run under ``min_chars`` must
+    hold more than white space, and either occur in ``min_documents`` documents or be the whole text of both.
+
+    Lines end at line feeds, are compared as they are, by a 128-bit hash, and count one more character than they
+    have. A null text has no lines. Rows without an id are left out, rows that share an id count once, with the
+    smallest text, and other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").alias("id"), F.col("text").cast("string"))
-    suffixes = sort_suffixes(_sequences(_repeated_lines(one_row_per_id(texts, "id", "text")), min_chars))
+    texts = one_row_per_id(texts, "id", "text")
+    lines = unsplit_if_tiny(materialize(_repeated_lines(texts)))
+    suffixes = sort_suffixes(_sequences(lines.drop("blank"), min_chars))
     distinct = unsplit_if_tiny(materialize(distinct_suffixes(suffixes)))
 
     # A suffix that equals an earlier one is a copy to its end. The others may still begin like an earlier one.
     equal = suffixes.where("long_enough").join(distinct, ["id", "pos"], "left_anti")
-    return _merged(equal.select("id", "pos", F.col("remaining").alias("depth")).union(_later_in_interval(distinct)))
+    long = [equal.select("id", "pos", F.col("remaining").alias("depth")), _later_in_interval(distinct)]
+    return _merged(union_all([*long, _later_boilerplate(lines, min_documents), _later_short_texts(texts, min_chars)]))
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_chars: int = MIN_CHARS, count_as: str = "lines_removed"
+    documents: DataFrame,
+    min_chars: int = MIN_CHARS,
+    count_as: str = "lines_removed",
+    min_documents: int = MIN_DOCUMENTS,
 ) -> DataFrame:
     """The documents without their :func:`repeated_runs`, and with the number of lines lost in ``count_as``.
 
@@ -49,7 +60,7 @@ def remove_repeated_lines(
     """
     documents = one_row_per_id(documents, "doc_id", "text")
     key, removed, lines = (unused_name(name, [*documents.columns, count_as]) for name in ("key", "removed", "lines"))
-    runs = repeated_runs(documents, min_chars)
+    runs = repeated_runs(documents, min_chars, min_documents)
     cuts = runs.groupBy(F.col("doc_id").alias(key)).agg(F.collect_list(F.array("first_line", "n_lines")).alias(removed))
     if runs.count() <= BROADCAST_RUNS:
         cuts = F.broadcast(cuts)
@@ -68,17 +79,17 @@ def remove_repeated_lines(
 
 
 def _repeated_lines(texts: DataFrame) -> DataFrame:
-    """``(id, pos, chars, symbol)`` of each line that occurs more than once. No repeat can hold any other line."""
+    """``(id, pos, chars, blank, symbol)`` of each line that occurs more than once. No repeat holds any other line."""
     lines = spread(texts).select("id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     facts = {"hash": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), "line"), "chars": F.length("line") + 1}
-    hashed = unsplit_if_tiny(materialize(lines.withColumns(facts).drop("line")))
+    hashed = unsplit_if_tiny(materialize(lines.withColumns(facts | {"blank": _is_blank("line")}).drop("line")))
 
     def numbered(counted: DataFrame) -> DataFrame:
         repeated, running = counted.where(F.col("copies") > 1), Running("sum", F.col("copies"), "before")
         return with_running_by_block(repeated, [], F.shiftright("hash", 50), ["hash", "check"], "symbol", running)
 
     named = with_group_values(hashed, ["hash", "check"], ["id", "pos"], {"copies": F.count("*")}, numbered)
-    return named.select("id", "pos", "chars", F.coalesce("symbol", F.lit(0)).alias("symbol"))
+    return named.select("id", "pos", "chars", "blank", F.coalesce("symbol", F.lit(0)).alias("symbol"))
 
 
 def _sequences(lines: DataFrame, min_chars: int) -> DataFrame:
@@ -125,6 +136,51 @@ def _later_in_interval(distinct: DataFrame) -> DataFrame:
     return rows.where(F.col("place") != F.col("earliest")).select("place.*", "depth")
 
 
+def _later_boilerplate(lines: DataFrame, min_documents: int) -> DataFrame:
+    """``(id, pos, depth)`` for each line in a later copy of a run, however short, that ``min_documents`` hold.
+
+    Each part of such a copy is one too. So it is enough to count the shortest runs that hold a line and some
+    text: the line itself or, if it is blank, the stretch up to the nearest text on either side.
+    """
+    runs = _runs_from_text(lines, 1).union(_runs_from_text(lines, -1).where(F.col("distance") != 0))
+    runs = unsplit_if_tiny(materialize(runs))
+    counted = with_group_values(
+        runs,
+        ["text_symbol", "distance", "shape"],
+        ["place"],
+        {"documents": F.count_distinct("place.id"), "earliest": F.min("place")},
+        lambda groups: groups.where(F.col("documents") >= min_documents),
+    )
+    return counted.where(F.col("place") != F.col("earliest")).select("place.*", F.lit(1).alias("depth"))
+
+
+def _runs_from_text(lines: DataFrame, direction: int) -> DataFrame:
+    """Name the unbroken run that leads to each line from the nearest line of text, downwards (1) or upwards (-1)."""
+    onwards, distance = F.col("pos") * direction, F.col("pos") - F.col("text_pos")
+    text_pos = F.last(F.when(~F.col("blank"), F.col("pos")), ignorenulls=True)
+    in_run = Window.partitionBy("id", "text_pos").orderBy(onwards)
+    runs = lines.withColumn("text_pos", text_pos.over(Window.partitionBy("id").orderBy(onwards))).select(
+        F.struct("id", "pos").alias("place"),
+        F.first("symbol").over(in_run).alias("text_symbol"),
+        distance.alias("distance"),
+        F.bit_xor(F.xxhash64("symbol", distance)).over(in_run).alias("shape"),
+        (F.row_number().over(in_run) == F.abs(distance) + 1).alias("unbroken"),
+    )
+    return runs.where("unbroken").drop("unbroken")
+
+
+def _later_short_texts(texts: DataFrame, min_chars: int) -> DataFrame:
+    """``(id, pos, depth)`` for each text under ``min_chars`` that is, as a whole, the text of a smaller id."""
+    short = texts.where((F.length("text") + 1 < min_chars) & ~_is_blank("text"))
+    grouped = with_group_values(unsplit_if_tiny(materialize(short)), ["text"], ["id"], {"earliest": F.min("id")})
+    copies = grouped.where(F.col("id") != F.col("earliest"))
+    return copies.select("id", F.lit(0).alias("pos"), F.size(F.split("text", "\n")).alias("depth"))
+
+
+def _is_blank(text: str) -> Column:
+    return ~F.col(text).rlike(r"(?U)\S")
+
+
 def _merged(spans: DataFrame) -> DataFrame:
     end = F.col("pos") + F.col("depth")
     in_order = Window.partitionBy("id").orderBy("pos", "depth")

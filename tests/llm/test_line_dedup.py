@@ -13,13 +13,19 @@ SCHEMA = "doc_id long, text string"
 
 
 def by_brute_force(texts: dict[int, str], min_chars: int) -> list[tuple]:
+    def is_boilerplate(run: tuple) -> bool:
+        joined = "\n".join(run)
+        return bool(joined.strip()) and sum(f"\n{joined}\n" in f"\n{text}\n" for text in texts.values()) >= 3
+
     seen, result = set(), []
     for doc_id, text in sorted(texts.items()):
         lines, removed = text.split("\n"), set()
+        if text.strip() and any(other < doc_id and texts[other] == text for other in texts):
+            removed.update(range(len(lines)))
         for start in range(len(lines)):
             for stop in range(start + 1, len(lines) + 1):
                 run = tuple(lines[start:stop])
-                if run in seen and sum(len(line) + 1 for line in run) >= min_chars:
+                if run in seen and (sum(len(line) + 1 for line in run) >= min_chars or is_boilerplate(run)):
                     removed.update(range(start, stop))
                 seen.add(run)
         result.append((doc_id, "\n".join(line for at, line in enumerate(lines) if at not in removed), len(removed)))
@@ -63,7 +69,20 @@ def test_runs_are_maximal_and_the_first_copy_stays(spark):
     one, two, three = ("1" * 49, "2" * 49, "3" * 48)
     texts = {1: [one, two, "x", three], 2: ["new", one, two, "x", "y", one, three], 3: [one, three], 4: [one, two]}
     documents = frame(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in texts.items()], SCHEMA)
-    assert rows_of(repeated_runs(documents)) == [(2, 1, 3), (4, 0, 2)]
+    assert rows_of(repeated_runs(documents)) == [(2, 1, 3), (2, 5, 2), (3, 0, 2), (4, 0, 2)]
+
+
+def test_short_boilerplate_and_short_copies_go_but_chance_repeats_stay(spark):
+    # All texts are made up for the test. Each is paired with what must be left of it, or None if it stays whole.
+    cases = [("page\n\nShare this\nend", None)]
+    cases += [(f"page {n}\n\nbody {n}\nShare this", f"page {n}\n\nbody {n}") for n in range(60)]
+    cases += [("a\nHome\n\nHelp", None), ("b\nHome\n\nHelp", "b"), ("Home\n\nHelp\nc", "c")]
+    cases += [("a short\nnote", None), ("a short\nnote", "")]
+    cases += [("d\nYes.\nYes.\nYes.", None), ("e\nYes.", None)]
+    cases += [(f"{'1' * 98}\nf\n{'2' * 99}", None), (f"{'1' * 98}\ng\n{'2' * 99}", f"{'1' * 98}\ng")]
+    found = remove_repeated_lines(frame(spark, [(n, text) for n, (text, _) in enumerate(cases)], SCHEMA))
+    expected = {n: text if left is None else left for n, (text, left) in enumerate(cases)}
+    assert dict(rows_of(found.select("doc_id", "text"))) == expected
 
 
 def test_odd_rows(spark):
