@@ -1,14 +1,14 @@
 """Packing documents into training sequences so that related ones share a window, by BM25 retrieval.
 
 The idea is that of Zhao et al., "Analysing The Impact of Sequence Composition on Language Model
-Pre-Training" (2024). Here the index is sharded by vocabulary, and each shard is searched by its own seeds.
+Pre-Training" (2024). Here the index is split into shards, and every seed searches all of them.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,33 +19,35 @@ from pyspark.sql import functions as F
 from nestloom.frames import spread
 from nestloom.llm.batches import ROW_BYTES, count_over_texts, hash_words, ranges, sorted_distinct, text_slices
 from nestloom.llm.grouping import apply_to_blocks
-from nestloom.llm.rows import one_row_per_id, uniform
+from nestloom.llm.lanes import SHARD_SCHEMA, fill_lanes, store_index
+from nestloom.llm.rows import BROADCAST_IDS, one_row_per_id
 from nestloom.llm.token_ids import worker_encoder
+from nestloom.workspace import table_folder, temporary_tables
 
 TERM_BUCKETS = 1 << 20
-ROUTES = 1 << 16
 # The customary BM25 constants for term saturation and length normalisation.
 K1, B = 1.2, 0.75
 # A posting list with this share of a shard's documents is quicker to add as a row with a weight for every document.
 DENSE_SHARE = 0.1
 SHARDS_PER_TASK = 8
+QUERIES_PER_SUM = 16
+PLACES_PER_WRITE = 250_000
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
 
 @dataclass(frozen=True)
 class CorpusStatistics:
-    """Counts over all documents: how many hold each hashed term, and how many bytes take each route."""
+    """Counts over all documents: how many hold each hashed term, and how much text there is."""
 
     document_frequencies: np.ndarray
-    route_bytes: np.ndarray
     documents: int
     words: int
+    text_bytes: int
 
     @classmethod
     def of(cls, texts: DataFrame) -> "CorpusStatistics":
-        counters = count_over_texts(texts, TERM_BUCKETS + ROUTES + 2, _count_slice)
-        frequencies, route_bytes, totals = np.split(counters, [TERM_BUCKETS, TERM_BUCKETS + ROUTES])
-        return cls(frequencies.astype(np.float32), route_bytes, *map(int, totals))
+        frequencies, totals = np.split(count_over_texts(texts, TERM_BUCKETS + 3, _count_slice), [TERM_BUCKETS])
+        return cls(frequencies.astype(np.float32), *map(int, totals))
 
 
 class Bm25Index:
@@ -53,39 +55,57 @@ class Bm25Index:
 
     def __init__(self, texts: pa.Array, corpus: CorpusStatistics):
         hashes, lengths = hash_words(texts)
-        # The top bits of a word's hash make way for its document's number, so that one sort forms all lists.
-        size, bits = len(texts), len(texts).bit_length()
-        owners = np.repeat(np.arange(size, dtype=np.uint64), lengths)
-        pairs, counts = np.unique(hashes << bits | owners, return_counts=True)
-        keys, list_lengths = np.unique(pairs >> bits, return_counts=True)
-        # A term that one document has to itself can retrieve no other.
-        shared = np.repeat(list_lengths > 1, list_lengths)
-        keys, self._list_lengths = keys[list_lengths > 1], list_lengths[list_lengths > 1]
-        self._list_starts = np.cumsum(self._list_lengths) - self._list_lengths
-        self._documents, counts = pairs[shared].view(np.int64) & ((1 << bits) - 1), counts[shared]
-        terms = np.repeat(np.arange(len(keys)), self._list_lengths)
-
-        holders = corpus.document_frequencies[keys % TERM_BUCKETS]
+        self.size = len(texts)
+        # A term that one document of the corpus has to itself can retrieve no other.
+        shared = corpus.document_frequencies[hashes % TERM_BUCKETS] > 1
+        self._keys, terms = np.unique(hashes[shared], return_inverse=True)
+        owners = np.repeat(np.arange(self.size), lengths)[shared]
+        pairs, counts = np.unique(terms * self.size + owners, return_counts=True)
+        terms, documents = np.divmod(pairs, self.size)
+        self._documents = documents.astype(np.min_scalar_type(self.size))
+        self._bounds = np.searchsorted(terms, np.arange(len(self._keys) + 1)).astype(np.int32)
+
+        holders = corpus.document_frequencies[self._keys % TERM_BUCKETS]
         rarity = np.log1p((corpus.documents - holders + 0.5) / (holders + 0.5))
         damping = K1 * (1 - B + B * lengths * (corpus.documents / max(1, corpus.words)))
-        self._weights = rarity[terms] * counts * (K1 + 1) / (counts + damping[self._documents])
-
-        self._is_dense = self._list_lengths >= DENSE_SHARE * size
-        self._row_numbers, dense = np.cumsum(self._is_dense) - 1, self._is_dense[terms]
-        self._rows = np.zeros((self._is_dense.sum(), size), np.float32)
-        self._rows[self._row_numbers[terms[dense]], self._documents[dense]] = self._weights[dense]
-
-        by_document = np.argsort(self._documents.astype(np.min_scalar_type(size)), kind="stable")
-        self._terms_of = np.split(terms[by_document], np.cumsum(np.bincount(self._documents, minlength=size))[:-1])
+        self._weights = (rarity[terms] * counts * (K1 + 1) / (counts + damping[documents])).astype(np.float32)
+
+    def terms_of(self, document: int) -> np.ndarray:
+        """The hashes of a document's terms, by which any shard can be asked."""
+        postings = np.flatnonzero(self._documents == int(document)).astype(np.int32)
+        return self._keys[np.searchsorted(self._bounds, postings, "right") - 1]
+
+    def scores(self, vocabulary: np.ndarray, codes: np.ndarray, sizes: Sequence[int], unused: np.ndarray) -> np.ndarray:
+        """Scores by query and ``unused`` document. Query i has the next ``sizes[i]`` of ``vocabulary[codes]``."""
+        width, live = int(unused.sum()), unused[self._documents]
+        columns, weights = (np.cumsum(unused) - 1)[self._documents[live]], self._weights[live]
+        bounds = np.append(0, np.cumsum(live))[self._bounds]
+        starts, ends = (bounds[np.searchsorted(self._keys, vocabulary, side)] for side in ("left", "right"))
+        lengths, queries = ends - starts, np.repeat(np.arange(len(sizes)), sizes)
+
+        def summed(terms: np.ndarray, rows: np.ndarray, height: int) -> np.ndarray:
+            postings = ranges(starts[terms], lengths[terms])
+            cells = np.repeat(rows * width, lengths[terms]) + columns.take(postings)
+            return np.bincount(cells, weights.take(postings), height * width).astype(np.float32).reshape(height, width)
+
+        is_dense = lengths >= max(1, DENSE_SHARE * width)
+        common, dense = np.flatnonzero(is_dense), is_dense[codes]
+        asks = np.zeros((len(sizes), len(common)), np.float32)
+        asks[queries[dense], (np.cumsum(is_dense) - 1)[codes[dense]]] = 1
+        scores = asks @ summed(common, np.arange(len(common)), len(common))
+
+        rare = np.flatnonzero((~is_dense & (lengths > 0))[codes])
+        codes, queries = codes[rare], queries[rare]
+        for first, stop in pairwise([*range(0, len(sizes), QUERIES_PER_SUM), len(sizes)]):
+            part = slice(*np.searchsorted(queries, [first, stop]))
+            scores[first:stop] += summed(codes[part], queries[part] - first, stop - first)
+        return scores
 
     def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
         """The ``unused`` documents that share a term with the seed, by their score for all its terms, then in order."""
-        query = self._terms_of[seed]
-        common, rare = query[self._is_dense[query]], query[~self._is_dense[query]]
-        postings = ranges(self._list_starts[rare], self._list_lengths[rare])
-        scores = self._rows.take(self._row_numbers[common], axis=0).sum(axis=0)
-        scores += np.bincount(self._documents.take(postings), self._weights.take(postings), len(unused))
-        scores *= unused
+        terms = np.searchsorted(self._keys, self.terms_of(seed))
+        postings = ranges(self._bounds[terms], self._bounds[terms + 1] - self._bounds[terms])
+        scores = np.bincount(self._documents.take(postings), self._weights.take(postings), self.size) * unused
         while scores[best := scores.argmax()] > 0:
             scores[best] = 0
             yield best
@@ -122,10 +142,9 @@ def pack_documents(
     ``start`` on, as little-endian 32-bit ``token_ids``, and lies at ``offset`` in its sequence. All sequences are
     full, except that the rest of each shard is cut into powers of two. So none needs padding.
 
-    Texts are shuffled once, into shards of about ``shard_bytes``. A min-hash of its words routes a document, so
-    texts with much vocabulary in common tend to meet, and a route with many bytes is spread over many shards.
-    A seed asks its shard with all of its words. The result does not depend on the input's partitions.
-
+    The index is split into shards of about ``shard_bytes`` of text. A seed asks every shard with all of its words,
+    and takes the best unused documents of the whole corpus; see :mod:`nestloom.llm.lanes`. The work is therefore
+    seeds times documents. A single shard is packed by one task. The result does not depend on the input's partitions.
     A null or empty text is just ``end_id``, and a long one spans as many sequences as it needs. Rows without an id
     are left out, rows that share an id count once, with the smallest text, and other columns are ignored.
     """
@@ -134,14 +153,31 @@ def pack_documents(
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
     texts = spread(one_row_per_id(texts, "id", "text"))
     corpus = CorpusStatistics.of(texts)
-    shards = max(1, math.ceil(corpus.route_bytes.sum() / shard_bytes))
+    shards = max(1, math.ceil(corpus.text_bytes / shard_bytes))
 
-    route = partial(_route, corpus.route_bytes, shards)
-    routed = texts.withColumn("draw", uniform("id", 0)).mapInArrow(route, "id long, text string, shard long")
+    sharded = texts.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
     cores = documents.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(shards, 2 * cores), math.ceil(shards / SHARDS_PER_TASK))
     packer = _ShardPacker(definition, corpus, window, end_id)
-    return apply_to_blocks(routed, ["shard"], packer.pack, PIECE_SCHEMA, tasks)
+    if shards == 1:
+        return apply_to_blocks(sharded, ["shard"], packer.pack_corpus, PIECE_SCHEMA, tasks)
+    places = _places(sharded, packer, tasks)
+    placed = texts.join(places, "id").withColumn("shard", F.col("lane") % shards)
+    return apply_to_blocks(placed, ["shard"], packer.pack_lanes, PIECE_SCHEMA, tasks)
+
+
+def _places(sharded: DataFrame, packer: "_ShardPacker", tasks: int) -> DataFrame:
+    """Each document's ``lane`` and ``turn``, as a table. The index is kept only while it is searched."""
+    spark, folder = sharded.sparkSession, str(table_folder(sharded.sparkSession))
+    with temporary_tables(spark):
+        index_folder = table_folder(spark)
+        index_folder.make_folder()
+        shards = apply_to_blocks(sharded, ["shard"], partial(packer.index, index_folder.uri), SHARD_SCHEMA, tasks)
+        chosen = fill_lanes(shards, packer.window)
+    for start in range(0, len(chosen), PLACES_PER_WRITE):
+        spark.createDataFrame(chosen.slice(start, PLACES_PER_WRITE)).write.parquet(folder, mode="append")
+    places = spark.read.parquet(folder)
+    return F.broadcast(places) if len(chosen) <= BROADCAST_IDS else places
 
 
 @dataclass(frozen=True)
@@ -151,30 +187,57 @@ class _ShardPacker:
     window: int
     end_id: int
 
-    def pack(self, shard: pa.Table) -> pa.Table:
-        encoder = worker_encoder(self.definition)
+    def index(self, folder_uri: str, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("id")
         texts = shard["text"].combine_chunks()
-        slices = text_slices([pa.record_batch({"text": texts})])
-        ids, lengths = map(np.concatenate, zip(*(encoder.encode(piece["text"]) for piece in slices)))
-        ids, lengths = np.insert(ids, np.cumsum(lengths), self.end_id), lengths + 1
-        order = np.array(greedy_order(lengths.tolist(), Bm25Index(texts, self.corpus).neighbours, self.window))
+        ids, lengths = shard["id"].to_numpy(), self._encode(texts)[1].astype(np.int64)
+        file = store_index(Bm25Index(texts, self.corpus), folder_uri)
+        return pa.table({"shard": shard["shard"][:1], "ids": [ids], "lengths": [lengths], "file": [file]})
 
-        by_document = np.split(ids, np.cumsum(lengths)[:-1])
-        stream = np.concatenate([by_document[document] for document in order]).astype("<u4", copy=False)
-        document_starts = np.cumsum(lengths[order]) - lengths[order]
+    def pack_corpus(self, shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("id")
+        texts = shard["text"].combine_chunks()
+        ids, lengths = self._encode(texts)
+        order = np.array(greedy_order(lengths.tolist(), Bm25Index(texts, self.corpus).neighbours, self.window))
+        return self._pieces(shard, ids, lengths, np.cumsum(lengths) - lengths, order)
+
+    def pack_lanes(self, shard: pa.Table) -> pa.Table:
+        """Lay out the full windows of every lane, and then what the lanes have left, end to end."""
+        shard = shard.sort_by([("lane", "ascending"), ("turn", "ascending")])
+        ids, lengths = self._encode(shard["text"].combine_chunks())
+        document_starts = np.cumsum(lengths) - lengths
+        lane_starts = document_starts[np.unique(shard["lane"].to_numpy(), return_index=True)[1]]
+        rest_starts = lane_starts + np.diff(lane_starts, append=len(ids)) // self.window * self.window
+        cuts = sorted_distinct(np.concatenate([document_starts, rest_starts[rest_starts < len(ids)]]))
+        is_rest = cuts >= rest_starts[np.searchsorted(lane_starts, cuts, "right") - 1]
+        return self._pieces(shard, ids, lengths, cuts, np.argsort(is_rest, kind="stable"))
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoder, slices = worker_encoder(self.definition), text_slices([pa.record_batch({"text": texts})])
+        ids, lengths = map(np.concatenate, zip(*(encoder.encode(piece["text"]) for piece in slices)))
+        return np.insert(ids, np.cumsum(lengths), self.end_id), lengths + 1
+
+    def _pieces(
+        self, shard: pa.Table, ids: np.ndarray, lengths: np.ndarray, cuts: np.ndarray, order: np.ndarray
+    ) -> pa.Table:
+        """Fill sequences with the parts of ``ids`` that begin at ``cuts``, in ``order``. No part spans documents."""
+        parts, sizes = np.split(ids, cuts[1:]), np.diff(cuts, append=len(ids))[order]
+        stream = np.concatenate([parts[part] for part in order]).astype("<u4", copy=False)
+        part_starts, document_starts = np.cumsum(sizes) - sizes, np.cumsum(lengths) - lengths
         sequence_starts = _sequence_starts(len(stream), self.window)
-        starts = sorted_distinct(np.concatenate([document_starts, sequence_starts]))
+        starts = sorted_distinct(np.concatenate([part_starts, sequence_starts]))
         bounds = np.append(starts, len(stream))
-        document = np.searchsorted(document_starts, starts, "right") - 1
+        part = np.searchsorted(part_starts, starts, "right") - 1
+        origins = cuts[order[part]] + starts - part_starts[part]
+        document = np.searchsorted(document_starts, origins, "right") - 1
         sequence = np.searchsorted(sequence_starts, starts, "right") - 1
         buffers = [None, pa.py_buffer(bounds * stream.itemsize), pa.py_buffer(stream)]
         return pa.table(
             {
-                "doc_id": shard["id"].take(order[document]),
-                "start": starts - document_starts[document],
+                "doc_id": shard["id"].take(document),
+                "start": origins - document_starts[document],
                 "length": np.diff(bounds),
-                "doc_tokens": lengths[order[document]],
+                "doc_tokens": lengths[document],
                 "sequence_id": (shard["shard"][0].as_py() << 32) + sequence,
                 "offset": starts - sequence_starts[sequence],
                 "token_ids": pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).cast(pa.binary()),
@@ -188,26 +251,10 @@ def _sequence_starts(tokens: int, window: int) -> np.ndarray:
     return np.cumsum(lengths) - lengths
 
 
-def _routes(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    routes, has_words = np.zeros(len(counts), np.int64), counts > 0
-    routes[has_words] = np.minimum.reduceat(hashes, (np.cumsum(counts) - counts)[has_words]) % ROUTES
-    return routes
-
-
 def _count_slice(counters: np.ndarray, texts: pa.Array) -> None:
-    frequencies, route_bytes, totals = np.split(counters, [TERM_BUCKETS, TERM_BUCKETS + ROUTES])
+    frequencies, totals = np.split(counters, [TERM_BUCKETS])
     hashes, counts = hash_words(texts)
     owners = np.repeat(np.arange(len(texts)) * TERM_BUCKETS, counts)
     held = sorted_distinct(owners + (hashes.view(np.int64) & (TERM_BUCKETS - 1)))
     np.add.at(frequencies, held & (TERM_BUCKETS - 1), 1)
-    np.add.at(route_bytes, _routes(hashes, counts), pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES)
-    totals += [len(texts), len(hashes)]
-
-
-def _route(route_bytes: np.ndarray, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Routes lie side by side on a line that is cut into even shards. A document's draw places it on its route."""
-    route_starts = np.cumsum(route_bytes) - route_bytes
-    for piece in text_slices(batches):
-        routes = _routes(*hash_words(piece["text"]))
-        places = (route_starts[routes] + piece["draw"].to_numpy() * route_bytes[routes]) / route_bytes.sum()
-        yield pa.record_batch({"id": piece["id"], "text": piece["text"], "shard": (places * shards).astype(np.int64)})
+    totals += [len(texts), len(hashes), pc.binary_length(texts).fill_null(0).to_numpy().sum() + ROW_BYTES * len(texts)]

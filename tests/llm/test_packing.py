@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from nestloom.llm import packing, token_ids
+from nestloom.llm import lanes, packing, token_ids
 from nestloom.llm.packing import Bm25Index, CorpusStatistics, greedy_order, pack_documents
 from tests.llm.support import invented_words, prose, tokenizer_file, with_clashing_columns
 from tests.support import frame, rows_of
@@ -66,6 +66,11 @@ def test_neighbours_are_ranked_by_bm25_with_counts_of_the_whole_corpus(spark, mo
     scores = {each: sum(weight(word, counts[each]) for word in counts[0]) for each in np.flatnonzero(unused)}
     assert [scores[each] for each in found] == pytest.approx(sorted(filter(None, scores.values()), reverse=True))
 
+    terms = Bm25Index(pa.array(texts[:40]), corpus).terms_of(0)
+    (abroad,) = Bm25Index(pa.array(texts[40:]), corpus).scores(terms, np.arange(len(terms)), [len(terms)], unused)
+    expected = [sum(weight(word, counts[40 + each]) for word in counts[0]) for each in np.flatnonzero(unused)]
+    assert abroad.tolist() == pytest.approx(expected, rel=1e-5)
+
 
 def test_the_document_that_runs_over_seeds_the_next_window():
     liked = {0: [3, 2, 1], 2: [0, 4, 1]}
@@ -84,6 +89,20 @@ def test_related_documents_share_sequences_on_any_partitioning(spark):
     assert rows_of(pack_documents(documents.repartition(5), tokenizer_file(), 256, shard_bytes=120_000)) == pieces
 
 
+@pytest.mark.parametrize("hits_per_step", [1, lanes.HITS_PER_STEP])
+def test_a_seed_finds_its_neighbours_in_any_shard(spark, monkeypatch, hits_per_step):
+    monkeypatch.setattr(lanes, "HITS_PER_STEP", hits_per_step)
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    words = [word for word in WORDS if len(tokenizer.encode(f" {word}", add_special_tokens=False).ids) == 3]
+    # Made-up texts of 13 tokens. Each shares one of its four words with two others, and none with the rest.
+    # Their ids lie far apart, so that no two lanes open with texts of the same three.
+    texts = {n: " " + " ".join([words[n % 12], *words[12 + 3 * n :][:3]]) for n in range(36)}
+    pieces = rows_of(pack_documents(frame(spark, texts.items(), SCHEMA), tokenizer_file(), 32, shard_bytes=4000))
+    members = assert_exact_cover(pieces, texts, 32)
+    openings = [members[shard << 32] for shard in range(3)]
+    assert [sorted(each) for each in openings] == [list(range(each[0] % 12, 36, 12)) for each in openings]
+
+
 def test_a_crowd_of_copies_is_spread_over_shards(spark):
     documents = spark.range(4000).selectExpr("id AS doc_id", "'the same text' AS text")
     pieces = pack_documents(documents, tokenizer_file(), shard_bytes=140_000).where("start = 0")
