@@ -103,6 +103,17 @@ def test_a_seed_finds_its_neighbours_in_any_shard(spark, monkeypatch, hits_per_s
     assert [sorted(each) for each in openings] == [list(range(each[0] % 12, 36, 12)) for each in openings]
 
 
+def test_the_application_receives_only_the_numbers_of_usable_hits():
+    def shard(first: int, scores: list, held_back: list) -> pa.RecordBatch:
+        return lanes._hit_row(128, first, np.float32(scores), np.int32([[0, 1], [1, 0]]), np.float32(held_back))
+
+    hits = pa.Table.from_batches([shard(70_000, [[9, 5], [2, 0]], [4, 0]), shard(0, [[7, 3], [6, 0]], [0, 0])])
+    assert rows_of(lanes._merge_hits(8, np.dtype(np.uint32), hits)) == [
+        (128, np.uint32([70_000, 0, 70_001]).tobytes(), False),
+        (129, np.uint32([1, 70_001]).tobytes(), True),
+    ]
+
+
 def test_a_crowd_of_copies_is_spread_over_shards(spark):
     documents = spark.range(4000).selectExpr("id AS doc_id", "'the same text' AS text")
     pieces = pack_documents(documents, tokenizer_file(), shard_bytes=140_000).where("start = 0")
