@@ -10,6 +10,9 @@ which are searched exhaustively. The lists are then improved through neighbours
 Charikar and Li, 2011) until they settle. Blocks depend on the data alone, the work is linear, and a
 crowd of equal movies simply fills more blocks. Similarities are exact; a few true neighbours are missed.
 
+Movies travel as numbers in the order of their ids. Nearby blocks share many members, so they are searched in
+*bundles*, which receive each vector once and return only the pairs that could enter a list.
+
 The task functions are closures that use only NumPy and Arrow, so executors need not have this package.
 """
 
@@ -23,12 +26,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestloom.catalogue import OBJECT_LISTS
-from nestloom.frames import shuffle_partitions
 from nestloom.operators.analysis import analyze, column_texts
 from nestloom.operators.indexing import by_document, inverse_document_frequency
 from nestloom.operators.nesting import attach_lists, unnest
 from nestloom.operators.ordering import number_rows, page_of, top_per_group
-from nestloom.operators.skew import salted_join
+from nestloom.operators.skew import join_by_frequency, salted_join
 from nestloom.workspace import Iteration, keeps_only_result, materialize
 
 HASHED_FEATURES = 1 << 15
@@ -40,6 +42,10 @@ SIGNATURE_BITS = 62
 SETTLED_SHARE = 0.01
 # Sums are taken in multiples of 1 / FIXED_POINT, which are exact in any order.
 FIXED_POINT = 1 << 16
+# About the most vectors that one task holds.
+MEMBERS_PER_BUNDLE = 1 << 19
+# Similarities are rounded to whole multiples of 1 / SCORE_UNIT.
+SCORE_UNIT = 100_000.0
 
 
 @keeps_only_result
@@ -69,8 +75,9 @@ def _weighted_features(movies: DataFrame, stop_words: DataFrame) -> DataFrame:
         for part in parts
     )
     counts = materialize(text.unionByName(linked))
-    idf = inverse_document_frequency(F.lit(movies.count()), F.col("count")).alias("idf")
-    shared = materialize(counts.groupBy("feature").count().where(F.col("count") > 1).select("feature", idf))
+    idf = inverse_document_frequency(F.lit(movies.count()), F.col("holders"))
+    holders = counts.groupBy("feature").agg(F.count("*").alias("holders"))
+    shared = materialize(holders.where(F.col("holders") > 1).withColumn("idf", idf))
 
     weight = (1 + F.log("count")) * F.col("idf")
     kind_of_movie = Window.partitionBy("id", "kind").orderBy("feature")
@@ -78,7 +85,7 @@ def _weighted_features(movies: DataFrame, stop_words: DataFrame) -> DataFrame:
     unit = weight / F.sqrt(F.sum(weight * weight).over(whole))
     entry = F.struct("feature", "weight")
     lists = (
-        by_document(salted_join(counts, shared, "feature"))
+        by_document(join_by_frequency(counts, shared, "feature", "holders").drop("holders"))
         .withColumn("weight", unit.cast("float"))
         .groupBy("id")
         .agg(
@@ -132,30 +139,49 @@ def _improve_basis(sparse: DataFrame, basis: np.ndarray) -> np.ndarray:
 
 def nearest(vectors: DataFrame, count: int, orders: int, block_size: int, seed: int = 0) -> DataFrame:
     """The ``count`` most similar rows for each row of :func:`embed_movies`. More ``orders`` miss fewer."""
-    vectors = materialize(vectors)
-    total = vectors.count()
+    numbers = number_rows(vectors.select("id").distinct(), ["id"], "movie")
+    vectors = materialize(vectors.join(numbers, "id", "left"))
+    total, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
     places = materialize(_places(vectors, total, orders, seed))
     blocks = max(1, round(total / block_size))
     first_blocks = F.col("order") * blocks + page_of(F.col("place"), max(1, math.ceil(total / blocks)))
+    no_floor = F.lit(None).cast("int").alias("floor")
+    members = places.groupBy("movie").agg(F.collect_list(first_blocks).alias("blocks"), no_floor)
+    tasks = max(cores, math.ceil(4 * total * orders / MEMBERS_PER_BUNDLE))
     state = Iteration()
-    best = state.advance(_best(_search_blocks(places.select(first_blocks.alias("block"), "id"), vectors, count), count))
+    best = state.advance(_best(_search_blocks(members, vectors, count, 1, tasks), count))
 
+    circles_per_block = math.ceil(block_size / (2 * count))
+    circle_blocks = math.ceil(total / circles_per_block)
+    bundles = max(cores, math.ceil(circle_blocks * block_size / MEMBERS_PER_BUNDLE))
     # Every step that counts improves some lists for good, so the loop ends.
     for order in cycle(range(orders) if blocks > 1 else ()):
-        # A movie's circle is itself, its neighbours and those whose neighbour it is. Nearby circles share a block.
-        inbound = top_per_group(best.drop("rank"), ["related_id"], [F.desc("similarity"), F.asc("id")], count, "rank")
-        outbound = best.select("id", F.explode(F.array("id", "related_id")).alias("member"))
-        circles = outbound.union(inbound.select("related_id", "id")).join(places.where(F.col("order") == order), "id")
-        block = page_of(F.col("place"), math.ceil(block_size / (2 * count))).alias("block")
-        found = _search_blocks(circles.select(block, F.col("member").alias("id")).distinct(), vectors, count)
+        members = _circle_members(best, places.where(F.col("order") == order), count, circles_per_block)
+        # With tasks to spare, two bundles seldom hash to the same one.
+        found = _search_blocks(members, vectors, count, math.ceil(circle_blocks / bundles), 4 * bundles)
         best = state.advance(_best(found.unionByName(best.drop("rank").withColumn("is_new", F.lit(False))), count))
         if best.where("is_new").count() < SETTLED_SHARE * count * total:
             break
-    return best.select("id", "rank", "related_id", "similarity")
+    named = salted_join(best, numbers.toDF("related_id", "related"), "related").join(numbers, "movie")
+    return named.select("id", "rank", "related_id", (F.col("score") / SCORE_UNIT).alias("similarity"))
+
+
+def _circle_members(best: DataFrame, places: DataFrame, count: int, circles_per_block: int) -> DataFrame:
+    """``(movie, blocks, floor)``: the blocks that a movie is in, and the last score of its list, if that is full.
+
+    A movie's circle is itself, its neighbours and those whose neighbour it is. Nearby circles share a block.
+    """
+    inbound = top_per_group(best.drop("rank"), ["related"], [F.desc("score"), F.asc("movie")], count, "rank")
+    itself = best.where(F.col("rank") == 1).select("movie", F.col("movie").alias("member"))
+    circles = itself.union(best.select("movie", "related")).union(inbound.select("related", "movie"))
+    blocks = F.collect_set(page_of(F.col("place"), circles_per_block)).alias("blocks")
+    members = circles.join(places, "movie").groupBy(F.col("member").alias("movie")).agg(blocks)
+    floors = best.where(F.col("rank") == count).select("movie", F.col("score").alias("floor"))
+    return members.join(floors, "movie", "left")
 
 
 def _places(vectors: DataFrame, total: int, orders: int, seed: int) -> DataFrame:
-    """``(id, order, place)``: each movie's place, from 1, in each order.
+    """``(movie, order, place)``: each movie's place, from 1, in each order.
 
     Each order sorts by the sides of random hyperplanes on which the topics lie. Every other order
     sorts by a randomly chosen member of the cast first.
@@ -169,38 +195,56 @@ def _places(vectors: DataFrame, total: int, orders: int, seed: int) -> DataFrame
         return pa.array(list(keys), pa.list_(pa.int64()))
 
     chosen_person = F.array_min(F.transform("cast", lambda person: F.xxhash64(person["feature"], "order", F.lit(seed))))
-    copies = vectors.select("id", "cast", F.posexplode(signatures("topics")).alias("order", "signature"))
+    copies = vectors.select("id", "movie", "cast", F.posexplode(signatures("topics")).alias("order", "signature"))
     keys = {"person": F.when(F.col("order") % 2 == 1, chosen_person), "tie": F.xxhash64("id", "order")}
-    keyed = materialize(copies.withColumns(keys).drop("cast"))
-    numbered = number_rows(keyed, ["order", "person", "signature", "tie", "id"])
-    return numbered.select("id", "order", (F.col("row_no") - F.col("order").cast("long") * total).alias("place"))
+    keyed = materialize(copies.withColumns(keys).drop("id", "cast"))
+    numbered = number_rows(keyed, ["order", "person", "signature", "tie", "movie"])
+    return numbered.select("movie", "order", (F.col("row_no") - F.col("order").cast("long") * total).alias("place"))
 
 
-def _search_blocks(members: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
-    """For each ``(block, id)``, the ``count`` most similar other members of that block."""
+def _search_blocks(members: DataFrame, vectors: DataFrame, count: int, bundle_size: int, tasks: int) -> DataFrame:
+    """For each ``(movie, blocks, floor)``, the ``count`` most similar others in each block, if they reach the floor."""
 
-    def search(block: pa.Table) -> pa.Table:
-        block = block.sort_by("id")
-        ids, topics, cast = (block[name].combine_chunks() for name in ("id", "topics", "cast"))
-        dense = topics.flatten().to_numpy().reshape(-1, TOPICS).astype(float)
+    def search_block(dense: np.ndarray, persons: pa.Array, weights: pa.Array) -> tuple[np.ndarray, ...]:
         scores = (1 - CAST_SHARE) * dense @ dense.T
-        persons, weights = (part.to_numpy() for part in cast.flatten().flatten())
-        rows, by_person = cast.value_parent_indices().to_numpy(), np.argsort(persons)
+        rows = persons.value_parent_indices().to_numpy()
+        persons, weights = persons.flatten().to_numpy(), weights.flatten().to_numpy()
+        by_person = np.argsort(persons)
         _, starts, sizes = np.unique(persons[by_person], return_index=True, return_counts=True)
         for start, size in zip(starts[sizes > 1], sizes[sizes > 1]):
             movies, shares = rows[by_person[start : start + size]], weights[by_person[start : start + size]]
             scores[movies[:, None], movies] += CAST_SHARE * np.outer(shares, shares)
         np.fill_diagonal(scores, -np.inf)
-        kept = min(count, len(ids) - 1)
-        own, other = np.repeat(np.arange(len(ids)), kept), np.argpartition(-scores, kept, axis=1)[:, :kept].ravel()
-        return pa.table({"id": ids.take(own), "related_id": ids.take(other), "similarity": scores[own, other].round(5)})
-
-    blocks = salted_join(members, vectors, "id").repartition(shuffle_partitions(members), "block").groupBy("block")
-    found = blocks.applyInArrow(search, "id string, related_id string, similarity double")
-    return found.withColumn("is_new", F.lit(True))
+        kept = min(count, len(dense) - 1)
+        own, other = np.repeat(np.arange(len(dense)), kept), np.argpartition(-scores, kept, axis=1)[:, :kept].ravel()
+        return own, other, np.rint(scores[own, other] * SCORE_UNIT).astype(np.int32)
+
+    def search(bundle: pa.Table) -> pa.Table:
+        movies, floors = bundle["movie"].to_numpy(), bundle["floor"].fill_null(np.iinfo(np.int32).min).to_numpy()
+        blocks, topics, *cast = (bundle[name].combine_chunks() for name in ("blocks", "topics", "feature", "weight"))
+        topics = topics.flatten().to_numpy().reshape(-1, TOPICS)
+        owners, blocks = blocks.value_parent_indices().to_numpy(), blocks.flatten().to_numpy()
+        by_block, found = np.lexsort((movies[owners], blocks)), []
+        for rows in np.split(owners[by_block], np.flatnonzero(np.diff(blocks[by_block])) + 1):
+            own, other, scores = search_block(topics[rows].astype(float), *(part.take(rows) for part in cast))
+            enters = scores >= floors[rows[own]]
+            found.append((movies[rows[own[enters]]], movies[rows[other[enters]]], scores[enters]))
+        own, other, scores = map(np.concatenate, zip(*found))
+        by_pair = np.lexsort((-scores, other, own))
+        once = by_pair[(np.diff(own[by_pair], prepend=0) != 0) | (np.diff(other[by_pair], prepend=0) != 0)]
+        return pa.table({"movie": own[once], "related": other[once], "score": scores[once]})
+
+    bundles = F.array_distinct(F.transform("blocks", lambda block: page_of(block, bundle_size)))
+    dealt = (
+        members.join(vectors.select("movie", "topics", "cast.feature", "cast.weight"), "movie")
+        .withColumn("bundle", F.explode(bundles))
+        .withColumn("blocks", F.filter("blocks", lambda block: page_of(block, bundle_size) == F.col("bundle")))
+    )
+    grouped = dealt.repartition(tasks, "bundle").groupBy("bundle")
+    return grouped.applyInArrow(search, "movie long, related long, score int").withColumn("is_new", F.lit(True))
 
 
 def _best(pairs: DataFrame, count: int) -> DataFrame:
-    summary = (F.max("similarity").alias("similarity"), F.bool_and("is_new").alias("is_new"))
-    distinct = pairs.repartition("id").groupBy("id", "related_id").agg(*summary)
-    return top_per_group(distinct, ["id"], [F.desc("similarity"), F.asc("related_id")], count, "rank")
+    summary = (F.max("score").alias("score"), F.bool_and("is_new").alias("is_new"))
+    distinct = pairs.repartition("movie").groupBy("movie", "related").agg(*summary)
+    return top_per_group(distinct, ["movie"], [F.desc("score"), F.asc("related")], count, "rank")
