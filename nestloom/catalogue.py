@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nestloom.model import Collection, Link, Model, Source, Tracked
 from nestloom.operators.nesting import count_links, distinct_ids, distinct_names, nest
-from nestloom.operators.selection import join_entities, read_at_least, read_ids, read_links
+from nestloom.operators.selection import join_entities, read_at_least, read_ids, read_links_at_least
 from nestloom.operators.skew import salted_join
 from nestloom.schema import DOUBLE, INT, LONG, STRING, TIMESTAMP, nested, number, record, text, text_list, uuid
 from nestloom.sources.tables import DeclaredSource, open_source
@@ -60,9 +60,9 @@ OBJECT_LISTS = ("genre", *PERSON_LISTS)
 
 
 def shown_credits(source: Source, ids: DataFrame | None = None) -> DataFrame:
-    """``(id, list_name, child_id)`` for each credit in a role that movies show."""
+    """``(id, list_name, child_id)`` for each credit in a role that movies show, at least for the films ``ids``."""
     lists = F.create_map(*(F.lit(name) for pair in ROLE_LISTS.items() for name in pair))
-    credits = read_links(source, CREDITS, ids).where(F.col("role").isin(*ROLE_LISTS))
+    credits = read_links_at_least(source, CREDITS, ids).where(F.col("role").isin(*ROLE_LISTS))
     return credits.select("film_work_id", lists[F.col("role")], "person_id").toDF("id", "list_name", "child_id")
 
 
@@ -72,8 +72,8 @@ def person_members(source: Source, ids: DataFrame | None = None) -> DataFrame:
 
 
 def genre_members(source: Source, ids: DataFrame | None = None) -> DataFrame:
-    """``(id, list_name, child_id, child_name)`` for each link to a genre that exists."""
-    links = read_links(source, GENRE_LINKS, ids)
+    """``(id, list_name, child_id, child_name)`` for each link to a genre that exists, at least for ``ids``."""
+    links = read_links_at_least(source, GENRE_LINKS, ids)
     members = links.select("film_work_id", F.lit("genre"), "genre_id").toDF("id", "list_name", "child_id")
     genres = source["genre"].select("id", "name").toDF("child_id", "child_name")
     return salted_join(members, genres, "child_id", like=source[GENRE_LINKS.table].select("genre_id").toDF("child_id"))

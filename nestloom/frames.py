@@ -63,13 +63,17 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size for ``rows``, which for a scan is that of its files, is within the broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _planned_bytes(rows) <= limit
+    return planned_bytes(rows) <= broadcast_limit(rows)
+
+
+def broadcast_limit(rows: DataFrame) -> int:
+    """The most bytes that the session broadcasts unasked. It is negative where that is switched off."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def unsplit_if_tiny(rows: DataFrame) -> DataFrame:
     """Keep a table that is too small to be worth a second task in one partition, where it needs no shuffles."""
-    return rows.coalesce(1) if _planned_bytes(rows) < 2 * MIN_TASK_BYTES and fits_broadcast(rows) else rows
+    return rows.coalesce(1) if planned_bytes(rows) < 2 * MIN_TASK_BYTES and fits_broadcast(rows) else rows
 
 
 def has_fixed_order(rows: DataFrame) -> bool:
@@ -100,5 +104,5 @@ def unused_name(name: str, taken: Iterable[str]) -> str:
     return name
 
 
-def _planned_bytes(rows: DataFrame) -> int:
+def planned_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

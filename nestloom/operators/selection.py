@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from nestloom.frames import fits_broadcast
 from nestloom.model import IndexedSource, Link, Source
+from nestloom.operators.sieve import fits_sieve, sieve
 from nestloom.operators.skew import salted_join
 from nestloom.workspace import materialize
 
@@ -18,7 +19,15 @@ def only_ids(rows: DataFrame, key: str, ids: DataFrame | None) -> DataFrame:
 
 def only_linked(links: DataFrame, key: str, ids: DataFrame | None, like: DataFrame | None = None) -> DataFrame:
     """:func:`only_ids` for rows among which one ``key`` may be very common; see :func:`salted_join`."""
-    return links if ids is None else salted_join(links, ids.select("id").toDF(key), key, "left_semi", like)
+    if ids is None:
+        return links
+    like = links if like is None else like
+    return salted_join(thin_out(links, key, ids), ids.select("id").toDF(key), key, "left_semi", like)
+
+
+def thin_out(rows: DataFrame, key: str, ids: DataFrame | None) -> DataFrame:
+    """Ahead of a join that would shuffle ``rows``, drop most of those whose ``key`` is not among ``ids``."""
+    return sieve(rows, ids.select("id").toDF(key)) if _need_sieve(ids) and not fits_broadcast(rows) else rows
 
 
 def fetch(source: Source, table: str, key: str, ids: DataFrame | None) -> DataFrame:
@@ -28,7 +37,7 @@ def fetch(source: Source, table: str, key: str, ids: DataFrame | None) -> DataFr
 
 def read_ids(source: Source, table: str, key: str, ids: DataFrame | None) -> DataFrame:
     """:func:`only_ids` for a source table."""
-    return only_ids(fetch(source, table, key, ids), key, ids)
+    return only_ids(thin_out(fetch(source, table, key, ids), key, ids), key, ids)
 
 
 def read_links(source: Source, link: Link, ids: DataFrame | None) -> DataFrame:
@@ -36,13 +45,20 @@ def read_links(source: Source, link: Link, ids: DataFrame | None) -> DataFrame:
     return only_linked(fetch(source, link.table, link.document_key, ids), link.document_key, ids)
 
 
+def read_links_at_least(source: Source, link: Link, ids: DataFrame | None) -> DataFrame:
+    """:func:`read_links`, with some links of other documents where that spares all of them a shuffle."""
+    if _need_sieve(ids):
+        return read_at_least(source, link.table, link.document_key, ids)
+    return read_links(source, link, ids)
+
+
 def read_at_least(source: Source, table: str, key: str, ids: DataFrame | None) -> DataFrame:
-    """The rows for ``ids`` if a database or a broadcast can select them, and otherwise the whole table.
+    """The rows for ``ids`` if a database or a broadcast can select them, and otherwise some or all others too.
 
     Ahead of an aggregation, shuffling raw rows only to filter them would cost more than it saves,
     and would send all rows of a hot key to one task.
     """
-    return only_ids(fetch(source, table, key, ids), key, ids if _are_few(ids) else None)
+    return (only_ids if _are_few(ids) else thin_out)(fetch(source, table, key, ids), key, ids)
 
 
 def join_entities(
@@ -63,3 +79,7 @@ def join_entities(
 
 def _are_few(ids: DataFrame | None) -> bool:
     return ids is not None and fits_broadcast(ids)
+
+
+def _need_sieve(ids: DataFrame | None) -> bool:
+    return ids is not None and not fits_broadcast(ids) and fits_sieve(ids)

@@ -2,14 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nestloom.frames import literal_table, union_all
 from nestloom.model import Collection
-from nestloom.operators.ordering import last_per_group
+from nestloom.operators.sieve import sort_out
 from nestloom.paths import Path
-from nestloom.plans.ingest import DOCUMENT_KEY
 from nestloom.sinks.bulk_files import all_as_json, read_bulk_files, read_delete_files
 from nestloom.sinks.delivery import DELETES_SUFFIX
 from nestloom.sinks.store import Store
@@ -23,29 +22,41 @@ def complete_deliveries(outbox: Path) -> list[Path]:
     return sorted((folder for folder in outbox.children() if (folder / "_SUCCESS").exists()), key=str)
 
 
-def read_actions(spark: SparkSession, places: Mapping[str, int]) -> DataFrame:
-    """The actions in some folders of an outbox as ``ACTION_SCHEMA``, each with its folder's place in the order."""
+def read_actions(spark: SparkSession, places: Mapping[str, int], only: Collection | None = None) -> DataFrame:
+    """The actions in some folders of an outbox as ``ACTION_SCHEMA``, each with its folder's place in the order.
+
+    With ``only``, the files of other collections are not read.
+    """
+    part = f"/index_name={only.name}" if only else ""
 
     def read(folder: str, place: int) -> DataFrame:
         deletes = folder.endswith(DELETES_SUFFIX)
-        rows = (read_delete_files if deletes else read_bulk_files)(spark, folder).drop("action_line")
+        rows = (read_delete_files if deletes else read_bulk_files)(spark, folder + part).drop("action_line")
         return rows.withColumns({"place": F.lit(place), "verb": F.lit("delete" if deletes else "index")})
 
-    return union_all([literal_table(spark, [], ACTION_SCHEMA), *(read(*each) for each in places.items())])
+    found = (read(folder, place) for folder, place in places.items() if not only or Path(spark, folder + part).exists())
+    return union_all([literal_table(spark, [], ACTION_SCHEMA), *found])
 
 
 def replay_outbox(outbox: Path, replica: Store, collections: Sequence[Collection]) -> None:
-    """Apply each document's last action to ``replica``, in one update. Doing so again changes no document."""
+    """Apply each document's last action to ``replica``, in one update. Doing so again changes no document.
+
+    The last actions are found from the ids alone, so the documents go from the bulk files straight to the replica.
+    """
     spark = replica.spark
-    actions = read_actions(spark, {str(folder): place for place, folder in enumerate(complete_deliveries(outbox))})
+    places = {str(folder): place for place, folder in enumerate(complete_deliveries(outbox))}
+    is_last = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("place"))) == 1
     with temporary_tables(spark), replica.update() as update:
-        last = materialize(last_per_group(actions, DOCUMENT_KEY, ["place"]))
 
         def apply(collection: Collection) -> None:
-            own = last.where(F.col("index_name") == collection.name)
+            actions, indexes = read_actions(spark, places, collection), F.col("verb") == "index"
+            ranked = materialize(actions.select("id", "place", "verb", is_last.alias("is_last")))
+            last, earlier = ranked.where(F.col("is_last")), ranked.where(~F.col("is_last"))
+            sure, checked = sort_out(actions.where(indexes), last.select("id", "place"), earlier.select("id", "place"))
+            lines = sure.unionByName(checked.dropDuplicates(["id"]))
             document = F.from_json("source_line", collection.schema, {"mode": "FAILFAST"}).alias("document")
-            update.remove(collection.table, own.where(F.col("verb") == "delete"))
-            update.upsert(collection.table, own.where(F.col("verb") == "index").select(document).select("document.*"))
+            update.remove(collection.table, materialize(last.where(~indexes).select("id")))
+            update.upsert(collection.table, lines.select(document).select("document.*"))
 
         run_each(spark, apply, collections)
 
