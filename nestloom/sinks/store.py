@@ -17,14 +17,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from nestloom.frames import literal_table, union_all, unused_name
+from nestloom.frames import fits_broadcast, literal_table, union_all, unused_name, with_computed_once
 from nestloom.functions.timestamps import utc_day
 from nestloom.model import Table
+from nestloom.operators.sieve import sort_out
 from nestloom.paths import Path
 from nestloom.schema import SchemaMismatch, record
 from nestloom.sinks.lease import lease
 
 DAY = "utc_day"
+# Documents are full of hexadecimal ids, which Snappy hardly shrinks.
+COMPRESSION = "zstd"
 # Jobs that run again and again fold a table when it has this many runs, which keeps its reading cheap.
 RUNS_BEFORE_FOLDING = 32
 
@@ -54,16 +57,18 @@ class Store:
         return self.combine(table, self.last_run().folders.get(table.name, []))
 
     def combine(
-        self, table: Table, folders: Sequence[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self, table: Table, folders: Sequence[str], narrow: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
         """Each key's rows from the latest of ``folders`` that has it. ``narrow`` may drop keys at the scans."""
         if not folders:
             return literal_table(self.spark, [], table.schema)
         schema = record(*table.schema, **({DAY: DateType()} if table.by_day else {}))
         scans = (self.spark.read.schema(schema).parquet(str(self.folder / name)) for name in folders)
-        base, *runs = (narrow(rows).select(*table.schema.names) for rows in scans)
+        base, *runs = ((narrow(rows) if narrow else rows).select(*table.schema.names) for rows in scans)
         if not (table.key and runs):
             return union_all([base, *runs])
+        if not narrow and not fits_broadcast(union_all(runs).select(*table.key)):
+            return _latest_by_keys([base, *runs], table)
         return _latest(runs, table).unionByName(_by_key(base, union_all(runs), table, "left_anti"))
 
     @contextmanager
@@ -152,9 +157,9 @@ class Update:
         _require_schema(table, rows.schema)
         folder = _new_folder()
         if table.by_day:
-            rows.withColumn(DAY, utc_day(table.by_day)).write.parquet(str(self.store.folder / folder), partitionBy=DAY)
+            self._write(rows.withColumn(DAY, utc_day(table.by_day)), folder, DAY)
         else:
-            rows.write.parquet(str(self.store.folder / folder))
+            self._write(rows, folder)
         return self._add(table, folder, rows.schema)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -178,7 +183,7 @@ class Update:
             self.create(table)
             _require_schema(table, rows.select(*table.schema.names).schema)
         folder, column = _new_folder(), unused_name("table", rows.columns)
-        rows.withColumn(column, table_name).write.parquet(str(self.store.folder / folder), partitionBy=column)
+        self._write(rows.withColumn(column, table_name), folder, column)
         if also:
             self._add(also, folder, rows.schema)
         return [self._add(table, f"{folder}/{column}={table.name}", rows.schema) for table in tables]
@@ -187,6 +192,9 @@ class Update:
         if self.changed:
             self.store.pointer.replace_text(json.dumps(asdict(self.run), indent=1))
 
+    def _write(self, rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+        rows.write.parquet(str(self.store.folder / folder), partitionBy=partition_by, compression=COMPRESSION)
+
     def _add(self, table: Table, folder: str, schema: StructType) -> DataFrame:
         """Append a folder to the table, unless a partitioned write left it without files, and return its rows."""
         if not (self.store.folder / folder).last("{part-*,*=*}"):
@@ -209,6 +217,19 @@ def _latest(runs: Sequence[DataFrame], table: Table) -> DataFrame:
     return ranked.where(F.col(age) == 1).drop(age)
 
 
+def _latest_by_keys(folders: Sequence[DataFrame], table: Table) -> DataFrame:
+    """:func:`_latest` for large folders. Their keys are shuffled and ranked, and nearly all rows stay in place."""
+    *older, newest = folders
+    age, rank = (unused_name(name, table.schema.names) for name in ("age", "rank"))
+    aged = union_all(rows.withColumn(age, F.lit(number)) for number, rows in enumerate(reversed(older), start=1))
+    versions = aged.select(*table.key, age).union(newest.select(*table.key, F.lit(0)))
+    ranked = versions.withColumn(rank, F.rank().over(Window.partitionBy(*table.key).orderBy(age)))
+    # Both sides filter one and the same ranking, so that they share its shuffle.
+    ranked = with_computed_once(ranked.where(F.col(age) > 0), rank, F.col(rank))
+    current, stale = (ranked.where(wanted).drop(rank) for wanted in (F.col(rank) == 1, F.col(rank) > 1))
+    return union_all([newest, *(rows.drop(age) for rows in sort_out(aged, current, stale))])
+
+
 def _by_key(rows: DataFrame, keys: DataFrame, table: Table, how: str) -> DataFrame:
     """A semi or anti join on the table's key, in which null is a value like any other."""
     names = [unused_name(f"key_{place}", rows.columns) for place in range(len(table.key))]

@@ -106,10 +106,19 @@ def final_plan(result: DataFrame) -> str:
 
 def shuffled_rows(result: DataFrame) -> list[int]:
     """The number of rows that each shuffle of a collected result wrote."""
+    return _shuffle_metrics(result, "shuffleRecordsWritten")
+
+
+def shuffled_bytes(result: DataFrame) -> int:
+    """The bytes that all shuffles of a collected result wrote."""
+    return sum(_shuffle_metrics(result, "shuffleBytesWritten"))
+
+
+def _shuffle_metrics(result: DataFrame, name: str) -> list[int]:
     counts, nodes = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
     for node in nodes:
         if node.nodeName() == "Exchange":
-            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+            counts.append(node.metrics().apply(name).value())
         children = node.children()
         nodes += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
     return counts

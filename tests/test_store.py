@@ -14,7 +14,7 @@ from nestloom.paths import Path
 from nestloom.schema import INT, LONG, STRING, SchemaMismatch, record
 from nestloom.sinks.lease import AlreadyRunning, LeaseLost, lease
 from nestloom.sinks.store import Store
-from tests.support import final_plan, frame, rows_of
+from tests.support import final_plan, frame, rows_of, shuffled_bytes
 
 ITEMS = Table("items", record(id=INT, value=STRING), ("id",))
 
@@ -52,6 +52,18 @@ def test_small_upserts_neither_rewrite_nor_shuffle_a_large_table(spark, target):
     assert plan.count("Join") == plan.count("BroadcastHashJoin") == plan.count("Exchange hashpartitioning") == 1
 
 
+def test_large_runs_are_combined_by_their_keys_alone(spark, target, configure):
+    for run, first in enumerate((0, 500, 1000)):
+        value = f"array_join(transform(sequence(1, 30), part -> md5(concat(id, '/', part, '/{run}'))), '') AS value"
+        key = "CASE WHEN id = 1 THEN NULL WHEN id IN (3, 601) THEN int(id - 1) ELSE int(id) END AS id"
+        target.upsert(ITEMS, spark.range(first, first + 1000).selectExpr(key, value))
+    expected = rows_of(target.read(ITEMS))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    combined = target.read(ITEMS)
+    assert len(combined.collect()) == 2000 and shuffled_bytes(combined) < 300_000
+    assert rows_of(combined) == expected
+
+
 def test_readers_keep_their_version(spark, target):
     assert rows_of(target.read(ITEMS)) == []
     target.upsert(ITEMS, items(spark, [(1, "a"), (2, "a")]))
