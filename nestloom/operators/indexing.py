@@ -4,7 +4,9 @@ Text is shuffled by document before it is analysed. It is far smaller than its t
 which repeats the id, and every grouping within a document then needs no shuffle of its own.
 """
 
+import math
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,9 +14,12 @@ from pyspark.sql import functions as F
 from nestloom.frames import union_tagged
 from nestloom.model import Collection
 from nestloom.operators.analysis import analyze, text_values
+from nestloom.paths import Path
 from nestloom.workspace import materialize
 
 FIELD = ["index_name", "field"]
+# The token rows of compressed documents take some fifty times as much room while a task groups them.
+FILE_BYTES_PER_TASK = 2 << 20
 
 
 def collection_texts(collections: Mapping[Collection, DataFrame]) -> DataFrame:
@@ -23,7 +28,15 @@ def collection_texts(collections: Mapping[Collection, DataFrame]) -> DataFrame:
 
 
 def by_document(texts: DataFrame) -> DataFrame:
-    return texts.repartition("id")
+    """Bring each document's rows together, in as many tasks as keep its tokens in memory.
+
+    Spark would size the tasks by the shuffled text, unaware of how much it grows. So the input's files decide.
+    """
+    spark = texts.sparkSession
+    tasks = math.ceil(sum(Path(spark, unquote(file)).size() for file in texts.inputFiles()) / FILE_BYTES_PER_TASK)
+    if tasks <= 1:
+        return texts.repartition("id")
+    return texts.repartition(max(tasks, spark.sparkContext.defaultParallelism), "id")
 
 
 def postings(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
