@@ -34,3 +34,7 @@ def test_terms_are_counted_in_tasks_of_bounded_size(texts, stop_words, monkeypat
     monkeypatch.setattr(indexing, "materialize", lambda rows: counts.append(rows) or rows)
     indexing.term_dictionary(texts, stop_words)
     assert_tasks_follow_the_files(*counts)
+
+
+def test_postings_are_collected_in_tasks_of_bounded_size(texts, stop_words):
+    assert_tasks_follow_the_files(indexing.postings(texts, stop_words))
