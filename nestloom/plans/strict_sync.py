@@ -16,7 +16,7 @@ from nestloom.frames import union_all
 from nestloom.functions.timestamps import from_micros, instant
 from nestloom.model import Collection, Model, Source
 from nestloom.operators.changes import dirty_ids
-from nestloom.operators.selection import only_ids, read_links
+from nestloom.operators.selection import only_ids, read_links, thin_out
 from nestloom.operators.validation import build_checked, is_valid
 from nestloom.plans.sync import capture_changes
 from nestloom.sinks.delivery import Delivery
@@ -52,7 +52,10 @@ def run_strict_cycle(
             return _halt(changes[table], _blocked_ids(source, table, built), scans[table].mark_before)
 
         def upsert(collection: Collection) -> Written:
-            documents = only_ids(built[collection], "id", dirty_ids(source, collection, done))
+            documents = built[collection]
+            if any(halts[table].blocking_rows for table in halts.keys() & {collection.root, *collection.links}):
+                ids = materialize(dirty_ids(source, collection, done))
+                documents = only_ids(thin_out(documents, "id", ids), "id", ids)
             return write_documents(update, collection, documents)
 
         built = run_each(spark, build, model.watching(*changes).collections)
