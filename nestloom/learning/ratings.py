@@ -7,14 +7,14 @@ stay in tables, so their number is not limited by the size of a model.
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestloom.catalogue import genre_members, shown_credits
 from nestloom.frames import spread, union_tagged
 from nestloom.learning.features import film_words, split_of
 from nestloom.model import Source
-from nestloom.operators.skew import salted_join
+from nestloom.operators.skew import join_by_frequency
 from nestloom.workspace import materialize
 
 KINDS = ["genre", "length", "word", "person"]
@@ -47,20 +47,22 @@ def _traits(source: Source, films: DataFrame) -> DataFrame:
     """``(id, excess, kind, trait)``, once for each trait of a film. ``excess`` is null unless the film trains."""
     band = F.least(F.floor(F.coalesce("length", F.lit(-1)) / LENGTH_BAND_MINUTES), F.lit(LONGEST_BAND))
 
-    def linked(members: DataFrame) -> DataFrame:
-        return films.select("id", "excess").join(members.select("id", "child_id").distinct(), "id")
+    def hashed(kind: str, trait: Column | str) -> Column:
+        return F.xxhash64(F.lit(kind), trait)
 
+    def linked(kind: str, members: DataFrame) -> DataFrame:
+        sets = members.groupBy("id").agg(F.collect_set(hashed(kind, "child_id")).alias("traits"))
+        return films.join(sets, "id").select("id", "excess", F.explode("traits"))
+
+    words = spread(films).select("id", "excess", F.explode(F.array_distinct(film_words())).alias("word"))
     by_kind = {
-        "genre": linked(genre_members(source)),
-        "length": films.select("id", "excess", band),
-        "word": spread(films).select("id", "excess", F.explode(F.array_distinct(film_words()))),
-        "person": linked(shown_credits(source)),
-    }
-    hashed = {
-        kind: rows.toDF("id", "excess", "trait").withColumn("trait", F.xxhash64(F.lit(kind), "trait"))
-        for kind, rows in by_kind.items()
+        "genre": linked("genre", genre_members(source)),
+        "length": films.select("id", "excess", hashed("length", band)),
+        "word": words.select("id", "excess", hashed("word", "word")),
+        "person": linked("person", shown_credits(source)),
     }
-    return materialize(union_tagged("kind", hashed))
+    named = {kind: rows.toDF("id", "excess", "trait") for kind, rows in by_kind.items()}
+    return materialize(union_tagged("kind", named))
 
 
 def _scores(traits: DataFrame) -> DataFrame:
@@ -70,4 +72,4 @@ def _scores(traits: DataFrame) -> DataFrame:
     others = F.col("films") - F.col("excess").isNotNull().cast("int")
     worth = F.zeroifnull((F.col("total") - F.zeroifnull("excess")) / (others + PRIOR_FILMS))
     averages = (F.avg(F.when(F.col("kind") == kind, worth)).alias(kind) for kind in KINDS)
-    return salted_join(traits, totals, "trait", "left").groupBy("id").agg(*averages)
+    return join_by_frequency(traits, totals, "trait", "films", "left").groupBy("id").agg(*averages)
