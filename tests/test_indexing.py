@@ -38,3 +38,8 @@ def test_terms_are_counted_in_tasks_of_bounded_size(texts, stop_words, monkeypat
 
 def test_postings_are_collected_in_tasks_of_bounded_size(texts, stop_words):
     assert_tasks_follow_the_files(indexing.postings(texts, stop_words))
+
+
+def test_frequency_changes_are_summed_in_tasks_of_bounded_size(texts, stop_words):
+    old, new = texts.where("id < '8'"), texts.where("id >= '4'")
+    assert_tasks_follow_the_files(indexing.frequency_changes(old, new, stop_words))
