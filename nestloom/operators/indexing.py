@@ -20,6 +20,8 @@ from nestloom.workspace import materialize
 FIELD = ["index_name", "field"]
 # The token rows of compressed documents take some fifty times as much room while a task groups them.
 FILE_BYTES_PER_TASK = 2 << 20
+# Repetitive text takes next to no room in files, so there is a bound on the text itself. A value counts as a word more.
+TEXT_BYTES_PER_TASK, VALUE_BYTES = 2 << 20, 8
 
 
 def collection_texts(collections: Mapping[Collection, DataFrame]) -> DataFrame:
@@ -27,24 +29,31 @@ def collection_texts(collections: Mapping[Collection, DataFrame]) -> DataFrame:
     return union_tagged("index_name", {each.name: text_values(rows, each.schema) for each, rows in collections.items()})
 
 
-def by_document(texts: DataFrame) -> DataFrame:
+def by_document(texts: DataFrame, least_tasks: int = 1) -> DataFrame:
     """Bring each document's rows together, in as many tasks as keep its tokens in memory.
 
     Spark would size the tasks by the shuffled text, unaware of how much it grows. So the input's files decide.
     """
     spark = texts.sparkSession
     tasks = math.ceil(sum(Path(spark, unquote(file)).size() for file in texts.inputFiles()) / FILE_BYTES_PER_TASK)
+    tasks = max(tasks, least_tasks)
     if tasks <= 1:
         return texts.repartition("id")
     return texts.repartition(max(tasks, spark.sparkContext.defaultParallelism), "id")
 
 
+def _texts_by_document(texts: DataFrame) -> DataFrame:
+    """:func:`by_document` with a bound on each task's ``text`` too. Measuring that reads ``texts`` once more."""
+    (text_bytes,) = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + VALUE_BYTES)).first()
+    return by_document(texts, math.ceil((text_bytes or 0) / TEXT_BYTES_PER_TASK))
+
+
 def postings(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """For each field, term and document: ``term_freq`` and the sorted ``(ord, pos)`` of the occurrences."""
     positions = F.sort_array(F.collect_list(F.struct("ord", "pos")))
     # Collecting lists sorts by the group, which is much faster when the first key tells most rows apart.
     return (
-        analyze(by_document(texts), stop_words)
+        analyze(_texts_by_document(texts), stop_words)
         .groupBy("id", "term", *FIELD)
         .agg(positions.alias("positions"))
         .select(*FIELD, "term", "id", F.size("positions").alias("term_freq"), "positions")
@@ -59,7 +68,7 @@ def inverse_document_frequency(documents: Column, doc_freq: Column) -> Column:
 def term_dictionary(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """For each field and term: ``doc_freq``, ``total_freq`` and ``idf`` among the documents with terms in the field."""
     # Each token also counts under a null term, which gives the field's totals in the same pass.
-    terms = analyze(by_document(texts), stop_words).withColumn("term", F.explode(F.array("term", F.lit(None))))
+    terms = analyze(_texts_by_document(texts), stop_words).withColumn("term", F.explode(F.array("term", F.lit(None))))
     counts = materialize(
         terms.groupBy(*FIELD, "term", "id")
         .count()
@@ -80,7 +89,7 @@ def frequency_changes(old_texts: DataFrame, new_texts: DataFrame, stop_words: Da
 
     Fields whose values are unchanged are not analysed, and a value on both sides is analysed once.
     """
-    sides = by_document(union_tagged("side", {"old": old_texts, "new": new_texts}))
+    sides = _texts_by_document(union_tagged("side", {"old": old_texts, "new": new_texts}))
     copies = sides.groupBy(*FIELD, "id", "text").agg(
         *(F.count_if(F.col("side") == side).alias(side) for side in ("old", "new"))
     )

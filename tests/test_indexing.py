@@ -40,6 +40,16 @@ def test_postings_are_collected_in_tasks_of_bounded_size(texts, stop_words):
     assert_tasks_follow_the_files(indexing.postings(texts, stop_words))
 
 
+def test_postings_of_well_compressed_texts_are_collected_in_tasks_of_bounded_size(spark, stop_words):
+    columns = ["'movies' AS index_name", "string(id) AS id", "'description' AS field", "0 AS ord"]
+    # Made-up texts of 20 MB in all, which a file holds in a few kilobytes.
+    texts = materialize(spark.range(1000, numPartitions=1).selectExpr(*columns, "rpad('the red reds', 20000) AS text"))
+    found = indexing.postings(texts, stop_words)
+    (tasks,) = re.findall(r"hashpartitioning\(id#\d+, (\d+)\), REPARTITION_BY_NUM", final_plan(found))
+    assert int(tasks) >= 10
+    assert [tuple(row) for row in found.groupBy("term", "term_freq").count().collect()] == [("red", 2, 1000)]
+
+
 def test_frequency_changes_are_summed_in_tasks_of_bounded_size(texts, stop_words):
     old, new = texts.where("id < '8'"), texts.where("id >= '4'")
     assert_tasks_follow_the_files(indexing.frequency_changes(old, new, stop_words))
