@@ -3,20 +3,33 @@
 ``ids`` is a DataFrame with an ``id`` column; ``None`` selects everything.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 
-from nestloom.frames import fits_broadcast
+from nestloom.frames import fits_broadcast, shuffle_partitions
 from nestloom.model import IndexedSource, Link, Source
 from nestloom.operators.sieve import fits_sieve, sieve
 from nestloom.operators.skew import salted_join
 from nestloom.workspace import materialize
 
+IDS_PER_TASK = 100_000
+
 
 def only_ids(rows: DataFrame, key: str, ids: DataFrame | None) -> DataFrame:
     """The rows whose ``key`` is among ``ids``. Spark broadcasts the ids if they are few, and shuffles otherwise."""
     return rows if ids is None else rows.join(ids.select("id").toDF(key), key, "left_semi")
 
 
+def only_documents(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """:func:`only_ids` for wide rows. They are never sorted, and a task holds only about ``IDS_PER_TASK`` ids."""
+    ids = ids.select("id")
+    if fits_broadcast(ids):
+        return only_ids(documents, "id", ids)
+    tasks = max(shuffle_partitions(ids), math.ceil(ids.count() / IDS_PER_TASK))
+    return thin_out(documents, "id", ids).join(ids.repartition(tasks, "id").hint("shuffle_hash"), "id", "left_semi")
+
+
 def only_linked(links: DataFrame, key: str, ids: DataFrame | None, like: DataFrame | None = None) -> DataFrame:
     """:func:`only_ids` for rows among which one ``key`` may be very common; see :func:`salted_join`."""
     if ids is None:

@@ -9,10 +9,9 @@ from nestloom.functions import stemming, tokens
 from nestloom.model import Source
 from nestloom.operators import analysis, indexing
 from nestloom.operators.nesting import unnest
-from nestloom.operators.selection import only_ids
 from nestloom.plans.sync import run_cycle
 from nestloom.queries.sandbox import Sandbox, stored_collections
-from nestloom.workspace import write_table
+from nestloom.workspace import materialize, write_table
 
 
 def _film_tokens(source: Source) -> DataFrame:
@@ -102,6 +101,6 @@ def term_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one sync cycle, and write the term frequencies that its documents change."""
     box = Sandbox(spark, data_dir, *COLLECTIONS, copy_marks=True)
     writes = run_cycle(box.source, box.target, box.marks).written.items()
-    old = indexing.collection_texts({each: only_ids(write.before, "id", write.documents) for each, write in writes})
+    old = indexing.collection_texts({each: materialize(write.replaced()) for each, write in writes})
     new = indexing.collection_texts({each: write.documents for each, write in writes})
     return write_table(indexing.frequency_changes(old, new, box.source["stop_words"]), box.folder / "frequency_changes")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestloom.model import Collection
+from nestloom.operators.selection import only_documents
 from nestloom.operators.validation import is_valid
 from nestloom.sinks.store import Update
 
@@ -23,6 +24,10 @@ class Written:
         """The written documents, each with its ``outcome``."""
         return with_outcome(self.documents, self.before)
 
+    def replaced(self) -> DataFrame:
+        """The earlier form of the written documents that had one."""
+        return only_documents(self.before, self.documents)
+
     def labelled(self) -> DataFrame:
         """The whole collection after an upsert: :meth:`outcomes`, and the other documents as 'kept'."""
         kept = self.before.join(self.documents.select("id"), "id", "left_anti")
