@@ -114,6 +114,31 @@ def test_the_application_receives_only_the_numbers_of_usable_hits():
     ]
 
 
+def test_a_search_step_leaves_no_shuffle_files(spark, monkeypatch):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    search, left = lanes._search, []
+
+    def watched(*arguments):
+        before = {file for folder in folders for file in Path(folder).glob("*/shuffle_*")}
+        found = search(*arguments)
+        left.append({file for folder in folders for file in Path(folder).glob("*/shuffle_*")} - before)
+        return found
+
+    monkeypatch.setattr(lanes, "_search", watched)
+    documents = spark.range(40).selectExpr("id AS doc_id", "'the same text' AS text")
+    pack_documents(documents, tokenizer_file(), window=32, shard_bytes=6000)
+    assert len(left) > 1 and not any(left)
+
+
+def test_a_stored_index_takes_under_three_bytes_for_a_posting(spark, tmp_path):
+    chance = random.Random(18)
+    texts = [prose(chance, WORDS, 200) for _ in range(300)]
+    index = Bm25Index(pa.array(texts), CorpusStatistics.of(frame(spark, enumerate(texts), SCHEMA)))
+    lanes.store_index(index, tmp_path.as_uri())
+    (file,) = tmp_path.iterdir()
+    assert file.stat().st_size < 3 * sum(len(set(text.split())) for text in texts)
+
+
 def test_a_crowd_of_copies_is_spread_over_shards(spark):
     documents = spark.range(4000).selectExpr("id AS doc_id", "'the same text' AS text")
     pieces = pack_documents(documents, tokenizer_file(), shard_bytes=140_000).where("start = 0")
