@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from nestloom.frames import spread, unused_name
 from nestloom.llm import queries
+from nestloom.llm.batches import limit_batches, small_batches
 from nestloom.llm.line_dedup import remove_repeated_lines
 from nestloom.llm.near_dedup import Similarity, drop_near_duplicates
 from nestloom.llm.rows import filter_by_ids, one_row_per_id
@@ -17,7 +18,11 @@ from nestloom.workspace import Iteration
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the labelled ones, finds toxic. Every row is judged alone."""
+    """Drop the documents that a classifier, trained on the labelled ones, finds toxic. Every row is judged alone.
+
+    The texts are scored only when the result is used, so the session keeps the limit on its Arrow batches.
+    """
+    limit_batches(spark)
     model = queries.toxicity_model(queries.read_table(spark, sf_dir, "documents"), sf_dir)
     return spread(docs).where(model.score(F.col("text")) < queries.TOXIC_FROM)
 
@@ -31,7 +36,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of documents that share 80 percent of their five-word shingles."""
-    return drop_near_duplicates(docs, Similarity(shingle_words=5, min_percent=80))
+    with small_batches(spark):
+        return drop_near_duplicates(docs, Similarity(shingle_words=5, min_percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,6 +63,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder and read back for the next."""
     docs, results = queries.read_table(spark, sf_dir, "documents"), Iteration()
-    for _, stage in STAGES:
-        docs = results.advance(stage(spark, docs, sf_dir))
+    with small_batches(spark):
+        for _, stage in STAGES:
+            docs = results.advance(stage(spark, docs, sf_dir))
     return docs

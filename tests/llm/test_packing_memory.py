@@ -1,16 +1,22 @@
-"""What a worker holds while it searches for related documents."""
+"""What workers and the application hold while documents are prepared and packed."""
 
+import pickle
 import random
 import tracemalloc
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from nestloom.llm import packing, token_ids
+import corpus_pipeline
+from nestloom.llm import packing, queries, token_ids
 from tests.llm.support import invented_words, prose, tokenizer_file
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def test_long_seeds_are_scored_in_little_memory():
     chance, words = random.Random(19), invented_words(4000)
@@ -40,3 +46,67 @@ def test_seeds_without_terms_score_nothing(text):
     corpus = packing.CorpusStatistics(np.full(packing.TERM_BUCKETS, 2, np.float32), 4, 4, 18)
     index = packing.Bm25Index(pa.array([text, text], pa.string()), corpus)
     assert index.scores(np.uint64([]), np.int32([]), [0], np.ones(2, bool)).tolist() == [[0, 0]]
+
+
+@pytest.mark.parametrize("step", ["index", "pack_lanes"])
+def test_a_shard_is_worked_on_in_under_six_times_its_size(tmp_path, step):
+    chance, words, ids = random.Random(20), invented_words(4000), np.arange(1200)
+    texts = pa.array([prose(chance, words, 500) for _ in ids])
+    shard = pa.table({"id": ids, "text": texts, "lane": ids % 20, "turn": ids, "shard": np.zeros_like(ids)})
+    corpus = packing.CorpusStatistics(np.full(packing.TERM_BUCKETS, 20, np.float32), 1200, 600_000, texts.nbytes)
+    packer = packing._ShardPacker(Path(tokenizer_file()).read_text(encoding="utf-8"), corpus, 1024, 0)
+    token_ids.worker_encoder(packer.definition)
+    tracemalloc.start()
+    try:
+        packer.index(tmp_path.as_uri(), shard) if step == "index" else packer.pack_lanes(shard)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 6 * texts.nbytes
+
+
+def test_the_terms_of_seeds_do_not_pass_through_the_application(spark, monkeypatch):
+    broadcast, sizes = spark.sparkContext.broadcast, []
+
+    def watched(value):
+        # Spark itself broadcasts large functions, as bytes.
+        if not isinstance(value, bytes):
+            sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", watched)
+    documents = spark.range(4).toDF("doc_id").withColumn("text", F.lit(" ".join(invented_words(4000))))
+    packing.pack_documents(documents, tokenizer_file(), shard_bytes=80_000)
+    assert sizes and max(sizes) < 4000
+
+
+@pytest.fixture
+def long_documents(spark, configure):
+    """Twelve megabytes of made-up text in one partition, in a session that would send them as one batch."""
+    configure({BATCH_SETTING: "64m"})
+    return spark.range(120, numPartitions=1).selectExpr("id AS doc_id", "repeat(concat(id % 9, 'abc '), 20000) AS text")
+
+
+def test_terms_are_counted_in_small_batches(spark, monkeypatch, long_documents):
+    map_in_arrow, sizes = type(long_documents).mapInArrow, []
+
+    def watched(rows, work, schema):
+        if rows.columns == ["text"]:
+            sent = map_in_arrow(rows, lambda batches: (pa.record_batch({"n": [b.nbytes]}) for b in batches), "n long")
+            sizes.extend(row.n for row in sent.collect())
+        return map_in_arrow(rows, work, schema)
+
+    monkeypatch.setattr(type(long_documents), "mapInArrow", watched)
+    packing.pack_documents(long_documents, tokenizer_file(), shard_bytes=16 << 20)
+    assert sum(sizes) > 12_000_000 and max(sizes) < 4 << 20
+    assert spark.conf.get(BATCH_SETTING) == "64m"
+
+
+def test_toxicity_is_scored_in_small_batches(spark, monkeypatch, long_documents):
+    is_large = F.arrow_udf(lambda texts: pa.repeat(float(texts.nbytes > 4 << 20), len(texts)), "double")
+    monkeypatch.setattr(queries, "read_table", lambda *_: long_documents)
+    monkeypatch.setattr(queries, "toxicity_model", lambda *_: SimpleNamespace(score=is_large))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    assert corpus_pipeline.run(spark, "").count() == 120
+    assert spark.conf.get(BATCH_SETTING) == "64m"
+    assert corpus_pipeline.drop_toxic(spark, long_documents, "").count() == 120
