@@ -110,3 +110,25 @@ def test_toxicity_is_scored_in_small_batches(spark, monkeypatch, long_documents)
     assert corpus_pipeline.run(spark, "").count() == 120
     assert spark.conf.get(BATCH_SETTING) == "64m"
     assert corpus_pipeline.drop_toxic(spark, long_documents, "").count() == 120
+
+
+def test_rare_terms_are_added_in_order_to_scores_that_fit_a_cache(monkeypatch):
+    chance = np.random.default_rng(21)
+    asks, holds = chance.random((1000, 400)) < 0.04, chance.random((400, 300)) < 0.2
+    holds[:, 60:140] = holds[:, 250:] = False
+    codes, documents = np.nonzero(holds)
+    weights, expected = chance.random(len(codes), np.float32), np.zeros((1000, 300), np.float32)
+    for code, document, weight in zip(codes, documents, weights):
+        expected[asks[:, code], document] += weight
+    block = packing.QueryBlock(np.arange(400, dtype=np.uint64), np.nonzero(asks)[1], asks.sum(axis=1))
+    add, sizes = np.add, []
+
+    def watched(scores, *arguments):
+        sizes.append(scores.nbytes)
+        add.at(scores, *arguments)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "add", SimpleNamespace(at=watched))
+        found = block.sums(codes, documents, weights, 300)
+    assert np.array_equal(found, expected)
+    assert max(sizes) <= 256 << 10
